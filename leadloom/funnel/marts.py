@@ -1,9 +1,9 @@
 """The funnel fact table and the roll-ups that dashboards read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.logic import first_fit, is_true
+from leadloom.functions.logic import all_fits, first_fit, is_true
 from leadloom.functions.statistics import share
 from leadloom.functions.text import contains_any
 from leadloom.funnel.opportunities import CLOSED_STAGES
@@ -50,10 +50,11 @@ def roll_up_sales_teams(enriched: DataFrame) -> DataFrame:
     )
 
 
-def office_month_overview(fact: DataFrame) -> DataFrame:
+def office_month_overview(fact: DataFrame, *split_by: str) -> DataFrame:
     """Funnel figures per office and month. `total_opportunities` counts leads, with or without a deal."""
     stage = F.col("deal_stage")
     return fact.groupBy(
+        *split_by,
         F.coalesce("regional_office", F.lit(UNKNOWN_OFFICE)).alias("regional_office"),
         F.trunc(F.coalesce("engaged_at", "lead_created_at"), "month").alias("metric_month"),
     ).agg(
@@ -68,9 +69,15 @@ def office_month_overview(fact: DataFrame) -> DataFrame:
     )
 
 
-def public_sector_only(fact: DataFrame) -> DataFrame:
+def is_public_sector() -> Column:
     sector = F.lower(F.trim("sector"))
-    return fact.where(sector.isin(*PUBLIC_SECTORS) | contains_any(sector, PUBLIC_SECTOR_FRAGMENTS))
+    return sector.isin(*PUBLIC_SECTORS) | contains_any(sector, PUBLIC_SECTOR_FRAGMENTS)
+
+
+def overview_by_audience(fact: DataFrame) -> DataFrame:
+    """The executive and the public-sector overview from one pass over the facts."""
+    audiences = all_fits([(F.lit(True), "executive"), (is_public_sector(), "public-sector")])
+    return office_month_overview(fact.withColumn("audience", F.explode(audiences)), "audience")
 
 
 def leakage_reasons(fact: DataFrame) -> DataFrame:

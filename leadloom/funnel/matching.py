@@ -42,9 +42,12 @@ def match_exactly(leads: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def resolve_leads(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per lead with its best account: exact before fuzzy before none."""
-    named = _name_leads(leads)
-    matches = _best_account_per_name(named.select("name").where("name != ''").distinct(), accounts)
-    best = _describe(best_match_per_lead(lookup(named, matches, ["name"]), F.col("account_length")))
+    return resolve_with(leads, match_names(leads, accounts))
+
+
+def resolve_with(leads: DataFrame, matches: DataFrame) -> DataFrame:
+    """Resolve leads from the result of `match_names`."""
+    best = _describe(best_match_per_lead(lookup(_name_leads(leads), matches, ["name"]), F.col("account_length")))
     confidence = F.col("match_confidence")
     strategy = first_fit([(confidence == 1, "deterministic"), (confidence > 0, "fuzzy")], "unmatched")
     return best.select(
@@ -62,9 +65,9 @@ def matched_only(resolved: DataFrame) -> DataFrame:
     return resolved.where("account is not null").drop("match_strategy", "match_confidence_band")
 
 
-def best_match_per_lead(candidates: DataFrame, account_length: Column) -> DataFrame:
+def best_match_per_lead(candidates: DataFrame, account_length: Column, *tie_breaks: str) -> DataFrame:
     """Pick by confidence, then the longest normalised account name, the least account and the least event."""
-    event_order = ascending("created_at", "utm_campaign", "utm_source", "company_name")
+    event_order = ascending("created_at", "utm_campaign", "utm_source", "company_name", *tie_breaks)
     return first_per_key(candidates, ["lead_id"], _account_order(account_length) + event_order)
 
 
@@ -88,7 +91,9 @@ def _describe(matches: DataFrame) -> DataFrame:
     )
 
 
-def _best_account_per_name(lead_names: DataFrame, accounts: DataFrame) -> DataFrame:
+def match_names(leads: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The best account of each distinct normalised company name that has one."""
+    lead_names = _name_leads(leads).select("name").distinct()
     named_accounts = _name_accounts(accounts).withColumn("account_length", F.length("name"))
     order = _account_order(F.col("account_length"))
     is_whole, is_prefix = F.col("name") == F.col("fragment"), F.col("name").startswith(F.col("fragment"))

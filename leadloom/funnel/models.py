@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.clock import REPORTING_DATE
 from leadloom.funnel import journeys, marts, matching, metrics, staging
 from leadloom.funnel.opportunities import enrich_opportunities
+from leadloom.session import checkpoint
 from leadloom.sources.feeds import read_table
 
 LEADS = "marketing_leads"
@@ -52,6 +53,18 @@ class FunnelModels:
     def from_folder(cls, spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> "FunnelModels":
         return cls(RawTables(spark, folder), today)
 
+    def by_name(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    def layer(self, layer: str) -> dict[str, DataFrame]:
+        return {name: self.by_name(name) for name in LAYERS[layer]}
+
+    def keep(self, *names: str) -> "FunnelModels":
+        """Checkpoint models that several others are about to read."""
+        for name in names:
+            setattr(self, name, checkpoint(self.by_name(name)))
+        return self
+
     @cached_property
     def staged_accounts(self) -> DataFrame:
         return staging.stage_accounts(self.bronze["crm_accounts"])
@@ -122,7 +135,7 @@ class FunnelModels:
 
     @cached_property
     def public_sector_overview(self) -> DataFrame:
-        return marts.office_month_overview(marts.public_sector_only(self.funnel_fact))
+        return marts.office_month_overview(self.funnel_fact.where(marts.is_public_sector()))
 
     def enrich(self, opportunities: DataFrame) -> DataFrame:
         """Enrich any staged export of the opportunities with these dimensions."""

@@ -1,9 +1,10 @@
-"""Joining and stacking tables."""
+"""Joining, stacking and reshaping tables."""
 
 from collections.abc import Iterable
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +22,17 @@ def lookup(rows: DataFrame, details: DataFrame, keys: list[str], how: str = "lef
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def as_rows(rows: Iterable[dict[str, Any]]) -> Column:
+    """A generator that turns each input row into the given rows; values are columns or literals."""
+    return F.inline(_struct_array(rows))
+
+
+def aggregate_to_rows(table: DataFrame, rows: Iterable[dict[str, Any]]) -> DataFrame:
+    """Several result rows of aggregates from a single scan, also when `table` is empty."""
+    return table.agg(_struct_array(rows).alias("rows")).select(F.inline("rows"))
+
+
+def _struct_array(rows: Iterable[dict[str, Any]]) -> Column:
+    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows))

@@ -2,7 +2,6 @@
 
 from collections import deque
 from collections.abc import Iterator
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -34,12 +33,7 @@ def rate_limit(requests: DataFrame, key: str, time: str, tie_break: str, limit:
         .withColumn("_contested", F.max(F.col("_earlier") + F.col("_arrivals")).over(burst) > limit)
         .withColumn("_admitted", F.col("_earlier"))
     )
-    replayed = (
-        counted.where("_contested")
-        .repartition(key, "_burst")
-        .sortWithinPartitions("_first")
-        .mapInPandas(partial(_replay, limit=limit, span=span), counted.schema)
-    )
+    replayed = _replay(counted.where("_contested"), key, limit, span)
     decided = counted.where("not _contested").unionByName(replayed)
     ties_before = F.col("_position") - F.col("_first")
     accepted_before = F.least(F.col("_admitted") + ties_before, F.lit(limit))
@@ -59,14 +53,18 @@ def _with_bursts(instants: DataFrame, key: str, span: int) -> DataFrame:
     return slotted.join(bursts, [key, "_slot"]).drop("_slot")
 
 
-def _replay(batches: Iterator[pd.DataFrame], limit: int, span: int) -> Iterator[pd.DataFrame]:
+def _replay(instants: DataFrame, key: str, limit: int, span: int) -> DataFrame:
     """Count the admitted requests in each instant's window. An instant with an empty window starts afresh."""
-    admitted: deque[int] = deque()
-    for batch in batches:
-        in_window = []
-        for at, arrivals, earlier in zip(*(batch[name].tolist() for name in ("_at", "_arrivals", "_earlier"))):
-            while admitted and (earlier == 0 or admitted[0] < at - span):
-                admitted.popleft()
-            in_window.append(len(admitted))
-            admitted.extend([at] * min(arrivals, limit - len(admitted)))
-        yield batch.assign(_admitted=in_window)
+
+    def admit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        admitted: deque[int] = deque()
+        for batch in batches:
+            in_window = []
+            for at, arrivals, earlier in zip(*(batch[name].tolist() for name in ("_at", "_arrivals", "_earlier"))):
+                while admitted and (earlier == 0 or admitted[0] < at - span):
+                    admitted.popleft()
+                in_window.append(len(admitted))
+                admitted.extend([at] * min(arrivals, limit - len(admitted)))
+            yield batch.assign(_admitted=in_window)
+
+    return instants.repartition(key, "_burst").sortWithinPartitions("_first").mapInPandas(admit, instants.schema)

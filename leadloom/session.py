@@ -2,10 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_PARALLEL_ACTIONS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -49,3 +57,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if folder not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return frame.checkpoint()
+
+
+def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit independent Spark actions side by side, so that a small table does not leave the cluster idle.
+
+    All run to their end before the first error is raised.
+    """
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

@@ -3,9 +3,11 @@
 import json
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom.outcome import Outcome
+from leadloom.session import checkpoint, run_together
 from leadloom.sources import files
 
 # Spark's default pattern would cut timestamps to milliseconds.
@@ -18,8 +20,7 @@ def write_json_lines(rows: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 def write_report(spark: SparkSession, folder: str, summary: dict[str, Any], **sections: DataFrame) -> None:
     """Write each section to a subfolder of its name, then the summary that marks the report complete."""
-    for name, rows in sections.items():
-        write_json_lines(rows, f"{folder}/{name}")
+    run_together(spark, lambda name: write_json_lines(sections[name], f"{folder}/{name}"), sections)
     document = json.dumps({**summary, "sections": list(sections)}, indent=2, default=str, ensure_ascii=False)
     files.write_text(spark, f"{folder}/summary.json", document + "\n")
 
@@ -29,3 +30,12 @@ def report_skipped(spark: SparkSession, folder: str, reason: str, strict: bool)
     outcome = Outcome.skipped(reason, strict)
     write_report(spark, folder, {"status": outcome.status, "reason": reason})
     return outcome
+
+
+def publish(rows: DataFrame, folder: str, section: str, **totals: Column) -> Outcome:
+    """Compute `rows` once and report them as one section, with their count and the `totals` as summary."""
+    rows = checkpoint(rows)
+    summary = rows.agg(F.count("*").alias("row_count"), *(total.alias(name) for name, total in totals.items())).first()
+    status = "ok" if summary.row_count else "no-data"
+    write_report(rows.sparkSession, folder, {"status": status, **summary.asDict()}, **{section: rows})
+    return Outcome(rows, status=status)

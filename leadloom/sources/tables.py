@@ -5,10 +5,14 @@ Readers never see a partial write, a table can be rebuilt from itself, and finis
 One job writes to a table at a time.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadloom.operators.history import merge_snapshot, open_versions
 from leadloom.operators.ranking import first_per_key
 from leadloom.sources import files
 
@@ -84,3 +88,37 @@ class UpsertedTable(StoredTable):
         if only is not None:
             rows = rows.join(only, self.keys, "left_semi")
         return first_per_key(rows, self.keys, [F.desc(WRITE_NUMBER)]).drop(WRITE_NUMBER)
+
+
+class HistoryTable(StoredTable):
+    """Versions of rows with `valid_from` and `valid_to`, kept from full snapshots.
+
+    A write holds the open versions and those that its snapshot closed, so closed history is never rewritten.
+    Its number is the snapshot's date followed by a count of that day's writes.
+    """
+
+    WRITES_PER_DAY = 10_000
+
+    def __init__(self, spark: SparkSession, path: str, key: str, watched: Sequence[str]):
+        super().__init__(spark, path)
+        self.key = key
+        self.watched = watched
+
+    def apply(self, snapshot: DataFrame, as_of: date) -> None:
+        """Merge the snapshot dated `as_of`, which must not be older than the last one."""
+        last, day = self.writes()[-1:], int(f"{as_of:%Y%m%d}")
+        if not last:
+            self.write(open_versions(snapshot, as_of), day * self.WRITES_PER_DAY)
+            return
+        if day < last[0] // self.WRITES_PER_DAY:
+            raise ValueError(f"The history at {self.path} already holds a snapshot later than {as_of}")
+        current = self.read_writes(last).where("valid_to is null")
+        merged = merge_snapshot(current, snapshot, self.key, self.watched, as_of)
+        self.write(merged, max(day * self.WRITES_PER_DAY, last[0] + 1))
+
+    def read(self) -> DataFrame:
+        writes = self.writes()
+        stored = self.read_writes(writes)
+        leading = [self.key, "valid_from", "valid_to"]
+        versions = stored.where(F.col("valid_to").isNotNull() | (F.col(WRITE_NUMBER) == writes[-1]))
+        return versions.select(*leading, *stored.drop(*leading, WRITE_NUMBER).columns)
