@@ -28,6 +28,7 @@ BANDS = {"high": 0.95, "medium": 0.85}
 
 LEAD_COLUMNS = ("lead_id", "company_name", "utm_source", "utm_campaign", "created_at")
 ACCOUNT_COLUMNS = ("account", "sector", "office_location")
+EVENT_ORDER = ("created_at", "utm_campaign", "utm_source", "company_name")
 
 
 def confidence_band(confidence: Column) -> Column:
@@ -40,14 +41,44 @@ def match_exactly(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     return _describe(matched.withColumn("match_confidence", F.col("account").isNotNull().cast("double")))
 
 
-def resolve_leads(leads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per lead with its best account: exact before fuzzy before none."""
-    return resolve_with(leads, match_names(leads, accounts))
+def match_names(leads: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The best account of each distinct normalised company name that has one."""
+    lead_names = _name_leads(leads).select("name").distinct()
+    named_accounts = _name_accounts(accounts).withColumn("account_length", F.length("name"))
+    order = _account_order(F.col("account_length"))
+    is_whole, is_prefix = F.col("name") == F.col("fragment"), F.col("name").startswith(F.col("fragment"))
+
+    account_holds_fragment = first_fit(
+        [(is_whole, CONFIDENCE["exact_name_match"]), (is_prefix, CONFIDENCE["account_prefix_lead_match"])],
+        CONFIDENCE["account_contains_lead_match"],
+    )
+    account_fragments = _fragments(named_accounts, lead_names).select(
+        "fragment", *ACCOUNT_COLUMNS, "account_length", account_holds_fragment.alias("match_confidence")
+    )
+    best_holder = first_per_key(account_fragments, ["fragment"], order)
+
+    # A whole lead name takes the best account that holds it; a part of it must be a whole account name.
+    confidence = first_fit(
+        [(is_whole, F.col("match_confidence")), (is_prefix, CONFIDENCE["lead_prefix_account_match"])],
+        CONFIDENCE["lead_contains_account_match"],
+    )
+    candidates = (
+        lookup(_fragments(lead_names, named_accounts), best_holder, ["fragment"], "inner")
+        .where(is_whole | (F.col("match_confidence") == CONFIDENCE["exact_name_match"]))
+        .withColumn("match_confidence", confidence)
+    )
+    return first_per_key(candidates.drop("fragment"), ["name"], order)
 
 
-def resolve_with(leads: DataFrame, matches: DataFrame) -> DataFrame:
-    """Resolve leads from the result of `match_names`."""
-    best = _describe(best_match_per_lead(lookup(_name_leads(leads), matches, ["name"]), F.col("account_length")))
+def match_fuzzily(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
+    """The best candidate of each lead that has one: by confidence, then the longest account name."""
+    candidates = lookup(_name_leads(leads), name_matches, ["name"], "inner")
+    return _describe(first_per_key(candidates, ["lead_id"], _account_order(F.col("account_length")) + ascending(*EVENT_ORDER)))
+
+
+def resolve_leads(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
+    """One row per lead with its account: exact before fuzzy before none."""
+    best = _describe(settle(lookup(_name_leads(leads), name_matches, ["name"]), F.col("account_length")))
     confidence = F.col("match_confidence")
     strategy = first_fit([(confidence == 1, "deterministic"), (confidence > 0, "fuzzy")], "unmatched")
     return best.select(
@@ -60,15 +91,10 @@ def resolve_with(leads: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def matched_only(resolved: DataFrame) -> DataFrame:
-    """The best candidate of each lead that has one. An equal name is the first of the fuzzy rules."""
-    return resolved.where("account is not null").drop("match_strategy", "match_confidence_band")
-
-
-def best_match_per_lead(candidates: DataFrame, account_length: Column, *tie_breaks: str) -> DataFrame:
-    """Pick by confidence, then the longest normalised account name, the least account and the least event."""
-    event_order = ascending("created_at", "utm_campaign", "utm_source", "company_name", *tie_breaks)
-    return first_per_key(candidates, ["lead_id"], _account_order(account_length) + event_order)
+def settle(candidates: DataFrame, account_length: Column, *tie_breaks: str) -> DataFrame:
+    """Pick each lead's row. A longer account name makes a fuzzy match better, but not an exact one."""
+    fuzzy_length = F.when(F.col("match_confidence") < 1, account_length)
+    return first_per_key(candidates, ["lead_id"], _account_order(fuzzy_length) + ascending(*EVENT_ORDER, *tie_breaks))
 
 
 def _account_order(account_length: Column) -> list[Column]:
@@ -91,35 +117,6 @@ def _describe(matches: DataFrame) -> DataFrame:
     )
 
 
-def match_names(leads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The best account of each distinct normalised company name that has one."""
-    lead_names = _name_leads(leads).select("name").distinct()
-    named_accounts = _name_accounts(accounts).withColumn("account_length", F.length("name"))
-    order = _account_order(F.col("account_length"))
-    is_whole, is_prefix = F.col("name") == F.col("fragment"), F.col("name").startswith(F.col("fragment"))
-
-    account_holds_fragment = first_fit(
-        [(is_whole, CONFIDENCE["exact_name_match"]), (is_prefix, CONFIDENCE["account_prefix_lead_match"])],
-        CONFIDENCE["account_contains_lead_match"],
-    )
-    account_fragments = _fragments(named_accounts, lead_names).select(
-        "fragment", *ACCOUNT_COLUMNS, "account_length", account_holds_fragment.alias("match_confidence")
-    )
-    best_holder = first_per_key(account_fragments, ["fragment"], order)
-
-    # A whole lead name takes the best account that holds it; a part of it must be a whole account name.
-    confidence = first_fit(
-        [(is_whole, F.col("match_confidence")), (is_prefix, CONFIDENCE["lead_prefix_account_match"])],
-        CONFIDENCE["lead_contains_account_match"],
-    )
-    candidates = (
-        lookup(_fragments(lead_names, named_accounts), best_holder, ["fragment"], "inner")
-        .where(is_whole | (F.col("match_confidence") == CONFIDENCE["exact_name_match"]))
-        .withColumn("match_confidence", confidence)
-    )
-    return first_per_key(candidates.drop("fragment"), ["name"], order)
-
-
 def _fragments(names: DataFrame, others: DataFrame) -> DataFrame:
     """Each name itself, and its parts that start with its initial and are as long as a name in `others`.
 

@@ -93,13 +93,17 @@ class FunnelModels:
     def exact_account_matches(self) -> DataFrame:
         return matching.match_exactly(self.staged_leads, self.staged_accounts)
 
+    @cached_property
+    def name_matches(self) -> DataFrame:
+        return matching.match_names(self.staged_leads, self.staged_accounts)
+
     @cached_property
     def resolved_lead_accounts(self) -> DataFrame:
-        return matching.resolve_leads(self.staged_leads, self.staged_accounts)
+        return matching.resolve_leads(self.staged_leads, self.name_matches)
 
     @cached_property
     def fuzzy_account_matches(self) -> DataFrame:
-        return matching.matched_only(self.resolved_lead_accounts)
+        return matching.match_fuzzily(self.staged_leads, self.name_matches)
 
     @cached_property
     def lead_opportunity_stitch(self) -> DataFrame:

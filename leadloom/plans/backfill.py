@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import moment
-from leadloom.funnel.matching import match_names, resolve_with
+from leadloom.funnel.matching import resolve_leads
 from leadloom.funnel.models import FunnelModels
 from leadloom.funnel.staging import stage_opportunities
 from leadloom.plans.build import snapshot_opportunities, snapshot_resolutions
@@ -30,9 +30,8 @@ def replay_resolutions(warehouse: Warehouse, models: FunnelModels, earlier_dates
 
     The accounts are the same throughout, so company names are matched only once.
     """
-    leads = models.staged_leads
-    matches = checkpoint(match_names(leads, models.staged_accounts))
+    leads, matches = models.staged_leads, checkpoint(models.name_matches)
     for day in sorted(earlier_dates):
-        snapshot_resolutions(warehouse, resolve_with(leads.where(F.col("ingested_at") < moment(day)), matches), day)
-    snapshot_resolutions(warehouse, resolve_with(leads, matches), models.today)
+        snapshot_resolutions(warehouse, resolve_leads(leads.where(F.col("ingested_at") < moment(day)), matches), day)
+    snapshot_resolutions(warehouse, resolve_leads(leads, matches), models.today)
     return warehouse.resolution_history.read()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.text import normalize_name
 from leadloom.functions.times import to_instant
-from leadloom.funnel.matching import best_match_per_lead, resolve_leads
+from leadloom.funnel.matching import match_names, resolve_leads, settle
 from leadloom.funnel.models import LEADS
 from leadloom.funnel.staging import stage_leads
 from leadloom.operators.ranking import ascending, first_per_key
@@ -70,11 +70,11 @@ def resolve_continuously(events: DataFrame, accounts: DataFrame, table: Upserted
     """Keep each lead's best account match current; a batch writes only new and improved leads."""
 
     def store(batch: DataFrame, number: int) -> None:
-        resolved = resolve_leads(batch, accounts)
+        resolved = resolve_leads(batch, match_names(batch, accounts))
         if table.exists():
             stored = table.read(only=batch.select("lead_id").distinct())
             contenders = stored.withColumn("is_new", F.lit(False)).unionByName(resolved.withColumn("is_new", F.lit(True)))
-            winners = best_match_per_lead(contenders, F.length(normalize_name("account")), "is_new")
+            winners = settle(contenders, F.length(normalize_name("account")), "is_new")
             resolved = winners.where("is_new").drop("is_new")
         table.write(resolved, number)
 
