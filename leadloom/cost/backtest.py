@@ -1,11 +1,13 @@
 """How well the cost alerts and the cost gate have agreed with what happened."""
 
 from collections.abc import Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.cost.attribution import sum_by_scope
+from leadloom.cost.attribution import sum_by_period, sum_by_scope
+from leadloom.cost.forecast import budget_forecast
 from leadloom.cost.regression import THRESHOLDS, measure_changes, unseen_tags, with_baseline
 from leadloom.functions.logic import comparable, first_fit, is_true
 from leadloom.functions.statistics import percent_change, wilson_interval
@@ -14,8 +16,12 @@ from leadloom.session import checkpoint
 from leadloom.sources.reports import write_report
 
 
-def classify_tags(forecasts: DataFrame, paired: DataFrame, thresholds: Mapping[str, float] = THRESHOLDS) -> DataFrame:
-    """Each tag that alerted, or that regressed or is new in the `paired` sums, as aligned, false_positive or missed."""
+def classify_tags(
+    entries: DataFrame, current_from: datetime, last_day: date, thresholds: Mapping[str, float] = THRESHOLDS
+) -> DataFrame:
+    """Each tag that alerted, or that regressed or is new since `current_from`: aligned, false_positive or missed."""
+    baseline, current = sum_by_period(entries, current_from)
+    paired, forecasts = with_baseline(current, baseline), budget_forecast(entries, last_day)
     regressed = measure_changes(paired, thresholds).where("is_regression and scope = 'query_tag'")
     observed = regressed.select("scope_key").union(unseen_tags(paired).select("scope_key"))
     alerted = forecasts.where("allocation_alert = 'trending-over-budget'")

@@ -43,7 +43,7 @@ def new_query_tags(spark: SparkSession, folder: str) -> DataFrame:
 def query_cost_regression_check(spark: SparkSession, folder: str) -> DataFrame:
     """The cost of the last 30 days against the time before, with the gate's verdict."""
     reports = scratch_folder(spark, "cost-gate")
-    baseline, current = _period_sums(spark, folder)
+    baseline, current = attribution.sum_by_period(query_cost_entries(spark, folder), CURRENT_FROM)
     write_report(spark, f"{reports}/baseline", {"until": CURRENT_FROM}, attribution=baseline)
     write_report(spark, f"{reports}/current", {"from": CURRENT_FROM}, attribution=current)
     outcome = regression.check_regressions(spark, f"{reports}/baseline", f"{reports}/current", f"{reports}/verdict")
@@ -99,16 +99,10 @@ def query_join_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def cost_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the budget alerts against observed regressions."""
-    forecasts = forecast.budget_forecast(query_cost_entries(spark, folder), LAST_FULL_DAY)
-    baseline, current = _period_sums(spark, folder)
-    tags = backtest.classify_tags(forecasts, regression.with_baseline(current, baseline))
+    tags = backtest.classify_tags(query_cost_entries(spark, folder), CURRENT_FROM, LAST_FULL_DAY)
     return backtest.report_backtest(tags, scratch_folder(spark, "backtest")).rows
 
 
 def rolling_cost_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's cost against the mean of earlier days, and whether the day-to-day gate agreed."""
     return backtest.replay_gate(query_cost_entries(spark, folder))
-
-
-def _period_sums(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return attribution.sum_by_period(query_cost_entries(spark, folder), CURRENT_FROM)

@@ -36,8 +36,9 @@ def parse_date(text: Column | str) -> Column:
 def parse_moment(text: Column | str) -> Column:
     """An ISO date or time as a zoneless UTC timestamp, whatever the session's time zone."""
     text = F.col(text) if isinstance(text, str) else text
-    sign = F.substring(text, -6, 1)
-    has_offset = sign.isin("+", "-") & (F.substring(text, -3, 1) == ":")
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    offset = F.when(has_offset, F.when(sign == "-", -1).otherwise(1) * minutes).otherwise(0)
-    return _cast_if(text, MOMENT, "timestamp_ntz") - F.make_dt_interval(mins=offset)
+    tail = F.substring(text, -6, 6)
+    signed_hhmm = F.replace(tail, F.lit(":")).try_cast("int")
+    offset = F.make_dt_interval(hours=(signed_hhmm / 100).cast("int"), mins=signed_hhmm % 100)
+    has_offset = (tail.startswith("+") | tail.startswith("-")) & tail.contains(":")
+    wall_clock = _cast_if(text, MOMENT, "timestamp_ntz")
+    return F.when(has_offset, wall_clock - offset).otherwise(wall_clock)

@@ -23,6 +23,7 @@ CONFIDENCE = {
     "account_contains_lead_match": 0.8,
     "unmatched": 0.0,
 }
+EXACT = CONFIDENCE["exact_name_match"]
 # The least confidence of each band; anything lower is 'low'.
 BANDS = {"high": 0.95, "medium": 0.85}
 
@@ -37,50 +38,50 @@ def confidence_band(confidence: Column) -> Column:
 
 def match_exactly(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per lead event and account of the same normalised name, or one unmatched row."""
-    matched = _name_leads(leads).join(_name_accounts(accounts), "name", "left")
-    return _describe(matched.withColumn("match_confidence", F.col("account").isNotNull().cast("double")))
+    matched = leads.withColumn("name", normalize_name("company_name")).join(_account_names(accounts), "name", "left")
+    return _describe(matched.withColumn("match_confidence", F.when(F.col("account").isNotNull(), EXACT)))
 
 
 def match_names(leads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The best account of each distinct normalised company name that has one."""
-    lead_names = _name_leads(leads).select("name").distinct()
-    named_accounts = _name_accounts(accounts).withColumn("account_length", F.length("name"))
+    """The best account of each distinct `company_name` that has one."""
+    lead_names = leads.select("company_name").distinct().withColumn("name", normalize_name("company_name"))
+    account_names = _account_names(accounts).withColumn("account_length", F.length("name"))
     order = _account_order(F.col("account_length"))
-    is_whole, is_prefix = F.col("name") == F.col("fragment"), F.col("name").startswith(F.col("fragment"))
+    is_whole, is_prefix, confidence = F.col("is_whole"), F.col("is_prefix"), F.col("match_confidence")
 
-    account_holds_fragment = first_fit(
-        [(is_whole, CONFIDENCE["exact_name_match"]), (is_prefix, CONFIDENCE["account_prefix_lead_match"])],
+    within_account = first_fit(
+        [(is_whole, EXACT), (is_prefix, CONFIDENCE["account_prefix_lead_match"])],
         CONFIDENCE["account_contains_lead_match"],
     )
-    account_fragments = _fragments(named_accounts, lead_names).select(
-        "fragment", *ACCOUNT_COLUMNS, "account_length", account_holds_fragment.alias("match_confidence")
+    holders = _fragments(account_names, lead_names).select(
+        "fragment", *ACCOUNT_COLUMNS, "account_length", within_account.alias("match_confidence")
     )
-    best_holder = first_per_key(account_fragments, ["fragment"], order)
+    best_holders = first_per_key(holders, ["fragment"], order)
 
     # A whole lead name takes the best account that holds it; a part of it must be a whole account name.
-    confidence = first_fit(
-        [(is_whole, F.col("match_confidence")), (is_prefix, CONFIDENCE["lead_prefix_account_match"])],
+    within_lead = first_fit(
+        [(is_whole, confidence), (is_prefix, CONFIDENCE["lead_prefix_account_match"])],
         CONFIDENCE["lead_contains_account_match"],
     )
     candidates = (
-        lookup(_fragments(lead_names, named_accounts), best_holder, ["fragment"], "inner")
-        .where(is_whole | (F.col("match_confidence") == CONFIDENCE["exact_name_match"]))
-        .withColumn("match_confidence", confidence)
+        lookup(_fragments(lead_names, account_names), best_holders, ["fragment"], "inner")
+        .where(is_whole | (confidence == EXACT))
+        .select("company_name", *ACCOUNT_COLUMNS, "account_length", within_lead.alias("match_confidence"))
     )
-    return first_per_key(candidates.drop("fragment"), ["name"], order)
+    return first_per_key(candidates, ["company_name"], order)
 
 
 def match_fuzzily(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
     """The best candidate of each lead that has one: by confidence, then the longest account name."""
-    candidates = lookup(_name_leads(leads), name_matches, ["name"], "inner")
-    return _describe(first_per_key(candidates, ["lead_id"], _account_order(F.col("account_length")) + ascending(*EVENT_ORDER)))
+    order = _account_order(F.col("account_length")) + ascending(*EVENT_ORDER)
+    return _describe(first_per_key(lookup(leads, name_matches, ["company_name"], "inner"), ["lead_id"], order))
 
 
 def resolve_leads(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
     """One row per lead with its account: exact before fuzzy before none."""
-    best = _describe(settle(lookup(_name_leads(leads), name_matches, ["name"]), F.col("account_length")))
+    best = _describe(settle(lookup(leads, name_matches, ["company_name"]), F.col("account_length")))
     confidence = F.col("match_confidence")
-    strategy = first_fit([(confidence == 1, "deterministic"), (confidence > 0, "fuzzy")], "unmatched")
+    strategy = first_fit([(confidence == EXACT, "deterministic"), (confidence > 0, "fuzzy")], "unmatched")
     return best.select(
         *LEAD_COLUMNS,
         *ACCOUNT_COLUMNS,
@@ -93,7 +94,7 @@ def resolve_leads(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
 
 def settle(candidates: DataFrame, account_length: Column, *tie_breaks: str) -> DataFrame:
     """Pick each lead's row. A longer account name makes a fuzzy match better, but not an exact one."""
-    fuzzy_length = F.when(F.col("match_confidence") < 1, account_length)
+    fuzzy_length = F.when(F.col("match_confidence") < EXACT, account_length)
     return first_per_key(candidates, ["lead_id"], _account_order(fuzzy_length) + ascending(*EVENT_ORDER, *tie_breaks))
 
 
@@ -101,11 +102,7 @@ def _account_order(account_length: Column) -> list[Column]:
     return [F.desc("match_confidence"), account_length.desc(), *ascending("account")]
 
 
-def _name_leads(leads: DataFrame) -> DataFrame:
-    return leads.select(*LEAD_COLUMNS, normalize_name("company_name").alias("name"))
-
-
-def _name_accounts(accounts: DataFrame) -> DataFrame:
+def _account_names(accounts: DataFrame) -> DataFrame:
     return accounts.select(*ACCOUNT_COLUMNS, normalize_name("account").alias("name")).where("name != ''")
 
 
@@ -120,18 +117,21 @@ def _describe(matches: DataFrame) -> DataFrame:
 def _fragments(names: DataFrame, others: DataFrame) -> DataFrame:
     """Each name itself, and its parts that start with its initial and are as long as a name in `others`.
 
-    Normalised names have 36 possible initials, which bounds the broadcast to 36 rows.
+    Normalised names are empty or begin with one of 36 characters, which bounds the broadcast to 37 rows.
     """
-    name, initial = F.col("name"), F.substring("name", 1, 1)
-    lengths = others.groupBy(initial.alias("initial")).agg(F.collect_set(F.length(name)).alias("lengths"))
-    positions = F.transform(F.split(name, ""), lambda letter, index: F.when(letter == initial, index + 1))
-    shorter = F.filter(F.coalesce("lengths", F.array()), lambda length: length < F.length(name))
+    initial = F.substring("name", 1, 1).alias("initial")
+    lengths = others.groupBy(initial).agg(F.collect_set(F.length("name")).alias("lengths"))
     return (
-        names.withColumn("initial", initial)
+        names.select("*", initial, F.length("name").alias("size"))
         .join(F.broadcast(lengths), "initial", "left")
-        .withColumn("lengths", F.array_append(shorter, F.length(name)))
-        .withColumn("start", F.explode(F.array_compact(positions)))
-        .withColumn("length", F.explode("lengths"))
-        .where(F.col("start") + F.col("length") - 1 <= F.octet_length(name))
-        .select(*names.columns, F.substring(name, F.col("start"), F.col("length")).alias("fragment"))
+        .selectExpr("*", "posexplode(split(name, '')) as (start, letter)")
+        .where("letter = initial")
+        .selectExpr("*", "explode(array_append(array_remove(coalesce(lengths, array()), size), size)) as length")
+        .where("start + length <= size")
+        .selectExpr(
+            *names.columns,
+            "substring(name, start + 1, length) as fragment",
+            "start = 0 as is_prefix",
+            "length = size as is_whole",
+        )
     )

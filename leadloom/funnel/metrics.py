@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.statistics import share
 from leadloom.functions.text import null_to_empty, or_default
+from leadloom.operators.combine import as_rows
 
 CONTRACT_VERSION = "1.0.0"
 EFFECTIVE_FROM = date(2026, 4, 1)
@@ -40,19 +41,19 @@ def metric_values(fact: DataFrame, spend: float = TOTAL_SPEND, repeat_factor: fl
 
 def metric_contracts(fact: DataFrame, spend: float = TOTAL_SPEND, repeat_factor: float = REPEAT_FACTOR) -> DataFrame:
     """One row per governed metric with its terms and current value."""
-    contracts = [
-        F.struct(
-            F.lit(name).alias("metric_name"),
-            F.lit(CONTRACT_VERSION).alias("contract_version"),
-            F.lit(EFFECTIVE_FROM).alias("effective_from"),
-            F.lit("approved").alias("approval_status"),
-            F.lit(grain).alias("grain"),
-            F.lit(time_grain).alias("time_grain"),
-            F.col(name).alias("metric_value"),
-        )
+    contracts = as_rows(
+        {
+            "metric_name": name,
+            "contract_version": CONTRACT_VERSION,
+            "effective_from": EFFECTIVE_FROM,
+            "approval_status": "approved",
+            "grain": grain,
+            "time_grain": time_grain,
+            "metric_value": F.col(name),
+        }
         for name, (grain, time_grain) in METRIC_GRAINS.items()
-    ]
-    return metric_values(fact, spend, repeat_factor).select(F.inline(F.array(*contracts)))
+    )
+    return metric_values(fact, spend, repeat_factor).select(contracts)
 
 
 def acquisition_cost(fact: DataFrame, spend: DataFrame | float = CAMPAIGN_MONTH_SPEND) -> DataFrame:

@@ -102,7 +102,7 @@ def _train_and_score(examples: DataFrame, features: Sequence[str], name: str, fo
 
     hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS).transform(examples)
     learner = LogisticRegression(regParam=PRIOR_PRECISION / train_rows, standardization=False, maxIter=40, tol=1e-4)
-    learner.fit(hashed.where(training)).save(f"{folder}/model")
+    learner.fit(hashed.where(training)).write().overwrite().save(f"{folder}/model")
     predictions = LogisticRegressionModel.load(f"{folder}/model").transform(hashed)
     scored = predictions.select(*kept, vector_to_array("probability")[1].alias(name))
     quality = _quality(scored.where("data_split = 'test'"), name)

@@ -47,6 +47,8 @@ def stage_leads(events: DataFrame) -> DataFrame:
     Works on streams too. Repeated events stay.
     """
     email_domain = F.regexp_extract("email", "@([^.]*)", 1)
+    # Exploding a one-element array keeps the filter above the projection, so the time is parsed only once.
+    created_at = F.explode(F.array(parse_moment("created_at")))
     return events.select(
         "lead_id",
         F.coalesce(empty_to_null("company_name"), empty_to_null(email_domain)).alias("company_name"),
@@ -54,7 +56,7 @@ def stage_leads(events: DataFrame) -> DataFrame:
         "utm_source",
         "utm_campaign",
         "country",
-        parse_moment("created_at").alias("created_at"),
+        created_at.alias("created_at"),
         "ingested_at",
     ).where("lead_id != '' and created_at is not null")
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -23,3 +24,9 @@ class Outcome:
     def of_failures(cls, rows: DataFrame, failures: list[str]) -> "Outcome":
         """A check job, which passes when nothing is listed."""
         return cls(rows, not failures, "failed" if failures else "passed", "; ".join(failures))
+
+    @classmethod
+    def of_checks(cls, results: DataFrame, failing: str, *label: str) -> "Outcome":
+        """From one row per declared check: fails with the `label` columns of the rows that meet `failing`."""
+        names = F.sort_array(F.collect_set(F.concat_ws(".", *label)))
+        return cls.of_failures(results, results.where(failing).agg(names).first()[0])

@@ -96,7 +96,7 @@ def export_bronze(bronze: dict[str, DataFrame], folder: str) -> dict[str, DataFr
 def run_hourly(warehouse: Warehouse, crm_folder: str, lead_folder: str, export_folder: str, now: datetime) -> Outcome:
     """Load CRM files and new leads, export Bronze once both have succeeded, and check freshness last."""
     loads = load_crm(warehouse, crm_folder, now).unionByName(load_leads(warehouse, lead_folder, now))
-    datasets = export_bronze(warehouse.from_bronze(now.date()).bronze, export_folder)
+    datasets = export_bronze(warehouse.bronze(), export_folder)
     exported = stack(
         datasets[dataset].select(F.lit(source).alias("source_name"), F.count("*").alias("exported_rows"))
         for source, dataset in DATASETS.items()

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.funnel.models import LAYERS, LEADS, FunnelModels
-from leadloom.sources.schemas import CRM_COLUMNS
+from leadloom.sources.schemas import CRM_COLUMNS, SCHEMAS
 from leadloom.sources.tables import AppendedTable, HistoryTable, ReplacedTable
 
 STORED_LAYERS = ("intermediate", "marts")
@@ -27,12 +27,19 @@ class Warehouse:
         }
         self.opportunity_history = HistoryTable(spark, f"{root}/history/opportunities", "opportunity_id", WATCHED_DEAL_COLUMNS)
         self.resolution_history = HistoryTable(spark, f"{root}/history/lead_resolution", "lead_id", WATCHED_MATCH_COLUMNS)
-        self.ingestion_audit = AppendedTable(spark, f"{root}/observability/ingestion_audit")
+        self.ingestion_audit = AppendedTable(spark, f"{root}/observability/ingestion_audit", SCHEMAS["ingestion_audit"])
         self.quality_audit = AppendedTable(spark, f"{root}/observability/quality_audit")
 
+    def bronze(self) -> dict[str, DataFrame]:
+        return {LEADS: self.leads.read(), **{name: table.read() for name, table in self.crm.items()}}
+
+    def read(self, model: str) -> DataFrame:
+        """One model as the last build stored it."""
+        return self.models[model].read()
+
     def from_bronze(self, today: date) -> FunnelModels:
         """All models, computed afresh from the Bronze tables."""
-        return FunnelModels({LEADS: self.leads.read(), **{name: table.read() for name, table in self.crm.items()}}, today)
+        return FunnelModels(self.bronze(), today)
 
     def as_built(self, today: date) -> FunnelModels:
         """All models as the last build stored them."""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.combine import stack
+from leadloom.operators.combine import aggregate_to_rows, stack
 from leadloom.outcome import Outcome
 from leadloom.session import checkpoint
 
@@ -65,20 +65,15 @@ def _evaluate(tests: list[ColumnTest], table: DataFrame) -> DataFrame:
         value = F.col(test.column) if test.min_repeats else F.lit(None)
         suspects.append(F.when(test.suspect, F.struct(F.lit(index).alias("test"), value.cast("string").alias("value"))))
         failures = (F.col("count") >= test.min_repeats).cast("long") if test.min_repeats else F.col("count")
+        total = F.coalesce(F.sum(F.when(F.col("test") == index, failures)), F.lit(0))
         results.append(
-            F.struct(
-                F.lit(test.model).alias("model_name"),
-                F.lit(test.column).alias("column_name"),
-                F.lit(test.test_type).alias("test_type"),
-                F.coalesce(F.sum(F.when(F.col("test") == index, failures)), F.lit(0)).alias("failures"),
-            )
+            {"model_name": test.model, "column_name": test.column, "test_type": test.test_type, "failures": total}
         )
     counts = table.select(F.inline(F.array(*suspects))).where("test is not null").groupBy("test", "value").count()
-    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return aggregate_to_rows(counts, results)
 
 
 def run_tests(tests: Sequence[ColumnTest], table_of: Callable[[str], DataFrame]) -> Outcome:
     """Run every test, and fail if any does."""
     results = checkpoint(evaluate_tests(tests, table_of))
-    failed = results.where("failures > 0").take(len(tests))
-    return Outcome.of_failures(results, [f"{row.model_name}.{row.column_name} {row.test_type}" for row in failed])
+    return Outcome.of_checks(results, "failures > 0", "model_name", "column_name", "test_type")

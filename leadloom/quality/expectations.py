@@ -63,9 +63,7 @@ def evaluate_expectations(table: DataFrame, expectations: Sequence[Expectation]
 
 def run_expectations(table: DataFrame, expectations: Sequence[Expectation] = OPPORTUNITY_EXPECTATIONS) -> Outcome:
     """Evaluate all expectations, and fail with the names of those not met."""
-    results = checkpoint(evaluate_expectations(table, expectations))
-    failed = results.where("not success").take(len(expectations))
-    return Outcome.of_failures(results, [row.expectation for row in failed])
+    return Outcome.of_checks(checkpoint(evaluate_expectations(table, expectations)), "not success", "expectation")
 
 
 def run_audit(table: DataFrame, audit: AppendedTable, now: datetime, checks: Sequence[Expectation] = AUDITED_CHECKS) -> Outcome:
@@ -78,4 +76,4 @@ def run_audit(table: DataFrame, audit: AppendedTable, now: datetime, checks: Seq
             pass_status(F.col("unexpected_count")).alias("status"),
         )
     )
-    return Outcome.of_failures(recorded, [row.check_name for row in recorded.where("failed_rows > 0").take(len(checks))])
+    return Outcome.of_checks(recorded, "failed_rows > 0", "check_name")

@@ -7,7 +7,7 @@ from leadloom.clock import REPORTING_DATE, REPORTING_TIME
 from leadloom.funnel.models import FunnelModels
 from leadloom.funnel.queries import enriched_opportunities, executive_overview, staged_leads
 from leadloom.quality import backfill, column_tests, expectations, freshness, parity, rules, saved_queries, suites
-from leadloom.quality.source_contracts import CELL_RULES, count_violations
+from leadloom.quality.source_contracts import count_violations, read_sources
 from leadloom.session import checkpoint, scratch_folder
 from leadloom.sources.feeds import read_table
 from leadloom.sources.tables import AppendedTable
@@ -44,7 +44,7 @@ def expectation_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of raw cells with missing keys, unreadable dates and numbers, or unknown stages."""
-    return count_violations({name: spark.read.parquet(f"{folder}/{name}.parquet") for name in CELL_RULES})
+    return count_violations(read_sources(spark, folder))
 
 
 def ingestion_freshness_check(spark: SparkSession, folder: str) -> DataFrame:

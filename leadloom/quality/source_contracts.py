@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.parsing import parse_date, parse_int, parse_moment, parse_number
@@ -38,7 +38,15 @@ CELL_RULES = {
     ],
     "lead_events": [("lead_id", KEY_RULE, empty_to_null), ("created_at", "date_parses", parse_moment)],
 }
-REQUIRED_COLUMNS = {**CRM_COLUMNS, "lead_events": ("lead_id", "utm_source", "utm_campaign", "created_at")}
+REQUIRED_COLUMNS = {
+    **CRM_COLUMNS,
+    "lead_events": ("lead_id", "company_name", "email", "utm_source", "utm_campaign", "country", "created_at"),
+}
+
+
+def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The raw tables with the columns that they really have; a declared schema would hide a missing one."""
+    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in CELL_RULES}
 
 
 def count_violations(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -28,7 +28,9 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session; without `master` the one given to spark-submit applies."""
+    """Start a session, or join the active one as it is. Without `master`, spark-submit's choice applies."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("leadloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -20,12 +20,15 @@ WRITE_NUMBER = "write_number"
 
 
 class StoredTable:
-    """The numbered writes under one path; subclasses say how they add up to a table."""
+    """The numbered writes under one path; subclasses say how they add up to a table.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a declared `schema`, a table that was never written reads as empty.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self._schema = schema
 
     def writes(self) -> list[int]:
         """Numbers of the finished writes, ascending."""
@@ -50,6 +53,8 @@ class StoredTable:
 
     def read_writes(self, numbers: list[int]) -> DataFrame:
         """The rows of the given writes, each with its `write_number`."""
+        if not numbers and self._schema:
+            return self.spark.createDataFrame([], self._schema).withColumn(WRITE_NUMBER, F.lit(0))
         if not numbers:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         reader = self.spark.read.option("basePath", self.path)
