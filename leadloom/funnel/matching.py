@@ -44,7 +44,8 @@ def match_exactly(leads: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def match_names(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """The best account of each distinct `company_name` that has one."""
-    lead_names = leads.select("company_name").distinct().withColumn("name", normalize_name("company_name"))
+    spellings = leads.select("company_name").where("company_name is not null").distinct()
+    lead_names = spellings.withColumn("name", normalize_name("company_name"))
     account_names = _account_names(accounts).withColumn("account_length", F.length("name"))
     order = _account_order(F.col("account_length"))
     is_whole, is_prefix, confidence = F.col("is_whole"), F.col("is_prefix"), F.col("match_confidence")

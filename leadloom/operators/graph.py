@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.combine import stack
+from leadloom.operators.ranking import ascending, with_global_rank
 from leadloom.session import checkpoint
 
+WORD_BITS = 64
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """(node, parent) -> (node, root, depth, in_loop), where a parent is null or itself a node.
@@ -18,32 +21,24 @@ def find_roots(links: DataFrame) -> DataFrame:
     rooted = walks.where("ended").select(*located, F.lit(False).alias("in_loop"))
     if not has_loops:
         return rooted
-    circling = walks.where("not ended")
-    on_loop = circling.join(circling.select(F.col("reached").alias("node")).distinct(), "node", "left_semi")
-    leaders = on_loop.where("node = least").select("node", F.lit(True).alias("leads"))
-    cut_links = (
-        links.join(circling, "node", "left_semi")
-        .join(leaders, "node", "left")
-        .select("node", F.when(F.col("leads").isNull(), F.col("parent")).alias("parent"))
-    )
-    opened, _ = _walk(cut_links)
+    # Only a loop's least node finds itself as the least node ahead of it. Cutting its link opens the loop.
+    opened, _ = _walk(walks.where("not ended").selectExpr("node", "if(least_ahead = node, null, parent) as parent"))
     return rooted.unionByName(opened.select(*located, F.lit(True).alias("in_loop")))
 
 
 def _walk(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Double all walks until each has ended or has gone all the way around its loop.
+    """Double all walks until each has ended or circles, and tell whether any circles.
 
-    The latter holds once a pass ends no walk, merges no end points and lowers no walk's least node.
-    Also tells whether any walk is left in a loop.
+    Once a pass ends no walk and shows none a lesser node, every loop has been gone around.
     """
     walks = links.selectExpr(
         "node",
+        "parent",
         "coalesce(parent, node) as reached",
         "cast(parent is not null as bigint) as depth",
-        "node as least",
+        "parent as least_ahead",
         "parent is null as ended",
     )
-    previous = None
     while True:
         extended = (
             walks.where("not ended")
@@ -51,32 +46,57 @@ def _walk(links: DataFrame) -> tuple[DataFrame, bool]:
             .join(walks.alias("tail"), F.expr("head.reached = tail.node"))
             .selectExpr(
                 "head.node",
+                "head.parent",
                 "tail.reached",
                 "head.depth + tail.depth as depth",
-                "least(head.least, tail.least) as least",
+                "least(head.least_ahead, tail.least_ahead) as least_ahead",
                 "tail.ended",
-                "tail.least < head.least as lowered",
+                "tail.ended or tail.least_ahead < head.least_ahead as progressed",
             )
         )
-        walks = checkpoint(extended.unionByName(walks.where("ended").withColumn("lowered", F.lit(False))))
-        running, end_points, lowered = (
-            walks.where("not ended").agg(F.count("*"), F.count_distinct("reached"), F.count_if("lowered")).first()
-        )
-        if running == 0 or (lowered == 0 and (running, end_points) == previous):
+        walks = _next_state(extended.unionByName(walks.where("ended").withColumn("progressed", F.lit(False))), "node")
+        running, progressed = walks.selectExpr("count_if(not ended)", "count_if(progressed)").first()
+        if not running or not progressed:
             return walks, running > 0
-        previous = (running, end_points)
+
+
+def _next_state(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint a union by its unique key; left alone, its partitions would add up with every pass."""
+    return checkpoint(rows.repartition(key))
 
 
 def reach(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """(origin, node) at hop 1 and edges (node, target) -> (origin, reached, max_hops).
+    """(origin, nodes) at hop 1 and edges (node, target) -> (origin, reached, max_hops).
 
-    A breadth-first search from all origins at once. Each hop expands only what the hop before it found.
+    A breadth-first search from all origins at once, after Then et al., "The More the Merrier" (VLDB 2014).
+    Origins travel in teams of 64, one bit each, and those with similar starts share a team. A node that many
+    origins reach is thus held and expanded once per team, not once per origin. Origins without starts are
+    left out.
     """
-    edges = checkpoint(edges.distinct())
-    frontier = checkpoint(starts.distinct())
-    levels = [frontier.withColumn("hop", F.lit(1))]
-    while not frontier.isEmpty():
-        found = frontier.join(edges, "node").select("origin", F.col("target").alias("node")).distinct()
-        frontier = checkpoint(found.join(stack(levels), ["origin", "node"], "left_anti"))
-        levels.append(frontier.withColumn("hop", F.lit(len(levels) + 1)))
-    return stack(levels).groupBy("origin").agg(F.count("*").alias("reached"), F.max("hop").alias("max_hops"))
+    seats = with_global_rank(starts.where("size(nodes) > 0"), [F.array_min("nodes"), *ascending("origin")], "seat")
+    seats = seats.selectExpr("origin", "nodes", f"seat div {WORD_BITS} as team", f"int(seat % {WORD_BITS}) as bit")
+    arrivals = seats.selectExpr("team", "explode(nodes) as node", "0L as seen", "shiftleft(1L, bit) as fresh")
+    frontiers = []
+    while True:
+        visits = checkpoint(
+            arrivals.groupBy("team", "node").agg(
+                F.expr("bit_or(seen | fresh) as seen"), F.expr("bit_or(fresh) & ~bit_or(seen) as fresh")
+            )
+        )
+        frontier = visits.where("fresh != 0")
+        frontiers.append(frontier.withColumn("hop", F.lit(len(frontiers) + 1)))
+        if frontier.isEmpty():
+            break
+        moved = frontier.join(edges, "node").selectExpr("team", "target as node", "0L as seen", "fresh")
+        arrivals = visits.unionByName(moved)
+
+    per_seat = (
+        stack(frontiers)
+        .groupBy("team", "fresh")
+        .agg(F.count("*").alias("nodes"), F.max("hop").alias("hop"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where("getbit(fresh, bit) = 1")
+        .groupBy("team", "bit")
+        .agg(F.sum("nodes").alias("reached"), F.max("hop").alias("max_hops"))
+    )
+    return seats.join(per_seat, ["team", "bit"]).select("origin", "reached", "max_hops")

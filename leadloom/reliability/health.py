@@ -38,7 +38,12 @@ def grade(value: Column, limit: Column) -> Column:
 
 
 def measure_runs(runs: DataFrame) -> DataFrame:
-    """One row per run, however often it was delivered, with null for each unusable measure."""
+    """One row of measures per run, however often it was delivered."""
+    return measure_deliveries(runs).distinct()
+
+
+def measure_deliveries(runs: DataFrame) -> DataFrame:
+    """The measures of each telemetry row, null where unusable. Enough wherever repeats change nothing."""
     duration, cost = finite(F.col("duration_seconds")), finite(F.col("cost_per_record"))
     return runs.select(
         "run_id",
@@ -47,7 +52,7 @@ def measure_runs(runs: DataFrame) -> DataFrame:
         hours_between(parse_moment("last_updated_utc"), F.col("observed_at")).alias("freshness_hours"),
         F.when(duration > 0, duration).alias("latency_seconds"),
         F.when(cost != 0, cost).alias("cost_per_record"),
-    ).distinct()
+    )
 
 
 def check_runs(measures: DataFrame, objectives: Objectives = Objectives()) -> DataFrame:

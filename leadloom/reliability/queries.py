@@ -20,7 +20,7 @@ def service_health_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_sli_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each service's latest freshness, latency and unit cost against its objectives."""
-    return indicators.sli_status(_measures(spark, folder))
+    return indicators.sli_status(health.measure_deliveries(read_table(spark, folder, "service_runs")))
 
 
 def service_metric_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,29 @@ def summary_of(folder) -> dict:
     return json.loads((Path(folder) / "summary.json").read_text())
 
 
+def json_lines(folder) -> list[dict]:
+    return [json.loads(line) for part in sorted(Path(folder).glob("*.json")) for line in part.read_text().splitlines()]
+
+
+def land(folder: Path, name: str, rows: list[dict]) -> str:
+    """Deliver rows as one JSON-lines file."""
+    folder.mkdir(exist_ok=True)
+    (folder / f"{name}.jsonl").write_text("".join(json.dumps(row, default=str) + "\n" for row in rows))
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(statement: str, folder) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -46,11 +70,12 @@ def run_sql(statement: str, folder) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and rows in any order; floating-point values may differ by rounding."""
-    assert actual.columns == expected.column_names
+    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    assert actual.column_names == expected.column_names
     left, right = (
-        sorted((tuple(row.values()) for row in side.to_pylist()), key=_order) for side in (actual.toArrow(), expected)
+        sorted((tuple(row.values()) for row in side.to_pylist()), key=_order) for side in (actual, expected)
     )
     assert len(left) == len(right)
     different = [(got, wanted) for got, wanted in zip(left, right) if not all(map(_close, got, wanted))]
