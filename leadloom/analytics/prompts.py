@@ -15,7 +15,7 @@ from leadloom.operators.mentions import with_mentions
 from leadloom.operators.rate_limit import rate_limit
 from leadloom.session import checkpoint
 from leadloom.sources import files
-from leadloom.sources.reports import write_json_lines
+from leadloom.sources.reports import append_json_lines
 
 REQUESTS_PER_MINUTE = 10
 # Templates and the keywords that choose them, in order of precedence.
@@ -118,5 +118,5 @@ def log_prompts(requests: DataFrame, sales_teams: DataFrame, path: str, per_minu
     )
     if files.exists(spark, path):
         entries = entries.join(read_audit_log(spark, path), "request_id", "left_anti")
-    write_json_lines(entries, path, mode="append")
+    append_json_lines(entries, path)
     return read_audit_log(spark, path)

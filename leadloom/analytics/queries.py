@@ -46,6 +46,11 @@ def anomaly_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.summarize_findings(kpi_anomaly_monitor(spark, folder))
 
 
+def report_offices(spark: SparkSession, folder: str) -> DataFrame:
+    """The offices that a report can be filtered by."""
+    return executive.list_offices(executive_overview(spark, folder))
+
+
 def governed_template_query(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly overview template for the focus offices over the last 90 days, also exported as CSV."""
     start = REPORTING_DATE - timedelta(days=FOCUS_DAYS)

@@ -55,13 +55,16 @@ def run_template(
     rows = template.rows(models)
     if offices:
         rows = rows.where(F.col("regional_office").isin(*offices))
-    if "metric_month" in rows.columns:
-        rows = rows.where(F.col("metric_month").between(start or date.min, end or date.max))
+    is_monthly = "metric_month" in rows.columns
+    if is_monthly and start:
+        rows = rows.where(F.col("metric_month") >= start)
+    if is_monthly and end:
+        rows = rows.where(F.col("metric_month") <= end)
     return rows.orderBy(*ascending(*template.order)).limit(row_cap)
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a template's result for download and return it without computing it again."""
+    """Write a template's result to the new folder `path`, and return it without computing it again."""
     rows = checkpoint(rows)
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    rows.write.options(**CSV_DIALECT).csv(path)
     return rows

@@ -10,8 +10,7 @@ from leadloom.functions.logic import first_fit
 from leadloom.functions.times import moment
 from leadloom.outcome import Outcome
 from leadloom.session import checkpoint
-from leadloom.sources import files
-from leadloom.sources.reports import write_report
+from leadloom.sources.reports import read_section, write_report
 
 # Scopes and the entry column that keys each; 'totals' has the single key 'all'.
 SCOPES = {"query_tag": "query_tag", "warehouse": "warehouse_name", "transformation_layer": "transformation_layer"}
@@ -64,10 +63,8 @@ def report_attribution(entries: DataFrame, folder: str) -> Outcome:
 
 def read_attribution(spark: SparkSession, folder: str) -> DataFrame | None:
     """A stored attribution, or None if the report is absent, unfinished or empty."""
-    if not files.exists(spark, f"{folder}/attribution/_SUCCESS"):
-        return None
-    attribution = spark.read.json(f"{folder}/attribution", schema=ATTRIBUTION_SCHEMA)
-    return None if attribution.isEmpty() else attribution
+    attribution = read_section(spark, folder, "attribution", ATTRIBUTION_SCHEMA)
+    return None if attribution is None or attribution.isEmpty() else attribution
 
 
 def cost_percentiles(entries: DataFrame, accuracy: int = 10_000) -> DataFrame:

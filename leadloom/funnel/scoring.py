@@ -14,7 +14,7 @@ from leadloom.functions.logic import first_fit
 from leadloom.functions.times import moment
 from leadloom.operators.combine import lookup
 from leadloom.session import checkpoint
-from leadloom.sources.reports import write_report
+from leadloom.sources.reports import new_edition, write_report
 
 # Categories are hashed into this many slots, so the model's size does not grow with the data.
 FEATURE_SLOTS = 2**14
@@ -97,16 +97,17 @@ def _train_and_score(examples: DataFrame, features: Sequence[str], name: str, fo
     training = F.col("data_split") == "train"
     train_rows, positives = examples.where(training).agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, train_rows):
-        write_report(spark, f"{folder}/quality", {"status": "untrained", "train_rows": train_rows})
+        write_report(spark, f"{folder}/quality", {"model": None, "train_rows": train_rows})
         return examples.select(*kept, F.lit(0.5).alias(name))
 
     hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS).transform(examples)
     learner = LogisticRegression(regParam=PRIOR_PRECISION / train_rows, standardization=False, maxIter=40, tol=1e-4)
-    learner.fit(hashed.where(training)).write().overwrite().save(f"{folder}/model")
-    predictions = LogisticRegressionModel.load(f"{folder}/model").transform(hashed)
+    model_path = f"{folder}/model/{new_edition()}"
+    learner.fit(hashed.where(training)).save(model_path)
+    predictions = LogisticRegressionModel.load(model_path).transform(hashed)
     scored = predictions.select(*kept, vector_to_array("probability")[1].alias(name))
     quality = _quality(scored.where("data_split = 'test'"), name)
-    write_report(spark, f"{folder}/quality", {"status": "trained", "train_rows": train_rows, **quality})
+    write_report(spark, f"{folder}/quality", {"model": model_path, "train_rows": train_rows, **quality})
     return scored
 
 

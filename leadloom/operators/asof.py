@@ -16,7 +16,8 @@ def join_next_within(
     Events are first cut to one per key and date, so a key keeps no more of them than the calendar has days.
     Each then owns the dates since the event before it. Those spans do not overlap, hence the join yields
     one row per input row and never the candidate pairs. Spans are filed under calendar blocks, which
-    spreads a hot key over time and bounds the spans that one row is compared with.
+    spreads a hot key over time and bounds the spans that one row is compared with. The key's hash lets Spark
+    split a block that is still hot, as in `combine.lookup`.
     """
     dated = events.dropna(subset=[key, event_date])
     day = F.unix_date(event_date)
@@ -31,6 +32,7 @@ def join_next_within(
     row_day = F.unix_date(row_date)
     owned = (
         (F.col(key) == F.col("_key"))
+        & (F.xxhash64(key) == F.xxhash64("_key"))
         & (F.floor(row_day / BLOCK_DAYS) == F.col("_block"))
         & row_day.between(F.col("_first"), F.col("_last"))
     )

@@ -15,7 +15,8 @@ from leadloom.plans.warehouse import Warehouse
 from leadloom.quality.freshness import check_loads
 from leadloom.session import checkpoint, run_together
 from leadloom.sources.feeds import read_crm_export, read_lead_lines
-from leadloom.sources.tables import AppendedTable
+from leadloom.sources.reports import write_report
+from leadloom.sources.tables import AppendedTable, ReplacedTable
 
 LEAD_KEY = ["lead_id", "created_at", "campaign_key"]
 # Each Bronze table and the name of the dataset that it is exported as.
@@ -78,19 +79,21 @@ def load_leads(warehouse: Warehouse, landing: str, now: datetime) -> DataFrame:
 
 
 def export_bronze(bronze: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write Bronze as Parquet datasets without clear names or emails, and return them as written."""
+    """Write Bronze as Parquet datasets with the team's names and all emails hashed, and return them as written.
+
+    The new files replace an earlier export at once, when `summary.json` is rewritten to name their folders.
+    """
     tables = {name: bronze[name] for name in DATASETS}
     tables["crm_sales_teams"] = pseudonymize_sales_teams(tables["crm_sales_teams"])
     tables["crm_opportunities"] = tables["crm_opportunities"].withColumn("currency_iso", F.lit("USD"))
     tables[LEADS] = tables[LEADS].drop("load_run")
     spark = tables[LEADS].sparkSession
 
-    def export(name: str) -> tuple[str, DataFrame]:
-        path = f"{folder}/{DATASETS[name]}"
-        tables[name].write.mode("overwrite").parquet(path)
-        return DATASETS[name], spark.read.schema(tables[name].schema).parquet(path)
-
-    return dict(run_together(spark, export, tables))
+    datasets = {name: ReplacedTable(spark, f"{folder}/{dataset}") for name, dataset in DATASETS.items()}
+    written = run_together(spark, lambda name: datasets[name].write(tables[name]), DATASETS)
+    current = {DATASETS[name]: max(dataset.folders().items())[1] for name, dataset in datasets.items()}
+    write_report(spark, folder, {"datasets": current})
+    return dict(zip(DATASETS.values(), written))
 
 
 def run_hourly(warehouse: Warehouse, crm_folder: str, lead_folder: str, export_folder: str, now: datetime) -> Outcome:

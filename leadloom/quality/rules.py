@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.logic import all_fits, is_true
-from leadloom.functions.statistics import share
 from leadloom.funnel.marts import UNKNOWN_OFFICE
 from leadloom.funnel.matching import confidence_band
 from leadloom.funnel.models import FunnelModels
@@ -29,7 +28,7 @@ def find_violations(models: FunnelModels) -> DataFrame:
     office_leakage = (
         models.funnel_fact.fillna(UNKNOWN_OFFICE, ["regional_office"])
         .groupBy("regional_office")
-        .agg(share(F.col("is_leakage_point")).alias("leakage_ratio"))
+        .agg(F.avg(F.col("is_leakage_point").cast("int")).alias("leakage_ratio"))
     )
     office_findings = stack(
         [

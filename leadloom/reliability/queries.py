@@ -65,6 +65,11 @@ def oncall_runbook_report(spark: SparkSession, folder: str) -> DataFrame:
     return runbooks.report_runbooks(read_table(spark, folder, "ops_reports"), scratch_folder(spark, "runbooks")).rows
 
 
+def incident_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is told of each incident."""
+    return runbooks.route_incidents(runbooks.decide_runbooks(read_table(spark, folder, "ops_reports")))
+
+
 def incident_operations_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each on-call review's incident priority, response readiness and lifecycle state."""
     return incidents.report_incidents(read_table(spark, folder, "ops_reports"), scratch_folder(spark, "incidents")).rows

@@ -1,5 +1,7 @@
 """Small metadata files on any Hadoop-compatible storage. Table data always goes through Spark."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -13,16 +15,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the subfolders into which a Spark write has run to its end."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a glob pattern into which a Spark write has run to its end."""
+    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
+    return [marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or []]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()

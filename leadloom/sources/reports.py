@@ -1,6 +1,8 @@
-"""Report folders: a small `summary.json` beside JSON-lines sections of any size."""
+"""Report folders: a small `summary.json` that points to JSON-lines sections of any size."""
 
 import json
+import uuid
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,19 +12,35 @@ from leadloom.outcome import Outcome
 from leadloom.session import checkpoint, run_together
 from leadloom.sources import files
 
+SUMMARY = "summary.json"
 # Spark's default pattern would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": False}
 
 
-def write_json_lines(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    rows.write.mode(mode).options(**JSON_OPTIONS).json(path)
+def append_json_lines(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").options(**JSON_OPTIONS).json(path)
+
+
+def new_edition() -> str:
+    """An unused subfolder name that sorts by time."""
+    return f"edition-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def write_report(spark: SparkSession, folder: str, summary: dict[str, Any], **sections: DataFrame) -> None:
-    """Write each section to a subfolder of its name, then the summary that marks the report complete."""
-    run_together(spark, lambda name: write_json_lines(sections[name], f"{folder}/{name}"), sections)
-    document = json.dumps({**summary, "sections": list(sections)}, indent=2, default=str, ensure_ascii=False)
-    files.write_text(spark, f"{folder}/summary.json", document + "\n")
+    """Write the sections to a new edition, then the summary that makes it the current one."""
+    edition = new_edition()
+    paths = {name: f"{edition}/{name}" for name in sections}
+    run_together(spark, lambda name: append_json_lines(sections[name], f"{folder}/{paths[name]}"), sections)
+    document = json.dumps({**summary, "sections": paths}, indent=2, default=str, ensure_ascii=False)
+    files.write_text(spark, f"{folder}/{SUMMARY}", document + "\n")
+
+
+def read_section(spark: SparkSession, folder: str, section: str, schema: str) -> DataFrame | None:
+    """A section of the current edition, or None if there is no such report or section."""
+    if not files.exists(spark, f"{folder}/{SUMMARY}"):
+        return None
+    path = json.loads(files.read_text(spark, f"{folder}/{SUMMARY}"))["sections"].get(section)
+    return spark.read.json(f"{folder}/{path}", schema=schema) if path else None
 
 
 def report_skipped(spark: SparkSession, folder: str, reason: str, strict: bool) -> Outcome:

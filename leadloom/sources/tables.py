@@ -1,10 +1,11 @@
 """Parquet tables that a stopped job cannot leave half-written.
 
-Every write goes to a numbered subfolder and counts only once Spark has put its `_SUCCESS` marker there.
-Readers never see a partial write, a table can be rebuilt from itself, and finished data is never deleted.
-One job writes to a table at a time.
+Every write goes to a new subfolder, `write_number=N/attempt=ID`, and counts only once Spark has put its
+`_SUCCESS` marker there. Readers never see a partial write, a table can be rebuilt from itself, and nothing is
+ever deleted. One job writes to a table at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,7 @@ from leadloom.operators.ranking import first_per_key
 from leadloom.sources import files
 
 WRITE_NUMBER = "write_number"
+ATTEMPT = "attempt"
 
 
 class StoredTable:
@@ -30,26 +32,29 @@ class StoredTable:
         self.path = path
         self._schema = schema
 
+    def folders(self) -> dict[int, str]:
+        """The folder of each finished write, by its number."""
+        finished = files.finished_folders(self.spark, f"{self.path}/{WRITE_NUMBER}=*/{ATTEMPT}=*")
+        return {int(folder.split("/")[-2].partition("=")[2]): folder for folder in finished}
+
     def writes(self) -> list[int]:
-        """Numbers of the finished writes, ascending."""
-        return sorted(int(name.partition("=")[2]) for name in files.finished_folders(self.spark, self.path))
+        return sorted(self.folders())
 
     def exists(self) -> bool:
-        return bool(self.writes())
+        return bool(self.folders())
 
     def next_number(self) -> int:
-        return max(self.writes(), default=0) + 1
-
-    def has_write(self, number: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(number)}/_SUCCESS")
+        return max(self.folders(), default=0) + 1
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store `rows` and return them as stored. Repeating a finished `number` changes nothing."""
         number = self.next_number() if number is None else number
-        if not self.has_write(number):
-            rows.write.mode("overwrite").parquet(self._folder(number))
+        folder = self.folders().get(number)
+        if folder is None:
+            folder = f"{self.path}/{WRITE_NUMBER}={number}/{ATTEMPT}={uuid.uuid4()}"
+            rows.write.parquet(folder)
         self._schema = rows.schema
-        return self.read_writes([number]).drop(WRITE_NUMBER)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read_writes(self, numbers: list[int]) -> DataFrame:
         """The rows of the given writes, each with its `write_number`."""
@@ -60,10 +65,7 @@ class StoredTable:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema:
             reader = reader.schema(self._schema)
-        return reader.parquet(*map(self._folder, numbers))
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{WRITE_NUMBER}={number}"
+        return reader.parquet(*map(self.folders().get, numbers)).drop(ATTEMPT)
 
 
 class ReplacedTable(StoredTable):

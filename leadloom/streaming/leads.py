@@ -12,7 +12,7 @@ from leadloom.funnel.matching import match_names, resolve_leads, settle
 from leadloom.funnel.models import LEADS
 from leadloom.funnel.staging import stage_leads
 from leadloom.operators.ranking import ascending, first_per_key
-from leadloom.plans.bronze import LEAD_KEY, audit_row, unseen_leads, with_campaign_key
+from leadloom.plans.bronze import LEAD_KEY, audit_row, with_campaign_key
 from leadloom.sources.tables import AppendedTable, UpsertedTable
 from leadloom.streaming import sinks
 
@@ -27,7 +27,12 @@ def ingest_leads(events: DataFrame, bronze: AppendedTable, audit: AppendedTable,
     earliest = ascending("ingested_at", "company_name", "email_hash", "utm_source", "utm_campaign", "country")
 
     def store(batch: DataFrame, number: int) -> None:
-        stored = bronze.write(unseen_leads(first_per_key(batch, LEAD_KEY, earliest), bronze), number)
+        fresh = first_per_key(batch, LEAD_KEY, earliest)
+        if bronze.exists():
+            # The semi-join lets a small batch filter the table as it is scanned, so the table is not shuffled.
+            repeats = bronze.read().select(*LEAD_KEY).join(fresh, LEAD_KEY, "left_semi")
+            fresh = fresh.join(repeats, LEAD_KEY, "left_anti").select(*batch.columns)
+        stored = bronze.write(fresh, number)
         audit.write(audit_row(LEADS, stored, datetime.now(timezone.utc), f"Stream batch {number}"), number)
 
     return sinks.start(with_campaign_key(stage_leads(events)), bronze, every=every, store=store)

@@ -40,8 +40,9 @@ def summary_of(folder) -> dict:
     return json.loads((Path(folder) / "summary.json").read_text())
 
 
-def json_lines(folder) -> list[dict]:
-    return [json.loads(line) for part in sorted(Path(folder).glob("*.json")) for line in part.read_text().splitlines()]
+def section_of(report: Path, name: str) -> list[dict]:
+    parts = sorted((report / summary_of(report)["sections"][name]).glob("*.json"))
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
 
 
 def land(folder: Path, name: str, rows: list[dict]) -> str:

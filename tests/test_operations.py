@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from leadloom.cli import main
-from tests.support import json_lines, summary_of, write_raw_tables
+from tests.support import section_of, summary_of, write_raw_tables
 
 NOW = datetime(2026, 6, 16)
 
@@ -48,7 +48,7 @@ def test_cost_gate_compares_stored_reports(tables, run, tmp_path):
     gate = ("cost-gate", f"--current={tmp_path / 'current'}")
     usable, empty = f"--baseline={tmp_path / 'baseline'}", f"--baseline={tmp_path / 'empty'}"
     assert run(*gate, usable, "--max-new-tags=1") == 1
-    assert {"fct_x", "all"} <= {row["scope_key"] for row in json_lines(tmp_path / "report" / "regressions")}
+    assert {"fct_x", "all"} <= {row["scope_key"] for row in section_of(tmp_path / "report", "regressions")}
     assert run(*gate, usable, "--max-credits-pct=230") == 1
     assert run(*gate, usable, "--max-credits-pct=230", "--max-new-tags=1") == 0
     assert [run(*gate, empty, "--strict"), run(*gate, empty)] == [1, 0]
@@ -62,39 +62,39 @@ def test_new_tags_block_beyond_the_allowance(tables):
 
 def test_tag_prefix_is_literal(tables, run, tmp_path):
     run("cost-attribution", f"--tables={tables}", "--tag-prefix=fct_")
-    assert [row["query_id"] for row in json_lines(tmp_path / "report" / "dearest_queries")] == ["b", "a"]
+    assert [row["query_id"] for row in section_of(tmp_path / "report", "dearest_queries")] == ["b", "a"]
 
 
 def test_budget_takes_owners_and_threshold(tables, run, tmp_path):
     run("cost-budget", f"--tables={tables}", f"--now={NOW}", "--alert-pct=200", "--owners", "f=first", "fct_=second")
-    forecasts = {row["query_tag"]: (row["team_owner"], row["allocation_alert"]) for row in json_lines(tmp_path / "report" / "forecasts")}
+    forecasts = {row["query_tag"]: (row["team_owner"], row["allocation_alert"]) for row in section_of(tmp_path / "report", "forecasts")}
     assert forecasts == {"fct_x": ("first", "ok"), "new": (None, "ok")}
     assert summary_of(tmp_path / "report")["total_forecast"] == 172
 
 
 def test_backlog_is_written_in_rank_order(tables, run, tmp_path):
     run("cost-backlog", f"--tables={tables}", "--approval-required")
-    items = json_lines(tmp_path / "report" / "backlog")
+    items = section_of(tmp_path / "report", "backlog")
     assert [(item["query_id"], item["status"]) for item in items] == [(name, "ready-for-review") for name in "cba"]
     assert summary_of(tmp_path / "report")["total_potential_savings"] == 43
 
 
 def test_production_estimate_takes_the_multiplier(tables, run, tmp_path):
     run("cost-environments", f"--tables={tables}", "--multiplier=2")
-    assert [row["estimated_prod_today"] for row in json_lines(tmp_path / "report" / "forecasts")] == [172]
+    assert [row["estimated_prod_today"] for row in section_of(tmp_path / "report", "forecasts")] == [172]
 
 
 def test_health_fails_on_an_unhealthy_day_under_the_given_limits(tables, run, tmp_path):
     assert run("health", f"--tables={tables}") == 1
     assert run("health", f"--tables={tables}", "--freshness-hours=48", "--budget-minutes=360") == 0
-    assert [event["check_type"] for event in json_lines(tmp_path / "report" / "timeline")] == ["job_duration"]
-    (day,) = json_lines(tmp_path / "report" / "reports")
+    assert [event["check_type"] for event in section_of(tmp_path / "report", "timeline")] == ["job_duration"]
+    (day,) = section_of(tmp_path / "report", "reports")
     assert (day["remaining_minutes"], day["budget_status"]) == (345, "warning")
 
 
 def test_dashboard_nests_details_and_skips_without_telemetry(tables, run, tmp_path):
     assert run("dashboard", f"--tables={tables}") == 0
-    (record,) = json_lines(tmp_path / "report" / "services")
+    (record,) = section_of(tmp_path / "report", "services")
     assert (record["operational_status"], len(record["indicators"]), len(record["trends"])) == ("critical", 3, 2)
     silent = f"--tables={write_raw_tables(tmp_path)}"
     assert [run("dashboard", silent, "--strict"), run("dashboard", silent)] == [1, 0]
@@ -102,12 +102,12 @@ def test_dashboard_nests_details_and_skips_without_telemetry(tables, run, tmp_pa
 
 def test_only_severe_incidents_reach_the_secondary_contact(tables, run, tmp_path):
     run("runbooks", f"--tables={tables}", "--primary=one", "--secondary=two", "--ticket-queue=queue")
-    routes = sorted((row["report_id"], row["recipient"]) for row in json_lines(tmp_path / "report" / "routes"))
+    routes = sorted((row["report_id"], row["recipient"]) for row in section_of(tmp_path / "report", "routes"))
     assert routes == [(1, "one"), (1, "queue"), (1, "two"), (2, "one"), (2, "queue")]
-    assert len(json_lines(tmp_path / "report" / "timeline")) == 2
+    assert len(section_of(tmp_path / "report", "timeline")) == 2
 
 
 def test_unsent_notices_block_only_in_strict_mode(tables, run, tmp_path):
     assert [run("incidents", f"--tables={tables}"), run("incidents", f"--tables={tables}", "--strict")] == [0, 1]
-    blockers = {row["report_id"]: row["strict_blockers"] for row in json_lines(tmp_path / "report" / "incidents")}
+    blockers = {row["report_id"]: row["strict_blockers"] for row in section_of(tmp_path / "report", "incidents")}
     assert blockers == {1: ["escalation_not_sent"], 2: ["dispatch_not_sent", "escalation_not_sent"], 3: []}

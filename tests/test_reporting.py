@@ -9,7 +9,7 @@ import pytest
 from leadloom.analytics import anomalies, executive, packs, prompts, templates
 from leadloom.funnel.models import FunnelModels
 from leadloom.sources.schemas import MissingColumnsError
-from tests.support import json_lines, summary_of, table, tuples
+from tests.support import section_of, summary_of, table, tuples
 
 OVERVIEW = "regional_office string, metric_month date, win_rate double, leakage_ratio double, avg_cycle_days double"
 
@@ -43,7 +43,7 @@ def test_monitor_reports_severe_findings_and_fails(spark, tmp_path):
     assert (summary["anomaly_count"], summary["severe_count"], summary["offices"]) == (2, 1, ["Dip", "Step"])
     assert summary["top_findings"] == ["Dip / win_rate: decrease", "Step / win_rate: decrease"]
     assert "z infinite, critical" in (tmp_path / "summary.md").read_text()
-    assert len(json_lines(tmp_path / "chart_data")) == 2
+    assert len(section_of(tmp_path, "chart_data")) == 2
 
 
 def test_sensitivity_decides_on_small_moves(spark):

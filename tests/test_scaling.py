@@ -1,6 +1,9 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from leadloom.operators.asof import join_next_within
 from leadloom.operators.combine import lookup
 from leadloom.operators.ranking import first_per_key
 from leadloom.reliability import queries as reliability
-from leadloom.session import checkpoint, scratch_folder
+from leadloom.session import checkpoint, scratch_folder, shared_folder
 from tests.support import settings
 
 # Makes a few thousand rows behave like a table too large to broadcast.
@@ -73,8 +76,16 @@ def test_time_filters_and_column_choice_reach_the_scan(spark, data_dir):
     assert "bytes_scanned" not in plan
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert checkpoint(spark.range(3)).count() == 3
-        assert scratch_folder(spark, "x").startswith(str(tmp_path))
-    assert list(tmp_path.rglob("part-*"))
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+    folder = Path(urlparse(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)).path)
+    before = set(folder.glob("*/rdd-*"))
+    assert checkpoint(spark.range(3)).count() == 3
+    assert set(folder.glob("*/rdd-*")) - before
+    assert Path(urlparse(scratch_folder(spark, "x")).path).parent == folder
+
+
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")

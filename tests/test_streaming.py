@@ -76,7 +76,7 @@ def test_late_prompts_count_in_their_own_minute(spark, tmp_path, deliver):
     first, second = [request(0), request(1), request(2, " "), request(864_000)], [request(59.999999), request(60)]
     deliver("prompt_requests", target, lambda requests: counters.count_prompts(requests, target, 2), first, second)
     minutes = [(START, 3, True), (START + timedelta(minutes=1), 1, False), (START + timedelta(days=10), 1, False)]
-    assert tuples(target.read()) == minutes
+    assert tuples(target.read(), "minute_start", "prompts", "over_limit") == minutes
 
 
 def test_burn_adds_up_across_batches(spark, tmp_path, deliver):

@@ -13,7 +13,7 @@ from leadloom.plans import backfill, bronze
 from leadloom.plans.warehouse import Warehouse
 from leadloom.sources.schemas import CRM_COLUMNS, MissingColumnsError
 from leadloom.sources.tables import HistoryTable, ReplacedTable
-from tests.support import json_lines, land, summary_of, table, tuples, write_raw_tables
+from tests.support import land, section_of, summary_of, table, tuples, write_raw_tables
 
 NOW = datetime(2026, 6, 16)
 AWKWARD_CELL = ' "Quoted", back\\slash\r\nsecond line é '
@@ -145,11 +145,12 @@ def test_daily_job_releases_clean_data_and_doubles_nothing_when_repeated(spark,
     warehouse, root, codes = built
     assert codes == [0, 0]
     assert summary_of(root / "report")["released"]
-    assert len(json_lines(root / "report" / "model_tests")) == 20
+    assert len(section_of(root / "report", "model_tests")) == 20
     overview = tuples(warehouse.read("executive_overview"), "regional_office", "total_opportunities", "avg_cycle_days")
     assert overview == [("O'Hare", 1, 19.0), ("Unknown", 1, None)]
     assert [warehouse.opportunity_history.read().count(), warehouse.resolution_history.read().count()] == [1, 2]
-    assert "Example" not in str(spark.read.parquet(str(root / "export" / "sales_teams_sanitized")).collect())
+    (team,) = spark.read.parquet(summary_of(root / "export")["datasets"]["sales_teams_sanitized"]).collect()
+    assert "Example" not in str(team)
 
 
 def test_one_layer_can_be_rebuilt_alone(built):
