@@ -79,7 +79,9 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
 
     title = F.format_string("%s / %s: %s", "regional_office", "metric_name", "direction")
     z = F.coalesce(F.round("z_score", 2).cast("string"), F.lit("infinite"))
-    line = F.format_string("%s to %.4f from a baseline of %.4f (z %s, %s)", title, "latest_value", "baseline_mean", z, "severity")
+    line = F.format_string(
+        "%s to %.4f from a baseline of %.4f (z %s, %s)", title, "latest_value", "baseline_mean", z, "severity"
+    )
     return findings.agg(
         F.count("*").alias("anomaly_count"),
         F.count_if(F.col("severity").isin("high", "critical")).alias("severe_count"),

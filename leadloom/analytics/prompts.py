@@ -1,7 +1,7 @@
 """The analytics assistant: admitting typed questions, routing them to templates and logging them."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +41,10 @@ def with_text(requests: DataFrame) -> DataFrame:
     return requests.where(strip("prompt") != "")
 
 
-def admit(requests: DataFrame, per_minute: int = REQUESTS_PER_MINUTE) -> DataFrame:
-    """Decide which requests the limit per session and trailing minute lets through."""
-    return rate_limit(with_text(requests), "session_id", "requested_at", "request_id", per_minute, seconds=60)
+def admit(requests: DataFrame, per_minute: int = REQUESTS_PER_MINUTE, carry: Sequence[str] = ()) -> DataFrame:
+    """Decide which requests the limit per session and trailing minute lets through, keeping the `carry` columns."""
+    counted = with_text(requests).select("request_id", "session_id", "requested_at", *carry)
+    return rate_limit(counted, "session_id", "requested_at", "request_id", per_minute, seconds=60)
 
 
 def known_offices(sales_teams: DataFrame) -> DataFrame:
@@ -108,10 +109,13 @@ def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, schema=AUDIT_LOG_SCHEMA)
 
 
-def log_prompts(requests: DataFrame, sales_teams: DataFrame, path: str, per_minute: int = REQUESTS_PER_MINUTE) -> DataFrame:
+def log_prompts(
+    requests: DataFrame, sales_teams: DataFrame, path: str, per_minute: int = REQUESTS_PER_MINUTE
+) -> DataFrame:
     """Append the admitted, routed requests that the JSON-lines log lacks, and return the whole log."""
     spark = requests.sparkSession
-    entries = route_by_keywords(admit(requests, per_minute).where("accepted"), sales_teams).select(
+    admitted = admit(requests, per_minute, carry=("prompt", "data_source", "date_start", "date_end")).where("accepted")
+    entries = route_by_keywords(admitted, sales_teams).select(
         "request_id", "session_id", F.col("requested_at").alias("timestamp_utc"), "data_source",
         strip("prompt").alias("prompt"), "template_key", "offices", F.lit("heuristic").alias("routing_mode"),
         "date_start", "date_end",

@@ -47,7 +47,9 @@ def snapshot(spark: SparkSession, warehouse: str, now: datetime) -> Outcome:
     return Outcome(None)
 
 
-def daily(spark: SparkSession, crm: str, leads: str, warehouse: str, export: str, report: str, now: datetime) -> Outcome:
+def daily(
+    spark: SparkSession, crm: str, leads: str, warehouse: str, export: str, report: str, now: datetime
+) -> Outcome:
     """Load, build, snapshot and check, then decide on the release."""
     return run_daily(Warehouse(spark, warehouse), crm, leads, export, report, now)
 

@@ -37,6 +37,7 @@ def latest_day_anomalies(entries: DataFrame, z_limit: float = 3.0, fence: float
         | (current < comparable("lower_bound"))
         | (current > comparable("upper_bound"))
     )
+    status = first_fit([(F.col("history_days") == 0, "insufficient-history"), (outlying, "anomaly")], "ok")
     return tags.select(
         "query_tag",
         "current_day",
@@ -46,4 +47,4 @@ def latest_day_anomalies(entries: DataFrame, z_limit: float = 3.0, fence: float
         F.when(enough, first - reach).otherwise(least).alias("lower_bound"),
         F.when(enough, third + reach).otherwise(greatest).alias("upper_bound"),
         (100 * F.size(F.filter(history, lambda credits: credits < current)) / (days + 1)).alias("percentile_rank"),
-    ).withColumn("status", first_fit([(F.col("history_days") == 0, "insufficient-history"), (outlying, "anomaly")], "ok"))
+    ).withColumn("status", status)

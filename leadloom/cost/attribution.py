@@ -24,11 +24,12 @@ def sum_by_scope(entries: DataFrame, *split_by: str) -> DataFrame:
     """Counts and sums for all scopes from one scan and one shuffle."""
     sets = [[*split_by, column] for column in SCOPES.values()] + [list(split_by)]
     scope = first_fit(((F.grouping(column) == 0, name) for name, column in SCOPES.items()), "totals")
+    scope_key = F.coalesce(*SCOPES.values(), F.lit("all")).alias("scope_key")
     measures = ("elapsed_seconds", "bytes_scanned", "credits_used")
     return (
         entries.groupingSets(sets, *split_by, *SCOPES.values())
         .agg(scope.alias("scope"), F.count("*").alias("query_count"), *(F.sum(name).alias(name) for name in measures))
-        .select(*split_by, "scope", F.coalesce(*SCOPES.values(), F.lit("all")).alias("scope_key"), "query_count", *measures)
+        .select(*split_by, "scope", scope_key, "query_count", *measures)
     )
 
 

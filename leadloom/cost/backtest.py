@@ -68,7 +68,8 @@ def replay_gate(entries: DataFrame, thresholds: Mapping[str, float] = THRESHOLDS
 
     Only days with some cost serve as history. The unpartitioned window holds one row per calendar day.
     """
-    sums = checkpoint(sum_by_scope(entries.withColumn("cost_day", F.col("start_time").cast("date")), "cost_day").drop("bytes_scanned"))
+    dated = entries.withColumn("cost_day", F.col("start_time").cast("date"))
+    sums = checkpoint(sum_by_scope(dated, "cost_day").drop("bytes_scanned"))
     earlier = Window.orderBy("cost_day").rowsBetween(Window.unboundedPreceding, -1)
     valid = F.expr("credits_used > 0 or elapsed_seconds > 0")
     days = sums.where("scope = 'totals'").select(
@@ -88,7 +89,8 @@ def replay_gate(entries: DataFrame, thresholds: Mapping[str, float] = THRESHOLDS
     credits_delta = percent_change(F.col("credits_used"), F.col("baseline_credits"))
     elapsed_delta = percent_change(F.col("elapsed_seconds"), F.col("baseline_elapsed"))
     expected = is_true(
-        (comparable(credits_delta) > thresholds["credits_used"]) | (comparable(elapsed_delta) > thresholds["elapsed_seconds"])
+        (comparable(credits_delta) > thresholds["credits_used"])
+        | (comparable(elapsed_delta) > thresholds["elapsed_seconds"])
     )
     observed = F.when(F.col("history_days") > 0, is_true(F.col("blocked")))
     return (

@@ -34,9 +34,8 @@ def clean_history(history: DataFrame) -> DataFrame:
 
     Works on streams too.
     """
-    compute, cloud = (
-        F.coalesce(finite(F.col(charge)), F.lit(0.0)) for charge in ("credits_used_compute", "credits_used_cloud_services")
-    )
+    charges = ("credits_used_compute", "credits_used_cloud_services")
+    compute, cloud = (F.coalesce(finite(F.col(charge)), F.lit(0.0)) for charge in charges)
     return history.where("query_text is not null").select(
         "query_id",
         or_default(strip("query_tag"), "un-tagged").alias("query_tag"),

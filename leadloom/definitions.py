@@ -13,12 +13,17 @@ _SPACES = r"[\t-\r\x{85}\p{Z}]+"
 
 CELL_READERS = {
     "int": r"try_cast(regexp_extract(@, '^ *([+-]?\d+) *$', 1) as int)",
-    "number": r"nullif(nullif(try_cast(regexp_extract(@, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) as double), "
-    "'inf'::double), '-inf'::double)",
+    "number": r"""nullif(nullif(
+        try_cast(regexp_extract(@, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) as double),
+        'inf'::double), '-inf'::double)""",
     "date": rf"if(trim(@) like '0000%', null, try_cast(regexp_extract(@, '^ *({_DATE}) *$', 1) as date))",
-    "moment": rf"if(regexp_full_match(@, '{_DATE}({_TIME}(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?') and @ not like '0000%', "
-    rf"try_cast(regexp_extract(@, '^{_DATE}({_TIME})?') as timestamp) - to_minutes(if(regexp_matches(@, '[+-]\d\d:\d\d$'), "
-    "if(@[-6] = '-', -1, 1) * (60 * try_cast(@[-5:-4] as int) + try_cast(@[-2:] as int)), 0)), null)",
+    "moment": rf"""if(
+        regexp_full_match(@, '{_DATE}({_TIME}(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?') and @ not like '0000%',
+        try_cast(regexp_extract(@, '^{_DATE}({_TIME})?') as timestamp) - to_minutes(if(
+            regexp_matches(@, '[+-]\d\d:\d\d$'),
+            if(@[-6] = '-', -1, 1) * (60 * try_cast(@[-5:-4] as int) + try_cast(@[-2:] as int)),
+            0)),
+        null)""",
     "strip": f"regexp_replace(@, '^{_SPACES}|{_SPACES}$', '', 'g')",
     "name": "trim(regexp_replace(coalesce(@, ''), '[^ [:alnum:]]', '', 'g')).lower()",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.clock import REPORTING_DATE
 from leadloom.funnel import journeys, marts, matching, metrics, staging
 from leadloom.funnel.opportunities import enrich_opportunities
-from leadloom.session import checkpoint
+from leadloom.session import materialize
 from leadloom.sources.feeds import read_table
 
 LEADS = "marketing_leads"
@@ -60,9 +60,9 @@ class FunnelModels:
         return {name: self.by_name(name) for name in LAYERS[layer]}
 
     def keep(self, *names: str) -> "FunnelModels":
-        """Checkpoint models that several others are about to read."""
+        """Compute once the models that several others are about to read."""
         for name in names:
-            setattr(self, name, checkpoint(self.by_name(name)))
+            setattr(self, name, materialize(self.by_name(name)))
         return self
 
     @cached_property

@@ -8,7 +8,7 @@ from leadloom.clock import REPORTING_DATE
 from leadloom.funnel import estimates, groups, marts, metrics, scoring, staging
 from leadloom.funnel.journeys import ENGAGEMENT_WINDOW_DAYS
 from leadloom.funnel.models import FunnelModels
-from leadloom.session import checkpoint, scratch_folder
+from leadloom.session import materialize, scratch_folder
 from leadloom.sources.feeds import read_table
 
 DEAL_TRAINING_END = date(2026, 3, 1)
@@ -146,7 +146,7 @@ def lead_engagement_score(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each lead is to turn into an engaged opportunity."""
     models = FunnelModels.from_folder(spark, folder)
     return scoring.score_leads(
-        checkpoint(models.lead_opportunity_stitch),
+        materialize(models.lead_opportunity_stitch),
         models.staged_opportunities,
         models.staged_accounts,
         train_before=LEAD_TRAINING_END,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.logic import first_fit
 from leadloom.functions.times import moment
 from leadloom.operators.combine import lookup
-from leadloom.session import checkpoint
+from leadloom.session import materialize
 from leadloom.sources.reports import new_edition, write_report
 
 # Categories are hashed into this many slots, so the model's size does not grow with the data.
@@ -92,7 +92,7 @@ def _size_class(amount: str) -> Column:
 def _train_and_score(examples: DataFrame, features: Sequence[str], name: str, folder: str) -> DataFrame:
     """Fit a logistic regression to the 'train' rows, save it, and score all rows with the saved copy."""
     spark = examples.sparkSession
-    examples = checkpoint(examples)
+    examples = materialize(examples)
     kept = examples.drop(*features).columns
     training = F.col("data_split") == "train"
     train_rows, positives = examples.where(training).agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -100,7 +100,9 @@ def _train_and_score(examples: DataFrame, features: Sequence[str], name: str, fo
         write_report(spark, f"{folder}/quality", {"model": None, "train_rows": train_rows})
         return examples.select(*kept, F.lit(0.5).alias(name))
 
-    hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS).transform(examples)
+    hashed = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS
+    ).transform(examples)
     learner = LogisticRegression(regParam=PRIOR_PRECISION / train_rows, standardization=False, maxIter=40, tol=1e-4)
     model_path = f"{folder}/model/{new_edition()}"
     learner.fit(hashed.where(training)).save(model_path)

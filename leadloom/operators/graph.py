@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.combine import stack
 from leadloom.operators.ranking import ascending, with_global_rank
-from leadloom.session import checkpoint
+from leadloom.session import materialize
 
 WORD_BITS = 64
 
@@ -54,17 +54,12 @@ def _walk(links: DataFrame) -> tuple[DataFrame, bool]:
                 "tail.ended or tail.least_ahead < head.least_ahead as progressed",
             )
         )
-        walks = _next_state(extended.unionByName(walks.where("ended").withColumn("progressed", F.lit(False))), "node")
+        walks = materialize(extended.unionByName(walks.where("ended").withColumn("progressed", F.lit(False))))
         running, progressed = walks.selectExpr("count_if(not ended)", "count_if(progressed)").first()
         if not running or not progressed:
             return walks, running > 0
 
 
-def _next_state(rows: DataFrame, key: str) -> DataFrame:
-    """Checkpoint a union by its unique key; left alone, its partitions would add up with every pass."""
-    return checkpoint(rows.repartition(key))
-
-
 def reach(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """(origin, nodes) at hop 1 and edges (node, target) -> (origin, reached, max_hops).
 
@@ -78,7 +73,7 @@ def reach(starts: DataFrame, edges: DataFrame) -> DataFrame:
     arrivals = seats.selectExpr("team", "explode(nodes) as node", "0L as seen", "shiftleft(1L, bit) as fresh")
     frontiers = []
     while True:
-        visits = checkpoint(
+        visits = materialize(
             arrivals.groupBy("team", "node").agg(
                 F.expr("bit_or(seen | fresh) as seen"), F.expr("bit_or(fresh) & ~bit_or(seen) as fresh")
             )

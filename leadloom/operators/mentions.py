@@ -9,7 +9,9 @@ from leadloom.operators.combine import lookup
 MAX_INLINE_NAMES = 500
 
 
-def with_mentions(rows: DataFrame, text: str, names: DataFrame, result: str, max_inline: int = MAX_INLINE_NAMES) -> DataFrame:
+def with_mentions(
+    rows: DataFrame, text: str, names: DataFrame, result: str, max_inline: int = MAX_INLINE_NAMES
+) -> DataFrame:
     """Add the sorted list of the distinct `names.name` values that occur in `text`, ignoring case.
 
     Up to `max_inline` names become a literal list and need no shuffle. Beyond that, every piece of a text

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.session import checkpoint
+from leadloom.session import materialize
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -28,10 +28,10 @@ def top_ranked(rows: DataFrame, order: list[Column], limit: int, rank: str) -> D
 def with_global_rank(rows: DataFrame, order: list[Column], rank: str) -> DataFrame:
     """Number all rows from 1: sorted ranges are numbered apart and shifted by the ranges before them.
 
-    Range bounds come from sampling, so the assignment is checkpointed before it is counted. The offsets
+    Range bounds come from sampling, so the assignment is stored before it is counted. The offsets
     hold one row per shuffle partition.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))

@@ -12,7 +12,7 @@ from leadloom.funnel.models import FunnelModels
 from leadloom.funnel.staging import stage_opportunities
 from leadloom.plans.build import snapshot_opportunities, snapshot_resolutions
 from leadloom.plans.warehouse import Warehouse
-from leadloom.session import checkpoint
+from leadloom.session import materialize
 
 
 def replay_opportunities(warehouse: Warehouse, models: FunnelModels, extracts: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def replay_opportunities(warehouse: Warehouse, models: FunnelModels, extracts: D
     exported_on = F.col("extract_date")
     dates = extracts.where(exported_on < F.lit(models.today)).agg(F.sort_array(F.collect_set(exported_on))).first()[0]
     for day in dates:
-        snapshot_opportunities(warehouse, models.enrich(stage_opportunities(extracts.where(exported_on == F.lit(day)))), day)
+        staged = stage_opportunities(extracts.where(exported_on == F.lit(day)))
+        snapshot_opportunities(warehouse, models.enrich(staged), day)
     snapshot_opportunities(warehouse, models.enriched_opportunities, models.today)
     return warehouse.opportunity_history.read()
 
@@ -30,7 +31,7 @@ def replay_resolutions(warehouse: Warehouse, models: FunnelModels, earlier_dates
 
     The accounts are the same throughout, so company names are matched only once.
     """
-    leads, matches = models.staged_leads, checkpoint(models.name_matches)
+    leads, matches = models.staged_leads, materialize(models.name_matches)
     for day in sorted(earlier_dates):
         snapshot_resolutions(warehouse, resolve_leads(leads.where(F.col("ingested_at") < moment(day)), matches), day)
     snapshot_resolutions(warehouse, resolve_leads(leads, matches), models.today)

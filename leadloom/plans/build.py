@@ -41,7 +41,9 @@ def build_models(warehouse: Warehouse, models: FunnelModels, layers: Collection[
     for name in chosen:
         models.by_name(name).createOrReplaceTempView(name)
     return stack(
-        models.by_name(name).select(F.lit(name).alias("model_name"), F.lit(layer).alias("layer"), F.count("*").alias("row_count"))
+        models.by_name(name).select(
+            F.lit(name).alias("model_name"), F.lit(layer).alias("layer"), F.count("*").alias("row_count")
+        )
         for name, layer in chosen.items()
     )
 

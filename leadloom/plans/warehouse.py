@@ -25,8 +25,12 @@ class Warehouse:
         self.models = {
             name: ReplacedTable(spark, f"{root}/{layer}/{name}") for layer in STORED_LAYERS for name in LAYERS[layer]
         }
-        self.opportunity_history = HistoryTable(spark, f"{root}/history/opportunities", "opportunity_id", WATCHED_DEAL_COLUMNS)
-        self.resolution_history = HistoryTable(spark, f"{root}/history/lead_resolution", "lead_id", WATCHED_MATCH_COLUMNS)
+        self.opportunity_history = HistoryTable(
+            spark, f"{root}/history/opportunities", "opportunity_id", WATCHED_DEAL_COLUMNS
+        )
+        self.resolution_history = HistoryTable(
+            spark, f"{root}/history/lead_resolution", "lead_id", WATCHED_MATCH_COLUMNS
+        )
         self.ingestion_audit = AppendedTable(spark, f"{root}/observability/ingestion_audit", SCHEMAS["ingestion_audit"])
         self.quality_audit = AppendedTable(spark, f"{root}/observability/quality_audit")
 

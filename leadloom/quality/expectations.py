@@ -42,7 +42,9 @@ AUDITED_CHECKS = (
 )
 
 
-def evaluate_expectations(table: DataFrame, expectations: Sequence[Expectation] = OPPORTUNITY_EXPECTATIONS) -> DataFrame:
+def evaluate_expectations(
+    table: DataFrame, expectations: Sequence[Expectation] = OPPORTUNITY_EXPECTATIONS
+) -> DataFrame:
     """One row per expectation, all from a single scan."""
     rows = []
     for expectation in expectations:
@@ -66,7 +68,9 @@ def run_expectations(table: DataFrame, expectations: Sequence[Expectation] = OPP
     return Outcome.of_checks(checkpoint(evaluate_expectations(table, expectations)), "not success", "expectation")
 
 
-def run_audit(table: DataFrame, audit: AppendedTable, now: datetime, checks: Sequence[Expectation] = AUDITED_CHECKS) -> Outcome:
+def run_audit(
+    table: DataFrame, audit: AppendedTable, now: datetime, checks: Sequence[Expectation] = AUDITED_CHECKS
+) -> Outcome:
     """Append one row per check to the audit table, and only then fail if any check found violations."""
     recorded = audit.write(
         evaluate_expectations(table, checks).select(

@@ -33,7 +33,9 @@ def find_violations(models: FunnelModels) -> DataFrame:
     office_findings = stack(
         [
             broken_rules(models.executive_overview, "regional_office", executive_win_rate=not_a_ratio("win_rate")),
-            broken_rules(models.public_sector_overview, "regional_office", public_sector_win_rate=not_a_ratio("win_rate")),
+            broken_rules(
+                models.public_sector_overview, "regional_office", public_sector_win_rate=not_a_ratio("win_rate")
+            ),
             broken_rules(office_leakage, "regional_office", office_leakage_ratio=not_a_ratio("leakage_ratio")),
         ]
     )

@@ -10,7 +10,7 @@ from leadloom.functions.parsing import finite, parse_moment
 from leadloom.functions.times import hours_between
 from leadloom.operators.combine import as_rows
 from leadloom.outcome import Outcome
-from leadloom.session import checkpoint
+from leadloom.session import checkpoint, materialize
 from leadloom.sources.reports import write_report
 
 STATUSES = ("healthy", "degraded", "unhealthy", "skipped")
@@ -61,7 +61,9 @@ def check_runs(measures: DataFrame, objectives: Objectives = Objectives()) -> Da
         ("data_freshness", F.col("freshness_hours"), objectives.freshness_hours),
         ("job_duration", F.col("latency_seconds") / 60, objectives.duration_minutes),
     ]
-    rows = as_rows({"check_type": name, "measured_value": value, "limit_value": float(limit)} for name, value, limit in checks)
+    rows = as_rows(
+        {"check_type": name, "measured_value": value, "limit_value": float(limit)} for name, value, limit in checks
+    )
     return (
         measures.select("run_id", "service", "observed_at", rows)
         .select("run_id", "check_type", "service", "observed_at", "measured_value", "limit_value")
@@ -97,10 +99,11 @@ def daily_health(checks: DataFrame, objectives: Objectives = Objectives()) -> Da
 
 def report_health(runs: DataFrame, folder: str, objectives: Objectives = Objectives()) -> Outcome:
     """Write the daily reports and the failing checks as timeline events; fail on any unhealthy day."""
-    checks = check_runs(checkpoint(measure_runs(runs)), objectives)
+    checks = check_runs(materialize(measure_runs(runs)), objectives)
     reports = checkpoint(daily_health(checks, objectives))
     unhealthy = reports.where("overall_status = 'unhealthy'").count()
     status = "unhealthy" if unhealthy else "ok"
     events = checks.where("timeline_event is not null")
-    write_report(runs.sparkSession, folder, {"status": status, "unhealthy_reports": unhealthy}, reports=reports, timeline=events)
+    summary = {"status": status, "unhealthy_reports": unhealthy}
+    write_report(runs.sparkSession, folder, summary, reports=reports, timeline=events)
     return Outcome(reports, not unhealthy, status, f"{unhealthy} unhealthy service days")

@@ -35,7 +35,9 @@ def cost_of_reliability(spark: SparkSession, folder: str) -> DataFrame:
 
 def dependency_blast_radius(spark: SparkSession, folder: str) -> DataFrame:
     """The services directly at risk from each service's failing indicators."""
-    return dependencies.direct_risk(service_sli_status(spark, folder), read_table(spark, folder, "service_dependencies"))
+    return dependencies.direct_risk(
+        service_sli_status(spark, folder), read_table(spark, folder, "service_dependencies")
+    )
 
 
 def transitive_blast_radius(spark: SparkSession, folder: str) -> DataFrame:

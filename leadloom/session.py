@@ -19,12 +19,16 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Estimates miss the growth from exploded rows, so all but the smallest broadcasts wait for a measured size.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -56,7 +60,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, so that it outlives any executor."""
+    """Compute a result once into the shared folder, keeping its order, so that it outlives any executor."""
     context = frame.sparkSession.sparkContext
     folder = shared_folder(frame.sparkSession)
     if folder not in (context.getCheckpointDir() or ""):
@@ -64,6 +68,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for large tables and for loops.
+
+    Readers get column pruning and the table's true size, where a checkpoint would pass on an estimate that
+    multiplies with every join.
+    """
+    path = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that a small table does not leave the cluster idle.
 

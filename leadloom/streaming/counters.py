@@ -50,6 +50,8 @@ def track_burn(
             F.sum("credits_used").alias("credits_used"),
             F.sum("elapsed_seconds").alias("elapsed_seconds"),
         )
-        .withColumns({"budget_used_share": F.col("credits_used") / budget, "over_budget": F.round("credits_used", 6) > budget})
+        .withColumns(
+            {"budget_used_share": F.col("credits_used") / budget, "over_budget": F.round("credits_used", 6) > budget}
+        )
     )
     return sinks.start(totals, table, "update", every)

@@ -19,7 +19,9 @@ from leadloom.streaming import sinks
 BURST_COLUMNS = [*LEAD_KEY, "first_ingested_at", "last_ingested_at", "deliveries"]
 
 
-def ingest_leads(events: DataFrame, bronze: AppendedTable, audit: AppendedTable, every: str | None = None) -> StreamingQuery:
+def ingest_leads(
+    events: DataFrame, bronze: AppendedTable, audit: AppendedTable, every: str | None = None
+) -> StreamingQuery:
     """Store the first delivery of each lead event, with an audit row per batch.
 
     The table itself is the memory of what was seen, so a repeat is dropped however late it comes.
@@ -71,14 +73,18 @@ def resolution_table(spark: SparkSession, path: str) -> UpsertedTable:
     return UpsertedTable(spark, path, ["lead_id"])
 
 
-def resolve_continuously(events: DataFrame, accounts: DataFrame, table: UpsertedTable, every: str | None = None) -> StreamingQuery:
+def resolve_continuously(
+    events: DataFrame, accounts: DataFrame, table: UpsertedTable, every: str | None = None
+) -> StreamingQuery:
     """Keep each lead's best account match current; a batch writes only new and improved leads."""
 
     def store(batch: DataFrame, number: int) -> None:
         resolved = resolve_leads(batch, match_names(batch, accounts))
         if table.exists():
             stored = table.read(only=batch.select("lead_id").distinct())
-            contenders = stored.withColumn("is_new", F.lit(False)).unionByName(resolved.withColumn("is_new", F.lit(True)))
+            contenders = stored.withColumn("is_new", F.lit(False)).unionByName(
+                resolved.withColumn("is_new", F.lit(True))
+            )
             winners = settle(contenders, F.length(normalize_name("account")), "is_new")
             resolved = winners.where("is_new").drop("is_new")
         table.write(resolved, number)

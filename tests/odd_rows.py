@@ -4,7 +4,10 @@ from datetime import date, datetime, timedelta
 
 NOW = datetime(2026, 6, 16)
 INFINITY, NAN = float("inf"), float("nan")
-NUMBERS = ["1", " +7 ", "-0", ".5", "5.", "1e3", "1E-2", "1e999", "12,5", "NaN", "1d", "0x10", "2147483648", "\t1", "", " ", None]
+NUMBERS = [
+    "1", " +7 ", "-0", ".5", "5.", "1e3", "1E-2", "1e999", "12,5",
+    "NaN", "1d", "0x10", "2147483648", "\t1", "", " ", None,
+]
 DATES = ["2026-03-01", " 2026-03-08 ", "2026-02-30", "2026-3-1", "2026-03-01T00:00:00", "2026-03-01\n", "", None]
 MOMENTS = [
     "2026-03-08T02:30:00", "2026-03-01", "2026-03-01 23:59:59.999999Z", "2026-03-01T00:10:00+05:30",
@@ -14,7 +17,10 @@ MOMENTS = [
 ]
 ACCOUNTS = ["Zeta", "Zeta!", "Zeta Labs", "Zed Zeta Labs", "Z", "Ζήτα", "7 Seas", 'Say "when",\r\nLtd\\']
 PARENTS = ["Zeta!", " Zeta Labs ", "Zeta!", "Zeta", "Z", "nobody", "", None]
-COMPANIES = ["ZETA", "zeta labs inc", "Zet", "zoo zeta labs", "zeta l", "Ζήτα", "7", "7  seas", "z " * 900, "!!", "", None]
+COMPANIES = [
+    "ZETA", "zeta labs inc", "Zet", "zoo zeta labs", "zeta l", "Ζήτα",
+    "7", "7  seas", "z " * 900, "!!", "", None,
+]
 EMAILS = ["a@zeta.example", " A@Zeta.example\t", "nobody", "a@.example", "a@b@c", " ", "", None]
 STAGES = ["Won", "Lost", "Engaging", "Prospecting", "won", "Won ", None]
 
@@ -37,7 +43,11 @@ def _review(index: int) -> dict:
     timeline = [
         None,
         {"timestamp_utc": _cycle(MOMENTS, index), "event_type": "Health_Signal", "summary": "RETRY"},
-        {"timestamp_utc": _cycle(MOMENTS, index + 1), "event_type": "pattern_detected", "summary": "Acknowledge incident"},
+        {
+            "timestamp_utc": _cycle(MOMENTS, index + 1),
+            "event_type": "pattern_detected",
+            "summary": "Acknowledge incident",
+        },
     ]
     return {
         "report_id": -1 - index,
@@ -52,7 +62,13 @@ def _review(index: int) -> dict:
 
 ODD_ROWS = {
     "crm_accounts": [
-        (name, _cycle([" ÉDUCATION ", "", "State ", None], i), *(_cycle(NUMBERS, i + j) for j in (0, 3, 9)), None, parent)
+        (
+            name,
+            _cycle([" ÉDUCATION ", "", "State ", None], i),
+            *(_cycle(NUMBERS, i + j) for j in (0, 3, 9)),
+            None,
+            parent,
+        )
         for i, (name, parent) in enumerate(zip(ACCOUNTS, PARENTS))
     ],
     "crm_products": [("GTX Pro GTX Pro", None, "a lot")],
@@ -67,8 +83,8 @@ ODD_ROWS = {
     "lead_events": 2 * [
         (
             _cycle([f"odd-{i // 3}", f"odd-{i}", f"odd-{i // 3} ", f"odd-{i // 5}", "", f"odd-{i // 2}", None], i),
-            _cycle(COMPANIES, i), _cycle(EMAILS, i // 2), _cycle(["", None, "all"], i), _cycle(["", None], i // 4), None,
-            _cycle(MOMENTS, i), NOW - timedelta(hours=3 * i),
+            _cycle(COMPANIES, i), _cycle(EMAILS, i // 2), _cycle(["", None, "all"], i),
+            _cycle(["", None], i // 4), None, _cycle(MOMENTS, i), NOW - timedelta(hours=3 * i),
         )
         for i in range(400)
     ],
@@ -97,7 +113,11 @@ ODD_ROWS = {
         for i in range(60)
     ],
     "service_dependencies": [
-        (f"odd-{i}", sli, _cycle([[f"odd-{(i + 1) % 6}", None, ""], [f"odd-{i}", "elsewhere", "elsewhere"], None], i + j))
+        (
+            f"odd-{i}",
+            sli,
+            _cycle([[f"odd-{(i + 1) % 6}", None, ""], [f"odd-{i}", "elsewhere", "elsewhere"], None], i + j),
+        )
         for i in range(6)
         for j, sli in enumerate(["data_freshness", "transformation_latency", "cost_per_record"])
     ],

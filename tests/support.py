@@ -18,7 +18,9 @@ from leadloom.sources.schemas import SCHEMAS
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows as tuples, or as dicts whose absent fields are null. `schema` is DDL or a raw table's name."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:

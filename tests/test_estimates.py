@@ -30,7 +30,8 @@ def area_under_roc(rows, probability: str) -> float:
 def test_campaign_reach_is_within_five_percent(spark, folder):
     exact = run_sql(
         f"""select campaign, period, count(*), count(distinct lead_id), count(distinct email_hash)
-            from (select *, coalesce(utm_campaign, '') as campaign, unnest([strftime(created_at, '%Y-%m'), 'all']) as period
+            from (select *, coalesce(utm_campaign, '') as campaign,
+                         unnest([strftime(created_at, '%Y-%m'), 'all']) as period
                   from ({definition("staged_leads")}))
             group by 1, 2 order by 1, 2""",
         folder,
@@ -51,7 +52,8 @@ def test_cycle_percentiles_stand_at_their_rank(spark, folder):
 
 
 def test_cost_percentiles_stand_at_their_rank(spark, folder):
-    groups = run_sql(definition("query_cost_entries"), folder).to_pandas().groupby(["warehouse_name", "transformation_layer"])
+    history = run_sql(definition("query_cost_entries"), folder).to_pandas()
+    groups = history.groupby(["warehouse_name", "transformation_layer"])
     for row, (key, entries) in zip(tuples(approx_query_cost_percentiles(spark, folder)), groups, strict=True):
         assert row[:3] == (*key, len(entries))
         for estimates, values in ((row[3:6], entries.elapsed_seconds), (row[6:], entries.credits_used)):
@@ -98,7 +100,15 @@ def test_earlier_deals_exclude_the_creation_day_and_later(spark):
 
 def test_acquisition_cost_takes_spend_per_campaign_and_month(spark):
     at = datetime(2026, 1, 5)
-    fact = table(spark, "utm_campaign string, lead_created_at timestamp_ntz, engaged_at timestamp_ntz", [(None, at, at), ("", at, at), ("free", at, at), ("idle", at, None)])
-    spend = table(spark, "utm_campaign string, lead_month date, marketing_spend int", [("", at.date(), 70), (None, at.date(), 30), ("idle", at.date(), 5)])
+    fact = table(
+        spark,
+        "utm_campaign string, lead_created_at timestamp_ntz, engaged_at timestamp_ntz",
+        [(None, at, at), ("", at, at), ("free", at, at), ("idle", at, None)],
+    )
+    spend = table(
+        spark,
+        "utm_campaign string, lead_month date, marketing_spend int",
+        [("", at.date(), 70), (None, at.date(), 30), ("idle", at.date(), 5)],
+    )
     costs = tuples(metrics.acquisition_cost(fact, spend), "utm_campaign", "marketing_spend", "cac_proxy")
     assert costs == [("", 100, 50), ("free", None, None), ("idle", 5, None)]

@@ -49,5 +49,7 @@ def test_fragment_join_finds_what_comparing_all_pairs_finds(spark, tmp_path, mod
     def name(shortest):
         return "".join(rng.choices("aabbcA -", k=rng.randint(shortest, 12)))
 
-    folder = raw_tables(tmp_path, {name(6) for _ in range(80)}, [(str(rng.randrange(900)), name(0)) for _ in range(1500)])
+    folder = raw_tables(
+        tmp_path, {name(6) for _ in range(80)}, [(str(rng.randrange(900)), name(0)) for _ in range(1500)]
+    )
     assert_same_rows(FunnelModels.from_folder(spark, folder).by_name(model), run_sql(definition(model), folder))

@@ -41,7 +41,9 @@ def run(tmp_path):
 
 def test_cost_gate_compares_stored_reports(tables, run, tmp_path):
     for name, day in (("baseline", 2), ("current", 16), ("empty", 10)):
-        assert run("cost-attribution", f"--tables={tables}", f"--now=2026-06-{day:02}", "--lookback-hours=24", report=name) == 0
+        assert run(
+            "cost-attribution", f"--tables={tables}", f"--now=2026-06-{day:02}", "--lookback-hours=24", report=name
+        ) == 0
     assert summary_of(tmp_path / "current")["totals"]["credits_used"] == 66
     assert summary_of(tmp_path / "empty")["status"] == "no-data"
 
@@ -67,7 +69,10 @@ def test_tag_prefix_is_literal(tables, run, tmp_path):
 
 def test_budget_takes_owners_and_threshold(tables, run, tmp_path):
     run("cost-budget", f"--tables={tables}", f"--now={NOW}", "--alert-pct=200", "--owners", "f=first", "fct_=second")
-    forecasts = {row["query_tag"]: (row["team_owner"], row["allocation_alert"]) for row in section_of(tmp_path / "report", "forecasts")}
+    forecasts = {
+        row["query_tag"]: (row["team_owner"], row["allocation_alert"])
+        for row in section_of(tmp_path / "report", "forecasts")
+    }
     assert forecasts == {"fct_x": ("first", "ok"), "new": (None, "ok")}
     assert summary_of(tmp_path / "report")["total_forecast"] == 172
 

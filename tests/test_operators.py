@@ -28,7 +28,10 @@ def rng():
 
 @pytest.fixture
 def many_small_tasks(spark):
-    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    small = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
     with settings(spark, small):
         yield
 
@@ -42,7 +45,10 @@ def test_global_rank_is_gapless_across_ranges(spark, rng, many_small_tasks):
 
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_median_is_exact_however_coarse_the_sketch(spark, rng, accuracy):
-    groups = {f"k{size}": [rng.choice([0.0, rng.random(), rng.random()]) for _ in range(size)] for size in (1, 2, 3, 4, 999, 3000)}
+    groups = {
+        f"k{size}": [rng.choice([0.0, rng.random(), rng.random()]) for _ in range(size)]
+        for size in (1, 2, 3, 4, 999, 3000)
+    }
     groups["split"] = [0.0] * 500 + [9.0] * 500
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     medians = exact_median(table(spark, "key string, value double", rows), ["key"], "value", "median", accuracy)
@@ -67,7 +73,8 @@ def test_next_event_within_the_window(spark, rng):
         return min(((on, event) for on, event in dated if 0 <= (on - day).days <= 9), default=(None, None))[1]
 
     rows, events = draw(900), draw(200)
-    left, right = table(spark, "id int, key string, day date", rows), table(spark, "event int, key string, held date", events)
+    left = table(spark, "id int, key string, day date", rows)
+    right = table(spark, "event int, key string, held date", events)
     joined = join_next_within(left, right, "key", F.col("day"), "held", 9, "event")
     assert tuples(joined, "id", "event") == [(number, expected(key, day)) for number, key, day in rows]
 
@@ -78,7 +85,9 @@ def test_recent_occurrences_with_ties_and_window_edges(spark, rng):
 
     rows = [(number, rng.choice(KEYS), time()) for number in range(400)] + [(400, "hot", datetime(1960, 1, 1, 0, 30))]
     result = with_recent_occurrences(table(spark, "id int, key string, at timestamp_ntz", rows), ["key"], "at", 5, 2.0)
-    for (_, key, at), (_, count, weight) in zip(rows, tuples(result, "id", "recent_count", "recent_weight"), strict=True):
+    for (_, key, at), (_, count, weight) in zip(
+        rows, tuples(result, "id", "recent_count", "recent_weight"), strict=True
+    ):
         ages = [(at - then) / timedelta(hours=1) for _, other, then in rows if other == key]
         weights = [0.5 ** (age / 2) for age in ages if 0 < age <= 5]
         assert (count, weight) == (len(weights), pytest.approx(sum(weights), rel=1e-11, abs=0))

@@ -35,7 +35,11 @@ def test_each_kind_of_column_test_counts_its_own_way(rows):
 
 
 def test_required_share_is_per_expectation(rows):
-    suite = [Expectation("mostly", "amount >= 0", 0.8), Expectation("always", "amount >= 0"), Expectation("idle", "amount > null")]
+    suite = [
+        Expectation("mostly", "amount >= 0", 0.8),
+        Expectation("always", "amount >= 0"),
+        Expectation("idle", "amount > null"),
+    ]
     outcome = run_expectations(rows, suite)
     assert (outcome.ok, outcome.message) == (False, "always")
     assert tuples(outcome.rows, "expectation", "pass_ratio") == [("always", 0.8), ("idle", None), ("mostly", 0.8)]
@@ -64,7 +68,9 @@ def test_broken_and_writing_statements_are_reported(spark, rows):
     }
     outcome = saved_queries.validate_statements(spark, statements, {"mart": rows})
     assert (outcome.ok, outcome.message) == (False, "runtime; unknown; writes")
-    assert tuples(outcome.rows.where("error_message is null"), "statement_name", "has_rows") == [("empty", False), ("works", True)]
+    assert tuples(
+        outcome.rows.where("error_message is null"), "statement_name", "has_rows"
+    ) == [("empty", False), ("works", True)]
     assert not saved_queries.validate_statements(spark, {}, {}).ok
 
 

@@ -15,13 +15,19 @@ OVERVIEW = "regional_office string, metric_month date, win_rate double, leakage_
 
 
 def overview(spark, **win_rates):
-    rows = [(office, date(2026, month, 1), rate) for office, rates in win_rates.items() for month, rate in enumerate(rates, 1)]
+    rows = [
+        (office, date(2026, month, 1), rate)
+        for office, rates in win_rates.items()
+        for month, rate in enumerate(rates, 1)
+    ]
     return table(spark, OVERVIEW, rows)
 
 
 def requests(spark, texts, first_id=0):
     asked_at = datetime(2026, 6, 1, 0, 0, 0, 123456)
-    return table(spark, "prompt_requests", [(number, "s", asked_at, text) for number, text in enumerate(texts, first_id)])
+    return table(
+        spark, "prompt_requests", [(number, "s", asked_at, text) for number, text in enumerate(texts, first_id)]
+    )
 
 
 @pytest.fixture
@@ -35,10 +41,14 @@ def models(spark, data_dir):
 
 
 def test_monitor_reports_severe_findings_and_fails(spark, tmp_path):
-    months = overview(spark, Flat=[0.1] * 4, Short=[0.1, 0.1, None, 0.9], Step=[0.1, 0.1, 0.1, 0.099], Dip=[0.2, 0.5, 0.8, 0.4])
+    months = overview(
+        spark, Flat=[0.1] * 4, Short=[0.1, 0.1, None, 0.9], Step=[0.1, 0.1, 0.1, 0.099], Dip=[0.2, 0.5, 0.8, 0.4]
+    )
     outcome = anomalies.run_monitor(months, str(tmp_path))
     assert not outcome.ok
-    assert tuples(outcome.rows, "finding_rank", "regional_office", "severity") == [(1, "Dip", "medium"), (2, "Step", "critical")]
+    assert tuples(
+        outcome.rows, "finding_rank", "regional_office", "severity"
+    ) == [(1, "Dip", "medium"), (2, "Step", "critical")]
     summary = summary_of(tmp_path)
     assert (summary["anomaly_count"], summary["severe_count"], summary["offices"]) == (2, 1, ["Dip", "Step"])
     assert summary["top_findings"] == ["Dip / win_rate: decrease", "Step / win_rate: decrease"]
@@ -49,7 +59,9 @@ def test_monitor_reports_severe_findings_and_fails(spark, tmp_path):
 def test_sensitivity_decides_on_small_moves(spark):
     months = overview(spark, London=[0.40, 0.42, 0.41, 0.42])
     assert tuples(anomalies.find_anomalies(months, sensitivity=1.0), "severity") == [("medium",)]
-    assert tuples(anomalies.summarize_findings(anomalies.find_anomalies(months))) == [(0, 0, [], [], [], "No anomalies were found.")]
+    assert tuples(
+        anomalies.summarize_findings(anomalies.find_anomalies(months))
+    ) == [(0, 0, [], [], [], "No anomalies were found.")]
     with pytest.raises(MissingColumnsError, match="leakage_ratio"):
         anomalies.find_anomalies(months.drop("leakage_ratio"))
 

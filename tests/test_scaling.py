@@ -63,7 +63,12 @@ def test_heavy_queries_use_only_equi_joins_and_stay_in_the_jvm(spark, data_dir,
 
 
 @pytest.mark.parametrize(
-    "query", [funnel.staged_leads, cost.query_cost_entries, reliability.failure_patterns, reliability.remediation_latency]
+    "query", [
+        funnel.staged_leads,
+        cost.query_cost_entries,
+        reliability.failure_patterns,
+        reliability.remediation_latency,
+    ]
 )
 def test_row_wise_queries_do_not_shuffle(spark, data_dir, query):
     assert "Exchange" not in plan_of(query(spark, str(data_dir / "sf0.001")))

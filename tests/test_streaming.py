@@ -70,7 +70,12 @@ def test_resolution_writes_only_new_and_improved_leads(spark, tmp_path, deliver)
 
 def test_late_prompts_count_in_their_own_minute(spark, tmp_path, deliver):
     def request(seconds, prompt="win rate"):
-        return {"request_id": 1, "session_id": "s", "requested_at": START + timedelta(seconds=seconds), "prompt": prompt}
+        return {
+            "request_id": 1,
+            "session_id": "s",
+            "requested_at": START + timedelta(seconds=seconds),
+            "prompt": prompt,
+        }
 
     target = counters.prompt_rate_table(spark, str(tmp_path / "rate"))
     first, second = [request(0), request(1), request(2, " "), request(864_000)], [request(59.999999), request(60)]

@@ -63,7 +63,9 @@ def built(spark, tmp_path_factory):
 def test_crm_load_keeps_cells_whole_and_replaces_the_tables(warehouse, tmp_path):
     bronze.load_crm(warehouse, write_crm(tmp_path / "crm"), NOW)
     reordered = {**CRM_COLUMNS, "crm_products": ("extra", "sales_price", "series", "product")}
-    bronze.load_crm(warehouse, write_crm(tmp_path / "crm", {**CRM, "crm_products": [("x", "5", "S", "New")]}, reordered), NOW)
+    bronze.load_crm(
+        warehouse, write_crm(tmp_path / "crm", {**CRM, "crm_products": [("x", "5", "S", "New")]}, reordered), NOW
+    )
     assert tuples(warehouse.crm["crm_accounts"].read(), "office_location", "subsidiary_of") == [(AWKWARD_CELL, None)]
     assert tuples(warehouse.crm["crm_products"].read()) == [("New", "S", "5")]
     assert tuples(warehouse.ingestion_audit.read(), "loaded_at", "row_count", "status") == 8 * [(NOW, 1, "success")]
@@ -73,7 +75,9 @@ def test_crm_load_refuses_missing_files_and_columns_before_writing(warehouse, tm
     with pytest.raises(FileNotFoundError, match="crm_products"):
         bronze.load_crm(warehouse, write_crm(tmp_path / "few", {"crm_accounts": []}), NOW)
     with pytest.raises(MissingColumnsError, match="sales_price"):
-        bronze.load_crm(warehouse, write_crm(tmp_path / "thin", CRM, {**CRM_COLUMNS, "crm_products": ("product", "series")}), NOW)
+        bronze.load_crm(
+            warehouse, write_crm(tmp_path / "thin", CRM, {**CRM_COLUMNS, "crm_products": ("product", "series")}), NOW
+        )
     assert not warehouse.crm["crm_accounts"].exists()
 
 
