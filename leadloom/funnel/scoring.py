@@ -39,7 +39,12 @@ def score_deals(enriched: DataFrame, train_before: date, folder: str) -> DataFra
 
 
 def score_leads(
-    stitched: DataFrame, opportunities: DataFrame, accounts: DataFrame, train_before: date, test_before: date, folder: str
+    stitched: DataFrame,
+    opportunities: DataFrame,
+    accounts: DataFrame,
+    train_before: date,
+    test_before: date,
+    folder: str,
 ) -> DataFrame:
     """The probability that each lead is engaged, from what was known when it was created.
 

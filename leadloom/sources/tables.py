@@ -32,9 +32,9 @@ class StoredTable:
         self.path = path
         self._schema = schema
 
-    def folders(self) -> dict[int, str]:
-        """The folder of each finished write, by its number."""
-        finished = files.finished_folders(self.spark, f"{self.path}/{WRITE_NUMBER}=*/{ATTEMPT}=*")
+    def folders(self, number: int | str = "*") -> dict[int, str]:
+        """The folder of each finished write by its number; with `number`, just that one if it is finished."""
+        finished = files.finished_folders(self.spark, f"{self.path}/{WRITE_NUMBER}={number}/{ATTEMPT}=*")
         return {int(folder.split("/")[-2].partition("=")[2]): folder for folder in finished}
 
     def writes(self) -> list[int]:
@@ -49,7 +49,7 @@ class StoredTable:
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store `rows` and return them as stored. Repeating a finished `number` changes nothing."""
         number = self.next_number() if number is None else number
-        folder = self.folders().get(number)
+        folder = self.folders(number).get(number)
         if folder is None:
             folder = f"{self.path}/{WRITE_NUMBER}={number}/{ATTEMPT}={uuid.uuid4()}"
             rows.write.parquet(folder)

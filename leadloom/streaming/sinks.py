@@ -27,7 +27,7 @@ def start(
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        if number in table.writes():
+        if table.folders(number):
             # A stateful operator saves its state only when its rows are consumed.
             batch.write.format("noop").mode("append").save()
         table.write(batch, number)

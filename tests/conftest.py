@@ -1,9 +1,12 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from leadloom.session import build_session
+from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +28,14 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_folder(data_dir, tmp_path_factory) -> str:
+    """The smallest sample tables together with the awkward rows."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name, rows in ODD_ROWS.items():
+        sample = pq.read_table(data_dir / "sf0.001" / f"{name}.parquet")
+        named = [row if isinstance(row, dict) else dict(zip(sample.column_names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(sample.to_pylist() + named, sample.schema), folder / f"{name}.parquet")
+    return str(folder)

@@ -71,7 +71,7 @@ ODD_ROWS = {
         )
         for i, (name, parent) in enumerate(zip(ACCOUNTS, PARENTS))
     ],
-    "crm_products": [("GTX Pro GTX Pro", None, "a lot")],
+    "crm_products": [("GTX Pro GTX Pro", None, "a lot"), ("#\ufeff\0", '""', "\r"), ('"', "\\\"", "😀\n\n")],
     "crm_sales_teams": [("Ödd Agent", " ", ""), ("\tÖDD AGENT", "", "Unknown")],
     "crm_opportunities": [(f"odd-{i}", *_deal(i)) for i in range(60)],
     "crm_opportunity_extracts": [

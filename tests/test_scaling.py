@@ -74,6 +74,12 @@ def test_row_wise_queries_do_not_shuffle(spark, data_dir, query):
     assert "Exchange" not in plan_of(query(spark, str(data_dir / "sf0.001")))
 
 
+def test_matching_reads_the_leads_once_for_names_and_once_for_rows(spark, data_dir):
+    resolved = funnel.resolved_lead_accounts(spark, str(data_dir / "sf0.001"))
+    resolved.collect()
+    assert plan_of(resolved).partition("== Initial Plan")[0].count("FileScan parquet [lead_id") == 2
+
+
 def test_time_filters_and_column_choice_reach_the_scan(spark, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(cost.cost_trend_forecast(spark, str(data_dir / "sf0.001")))
