@@ -30,6 +30,8 @@ BANDS = {"high": 0.95, "medium": 0.85}
 LEAD_COLUMNS = ("lead_id", "company_name", "utm_source", "utm_campaign", "created_at")
 ACCOUNT_COLUMNS = ("account", "sector", "office_location")
 EVENT_ORDER = ("created_at", "utm_campaign", "utm_source", "company_name")
+# Affects only speed: any stem length finds the same matches.
+STEM_LENGTH = 8
 
 
 def confidence_band(confidence: Column) -> Column:
@@ -65,7 +67,7 @@ def match_names(leads: DataFrame, accounts: DataFrame) -> DataFrame:
         CONFIDENCE["lead_contains_account_match"],
     )
     candidates = (
-        lookup(_fragments(lead_names, account_names), best_holders, ["fragment"], "inner")
+        lookup(_likely_fragments(lead_names, account_names), best_holders, ["fragment"], "inner")
         .where(is_whole | (confidence == EXACT))
         .select("company_name", *ACCOUNT_COLUMNS, "account_length", within_lead.alias("match_confidence"))
     )
@@ -122,17 +124,39 @@ def _fragments(names: DataFrame, others: DataFrame) -> DataFrame:
     """
     initial = F.substring("name", 1, 1).alias("initial")
     lengths = others.groupBy(initial).agg(F.collect_set(F.length("name")).alias("lengths"))
-    return (
-        names.select("*", initial, F.length("name").alias("size"))
+    starts = (
+        names.select("*", initial)
         .join(F.broadcast(lengths), "initial", "left")
         .selectExpr("*", "posexplode(split(name, '')) as (start, letter)")
         .where("letter = initial")
-        .selectExpr("*", "explode(array_append(array_remove(coalesce(lengths, array()), size), size)) as length")
-        .where("start + length <= size")
+    )
+    return _cut(starts, names.columns)
+
+
+def _likely_fragments(names: DataFrame, others: DataFrame) -> DataFrame:
+    """The `_fragments` that also begin like a name of their length in `others`; the rest cannot match.
+
+    Looking up the stem first spares the larger side from shuffling one fragment per possible length.
+    """
+    stems = others.groupBy(F.substring("name", 1, STEM_LENGTH).alias("fragment")).agg(
+        F.collect_set(F.length("name")).alias("lengths")
+    )
+    openings = _fragments(names, others.select(F.substring("name", 1, STEM_LENGTH).alias("name")))
+    return _cut(lookup(openings, stems, ["fragment"]), names.columns)
+
+
+def _cut(starts: DataFrame, kept: list[str]) -> DataFrame:
+    """From each `start` in a name, the parts of the listed `lengths` and the whole name, as far as they fit."""
+    size = "octet_length(name)"
+    lengths = f"array_append(array_remove(coalesce(lengths, array()), {size}), {size})"
+    return (
+        starts.selectExpr(*kept, "start", f"explode({lengths}) as length")
+        .where(f"start + length <= {size}")
         .selectExpr(
-            *names.columns,
+            *kept,
+            "start",
             "substring(name, start + 1, length) as fragment",
             "start = 0 as is_prefix",
-            "length = size as is_whole",
+            f"length = {size} as is_whole",
         )
     )

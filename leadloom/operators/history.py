@@ -6,8 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.logic import all_fits
-
 
 def open_versions(snapshot: DataFrame, as_of: date) -> DataFrame:
     """The history that a first snapshot starts."""
@@ -29,9 +27,6 @@ def merge_snapshot(current: DataFrame, snapshot: DataFrame, key: str, watched: S
         return F.struct(*(side[column].alias(column) for column in watched))
 
     same = old.isNotNull() & new.isNotNull() & watched_part(old).eqNullSafe(watched_part(new))
-    versions = [
-        (same, old),
-        (~same & (old.valid_from < F.lit(as_of)), old.withField("valid_to", F.lit(as_of))),
-        (~same, new),
-    ]
-    return paired.select(F.inline(all_fits(versions)))
+    closed = F.when(~same & (old.valid_from < F.lit(as_of)), old.withField("valid_to", F.lit(as_of)))
+    still_open = F.when(same, old).otherwise(new)
+    return paired.select(F.inline(F.array(closed, still_open))).where("valid_from is not null")
