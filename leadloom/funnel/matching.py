@@ -56,7 +56,8 @@ def match_names(leads: DataFrame, accounts: DataFrame) -> DataFrame:
         [(is_whole, EXACT), (is_prefix, CONFIDENCE["account_prefix_lead_match"])],
         CONFIDENCE["account_contains_lead_match"],
     )
-    holders = _fragments(account_names, lead_names).select(
+    least_of_each_name = first_per_key(account_names, ["name"], ascending("account"))
+    holders = _fragments(least_of_each_name, lead_names).select(
         "fragment", *ACCOUNT_COLUMNS, "account_length", within_account.alias("match_confidence")
     )
     best_holders = first_per_key(holders, ["fragment"], order)

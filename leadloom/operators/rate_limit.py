@@ -25,14 +25,7 @@ def rate_limit(requests: DataFrame, key: str, time: str, tie_break: str, limit:
         requests.withColumn("_at", epoch_micros(F.col(time))), ascending(key, time, tie_break), "_position"
     )
     instants = numbered.groupBy(key, "_at").agg(F.count("*").alias("_arrivals"), F.min("_position").alias("_first"))
-    burst = Window.partitionBy(key, "_burst")
-    window = burst.orderBy("_at").rangeBetween(-span, 0)
-    counted = (
-        _with_bursts(instants, key, span)
-        .withColumn("_earlier", F.col("_first") - F.min("_first").over(window))
-        .withColumn("_contested", F.max(F.col("_earlier") + F.col("_arrivals")).over(burst) > limit)
-        .withColumn("_admitted", F.col("_earlier"))
-    )
+    counted = _with_bursts(_with_earlier(instants, key, span), key, limit).withColumn("_admitted", F.col("_earlier"))
     replayed = _replay(counted.where("_contested"), key, limit, span)
     decided = counted.where("not _contested").unionByName(replayed)
     ties_before = F.col("_position") - F.col("_first")
@@ -45,12 +38,34 @@ def rate_limit(requests: DataFrame, key: str, time: str, tie_break: str, limit:
     )
 
 
-def _with_bursts(instants: DataFrame, key: str, span: int) -> DataFrame:
-    """Label each unbroken run of busy clock windows; a key has at most one row per clock window here."""
-    slotted = instants.withColumn("_slot", F.expr(f"(_at - pmod(_at, {span})) div {span}"))
-    place = F.row_number().over(Window.partitionBy(key).orderBy("_slot"))
-    bursts = slotted.select(key, "_slot").distinct().withColumn("_burst", F.col("_slot") - place)
-    return slotted.join(bursts, [key, "_slot"]).drop("_slot")
+def _with_earlier(instants: DataFrame, key: str, span: int) -> DataFrame:
+    """Count the requests before each instant within its window, one clock slot of that length at a time.
+
+    Every instant is echoed into the next slot. A window begins at the first echo from its own offset on,
+    or else at the start of its slot, and the count is the distance between the two positions.
+    """
+    slot = Window.partitionBy(key, "_slot")
+    first_echo = F.min(F.when(F.col("_echo") == 1, F.col("_first"))).over(slot.orderBy(F.desc("_offset")))
+    first_own = F.min(F.when(F.col("_echo") == 0, F.col("_first"))).over(slot)
+    return (
+        instants.selectExpr("*", f"pmod(_at, {span}) as _offset", "explode(array(0, 1)) as _echo")
+        .withColumn("_slot", F.expr(f"(_at - _offset) div {span} + _echo"))
+        .withColumn("_earlier", F.col("_first") - F.coalesce(first_echo, first_own))
+        .where("_echo = 0")
+        .drop("_offset", "_echo")
+    )
+
+
+def _with_bursts(instants: DataFrame, key: str, limit: int) -> DataFrame:
+    """Label each unbroken run of busy slots, and mark it contested if any window in it exceeds the limit."""
+    return instants.join(
+        instants.groupBy(key, "_slot")
+        .agg(F.max(F.col("_earlier") + F.col("_arrivals")).alias("_peak"))
+        .withColumn("_burst", F.col("_slot") - F.row_number().over(Window.partitionBy(key).orderBy("_slot")))
+        .withColumn("_contested", F.max("_peak").over(Window.partitionBy(key, "_burst")) > limit)
+        .drop("_peak"),
+        [key, "_slot"],
+    )
 
 
 def _replay(instants: DataFrame, key: str, limit: int, span: int) -> DataFrame:

@@ -101,3 +101,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1] if chosen else None
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(session), shared_folder(session)] == 2 * chosen
