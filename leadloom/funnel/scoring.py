@@ -53,15 +53,10 @@ def score_leads(
     created, matched = F.col("lead_created_at"), F.col("account").isNotNull()
     split = first_fit([(created < moment(train_before), "train"), (created < moment(test_before), "test")], "pending")
     label = F.when(split != "pending", F.col("opportunity_id").isNotNull().cast("int"))
-    # Counts grow as history accumulates, so they are read as a rate over the days on record.
-    first_engagement = opportunities.agg(F.min("engage_date")).scalar()
-    days_on_record = F.greatest(F.datediff(created, first_engagement), F.lit(0))
-    yearly_deals = 365 * (F.col("earlier_deals") + 0.5) / (days_on_record + 60)
     features = [
         "utm_source", "match_type",
         matched.alias("has_account"),
         _size_class("employees").alias("company_size"),
-        F.when(matched, F.log(yearly_deals)).otherwise(0.0).alias("deal_rate"),
         F.log1p("earlier_deals").alias("earlier_deals"),
     ]
     examples = (

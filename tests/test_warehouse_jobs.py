@@ -201,3 +201,30 @@ def test_template_command_writes_csv(built, tmp_path):
 )
 def test_check_commands_signal_their_verdict(built, job, flags, code):
     assert run(job, *flags, warehouse=built[0].root) == code
+
+
+def test_single_steps_run_as_commands(warehouse, tmp_path):
+    assert run("load-crm", crm=write_crm(tmp_path / "crm"), warehouse=warehouse.root) == 0
+    assert run("load-leads", leads=land(tmp_path / "leads", "poll", [lead("a")]), warehouse=warehouse.root) == 0
+    assert run("export-bronze", export=tmp_path / "export", warehouse=warehouse.root) == 0
+    assert run("check-freshness", warehouse=warehouse.root) == 0
+    assert len(summary_of(tmp_path / "export")["datasets"]) == 5
+
+
+@pytest.mark.parametrize(
+    "job, flags, section, rows",
+    [
+        ("brief", [], "offices", 2),
+        ("monitor-kpis", [], "findings", 0),
+        ("score-deals", ["--train-before=2026-06-01"], "scores", 1),
+        ("score-leads", ["--train-before=2026-01-01", f"--now={NOW}"], "scores", 2),
+    ],
+)
+def test_report_commands_write_their_section(built, tmp_path, job, flags, section, rows):
+    assert run(job, *flags, warehouse=built[0].root, report=tmp_path) == 0
+    assert len(section_of(tmp_path, section)) == rows
+
+
+def test_saved_statements_are_read_from_files(built, tmp_path):
+    (tmp_path / "broken.sql").write_text("select missing_column from funnel_fact")
+    assert run("check-saved-queries", warehouse=built[0].root, files=tmp_path / "broken.sql") == 1
