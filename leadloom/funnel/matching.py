@@ -2,7 +2,7 @@
 
 Two normalised names match if they begin with the same character and one contains the other. No pairs of
 names are compared. Each distinct name lists the fragments of itself that could be a name on the other side,
-and one equi-join on the fragment finds the best account under all five rules. The work grows with the sum
+and an equi-join on the fragment finds the best account under all five rules. The work grows with the sum
 of the two sides, and a company that sends a third of all leads is matched once.
 """
 

@@ -58,14 +58,14 @@ def _with_earlier(instants: DataFrame, key: str, span: int) -> DataFrame:
 
 def _with_bursts(instants: DataFrame, key: str, limit: int) -> DataFrame:
     """Label each unbroken run of busy slots, and mark it contested if any window in it exceeds the limit."""
-    return instants.join(
+    bursts = (
         instants.groupBy(key, "_slot")
         .agg(F.max(F.col("_earlier") + F.col("_arrivals")).alias("_peak"))
         .withColumn("_burst", F.col("_slot") - F.row_number().over(Window.partitionBy(key).orderBy("_slot")))
         .withColumn("_contested", F.max("_peak").over(Window.partitionBy(key, "_burst")) > limit)
-        .drop("_peak"),
-        [key, "_slot"],
+        .drop("_peak")
     )
+    return instants.join(bursts, [key, "_slot"])
 
 
 def _replay(instants: DataFrame, key: str, limit: int, span: int) -> DataFrame:

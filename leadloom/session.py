@@ -15,8 +15,13 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply wherever neither the caller nor the cluster has set a value.
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Estimates miss the growth from exploded rows, so all but the smallest broadcasts wait for a measured size.
@@ -34,8 +39,6 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -43,8 +46,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session, or join the active one as it is. Without `master`, spark-submit's choice applies."""
     if active := SparkSession.getActiveSession():
         return active
-    builder = SparkSession.builder.appName("leadloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("leadloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SESSION_DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
