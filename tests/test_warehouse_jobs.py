@@ -4,16 +4,19 @@ import csv
 import hashlib
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leadloom.cli import main
+from leadloom.definitions import definition
 from leadloom.funnel.models import FunnelModels
 from leadloom.plans import backfill, bronze
-from leadloom.plans.warehouse import Warehouse
+from leadloom.plans.queries import lead_resolution_snapshot
+from leadloom.plans.warehouse import WATCHED_MATCH_COLUMNS, Warehouse
 from leadloom.sources.schemas import CRM_COLUMNS, MissingColumnsError
 from leadloom.sources.tables import HistoryTable, ReplacedTable
-from tests.support import land, section_of, summary_of, table, tuples, write_raw_tables
+from tests.support import assert_same_rows, land, run_sql, section_of, summary_of, table, tuples, write_raw_tables
 
 NOW = datetime(2026, 6, 16)
 AWKWARD_CELL = ' "Quoted", back\\slash\r\nsecond line é '
@@ -145,6 +148,22 @@ def test_resolution_history_opens_a_version_when_a_better_event_arrives(spark, w
     ]
 
 
+def test_resolution_history_agrees_with_resolving_each_week_afresh(spark, odd_folder):
+    versions, current = [], {}
+    for day in (date(2026, 5, 26), date(2026, 6, 2), date(2026, 6, 9), NOW.date()):
+        known = "true" if day == NOW.date() else f"ingested_at < '{day}'"
+        events = f"lead_events as (select * from main.lead_events where {known})"
+        resolved = run_sql(f"with {events} select * from ({definition('resolved_lead_accounts')})", odd_folder)
+        for row in resolved.to_pylist():
+            last = current.get(row["lead_id"], {})
+            if not last or any(last[column] != row[column] for column in WATCHED_MATCH_COLUMNS):
+                last["valid_to"] = day
+                current[row["lead_id"]] = {"lead_id": row["lead_id"], "valid_from": day, "valid_to": None, **row}
+                versions.append(current[row["lead_id"]])
+    assert any(version["valid_to"] for version in versions)
+    assert_same_rows(lead_resolution_snapshot(spark, odd_folder), pa.Table.from_pylist(versions))
+
+
 def test_daily_job_releases_clean_data_and_doubles_nothing_when_repeated(spark, built):
     warehouse, root, codes = built
     assert codes == [0, 0]
