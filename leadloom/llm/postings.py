@@ -193,7 +193,7 @@ def _match_phrases(postings: Postings, phrases: np.ndarray, slop: int) -> Iterat
         stops = starts
         for offset in range(phrases.shape[1]):
             reached = postings.next_position(phrases[rows, offset], stops)
-            kept = reached <= starts + offset + slop
+            kept = reached <= starts + (offset + slop if offset else 0)
             rows, starts, stops = rows[kept], starts[kept], reached[kept] + 1
         yield rows, starts, stops
 
