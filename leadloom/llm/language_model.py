@@ -198,7 +198,7 @@ def _score_block(
         distinct, inverse = np.unique(keys[n - 1][places >= n - 2], return_inverse=True)
         answers = [ask(shard, n, distinct[part]) for shard, part in _by_shard(distinct, model.shard_count)]
         counts = np.zeros(len(places))
-        counts[places >= n - 2] = np.concatenate(answers)[inverse]
+        counts[places >= n - 2] = np.concatenate([[], *answers])[inverse]
         return counts
 
     word_counts = counts = look_up(1)
