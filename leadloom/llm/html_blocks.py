@@ -17,6 +17,7 @@ BLOCK_TAGS = HEADING_TAGS | set(
     footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split()
 )
+PROSE_TAGS = set("blockquote dl figure ol p pre section ul".split())
 # The open elements whose end tag is implied by the start of another.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -140,6 +141,7 @@ class Page:
         while len(self._open) > 1:
             self._close()
         self._mark_furniture()
+        self._masses = [0, *accumulate(block.mass() for block in self.blocks)]
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].unread:
@@ -211,25 +213,30 @@ class Page:
 
     def main_container(self) -> tuple[range, int]:
         """The blocks of the page's heaviest declared article, or else of the part that reads most like one."""
-        masses = [0, *accumulate(block.mass() for block in self.blocks)]
-
-        def mass(part: Element | range) -> float:
-            return masses[part.stop] - masses[part.start]
-
-        headline, scope = self._headline(), range(len(self.blocks))
-        articles = [article for article in self._marked("article") if mass(article)]
-        headed = [article for article in articles if headline is None or article.start <= headline + 1 <= article.stop]
-        if headed:
-            article = max(headed, key=mass)
-            return range(min(article.start, article.start if headline is None else headline), article.stop), DECLARED
-        if mains := [main for main in self._marked("main") if mass(main)]:
-            scope = range((main := max(mains, key=mass)).start, main.stop)
-        body = self._densest(scope, mass)
+        headline = self._headline()
+        articles = self._marked("article")
+        if headline is not None:
+            articles = [article for article in articles if article.start <= headline + 1 <= article.stop]
+        if article := self._heaviest(articles):
+            return range(article.start if headline is None else min(article.start, headline), article.stop), DECLARED
+        body = self._densest(self._heaviest(self._marked("main")) or range(len(self.blocks)))
         if headline is not None and (lead := self._lead(headline)):
-            follows = mass(range(lead.stop, max(lead.stop, body.start))) == 0 and body.start >= lead.stop
-            continues = follows and self.blocks[body.start].words >= PROSE_WORDS and mass(body) > 2 * mass(lead)
-            body = range(headline, body.stop if continues or body.stop <= lead.stop == scope.stop else lead.stop)
-        return (body, INFERRED) if body and body.stop < len(self.blocks) else (body or scope, UNDIVIDED)
+            body = range(headline, self._article_stop(lead, body))
+        return body, INFERRED if body.stop < len(self.blocks) else UNDIVIDED
+
+    def _mass(self, part: Element | range) -> float:
+        return self._masses[part.stop] - self._masses[part.start]
+
+    def _heaviest(self, parts: list[Element]) -> range:
+        return max([range(0), *(range(part.start, part.stop) for part in parts)], key=self._mass)
+
+    def _article_stop(self, lead: range, densest: range) -> int:
+        """An article ends with the container of its opening, unless that is the whole page or a mere standfirst."""
+        if lead.stop == len(self.blocks):
+            return densest.stop if densest.stop > self._headline() + 1 else lead.stop
+        follows = densest.start >= lead.stop and not self._mass(range(lead.stop, densest.start))
+        outweighs = self._mass(densest) > 2 * self._mass(lead) and self.blocks[densest.start].words >= PROSE_WORDS
+        return densest.stop if follows and outweighs else lead.stop
 
     def _headline(self) -> int | None:
         """The number of the heading that names the page: the longest one in its title, or else the first `h1`."""
@@ -250,14 +257,18 @@ class Page:
                 return next((part for part in around if headline in part and number in part), range(len(self.blocks)))
         return range(0)
 
-    def _densest(self, scope: range, mass) -> range:
+    def _densest(self, scope: range) -> range:
         """The container with the most words in blocks of its own, as against those of containers within it."""
-        groups = [part for part in self.containers if scope.start <= part.start < part.stop - 1 < scope.stop]
+        groups = [
+            part
+            for part in self.containers
+            if part.tag not in PROSE_TAGS and scope.start <= part.start < part.stop - 1 < scope.stop
+        ]
         best, best_mass, closed = scope, 0.0, []
         for group in [*groups, scope]:
-            own = mass(group)
+            own = self._mass(group)
             while closed and closed[-1].start >= group.start:
-                own -= mass(closed.pop())
+                own -= self._mass(closed.pop())
             closed.append(group)
             if own > best_mass:
                 best, best_mass = range(group.start, group.stop), own
