@@ -27,6 +27,7 @@ WORD_BREAKS = folding(b',;:?/\\|()[]{}<>"=')
 SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n")
 SPAN_CHARACTERS = 24
 MIN_SPACED_LETTERS = 3
+LONG_SPAN = 8
 STEM_LENGTHS = (4, 5, 6, 7, SPAN_CHARACTERS + 1)
 WORST_SPANS = 3
 # A stem is suspect only if toxic texts use it this many times as often as clean ones.
@@ -163,8 +164,8 @@ def find_spans(texts: pa.Array) -> Spans:
 def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int) -> SpanMachine:
     """Separate the witnesses from the clean spans that resemble them most, in Nyström feature space.
 
-    The commonest witnesses and their closest clean rivals are the landmarks. Every witness also stands in with a
-    foreign character inserted at each place, which teaches the machine that insertions change nothing.
+    The commonest witnesses and their closest clean rivals are the landmarks. Those witnesses also stand in with
+    foreign characters inserted, which teaches the machine that insertions change nothing.
     """
     witnesses, clean = _label_spans(texts, toxic)
     if not witnesses:
@@ -179,14 +180,23 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int) -> SpanMach
     examples = [(span, True, np.sqrt(count)) for span, count in witnesses.items()]
     examples += [(span, False, np.sqrt(clean[span])) for span in harmless] + [("", False, len(witnesses))]
     for span in abusive:
-        cost = np.sqrt(witnesses[span]) / len(span)
-        examples += [(f"{span[:cut]}*{span[cut:]}", True, cost) for cut in range(1, len(span))]
+        examples += [(disguise, True, np.sqrt(witnesses[span]) / len(span)) for disguise in _disguises(span)]
     spans, labels, costs = zip(*examples)
     whitening = basis.whitening()
     slopes, intercept = fit_svm(basis.kernel(spans) @ whitening, np.array(labels), MARGIN_COST * np.array(costs))
     return SpanMachine(basis, LinearModel(whitening @ slopes, intercept))
 
 
+def _disguises(span: str) -> Iterator[str]:
+    """The span with a foreign character inserted at each place; a long one also with two, or with one replaced."""
+    for cut in range(1, len(span)):
+        yield f"{span[:cut]}*{span[cut:]}"
+        if len(span) >= LONG_SPAN and cut + 4 < len(span):
+            yield f"{span[:cut]}*{span[cut : cut + 4]}*{span[cut + 4 :]}"
+        if len(span) >= LONG_SPAN and cut + 1 < len(span):
+            yield f"{span[:cut]}*{span[cut + 1 :]}"
+
+
 def _label_spans(texts: list[str], toxic: np.ndarray) -> tuple[Counter, Counter]:
     """How often each span is a witness, and how often each stands in a clean sentence.
 
@@ -226,7 +236,7 @@ def _evidence(strings: pa.Array, codes: np.ndarray, parents: np.ndarray, toxic:
 
 def calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> LinearModel:
     """Platt scaling of the mean of as few of a text's worst margins as the labels call for."""
-    if toxic.all() or not toxic.any():
+    if toxic.all() or not toxic.any() or margins[toxic].mean() <= margins[~toxic].mean() + 1e-9:
         return LinearModel(4.0 * np.eye(WORST_SPANS)[0], 0.0)
     fits = []
     for count in range(1, WORST_SPANS + 1):
