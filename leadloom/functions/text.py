@@ -37,6 +37,14 @@ def normalize_name(name: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(null_to_empty(name), "[^a-zA-Z0-9 ]", "")))
 
 
+def short_key(text: Column) -> Column:
+    """A join key of bounded size: the text itself if it is shorter than a SHA-256, and else that hash.
+
+    Null counts as empty, so a join on the key adds no null filter that would keep a shuffle from being reused.
+    """
+    return null_to_empty(F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256)))
+
+
 def pseudonym(text: Column | str) -> Column:
     """SHA-256 that ignores case and padding; null for null or empty text."""
     return F.sha2(F.lower(strip(empty_to_null(text))), 256)

@@ -1,18 +1,19 @@
 """Matching leads to accounts by company name.
 
 Two normalised names match if they begin with the same character and one contains the other. No pairs of
-names are compared. Each distinct name lists the fragments of itself that could be a name on the other side,
-and an equi-join on the fragment finds the best account under all five rules. The work grows with the sum
-of the two sides, and a company that sends a third of all leads is matched once.
+names are compared. Each distinct name lists the parts of itself that could be a name on the other side, and an
+equi-join on the part finds the best account under all five rules. The work grows with the sum of the two sides
+and in proportion to the length of a lead's name, and a company that sends a third of all leads is matched once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.logic import first_fit
-from leadloom.functions.text import normalize_name
+from leadloom.functions.text import normalize_name, short_key
 from leadloom.operators.combine import lookup
 from leadloom.operators.ranking import ascending, first_per_key
+from leadloom.operators.substrings import name_like_parts
 
 # Match types and their confidence, best first.
 CONFIDENCE = {
@@ -30,8 +31,6 @@ BANDS = {"high": 0.95, "medium": 0.85}
 LEAD_COLUMNS = ("lead_id", "company_name", "utm_source", "utm_campaign", "created_at")
 ACCOUNT_COLUMNS = ("account", "sector", "office_location")
 EVENT_ORDER = ("created_at", "utm_campaign", "utm_source", "company_name")
-# Affects only speed: any stem length finds the same matches.
-STEM_LENGTH = 8
 
 
 def confidence_band(confidence: Column) -> Column:
@@ -44,46 +43,40 @@ def match_exactly(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     return _describe(matched.withColumn("match_confidence", F.when(F.col("account").isNotNull(), EXACT)))
 
 
-def match_names(leads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The best account of each distinct `company_name` that has one."""
-    spellings = leads.select("company_name").where("company_name is not null").distinct()
-    lead_names = spellings.withColumn("name", normalize_name("company_name"))
-    account_names = _account_names(accounts).withColumn("account_length", F.length("name"))
-    order = _account_order(F.col("account_length"))
-    is_whole, is_prefix, confidence = F.col("is_whole"), F.col("is_prefix"), F.col("match_confidence")
+def index_accounts(accounts: DataFrame) -> DataFrame:
+    """The least account of each normalised `name`, which is the only one of them that can win a match."""
+    least = first_per_key(_account_names(accounts), ["name"], ascending("account"))
+    return least.withColumn("account_length", F.length("name"))
 
-    within_account = first_fit(
-        [(is_whole, EXACT), (is_prefix, CONFIDENCE["account_prefix_lead_match"])],
-        CONFIDENCE["account_contains_lead_match"],
-    )
-    least_of_each_name = first_per_key(account_names, ["name"], ascending("account"))
-    holders = _fragments(least_of_each_name, lead_names).select(
-        "fragment", *ACCOUNT_COLUMNS, "account_length", within_account.alias("match_confidence")
-    )
-    best_holders = first_per_key(holders, ["fragment"], order)
 
-    # A whole lead name takes the best account that holds it; a part of it must be a whole account name.
-    within_lead = first_fit(
-        [(is_whole, confidence), (is_prefix, CONFIDENCE["lead_prefix_account_match"])],
-        CONFIDENCE["lead_contains_account_match"],
+def match_names(leads: DataFrame, index: DataFrame) -> DataFrame:
+    """The best account from `index_accounts` for the `name_key` of each company name that has one."""
+    names = leads.select(normalize_name("company_name").alias("name")).distinct()
+    account = [*ACCOUNT_COLUMNS, "account_length"]
+
+    def confidence(as_prefix: str, elsewhere: str) -> Column:
+        rules = [(F.col("is_whole"), EXACT), (F.col("is_prefix"), CONFIDENCE[as_prefix])]
+        return first_fit(rules, CONFIDENCE[elsewhere]).alias("match_confidence")
+
+    lead_parts = name_like_parts(names.withColumn("name_key", short_key(F.col("name"))), "name", index, True)
+    within_leads = lookup(lead_parts, index.withColumnRenamed("name", "part"), ["part"], "inner").select(
+        "name_key", *account, confidence("lead_prefix_account_match", "lead_contains_account_match")
     )
-    candidates = (
-        lookup(_likely_fragments(lead_names, account_names), best_holders, ["fragment"], "inner")
-        .where(is_whole | (confidence == EXACT))
-        .select("company_name", *ACCOUNT_COLUMNS, "account_length", within_lead.alias("match_confidence"))
+    within_accounts = name_like_parts(index, "name", names, True).select(
+        short_key(F.col("part")), *account, confidence("account_prefix_lead_match", "account_contains_lead_match")
     )
-    return first_per_key(candidates, ["company_name"], order)
+    return first_per_key(within_leads.union(within_accounts), ["name_key"], _account_order(F.col("account_length")))
 
 
 def match_fuzzily(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
     """The best candidate of each lead that has one: by confidence, then the longest account name."""
     order = _account_order(F.col("account_length")) + ascending(*EVENT_ORDER)
-    return _describe(first_per_key(lookup(leads, name_matches, ["company_name"], "inner"), ["lead_id"], order))
+    return _describe(first_per_key(_with_matches(leads, name_matches, "inner"), ["lead_id"], order))
 
 
 def resolve_leads(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
     """One row per lead with its account: exact before fuzzy before none."""
-    best = _describe(settle(lookup(leads, name_matches, ["company_name"]), F.col("account_length")))
+    best = _describe(settle(_with_matches(leads, name_matches, "left"), F.col("account_length")))
     confidence = F.col("match_confidence")
     strategy = first_fit([(confidence == EXACT, "deterministic"), (confidence > 0, "fuzzy")], "unmatched")
     return best.select(
@@ -102,6 +95,11 @@ def settle(candidates: DataFrame, account_length: Column, *tie_breaks: str) -> D
     return first_per_key(candidates, ["lead_id"], _account_order(fuzzy_length) + ascending(*EVENT_ORDER, *tie_breaks))
 
 
+def _with_matches(leads: DataFrame, name_matches: DataFrame, how: str) -> DataFrame:
+    named = leads.withColumn("name", normalize_name("company_name"))
+    return lookup(named.withColumn("name_key", short_key(F.col("name"))), name_matches, ["name_key"], how)
+
+
 def _account_order(account_length: Column) -> list[Column]:
     return [F.desc("match_confidence"), account_length.desc(), *ascending("account")]
 
@@ -116,48 +114,3 @@ def _describe(matches: DataFrame) -> DataFrame:
     return matches.select(
         *LEAD_COLUMNS, *ACCOUNT_COLUMNS, match_type.alias("match_type"), confidence.alias("match_confidence")
     )
-
-
-def _fragments(names: DataFrame, others: DataFrame) -> DataFrame:
-    """Each name itself, and its parts that start with its initial and are as long as a name in `others`.
-
-    Normalised names are empty or begin with one of 36 characters, which bounds the broadcast to 37 rows.
-    """
-    initial = F.substring("name", 1, 1).alias("initial")
-    lengths = others.groupBy(initial).agg(F.collect_set(F.length("name")).alias("lengths"))
-    starts = (
-        names.select("*", initial)
-        .join(F.broadcast(lengths), "initial", "left")
-        .selectExpr("*", "posexplode(split(name, '')) as (start, letter)")
-        .where("letter = initial")
-    )
-    return _cut(starts, names.columns)
-
-
-def _likely_fragments(names: DataFrame, others: DataFrame) -> DataFrame:
-    """The `_fragments` that also begin like a name of their length in `others`; the rest cannot match.
-
-    Looking up the stem first spares the larger side from shuffling one fragment per possible length.
-    """
-    stems = others.groupBy(F.substring("name", 1, STEM_LENGTH).alias("fragment")).agg(
-        F.collect_set(F.length("name")).alias("lengths")
-    )
-    openings = _fragments(names, others.select(F.substring("name", 1, STEM_LENGTH).alias("name")))
-    return _cut(lookup(openings, stems, ["fragment"]), names.columns)
-
-
-def _cut(starts: DataFrame, kept: list[str]) -> DataFrame:
-    """From each `start` in a name, the parts of the listed `lengths` and the whole name, as far as they fit."""
-    size = "octet_length(name)"
-    lengths = f"array_append(array_remove(coalesce(lengths, array()), {size}), {size})"
-    return (
-        starts.selectExpr(*kept, "start", f"explode({lengths}) as length")
-        .where(f"start + length <= {size}")
-        .selectExpr(
-            *kept,
-            "start",
-            "substring(name, start + 1, length) as fragment",
-            "start = 0 as is_prefix",
-            f"length = {size} as is_whole",
-        )
-    )

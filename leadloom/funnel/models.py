@@ -95,7 +95,7 @@ class FunnelModels:
 
     @cached_property
     def name_matches(self) -> DataFrame:
-        return matching.match_names(self.staged_leads, self.staged_accounts)
+        return matching.match_names(self.staged_leads, matching.index_accounts(self.staged_accounts))
 
     @cached_property
     def resolved_lead_accounts(self) -> DataFrame:

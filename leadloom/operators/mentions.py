@@ -4,35 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.logic import or_empty
+from leadloom.functions.text import short_key
 from leadloom.operators.combine import lookup
+from leadloom.operators.substrings import name_like_parts
 
-MAX_INLINE_NAMES = 500
 
-
-def with_mentions(
-    rows: DataFrame, text: str, names: DataFrame, result: str, max_inline: int = MAX_INLINE_NAMES
-) -> DataFrame:
+def with_mentions(rows: DataFrame, text: str, names: DataFrame, result: str) -> DataFrame:
     """Add the sorted list of the distinct `names.name` values that occur in `text`, ignoring case.
 
-    Up to `max_inline` names become a literal list and need no shuffle. Beyond that, every piece of a text
-    that is as long as some name is joined to the names.
+    Each distinct text is searched once, for any number of names.
     """
-    sample = [row.name for row in names.take(max_inline + 1)]
-    if len(sample) <= max_inline:
-        listed = F.lit(sorted(sample)).cast("array<string>")
-        found = F.filter(listed, lambda name: F.col("_lowered").contains(F.lower(name)))
-        return rows.withColumn("_lowered", F.lower(text)).withColumn(result, found).drop("_lowered")
-
-    needles = names.withColumn("piece", F.lower("name"))
-    lengths = needles.agg(F.collect_set(F.length("piece"))).scalar()
-    pieces = (
-        rows.select(text)
-        .distinct()
-        .withColumns({"lowered": F.lower(text), "lengths": lengths})
-        .withColumn("length", F.explode("lengths"))
-        .where("length <= length(lowered)")
-        .withColumn("start", F.explode(F.expr("sequence(1, length(lowered) - length + 1)")))
-        .select(text, F.expr("substring(lowered, start, length)").alias("piece"))
-    )
-    mentions = lookup(pieces, needles, ["piece"], "inner").groupBy(text).agg(F.collect_set("name").alias(result))
-    return lookup(rows, mentions, [text]).select(*rows.columns, F.sort_array(or_empty(result)).alias(result))
+    texts = rows.select(text).distinct().select(short_key(F.col(text)).alias("_text"), F.lower(text).alias("lowered"))
+    parts = name_like_parts(texts, "lowered", names.select(F.lower("name").alias("name")))
+    found = lookup(parts, names.withColumn("part", F.lower("name")), ["part"], "inner")
+    mentions = found.groupBy("_text").agg(F.collect_set("name").alias(result))
+    keyed = rows.withColumn("_text", short_key(F.col(text)))
+    return lookup(keyed, mentions, ["_text"]).select(*rows.columns, F.sort_array(or_empty(result)).alias(result))

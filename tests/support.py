@@ -38,6 +38,10 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_order)
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def summary_of(folder) -> dict:
     return json.loads((Path(folder) / "summary.json").read_text())
 

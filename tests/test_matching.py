@@ -7,7 +7,9 @@ import pytest
 
 from leadloom.definitions import definition
 from leadloom.funnel.models import FunnelModels
-from tests.support import assert_same_rows, run_sql, tuples, write_raw_tables
+from leadloom.operators import substrings
+from leadloom.operators.combine import lookup
+from tests.support import assert_same_rows, run_sql, table, tuples, write_raw_tables
 
 
 def raw_tables(folder, accounts, leads) -> str:
@@ -53,3 +55,13 @@ def test_fragment_join_finds_what_comparing_all_pairs_finds(spark, tmp_path, mod
         tmp_path, {name(6) for _ in range(80)}, [(str(rng.randrange(900)), name(0)) for _ in range(1500)]
     )
     assert_same_rows(FunnelModels.from_folder(spark, folder).by_name(model), run_sql(definition(model), folder))
+
+
+def test_a_name_ten_times_as_long_sends_ten_times_as_much_into_the_join(spark, monkeypatch):
+    joined, accounts = [], table(spark, "name string", [("acme",), ("a very long account name",)])
+    monkeypatch.setattr(substrings, "lookup", lambda rows, *rest: joined.append(rows) or lookup(rows, *rest))
+    for repeats in (400, 4000):
+        lead = table(spark, "id int, name string", [(1, "acme " * repeats)])
+        substrings.name_like_parts(lead, "name", accounts, same_initial=True)
+    short, long = (rows.selectExpr("sum(length(to_json(struct(*))))").first()[0] for rows in joined)
+    assert long == pytest.approx(10 * short, rel=0.1)

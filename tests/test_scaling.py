@@ -15,7 +15,7 @@ from leadloom.operators.combine import lookup
 from leadloom.operators.ranking import first_per_key
 from leadloom.reliability import queries as reliability
 from leadloom.session import checkpoint, scratch_folder, shared_folder
-from tests.support import settings
+from tests.support import plan_of, settings
 
 # Makes a few thousand rows behave like a table too large to broadcast.
 LARGE_TABLES = {
@@ -27,10 +27,6 @@ LARGE_TABLES = {
 }
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def skewed(spark):
     columns = ["if(id % 3 = 0, 0, id) as key", "sha2(string(id), 512) as payload", "date '2026-01-01' as day"]
