@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.combine import stack
 from leadloom.operators.ranking import ascending, with_global_rank
-from leadloom.session import materialize
+from leadloom.session import materialize, scratch_folder
 
 WORD_BITS = 64
+HOPS_PER_FOLD = 4
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -70,23 +71,9 @@ def reach(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     seats = with_global_rank(starts.where("size(nodes) > 0"), [F.array_min("nodes"), *ascending("origin")], "seat")
     seats = seats.selectExpr("origin", "nodes", f"seat div {WORD_BITS} as team", f"int(seat % {WORD_BITS}) as bit")
-    arrivals = seats.selectExpr("team", "explode(nodes) as node", "0L as seen", "shiftleft(1L, bit) as fresh")
-    frontiers = []
-    while True:
-        visits = materialize(
-            arrivals.groupBy("team", "node").agg(
-                F.expr("bit_or(seen | fresh) as seen"), F.expr("bit_or(fresh) & ~bit_or(seen) as fresh")
-            )
-        )
-        frontier = visits.where("fresh != 0")
-        frontiers.append(frontier.withColumn("hop", F.lit(len(frontiers) + 1)))
-        if frontier.isEmpty():
-            break
-        moved = frontier.join(edges, "node").selectExpr("team", "target as node", "0L as seen", "fresh")
-        arrivals = visits.unionByName(moved)
-
+    arrivals = seats.selectExpr("team", "explode(nodes) as node", "shiftleft(1L, bit) as fresh")
     per_seat = (
-        stack(frontiers)
+        _frontiers(arrivals, materialize(edges.distinct()))
         .groupBy("team", "fresh")
         .agg(F.count("*").alias("nodes"), F.max("hop").alias("hop"))
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
@@ -95,3 +82,26 @@ def reach(starts: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(F.sum("nodes").alias("reached"), F.max("hop").alias("max_hops"))
     )
     return seats.join(per_seat, ["team", "bit"]).select("origin", "reached", "max_hops")
+
+
+def _frontiers(arrivals: DataFrame, edges: DataFrame) -> DataFrame:
+    """(team, node, fresh, hop): the members of a team that first reach a node at a hop.
+
+    A hop writes only its frontier. Every few hops the frontiers are folded into one table of visits, which keeps
+    only the teams that are still under way.
+    """
+    spark, hop, visits = edges.sparkSession, 1, []
+    folder = scratch_folder(spark, "frontiers")
+    while True:
+        seen = [visit.selectExpr("team", "node", "0L as fresh", "fresh as seen") for visit in visits]
+        reached = stack([arrivals.withColumn("seen", F.lit(0)), *seen]).groupBy("team", "node")
+        frontier = reached.agg(F.expr("bit_or(fresh) & ~bit_or(bigint(seen)) as fresh")).where("fresh != 0")
+        frontier.write.parquet(f"{folder}/hop={hop}")
+        frontier = spark.read.schema(frontier.schema).parquet(f"{folder}/hop={hop}")
+        if frontier.isEmpty():
+            return spark.read.parquet(folder)
+        visits.append(frontier)
+        if len(visits) > HOPS_PER_FOLD:
+            under_way = stack(visits).join(frontier.select("team").distinct(), "team", "left_semi")
+            visits = [materialize(under_way.groupBy("team", "node").agg(F.bit_or("fresh").alias("fresh")))]
+        arrivals, hop = frontier.join(edges, "node").selectExpr("team", "target as node", "fresh"), hop + 1

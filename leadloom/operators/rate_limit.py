@@ -3,83 +3,97 @@
 from collections import deque
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import MICROS_PER_SECOND, epoch_micros
 from leadloom.operators.combine import lookup
-from leadloom.operators.ranking import ascending, with_global_rank
 
 
 def rate_limit(requests: DataFrame, key: str, time: str, tie_break: str, limit: int, seconds: int) -> DataFrame:
     """Add `requests_in_window`, `accepted_in_window` and `accepted` to each request.
 
-    A request's window holds its key's earlier requests that are at most `seconds` older. Each decision
-    depends on those before it, so the sequential part is kept small: requests collapse to one count per
-    instant, timelines are cut into independent bursts at every quiet window, and only the bursts that
-    exceed the limit are replayed, as a stream that remembers at most `limit` times.
+    A request's window holds its key's earlier requests that are at most `seconds` older. Each decision depends on
+    those before it, so the sequential part is kept small. Requests collapse to one count per instant, timelines are
+    cut into independent bursts at every quiet window, and only the bursts that may exceed the limit are replayed.
+    The replay jumps from one free place in the window to the next, so it takes at most `limit` steps per window.
     """
     span = seconds * MICROS_PER_SECOND
-    numbered = with_global_rank(
-        requests.withColumn("_at", epoch_micros(F.col(time))), ascending(key, time, tie_break), "_position"
+    timed = requests.withColumn("_at", epoch_micros(F.col(time))).withColumns(
+        {"_offset": F.expr(f"pmod(_at, {span})"), "_slot": F.expr(f"(_at - pmod(_at, {span})) div {span}")}
     )
-    instants = numbered.groupBy(key, "_at").agg(F.count("*").alias("_arrivals"), F.min("_position").alias("_first"))
-    counted = _with_bursts(_with_earlier(instants, key, span), key, limit).withColumn("_admitted", F.col("_earlier"))
-    replayed = _replay(counted.where("_contested"), key, limit, span)
-    decided = counted.where("not _contested").unionByName(replayed)
-    ties_before = F.col("_position") - F.col("_first")
-    accepted_before = F.least(F.col("_admitted") + ties_before, F.lit(limit))
-    return lookup(numbered, decided, [key, "_at"]).select(
+    instants = timed.where("_at is not null").groupBy(key, "_slot", "_at").agg(F.count("*").alias("_arrivals"))
+    replayed = _replay(_contested_bursts(instants, key, limit), key, limit, span)
+    accepted_before = F.least(F.coalesce(F.col("_admitted") + F.col("_ties"), F.col("_earlier")), F.lit(limit))
+    return lookup(_with_earlier(timed, key, tie_break), replayed, [key, "_at"]).select(
         *requests.columns,
-        (F.col("_earlier") + ties_before).alias("requests_in_window"),
+        F.col("_earlier").alias("requests_in_window"),
         accepted_before.cast("int").alias("accepted_in_window"),
         (accepted_before < limit).alias("accepted"),
     )
 
 
-def _with_earlier(instants: DataFrame, key: str, span: int) -> DataFrame:
-    """Count the requests before each instant within its window, one clock slot of that length at a time.
+def _with_earlier(timed: DataFrame, key: str, tie_break: str) -> DataFrame:
+    """Count the requests in each one's window, and those at its own instant, one clock slot at a time.
 
-    Every instant is echoed into the next slot. A window begins at the first echo from its own offset on,
-    or else at the start of its slot, and the count is the distance between the two positions.
+    A slot is as long as a window, and every request leaves an empty echo in the next slot. A window then holds the
+    slot's requests before its own and the echoes from its own offset on.
     """
     slot = Window.partitionBy(key, "_slot")
-    first_echo = F.min(F.when(F.col("_echo") == 1, F.col("_first"))).over(slot.orderBy(F.desc("_offset")))
-    first_own = F.min(F.when(F.col("_echo") == 0, F.col("_first"))).over(slot)
+    by_instant = slot.orderBy("_offset", "_echo")
+    in_order = slot.orderBy("_offset", "_echo", tie_break).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place, echoes_before = F.row_number().over(in_order), F.sum("_echo").over(in_order)
+    echoed = timed.select(
+        key, tie_break, "_slot", "_offset", F.posexplode(F.array(F.struct("*"), F.lit(None))).alias("_echo", "_request")
+    )
     return (
-        instants.selectExpr("*", f"pmod(_at, {span}) as _offset", "explode(array(0, 1)) as _echo")
-        .withColumn("_slot", F.expr(f"(_at - _offset) div {span} + _echo"))
-        .withColumn("_earlier", F.col("_first") - F.coalesce(first_echo, first_own))
-        .where("_echo = 0")
-        .drop("_offset", "_echo")
+        echoed.withColumn("_slot", F.col("_slot") + F.col("_echo"))
+        .select(
+            "_request",
+            (place - 1 - 2 * echoes_before + F.sum("_echo").over(slot)).alias("_earlier"),
+            (place - F.rank().over(by_instant)).alias("_ties"),
+        )
+        .where("_request is not null")
+        .select("_request.*", "_earlier", "_ties")
     )
 
 
-def _with_bursts(instants: DataFrame, key: str, limit: int) -> DataFrame:
-    """Label each unbroken run of busy slots, and mark it contested if any window in it exceeds the limit."""
+def _contested_bursts(instants: DataFrame, key: str, limit: int) -> DataFrame:
+    """The instants of each unbroken run of busy slots in which two neighbouring slots exceed the limit."""
+    in_order = Window.partitionBy(key).orderBy("_slot")
     bursts = (
         instants.groupBy(key, "_slot")
-        .agg(F.max(F.col("_earlier") + F.col("_arrivals")).alias("_peak"))
-        .withColumn("_burst", F.col("_slot") - F.row_number().over(Window.partitionBy(key).orderBy("_slot")))
-        .withColumn("_contested", F.max("_peak").over(Window.partitionBy(key, "_burst")) > limit)
-        .drop("_peak")
+        .agg(F.sum("_arrivals").alias("_total"))
+        .withColumn("_burst", F.col("_slot") - F.row_number().over(in_order))
+        .withColumn("_peak", F.sum("_total").over(in_order.rangeBetween(-1, 0)))
+        .withColumn("_peak", F.max("_peak").over(Window.partitionBy(key, "_burst")))
+        .where(F.col("_peak") > limit)
     )
-    return instants.join(bursts, [key, "_slot"])
+    return instants.join(bursts, [key, "_slot"]).select(key, "_burst", "_at", "_arrivals")
 
 
 def _replay(instants: DataFrame, key: str, limit: int, span: int) -> DataFrame:
-    """Count the admitted requests in each instant's window. An instant with an empty window starts afresh."""
+    """Count the admitted requests in each instant's window, on a clock that puts a quiet window between keys."""
 
     def admit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        admitted: deque[int] = deque()
+        admitted, last_key, last_at, now = deque(), None, 0, 0
         for batch in batches:
-            in_window = []
-            for at, arrivals, earlier in zip(*(batch[name].tolist() for name in ("_at", "_arrivals", "_earlier"))):
-                while admitted and (earlier == 0 or admitted[0] < at - span):
+            keys, at, arrivals = (batch[name].to_numpy() for name in (key, "_at", "_arrivals"))
+            same_key = np.append(keys[0] == last_key, keys[1:] == keys[:-1])
+            clock = now + np.cumsum(np.where(same_key, np.diff(at, prepend=last_at).clip(max=span + 1), span + 1))
+            times, place = list(admitted), 0
+            while limit and place < len(clock):
+                while admitted and admitted[0] < clock[place] - span:
                     admitted.popleft()
-                in_window.append(len(admitted))
-                admitted.extend([at] * min(arrivals, limit - len(admitted)))
-            yield batch.assign(_admitted=in_window)
+                taken = [clock[place]] * min(arrivals[place], limit - len(admitted))
+                admitted.extend(taken)
+                times.extend(taken)
+                place = place + 1 if len(admitted) < limit else np.searchsorted(clock, admitted[0] + span, "right")
+            in_window = np.searchsorted(times, clock) - np.searchsorted(times, clock - span)
+            last_key, last_at, now = keys[-1], at[-1], clock[-1]
+            yield batch.assign(_arrivals=in_window)
 
-    return instants.repartition(key, "_burst").sortWithinPartitions("_first").mapInPandas(admit, instants.schema)
+    ordered = instants.repartition(key, "_burst").sortWithinPartitions(key, "_at").drop("_burst")
+    return ordered.mapInPandas(admit, ordered.schema).withColumnRenamed("_arrivals", "_admitted")

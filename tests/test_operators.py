@@ -5,7 +5,9 @@ import statistics
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from leadloom.operators.asof import join_next_within
@@ -106,6 +108,13 @@ def test_rate_limit_counts_only_accepted_requests(spark, rng, many_small_tasks):
     assert tuples(result, "id", "requests_in_window", "accepted_in_window", "accepted") == sorted(expected)
 
 
+def test_an_unbroken_session_of_sub_second_requests(spark):
+    at = "timestamp_ntz '2026-01-01' + make_dt_interval(0, 0, 0, id / 100) as at"
+    requests = spark.range(60_000).selectExpr("id", "'script' as key", at)
+    accepted = rate_limit(requests, "key", "at", "id", 10, 60).where("accepted")
+    assert tuples(accepted, "id") == [(6001 * minute + place,) for minute in range(10) for place in range(10)]
+
+
 def test_roots_of_long_chains_loops_and_their_tails(spark, rng):
     names = [f"n{number:03}" for number in range(260)]
     rng.shuffle(names)
@@ -141,11 +150,20 @@ def test_reach_of_more_origins_than_fit_one_team(spark, rng):
     assert tuples(result) == [expected(origin, nodes) for origin, nodes in starts if nodes]
 
 
-@pytest.mark.parametrize("max_inline", [1, 500])
-def test_mentions_by_list_and_by_join(spark, max_inline):
-    names = ["Orvane", "Orvane Coast", "Élsmark", "orvane", "a.c"]
-    texts = ["ORVANE COAST and élsmark", "elsmark abc", "x" * 3000 + "orvane", "", "elsmark abc"]
+def test_a_long_chain_does_not_rewrite_the_small_groups_at_each_hop(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(path) or write(self, path))
+    starts = table(spark, "origin int, nodes array<int>", [(origin, [100 * origin]) for origin in range(3000)])
+    chain = table(spark, "node int, target int", [(node, node + 1) for node in range(11)])
+    assert tuples(reach(starts, chain).where("reached > 1")) == [(0, 12, 12)]
+    assert sum(pq.read_table(path).num_rows for path in written) < 2 * 3000 + 300
+
+
+@pytest.mark.parametrize("more_names", [0, 5000])
+def test_mentions_among_few_and_many_names(spark, more_names):
+    names = ["Orvane", "Orvane Coast", "Élsmark", "orvane", "a.c", *(f"Office {n}" for n in range(more_names))]
+    texts = ["ORVANE COAST and élsmark", "elsmark abc", "oé" * 30_000 + "orvane", "", "elsmark abc", "office 4999"]
     rows, known = table(spark, "text string", zip(texts)), table(spark, "name string", zip(names))
-    found = with_mentions(rows, "text", known, "found", max_inline).collect()
+    found = with_mentions(rows, "text", known, "found").collect()
     expected = [(text, *sorted(name for name in names if name.lower() in text.lower())) for text in texts]
     assert Counter((row.text, *row.found) for row in found) == Counter(expected)
