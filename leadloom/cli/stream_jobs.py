@@ -1,5 +1,7 @@
 """Commands that run a stream over a landing folder. Started again, each resumes where it stopped."""
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
 from leadloom.funnel.staging import stage_accounts
@@ -12,17 +14,19 @@ from leadloom.streaming import counters, leads
 
 def stream_leads(spark: SparkSession, landing: str, target: str, audit: str, every: str | None = None) -> Outcome:
     """Store each lead event once, however often it is delivered."""
-    bronze = AppendedTable(spark, target)
+    bronze = leads.lead_table(spark, target)
     events = stream_feed(spark, landing, "lead_events")
     leads.ingest_leads(events, bronze, AppendedTable(spark, audit), every).awaitTermination()
     return Outcome(bronze.read() if bronze.exists() else None)
 
 
-def stream_bursts(spark: SparkSession, landing: str, target: str, every: str | None = None) -> Outcome:
-    """Collapse redeliveries of a lead event that follow within 24 hours."""
-    bursts = AppendedTable(spark, target)
+def stream_bursts(
+    spark: SparkSession, landing: str, target: str, gap_hours: float = 24.0, every: str | None = None
+) -> Outcome:
+    """Collapse redeliveries of a lead event that follow each other within the gap, however late they land."""
+    bursts = leads.burst_table(spark, target, timedelta(hours=gap_hours))
     leads.collapse_redeliveries(stream_feed(spark, landing, "lead_events"), bursts, every=every).awaitTermination()
-    return Outcome(leads.all_bursts(bursts) if bursts.exists() else None)
+    return Outcome(bursts.read() if bursts.exists() else None)
 
 
 def stream_matches(spark: SparkSession, landing: str, warehouse: str, target: str, every: str | None = None) -> Outcome:
@@ -48,8 +52,8 @@ def stream_burn(
     every: str | None = None,
 ) -> Outcome:
     """Track each warehouse's daily credits against its budget."""
-    table = counters.daily_burn_table(spark, target)
-    counters.track_burn(stream_feed(spark, landing, "query_history"), table, budget, every).awaitTermination()
+    table = counters.daily_burn_table(spark, target, budget)
+    counters.track_burn(stream_feed(spark, landing, "query_history"), table, every).awaitTermination()
     return Outcome(table.read() if table.exists() else None)
 
 

@@ -27,8 +27,3 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(timestamp: Column) -> Column:
     return ((timestamp - moment(EPOCH)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
-
-
-def to_instant(timestamp: Column) -> Column:
-    """The zoned type that watermarks require."""
-    return F.timestamp_micros(epoch_micros(timestamp))

@@ -44,6 +44,11 @@ def lead_journeys(resolved: DataFrame, enriched: DataFrame) -> DataFrame:
     return stitch_leads(resolved, enriched, carry=(*DEAL_CONTEXT, "is_open"))
 
 
+def without_context(journeys: DataFrame) -> DataFrame:
+    """The plain stitch that the journeys contain."""
+    return journeys.drop(*DEAL_CONTEXT, "is_open")
+
+
 def stage_events(journeys: DataFrame) -> DataFrame:
     """One row per stage that a lead reached, with the neighbouring stages and the days to them."""
 

@@ -14,9 +14,10 @@ from leadloom.outcome import Outcome
 from leadloom.plans.warehouse import Warehouse
 from leadloom.quality.freshness import check_loads
 from leadloom.session import checkpoint, run_together
-from leadloom.sources.feeds import read_crm_export, read_lead_lines
-from leadloom.sources.reports import write_report
-from leadloom.sources.tables import AppendedTable, ReplacedTable
+from leadloom.sources import files
+from leadloom.sources.feeds import describe_faults, read_crm_export, read_lead_lines
+from leadloom.sources.reports import new_edition, write_report
+from leadloom.sources.tables import AppendedTable
 
 LEAD_KEY = ["lead_id", "created_at", "campaign_key"]
 # Each Bronze table and the name of the dataset that it is exported as.
@@ -51,7 +52,8 @@ def load_crm(warehouse: Warehouse, source_folder: str, now: datetime) -> DataFra
     def load(name: str) -> DataFrame:
         return audit_row(name, warehouse.crm[name].write(exports[name]), now, f"Read {source_folder}/{name}.csv")
 
-    return warehouse.ingestion_audit.write(stack(run_together(spark, load, names)))
+    audit = warehouse.ingestion_audit
+    return audit.write(stack(run_together(spark, load, names)), audit.next_number() | 1)
 
 
 def with_campaign_key(leads: DataFrame) -> DataFrame:
@@ -69,31 +71,37 @@ def unseen_leads(leads: DataFrame, table: AppendedTable) -> DataFrame:
 def load_leads(warehouse: Warehouse, landing: str, now: datetime) -> DataFrame:
     """Append the landed lead events that Bronze lacks, cleaned and with hashed emails; return the audit row.
 
-    Repeats within one run are all kept. A run's rows become visible at once or not at all, so a stopped run
-    can simply be repeated.
+    Repeats within one run are all kept. A run's rows become visible at once or not at all, so a stopped run can
+    simply be repeated. The audit's even write numbers belong to these runs, one each, which shows when a run was
+    stopped before its audit row; the next run then writes that row first.
     """
-    run = warehouse.leads.next_number()
-    fresh = unseen_leads(stage_leads(read_lead_lines(warehouse.spark, landing)), warehouse.leads)
-    stored = warehouse.leads.write(fresh.withColumn("load_run", F.lit(run)), run)
-    return warehouse.ingestion_audit.write(audit_row(LEADS, stored, now, f"Read {landing}"))
+    leads, audit = warehouse.leads, warehouse.ingestion_audit
+    run = leads.next_number()
+    if run > 1 and not audit.folders(2 * (run - 1)):
+        audit.write(audit_row(LEADS, leads.read_writes([run - 1]), now, f"Stored by run {run - 1}"), 2 * (run - 1))
+    lines = read_lead_lines(warehouse.spark, landing)
+    stored = leads.write(unseen_leads(stage_leads(lines), leads).withColumn("load_run", F.lit(run)), run)
+    return audit.write(audit_row(LEADS, stored, now, f"Read {landing}: {describe_faults(lines)}"), 2 * run)
 
 
 def export_bronze(bronze: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write Bronze as Parquet datasets with the team's names and all emails hashed, and return them as written.
 
-    The new files replace an earlier export at once, when `summary.json` is rewritten to name their folders.
+    Each export is a new `<folder>/<edition>` with one plain Parquet folder per dataset. It replaces the earlier
+    export for all five at once, when `summary.json` is switched to name its folders.
     """
     tables = {name: bronze[name] for name in DATASETS}
     tables["crm_sales_teams"] = pseudonymize_sales_teams(tables["crm_sales_teams"])
     tables["crm_opportunities"] = tables["crm_opportunities"].withColumn("currency_iso", F.lit("USD"))
     tables[LEADS] = tables[LEADS].drop("load_run")
     spark = tables[LEADS].sparkSession
-
-    datasets = {name: ReplacedTable(spark, f"{folder}/{dataset}") for name, dataset in DATASETS.items()}
-    written = run_together(spark, lambda name: datasets[name].write(tables[name]), DATASETS)
-    current = {DATASETS[name]: max(dataset.folders().items())[1] for name, dataset in datasets.items()}
-    write_report(spark, folder, {"datasets": current})
-    return dict(zip(DATASETS.values(), written))
+    edition = f"{files.qualified(spark, folder)}/{new_edition()}"
+    paths = {dataset: f"{edition}/{dataset}" for dataset in DATASETS.values()}
+    run_together(spark, lambda name: tables[name].write.parquet(paths[DATASETS[name]]), DATASETS)
+    write_report(spark, folder, {"datasets": paths})
+    return {
+        dataset: spark.read.schema(tables[name].schema).parquet(paths[dataset]) for name, dataset in DATASETS.items()
+    }
 
 
 def run_hourly(warehouse: Warehouse, crm_folder: str, lead_folder: str, export_folder: str, now: datetime) -> Outcome:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.funnel.journeys import without_context
 from leadloom.funnel.models import LAYERS, FunnelModels
 from leadloom.operators.combine import stack
 from leadloom.plans.warehouse import Warehouse
@@ -23,7 +24,8 @@ BUILD_STEPS = (
 def build_models(warehouse: Warehouse, models: FunnelModels, layers: Collection[str] = tuple(LAYERS)) -> DataFrame:
     """Expose staging as views, replace the tables of the other `layers`, and return each model's row count.
 
-    A layer that is left out is read as last stored. Afterwards `models` reads the stored tables.
+    A layer that is left out is read as last stored. Names are matched and leads are stitched once for all the
+    models that need it. Afterwards `models` reads the stored tables.
     """
     chosen = {name: layer for layer in layers for name in LAYERS[layer]}
 
@@ -34,9 +36,11 @@ def build_models(warehouse: Warehouse, models: FunnelModels, layers: Collection[
         elif table.exists():
             setattr(models, name, table.read())
 
-    if "intermediate" in layers:
-        models.keep("name_matches")
     for step in BUILD_STEPS:
+        if "intermediate" in layers and "resolved_lead_accounts" in step:
+            models.keep("name_matches")
+        if "intermediate" in layers and "lead_opportunity_stitch" in step:
+            models.lead_opportunity_stitch = without_context(models.keep("lead_journeys").lead_journeys)
         run_together(warehouse.spark, build, step)
     for name in chosen:
         models.by_name(name).createOrReplaceTempView(name)

@@ -33,11 +33,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Running totals keep every key, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

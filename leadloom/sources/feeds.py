@@ -1,9 +1,17 @@
 """Readers for raw feeds: Parquet tables, CRM exports as CSV and polled events as JSON lines."""
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from leadloom.functions.logic import first_fit
+from leadloom.functions.parsing import parse_moment
 from leadloom.functions.text import empty_to_null
+from leadloom.operators.combine import stack
 from leadloom.sources import files
 from leadloom.sources.schemas import CRM_COLUMNS, SCHEMAS, require_columns
 
@@ -15,6 +23,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+HEADER_BYTES = 1 << 16
+HEADER_END = re.compile(rb'(?:"[^"]*"|[^"\r\n])*+(\r\n|\n|\r)')
+BROKEN_LINE = "_corrupt_record"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,29 +36,65 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_crm_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The export `<folder>/<name>.csv`, one file or a folder of parts, with every cell as text.
 
-    Columns are found by their header, so their order is free and extra ones are ignored. Cells may hold
-    line breaks, which makes one file one task: deliver a large export in parts.
+    Columns are found by their header, so their order is free and extra ones are ignored. A file's rows end as its
+    header does, and line breaks of any kind within cells are kept. That makes one file one task: deliver a large
+    export in parts.
     """
     path = f"{folder}/{name}.csv"
-    if not files.exists(spark, path):
+    parts = spark.read.text(path).inputFiles() if files.exists(spark, path) else []
+    if not parts:
         raise FileNotFoundError(f"CRM export is missing: {path}")
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    by_row_end = defaultdict(list)
+    for part in map(unquote, parts):
+        if head := files.read_head(spark, part, HEADER_BYTES):
+            header = HEADER_END.match(head)
+            by_row_end[header[1].decode() if header else "\n"].append(part)
+    if not by_row_end:
+        require_columns(name, [], CRM_COLUMNS[name])
+    return stack(_read_cells(spark, name, alike, row_end) for row_end, alike in by_row_end.items())
+
+
+def _read_cells(spark: SparkSession, name: str, parts: list[str], row_end: str) -> DataFrame:
+    header = spark.read.options(**CSV_DIALECT, lineSep=row_end).csv(parts).columns
     require_columns(name, header, CRM_COLUMNS[name])
     schema = StructType([StructField(column, StringType()) for column in header])
-    cells = spark.read.options(**CSV_DIALECT).csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
+    cells = spark.read.options(**CSV_DIALECT, lineSep=row_end).csv(parts, schema, enforceSchema=False, mode="FAILFAST")
     return cells.select(*(empty_to_null(column).alias(column) for column in CRM_COLUMNS[name]))
 
 
 def read_lead_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lead events landed under `path`. Absent fields and broken lines read as nulls."""
-    return spark.read.json(path, schema=SCHEMAS["lead_events"], recursiveFileLookup=True)
+    """All lead events landed under `path`; see `stream_feed` for times and faults."""
+    return _typed(spark.read.json(path, _landed_schema("lead_events"), recursiveFileLookup=True), "lead_events")
+
 
+def stream_feed(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The JSON lines of feed `name` that land under `path`, as a stream in order of landing.
 
-def stream_feed(
-    spark: SparkSession, path: str, name: str, file_format: str = "json", files_per_batch: int | None = None
-) -> DataFrame:
-    """The files of feed `name` that land under `path`, as a stream in order of landing."""
-    reader = spark.readStream.format(file_format).schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    Times may have a zone and become UTC. Absent fields are null. No line is left out: `fault` marks a
+    'broken_line', and an 'unreadable_time' that was turned into null.
+    """
+    reader = spark.readStream.schema(_landed_schema(name)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+    return _typed(reader.json(path), name)
+
+
+def describe_faults(lines: DataFrame) -> str:
+    """What a load could not read, in words for its audit row."""
+    counts = lines.selectExpr("count(*)", "count_if(fault = 'broken_line')", "count_if(fault = 'unreadable_time')")
+    return "{} lines, {} broken, {} with an unreadable time".format(*counts.first())
+
+
+def _time_columns(name: str) -> list[str]:
+    return [field.name for field in StructType.fromDDL(SCHEMAS[name]) if field.dataType == TimestampNTZType()]
+
+
+def _landed_schema(name: str) -> str:
+    return f"{SCHEMAS[name].replace('timestamp_ntz', 'string')}, {BROKEN_LINE} string"
+
+
+def _typed(lines: DataFrame, name: str) -> DataFrame:
+    times = {column: parse_moment(column) for column in _time_columns(name)}
+    unreadable = ((F.isnotnull(column) & time.isNull(), "unreadable_time") for column, time in times.items())
+    fault = first_fit([(F.isnotnull(BROKEN_LINE), "broken_line"), *unreadable])
+    return lines.withColumns({**times, "fault": fault}).drop(BROKEN_LINE)

@@ -1,5 +1,6 @@
 """Small metadata files on any Hadoop-compatible storage. Table data always goes through Spark."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,15 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or []]
 
 
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first `size` bytes of a file, decompressed if its name calls for that."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(size))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
@@ -34,6 +44,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, True)) as stream:
+    """Write a draft and rename it to `path`, so that no reader sees a part of the text."""
+    file_system, location = _locate(spark, qualified(spark, path))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf()).rename(draft, location, options)

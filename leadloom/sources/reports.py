@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadloom.outcome import Outcome
 from leadloom.session import checkpoint, run_together
@@ -35,7 +36,7 @@ def write_report(spark: SparkSession, folder: str, summary: dict[str, Any], **se
     files.write_text(spark, f"{folder}/{SUMMARY}", document + "\n")
 
 
-def read_section(spark: SparkSession, folder: str, section: str, schema: str) -> DataFrame | None:
+def read_section(spark: SparkSession, folder: str, section: str, schema: StructType | str) -> DataFrame | None:
     """A section of the current edition, or None if there is no such report or section."""
     if not files.exists(spark, f"{folder}/{SUMMARY}"):
         return None

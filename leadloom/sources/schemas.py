@@ -48,6 +48,7 @@ SCHEMAS = {
     "prompt_requests": """
         request_id bigint, session_id string, requested_at timestamp_ntz, prompt string,
         data_source string, date_start date, date_end date""",
+    "prompt_model_replies": "request_id bigint, model_name string, call_status string, reply_text string",
 }
 
 

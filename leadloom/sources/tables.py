@@ -6,15 +6,15 @@ ever deleted. One job writes to a table at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.operators.history import merge_snapshot, open_versions
-from leadloom.operators.ranking import first_per_key
 from leadloom.sources import files
 
 WRITE_NUMBER = "write_number"
@@ -27,6 +27,8 @@ class StoredTable:
     With a declared `schema`, a table that was never written reads as empty.
     """
 
+    PARTITIONS: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
@@ -52,7 +54,7 @@ class StoredTable:
         folder = self.folders(number).get(number)
         if folder is None:
             folder = f"{self.path}/{WRITE_NUMBER}={number}/{ATTEMPT}={uuid.uuid4()}"
-            rows.write.parquet(folder)
+            rows.write.partitionBy(*self.PARTITIONS).parquet(folder)
         self._schema = rows.schema
         return self.spark.read.schema(rows.schema).parquet(folder)
 
@@ -82,29 +84,88 @@ class AppendedTable(StoredTable):
         return self.read_writes(self.writes()).drop(WRITE_NUMBER)
 
 
-class UpsertedTable(StoredTable):
-    """Each write holds only new and changed rows, and a key's latest row counts."""
+class StreamTable:
+    """The batches of a stream, numbered from 0 without gaps, which `combine` reduces to the table's rows.
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        super().__init__(spark, path)
-        self.keys = keys
+    `combine` must give the same however its input was grouped and reduced before, as sums and best rows do. Every
+    `FAN_IN` writes of a level are combined into one write of the next. So a reader opens fewer than `FAN_IN`
+    folders per level, finds them without listing the others, and a row is rewritten once per level. With a `day`,
+    rows are stored in its order, so that reading a few days skips the rest.
+    """
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, just those whose key occurs in it."""
-        rows = self.read_writes(self.writes())
-        if only is not None:
-            rows = rows.join(only, self.keys, "left_semi")
-        return first_per_key(rows, self.keys, [F.desc(WRITE_NUMBER)]).drop(WRITE_NUMBER)
+    FAN_IN = 8
+    LEVELS = 9
+    DAY = "_day"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        day: Column | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self._combine = combine
+        self._day = day
+        self._levels = [StoredTable(spark, f"{path}/level-{level}") for level in range(self.LEVELS)]
+
+    def exists(self) -> bool:
+        return bool(self._levels[0].folders(0))
+
+    def add(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store batch `number` and return it as stored. Repeating a finished `number` changes nothing."""
+        stored = self._levels[0].write(self._arranged(rows), number)
+        for level, (below, above) in enumerate(pairwise(self._levels), 1):
+            if (number + 1) % self.FAN_IN**level:
+                break
+            place = number // self.FAN_IN**level
+            parts = range(place * self.FAN_IN, (place + 1) * self.FAN_IN)
+            above.write(self._arranged(self._scan([below.folders(part)[part] for part in parts]), spread=True), place)
+        return stored.drop(self.DAY)
+
+    def current_folders(self) -> list[str]:
+        """The fewest folders that hold every finished batch."""
+        folders, place = [], 0
+        for level in reversed(self._levels):
+            place *= self.FAN_IN
+            while folder := level.folders(place).get(place):
+                folders.append(folder)
+                place += 1
+        return folders
+
+    def read(self, days_of: DataFrame | None = None) -> DataFrame:
+        """The table; with `days_of`, just its rows of the days that occur there."""
+        if not (folders := self.current_folders()):
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        rows = self._scan(folders)
+        if days_of is not None:
+            rows = rows.where(F.col(self.DAY).isin(days_of.agg(F.collect_set(F.unix_date(self._day))).first()[0]))
+        return self._combine(rows.drop(self.DAY))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", True).parquet(*folders)
+
+    def _arranged(self, rows: DataFrame, spread: bool = False) -> DataFrame:
+        rows = self._combine(rows.drop(self.DAY))
+        if self._day is None:
+            return rows
+        dated = rows.withColumn(self.DAY, F.unix_date(self._day))
+        if spread:
+            dated = dated.repartitionByRange(self.DAY, F.xxhash64(*rows.columns))
+        return dated.sortWithinPartitions(self.DAY)
 
 
 class HistoryTable(StoredTable):
     """Versions of rows with `valid_from` and `valid_to`, kept from full snapshots.
 
-    A write holds the open versions and those that its snapshot closed, so closed history is never rewritten.
-    Its number is the snapshot's date followed by a count of that day's writes.
+    A write holds the open versions and, in a partition of their own, those that its snapshot closed. So closed
+    history is never rewritten, and a reader skips all open versions but the last. A write's number is the
+    snapshot's date followed by a count of that day's writes.
     """
 
     WRITES_PER_DAY = 10_000
+    PARTITIONS = ("version_state",)
 
     def __init__(self, spark: SparkSession, path: str, key: str, watched: Sequence[str]):
         super().__init__(spark, path)
@@ -114,18 +175,28 @@ class HistoryTable(StoredTable):
     def apply(self, snapshot: DataFrame, as_of: date) -> None:
         """Merge the snapshot dated `as_of`, which must not be older than the last one."""
         last, day = self.writes()[-1:], int(f"{as_of:%Y%m%d}")
-        if not last:
-            self.write(open_versions(snapshot, as_of), day * self.WRITES_PER_DAY)
-            return
-        if day < last[0] // self.WRITES_PER_DAY:
+        if last and day < last[0] // self.WRITES_PER_DAY:
             raise ValueError(f"The history at {self.path} already holds a snapshot later than {as_of}")
-        current = self.read_writes(last).where("valid_to is null")
-        merged = merge_snapshot(current, snapshot, self.key, self.watched, as_of)
-        self.write(merged, max(day * self.WRITES_PER_DAY, last[0] + 1))
+        if last:
+            versions = merge_snapshot(self._versions(last, "open"), snapshot, self.key, self.watched, as_of)
+        else:
+            versions = open_versions(snapshot, as_of)
+        versions = versions.withColumn("version_state", F.when(F.isnull("valid_to"), "open").otherwise("closed"))
+        if not last:
+            # An empty snapshot leaves no data file from which a reader could take the columns.
+            files.write_text(self.spark, f"{self.path}/_schema.ddl", versions.schema.toDDL())
+        self.write(versions, max([day * self.WRITES_PER_DAY, *(number + 1 for number in last)]))
+
+    def dates(self) -> list[date]:
+        """The dates of all snapshots."""
+        return sorted({date.fromisoformat(f"{number // self.WRITES_PER_DAY:08}") for number in self.writes()})
 
     def read(self) -> DataFrame:
-        writes = self.writes()
-        stored = self.read_writes(writes)
-        leading = [self.key, "valid_from", "valid_to"]
-        versions = stored.where(F.col("valid_to").isNotNull() | (F.col(WRITE_NUMBER) == writes[-1]))
-        return versions.select(*leading, *stored.drop(*leading, WRITE_NUMBER).columns)
+        writes, leading = self.writes(), [self.key, "valid_from", "valid_to"]
+        versions = self._versions(writes, "closed").union(self._versions(writes[-1:], "open"))
+        return versions.select(*leading, *versions.drop(*leading).columns)
+
+    def _versions(self, writes: list[int], state: str) -> DataFrame:
+        if writes and not self._schema:
+            self._schema = files.read_text(self.spark, f"{self.path}/_schema.ddl")
+        return self.read_writes(writes).where(F.col("version_state") == state).drop("version_state", WRITE_NUMBER)

@@ -1,7 +1,7 @@
 """Running totals kept in stored tables.
 
-Neither stream sets a watermark: a row counts towards its own minute or day however late it arrives. Each
-batch writes only the totals that it changed.
+Each batch stores its own partial sums, and the table adds them up. So the streams hold no state and need no
+watermark: a row counts towards its own minute or day however late it arrives, and towards null if it has no time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,48 +10,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.analytics.prompts import REQUESTS_PER_MINUTE, with_text
 from leadloom.cost.entries import clean_history
-from leadloom.sources.tables import UpsertedTable
+from leadloom.sources.tables import StreamTable
 from leadloom.streaming import sinks
 
 DAILY_BUDGET_CREDITS = 100.0
 
 
-def prompt_rate_table(spark: SparkSession, path: str) -> UpsertedTable:
-    return UpsertedTable(spark, path, ["session_id", "minute_start"])
+def prompt_rate_table(spark: SparkSession, path: str, per_minute: int = REQUESTS_PER_MINUTE) -> StreamTable:
+    """Prompts per session and clock minute, with the minutes above the limit flagged."""
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("session_id", "minute_start").agg(F.sum("prompts").alias("prompts"))
+        return totals.withColumn("over_limit", F.col("prompts") > per_minute)
 
-def count_prompts(
-    requests: DataFrame, table: UpsertedTable, per_minute: int = REQUESTS_PER_MINUTE, every: str | None = None
-) -> StreamingQuery:
-    """Count prompts per session and clock minute, and flag the minutes above the limit."""
+    return StreamTable(spark, path, add_up)
+
+
+def count_prompts(requests: DataFrame, table: StreamTable, every: str | None = None) -> StreamingQuery:
+    """Keep a `prompt_rate_table` current."""
     minute_start = F.col("requested_at") - F.make_dt_interval(secs=F.extract(F.lit("second"), "requested_at"))
-    counts = (
-        with_text(requests)
-        .groupBy("session_id", minute_start.alias("minute_start"))
-        .agg(F.count("*").alias("prompts"))
-        .withColumn("over_limit", F.col("prompts") > per_minute)
-    )
-    return sinks.start(counts, table, "update", every)
-
-
-def daily_burn_table(spark: SparkSession, path: str) -> UpsertedTable:
-    return UpsertedTable(spark, path, ["warehouse_name", "burn_date"])
-
-
-def track_burn(
-    history: DataFrame, table: UpsertedTable, budget: float = DAILY_BUDGET_CREDITS, every: str | None = None
-) -> StreamingQuery:
-    """Sum each warehouse's credits by the day on which its queries started, against a daily budget."""
-    totals = (
-        clean_history(history)
-        .groupBy("warehouse_name", F.col("start_time").cast("date").alias("burn_date"))
-        .agg(
-            F.count("*").alias("query_count"),
-            F.sum("credits_used").alias("credits_used"),
-            F.sum("elapsed_seconds").alias("elapsed_seconds"),
-        )
-        .withColumns(
+    ones = with_text(requests).select("session_id", minute_start.alias("minute_start"), F.lit(1).alias("prompts"))
+    return sinks.start(ones, table, table.add, every)
+
+
+def daily_burn_table(spark: SparkSession, path: str, budget: float = DAILY_BUDGET_CREDITS) -> StreamTable:
+    """Each warehouse's credits by the day on which its queries started, against a daily budget."""
+
+    def add_up(sums: DataFrame) -> DataFrame:
+        measures = (F.sum(name).alias(name) for name in ("query_count", "credits_used", "elapsed_seconds"))
+        return sums.groupBy("warehouse_name", "burn_date").agg(*measures).withColumns(
             {"budget_used_share": F.col("credits_used") / budget, "over_budget": F.round("credits_used", 6) > budget}
         )
-    )
-    return sinks.start(totals, table, "update", every)
+
+    return StreamTable(spark, path, add_up)
+
+
+def track_burn(history: DataFrame, table: StreamTable, every: str | None = None) -> StreamingQuery:
+    """Keep a `daily_burn_table` current."""
+    dated = clean_history(history).withColumns({"burn_date": F.col("start_time").cast("date"), "query_count": F.lit(1)})
+    return sinks.start(dated, table, table.add, every)

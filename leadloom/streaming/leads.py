@@ -1,92 +1,106 @@
-"""Streams over raw lead events."""
+"""Streams over raw lead events. None holds state or sets a watermark, so no event is too late to count."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.text import normalize_name
-from leadloom.functions.times import to_instant
-from leadloom.funnel.matching import match_names, resolve_leads, settle
+from leadloom.functions.times import epoch_micros
+from leadloom.funnel.matching import index_accounts, match_names, resolve_leads, settle
 from leadloom.funnel.models import LEADS
 from leadloom.funnel.staging import stage_leads
 from leadloom.operators.ranking import ascending, first_per_key
 from leadloom.plans.bronze import LEAD_KEY, audit_row, with_campaign_key
-from leadloom.sources.tables import AppendedTable, UpsertedTable
+from leadloom.session import materialize
+from leadloom.sources.feeds import describe_faults
+from leadloom.sources.tables import AppendedTable, StreamTable
 from leadloom.streaming import sinks
 
-BURST_COLUMNS = [*LEAD_KEY, "first_ingested_at", "last_ingested_at", "deliveries"]
+
+def lead_table(spark: SparkSession, path: str) -> StreamTable:
+    """Lead events, laid out by the day of their creation."""
+    return StreamTable(spark, path, day=F.col("created_at").cast("date"))
 
 
 def ingest_leads(
-    events: DataFrame, bronze: AppendedTable, audit: AppendedTable, every: str | None = None
+    events: DataFrame, bronze: StreamTable, audit: AppendedTable, every: str | None = None
 ) -> StreamingQuery:
-    """Store the first delivery of each lead event, with an audit row per batch.
+    """Store the first delivery of each landed lead event in a `lead_table`, with an audit row per batch.
 
-    The table itself is the memory of what was seen, so a repeat is dropped however late it comes.
+    The table itself is the memory of what was seen, so a repeat is dropped however late it comes. A batch reads
+    the stored keys only of the days on which its own events were created.
     """
     earliest = ascending("ingested_at", "company_name", "email_hash", "utm_source", "utm_campaign", "country")
 
-    def store(batch: DataFrame, number: int) -> None:
+    def store(lines: DataFrame, number: int) -> None:
+        batch = with_campaign_key(stage_leads(lines))
         fresh = first_per_key(batch, LEAD_KEY, earliest)
         if bronze.exists():
             # The semi-join lets a small batch filter the table as it is scanned, so the table is not shuffled.
-            repeats = bronze.read().select(*LEAD_KEY).join(fresh, LEAD_KEY, "left_semi")
+            repeats = bronze.read(days_of=batch).select(*LEAD_KEY).join(fresh, LEAD_KEY, "left_semi")
             fresh = fresh.join(repeats, LEAD_KEY, "left_anti").select(*batch.columns)
-        stored = bronze.write(fresh, number)
-        audit.write(audit_row(LEADS, stored, datetime.now(timezone.utc), f"Stream batch {number}"), number)
+        stored, details = bronze.add(fresh, number), f"Stream batch {number}: {describe_faults(lines)}"
+        audit.write(audit_row(LEADS, stored, datetime.now(timezone.utc), details), number)
 
-    return sinks.start(with_campaign_key(stage_leads(events)), bronze, every=every, store=store)
+    return sinks.start(events, bronze, store, every)
 
 
-def collapse_redeliveries(
-    events: DataFrame, bursts: AppendedTable, gap: str = "24 hours", lateness: str = "1 hour", every: str | None = None
-) -> StreamingQuery:
-    """Store one row per burst: deliveries of the same event that follow each other within `gap`.
+def burst_table(spark: SparkSession, path: str, gap: timedelta = timedelta(hours=24)) -> StreamTable:
+    """One row per burst: deliveries of the same event that follow each other within `gap`.
 
-    A burst is written and its key forgotten once the stream has moved past its end. Files may land up to
-    `lateness` out of `ingested_at` order.
+    Deliveries of an event that have no arrival time form one burst without times.
     """
-    sessions = (
-        with_campaign_key(stage_leads(events))
-        .withColumn("arrival", to_instant(F.col("ingested_at")))
-        .withWatermark("arrival", lateness)
-        .groupBy(*LEAD_KEY, F.session_window("arrival", gap))
-        .agg(
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.count("*").alias("deliveries"),
-        )
+    return StreamTable(spark, path, lambda pieces: _join_bursts(pieces, gap))
+
+
+def collapse_redeliveries(events: DataFrame, bursts: StreamTable, every: str | None = None) -> StreamingQuery:
+    """Keep a `burst_table` current. A late delivery extends the burst that it belongs to, or bridges two."""
+    deliveries = with_campaign_key(stage_leads(events)).selectExpr(
+        *LEAD_KEY, "ingested_at as first_ingested_at", "ingested_at as last_ingested_at", "1L as deliveries"
     )
-    return sinks.start(sessions.select(*BURST_COLUMNS), bursts, every=every)
+    return sinks.start(deliveries, bursts, bursts.add, every)
 
 
-def all_bursts(bursts: AppendedTable) -> DataFrame:
-    """The stored bursts together with those that were still open in the stream's state after the last batch."""
-    state = bursts.spark.read.format("statestore").load(sinks.progress_folder(bursts))
-    still_open = state.select(*(f"key.{column}" for column in LEAD_KEY), "value.min", "value.max", "value.count")
-    return bursts.read().unionByName(still_open.toDF(*BURST_COLUMNS))
+def _join_bursts(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Pieces that begin in the same period of one gap always belong together, so they are summed before sorting."""
+    first, last = F.col("first_ingested_at"), F.col("last_ingested_at")
+    totals = (
+        F.min(first).alias("first_ingested_at"),
+        F.max(last).alias("last_ingested_at"),
+        F.sum("deliveries").alias("deliveries"),
+    )
+    micros = epoch_micros(first)
+    period = (micros - F.pmod(micros, F.lit(max(1, gap // timedelta(microseconds=1))))).alias("period")
+    in_order = Window.partitionBy(*LEAD_KEY).orderBy(first)
+    continues = first - F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) <= F.lit(gap)
+    return (
+        pieces.groupBy(*LEAD_KEY, period)
+        .agg(*totals)
+        .withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("burst", F.sum("opens").over(in_order))
+        .groupBy(*LEAD_KEY, "burst")
+        .agg(*totals)
+        .drop("burst")
+    )
 
 
-def resolution_table(spark: SparkSession, path: str) -> UpsertedTable:
-    return UpsertedTable(spark, path, ["lead_id"])
+def resolution_table(spark: SparkSession, path: str) -> StreamTable:
+    """Each lead's best account match."""
+    return StreamTable(spark, path, lambda matches: settle(matches, F.length(normalize_name("account"))))
 
 
 def resolve_continuously(
-    events: DataFrame, accounts: DataFrame, table: UpsertedTable, every: str | None = None
+    events: DataFrame, accounts: DataFrame, table: StreamTable, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each lead's best account match current; a batch writes only new and improved leads."""
+    """Keep a `resolution_table` current: new leads are added, and a better match takes the place of a stored one.
+
+    The accounts are indexed once, when the stream starts.
+    """
+    index = materialize(index_accounts(accounts))
 
     def store(batch: DataFrame, number: int) -> None:
-        resolved = resolve_leads(batch, match_names(batch, accounts))
-        if table.exists():
-            stored = table.read(only=batch.select("lead_id").distinct())
-            contenders = stored.withColumn("is_new", F.lit(False)).unionByName(
-                resolved.withColumn("is_new", F.lit(True))
-            )
-            winners = settle(contenders, F.length(normalize_name("account")), "is_new")
-            resolved = winners.where("is_new").drop("is_new")
-        table.write(resolved, number)
-
-    return sinks.start(stage_leads(events), table, every=every, store=store)
+        table.add(resolve_leads(batch, match_names(batch, index)), number)
+
+    return sinks.start(stage_leads(events), table, store, every)

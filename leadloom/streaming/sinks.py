@@ -5,38 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from leadloom.sources.tables import StoredTable
+from leadloom.sources.tables import StreamTable
 
 
-def progress_folder(table: StoredTable) -> str:
+def progress_folder(table: StreamTable) -> str:
     return f"{table.path}/_progress"
 
 
 def start(
-    stream: DataFrame,
-    table: StoredTable,
-    output_mode: str = "append",
-    every: str | None = None,
-    store: Callable[[DataFrame, int], object] | None = None,
+    stream: DataFrame, table: StreamTable, store: Callable[[DataFrame, int], object], every: str | None = None
 ) -> StreamingQuery:
-    """Write each batch to `table` under the batch's number, by `store` if given.
+    """Have `store` write each batch to `table` under the batch's number.
 
     A batch replayed after a stop finds its write finished and adds nothing. The stream's progress is saved
     inside the table's folder, so the two always travel together. With `every`, such as '1 minute', the
     stream runs until stopped; without, it ends once it has read all that has landed.
     """
-
-    def write(batch: DataFrame, number: int) -> None:
-        if table.folders(number):
-            # A stateful operator saves its state only when its rows are consumed.
-            batch.write.format("noop").mode("append").save()
-        table.write(batch, number)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", progress_folder(table))
-        .foreachBatch(store or write)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", progress_folder(table))
+    return writer.foreachBatch(store).trigger(**trigger).start()

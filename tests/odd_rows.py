@@ -60,6 +60,16 @@ def _review(index: int) -> dict:
     }
 
 
+REPLIES = [
+    '{"template_key": "Sales Team Performance\\n", "offices": ["Orvane", "", null, "orvane"], "explanation": " "}',
+    '{"template_key": "Pipeline Velocity", "offices": "Orvane", "explanation": 1}',
+    '{"template_key": "Pipeline Velocity"} as asked',
+    '[{"template_key": "Pipeline Velocity"}]',
+    '{"Template_Key": "Pipeline Velocity"}',
+    "",
+    None,
+]
+
 ODD_ROWS = {
     "crm_accounts": [
         (
@@ -126,4 +136,7 @@ ODD_ROWS = {
         (-1 - i, "odd", NOW - timedelta(seconds=i // 4), text, None, None, None)
         for i, text in enumerate(5 * ["　\n", None, ' ÉLSMARK "stages"\nORVANE COAST ', "federal team loss", "x"])
     ],
+    "prompt_model_replies": [
+        (-1 - i, None, _cycle(["ok", "ok", "ok", None], i), _cycle(REPLIES, i)) for i in range(30)
+    ],
 }

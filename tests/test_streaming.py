@@ -1,5 +1,8 @@
 """Streams across restarts and replayed batches. Leads, prompts and statements are made up for the tests."""
 
+import os
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -7,31 +10,40 @@ from pyspark.errors import StreamingQueryException
 
 from leadloom.funnel.staging import stage_accounts
 from leadloom.sources.feeds import stream_feed
-from leadloom.sources.tables import AppendedTable
+from leadloom.sources.tables import AppendedTable, StreamTable
 from leadloom.streaming import counters, leads
-from tests.support import land, table, tuples
+from tests.support import land, plan_of, table, tuples
 
 START = datetime(2026, 3, 7, 12)
 
 
+def after(hours: float) -> datetime:
+    return START + timedelta(hours=hours)
+
+
 def lead(lead_id: str, hours: float, **fields) -> dict:
-    return {"lead_id": lead_id, "created_at": "2020-01-01", "ingested_at": START + timedelta(hours=hours), **fields}
+    return {"lead_id": lead_id, "created_at": "2020-01-01", "ingested_at": after(hours), **fields}
+
+
+def request(seconds: float, prompt: str = "win rate") -> dict:
+    return {"request_id": 1, "session_id": "s", "requested_at": START + timedelta(seconds=seconds), "prompt": prompt}
 
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
     """Streams two deliveries. The job dies right after storing the second, so a restart replays that batch."""
+    monkeypatch.setattr(StreamTable, "FAN_IN", 2)
 
     def run(feed, target, start, first, second):
         start(stream_feed(spark, land(tmp_path / "landing", "1", first), feed)).awaitTermination()
-        stream, write = stream_feed(spark, land(tmp_path / "landing", "2", second), feed), target.write
+        stream, add = stream_feed(spark, land(tmp_path / "landing", "2", second), feed), target.add
 
-        def write_and_die(rows, number):
-            write(rows, number)
+        def add_and_die(rows, number):
+            add(rows, number)
             raise RuntimeError("lost before saving progress")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
-            patch.setattr(target, "write", write_and_die)
+            patch.setattr(target, "add", add_and_die)
             start(stream).awaitTermination()
         start(stream).awaitTermination()
 
@@ -39,25 +51,45 @@ def deliver(spark, tmp_path, monkeypatch):
 
 
 def test_ingest_keeps_the_first_delivery_of_each_event(spark, tmp_path, deliver):
-    bronze, audit = AppendedTable(spark, str(tmp_path / "bronze")), AppendedTable(spark, str(tmp_path / "audit"))
+    bronze, audit = leads.lead_table(spark, str(tmp_path / "bronze")), AppendedTable(spark, str(tmp_path / "audit"))
     first = [lead("a", 1, company_name="Later"), lead("a", 0), lead("a", 0, company_name="Kept"), lead("", 0)]
-    second = [lead("a", 9000, utm_campaign=""), lead("b", 9000), lead("b", 9000)]
+    second = [lead("a", 9000, utm_campaign=""), *[lead("b", 0, ingested_at="2026-03-07T14:00:00+02:00")] * 2]
+    second.append(lead("c", 0, created_at="2021-01-01", ingested_at="yesterday"))
     deliver("lead_events", bronze, lambda events: leads.ingest_leads(events, bronze, audit), first, second)
-    assert tuples(bronze.read(), "lead_id", "company_name") == [("a", "Kept"), ("b", None)]
-    assert tuples(audit.read(), "row_count") == [(1,), (1,)]
+    stored = [("a", "Kept", START), ("b", None, START), ("c", None, None)]
+    assert tuples(bronze.read(), "lead_id", "company_name", "ingested_at") == stored
+    assert tuples(audit.read(), "row_count", "details") == [
+        (1, "Stream batch 0: 4 lines, 0 broken, 0 with an unreadable time"),
+        (2, "Stream batch 1: 4 lines, 0 broken, 1 with an unreadable time"),
+    ]
+    one_day = bronze.read(days_of=bronze.read().where("lead_id = 'c'"))
+    assert tuples(one_day, "lead_id") == [("c",)]
+    assert "EqualTo(_day," in plan_of(one_day)
 
 
 def test_bursts_end_after_a_gap_of_more_than_a_day(spark, tmp_path, deliver):
-    bursts = AppendedTable(spark, str(tmp_path / "bursts"))
+    bursts = leads.burst_table(spark, str(tmp_path / "bursts"))
     first = [lead("a", 0), lead("a", 0), lead("b", 0), lead("c", 24)]
     second = [lead("a", 24), lead("b", 24 + 1e-9), lead("a", 48), lead("a", 100)]
     deliver("lead_events", bursts, lambda events: leads.collapse_redeliveries(events, bursts), first, second)
-    closed = [("a", 4), ("b", 1), ("b", 1), ("c", 1)]
-    assert tuples(bursts.read(), "lead_id", "deliveries") == closed
-    assert tuples(leads.all_bursts(bursts), "lead_id", "deliveries") == [("a", 1), *closed]
+    assert tuples(bursts.read(), "lead_id", "deliveries") == [("a", 1), ("a", 4), ("b", 1), ("b", 1), ("c", 1)]
+
+
+def test_deliveries_add_up_when_a_file_lands_days_late(spark, tmp_path, deliver):
+    bursts = leads.burst_table(spark, str(tmp_path / "bursts"))
+    first = [lead("bridged", 0), lead("bridged", 40), lead("latest", 500)]
+    late = [lead("bridged", 0, ingested_at="2026-03-08T08:00:00Z"), lead("alone", -100)]
+    late += [lead("alone", 0, ingested_at=None), lead("alone", 0, ingested_at="soon")]
+    deliver("lead_events", bursts, lambda events: leads.collapse_redeliveries(events, bursts), first, late)
+    assert tuples(bursts.read(), "lead_id", "first_ingested_at", "last_ingested_at", "deliveries") == [
+        ("alone", after(-100), after(-100), 1),
+        ("alone", None, None, 2),
+        ("bridged", START, after(40), 3),
+        ("latest", after(500), after(500), 1),
+    ]
 
 
-def test_resolution_writes_only_new_and_improved_leads(spark, tmp_path, deliver):
+def test_resolution_adds_new_leads_and_improves_stored_ones(spark, tmp_path, deliver):
     accounts = stage_accounts(table(spark, "crm_accounts", [{"account": "Ash"}, {"account": "Birchwood"}]))
     target = leads.resolution_table(spark, str(tmp_path / "resolved"))
     first = [lead("better", 0, company_name="Ash Co"), lead("same", 0), lead("worse", 0, company_name="Ash")]
@@ -65,25 +97,33 @@ def test_resolution_writes_only_new_and_improved_leads(spark, tmp_path, deliver)
     deliver("lead_events", target, lambda events: leads.resolve_continuously(events, accounts, target), first, second)
     improved = [("better", "Birchwood"), ("new", "Birchwood")]
     assert tuples(target.read(), "lead_id", "account") == [*improved, ("same", None), ("worse", "Ash")]
-    assert tuples(target.read_writes([1]), "lead_id", "account") == improved
+    assert tuples(spark.read.parquet(*target.current_folders())) == tuples(target.read())
 
 
 def test_late_prompts_count_in_their_own_minute(spark, tmp_path, deliver):
-    def request(seconds, prompt="win rate"):
-        return {
-            "request_id": 1,
-            "session_id": "s",
-            "requested_at": START + timedelta(seconds=seconds),
-            "prompt": prompt,
-        }
-
-    target = counters.prompt_rate_table(spark, str(tmp_path / "rate"))
-    first, second = [request(0), request(1), request(2, " "), request(864_000)], [request(59.999999), request(60)]
-    deliver("prompt_requests", target, lambda requests: counters.count_prompts(requests, target, 2), first, second)
+    target = counters.prompt_rate_table(spark, str(tmp_path / "rate"), per_minute=2)
+    first, second = [request(0), request(1), request(2, " "), request(864_000)], [request(59.999999), request(60)]
+    deliver("prompt_requests", target, lambda requests: counters.count_prompts(requests, target), first, second)
     minutes = [(START, 3, True), (START + timedelta(minutes=1), 1, False), (START + timedelta(days=10), 1, False)]
     assert tuples(target.read(), "minute_start", "prompts", "over_limit") == minutes
 
 
+def test_twenty_batches_with_a_restart_leave_few_folders_and_no_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StreamTable, "FAN_IN", 4)
+    draw, expected, landing = random.Random(0), Counter(), tmp_path / "landing"
+    target = counters.prompt_rate_table(spark, str(tmp_path / "rate"))
+    for numbers, folders in ((range(11), 2 + 3), (range(11, 20), 1 + 1)):
+        for number in numbers:
+            minutes = [draw.randrange(6) for _ in range(5)]
+            expected.update(START + timedelta(minutes=minute) for minute in minutes)
+            land(landing, str(number), [request(60 * minute) for minute in minutes])
+        query = counters.count_prompts(stream_feed(spark, str(landing), "prompt_requests", files_per_batch=1), target)
+        query.awaitTermination()
+        assert (query.lastProgress.batchId, len(target.current_folders())) == (numbers[-1], folders)
+    assert dict(tuples(target.read(), "minute_start", "prompts")) == expected
+    assert "state" not in os.listdir(tmp_path / "rate" / "_progress")
+
+
 def test_burn_adds_up_across_batches(spark, tmp_path, deliver):
     def query(credits, text="select 1"):
         return {"query_id": "q", "query_text": text, "start_time": START, "credits_used_compute": credits}
