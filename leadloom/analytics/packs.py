@@ -1,37 +1,169 @@
-"""The manifest of a reporting pack, a folder of saved query files."""
+"""Reporting packs: saved query files with their checksums, and self-contained releases of them."""
 
-from pyspark.sql import DataFrame
+import hashlib
+import json
+import re
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from typing import NamedTuple
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from leadloom.session import checkpoint
+from leadloom.quality.saved_queries import as_query, dashboard_statements
+from leadloom.session import checkpoint, run_together
+from leadloom.sources import files
 from leadloom.sources.reports import write_report
+from leadloom.sources.schemas import text_schema
+
+FILE_FACTS = pa.struct(
+    {
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "size_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "sql_text": pa.string(),
+    }
+)
+STATEMENT_SCHEMA = """
+    package_name string, package_version string, asset_name string, audience string, statement_number int,
+    sql_text string, sha256 string, result_rows bigint"""
+# Quoted text, comments and the semicolon; a semicolon within the first two ends no statement.
+SQL_MARKS = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|;)""", re.DOTALL)
+FUNNEL_VIEW = """-- {title}: each office's months since {start}; ratios and days are rounded for display.
+select regional_office, metric_month, total_opportunities, won_opportunities, lost_opportunities, leakage_points,
+       round(avg_cycle_days, 2) as avg_cycle_days, round(avg_stage_age_days, 2) as avg_stage_age_days,
+       round(win_rate, 4) as win_rate, round(leakage_ratio, 4) as leakage_ratio
+from {mart}
+where metric_month >= date '{start}'
+order by metric_month desc, regional_office;
+"""
+
+
+class Asset(NamedTuple):
+    """A saved query file, named by its path within the pack's folder."""
+
+    file_name: str
+    name: str
+    audience: str
+
+
+def asset_table(spark: SparkSession, assets: Sequence[Asset]) -> DataFrame:
+    return spark.createDataFrame([tuple(asset) for asset in assets], text_schema(Asset._fields))
+
+
+def save_dashboard_queries(spark: SparkSession, pack_folder: str, today: date) -> list[Asset]:
+    """Save the statements of the standard dashboards as files."""
+    start, statements = date(today.year - 1, today.month, 1), dashboard_statements(today)
+    texts = {
+        Asset(f"{mart}.sql", title, audience): FUNNEL_VIEW.format(title=title, mart=mart, start=start)
+        for title, audience, mart in (
+            ("Executive Funnel View", "executive", "executive_overview"),
+            ("Public-Sector Funnel View", "public-sector", "public_sector_overview"),
+        )
+    }
+    texts[Asset("templates.sql", "Safe Templates", "analytics-engineering")] = "\n".join(
+        f"-- {name}\n{statements[name]};\n" for name in ("prolonged_stage_age", "top_leakage", "win_rate_by_office")
+    )
+    for asset, text in texts.items():
+        files.write_text(spark, f"{pack_folder}/{asset.file_name}", text)
+    return list(texts)
 
 
 def describe_files(assets: DataFrame, pack_folder: str) -> DataFrame:
-    """Add path, modified_at, size_bytes and sha256 from the file that each asset's `file_name` names.
+    """Add path, modified_at, size_bytes, sha256 and sql_text from the file that each asset's `file_name` names.
 
-    Files are read and hashed on the executors. A missing file leaves all four null.
+    The executors open each file by its name, be it empty, hidden or in a subfolder. A missing file leaves all null.
     """
-    stored = assets.sparkSession.read.format("binaryFile").load(pack_folder).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "path",
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
-    return assets.join(stored, "file_name", "left")
+    folder, facts = files.qualified(assets.sparkSession, pack_folder), FILE_FACTS
 
+    @F.arrow_udf(from_arrow_type(facts))
+    def read_files(names: pa.Array) -> pa.Array:
+        storage, root = FileSystem.from_uri(quote(folder, safe=":/@"))
 
-def write_manifest(
-    assets: DataFrame, pack_folder: str, manifest_folder: str, name: str, version: str, strict: bool = False
-) -> DataFrame:
-    """Write the pack's manifest and return its entries. In strict mode a missing file is an error."""
+        def describe(name: str | None) -> tuple | None:
+            status = storage.get_file_info(f"{root}/{name or ''}")
+            if not status.is_file:
+                return None
+            with storage.open_input_stream(status.path, compression=None) as file:
+                content = file.read()
+            digest = hashlib.sha256(content).hexdigest()
+            return f"{folder}/{name}", status.mtime, len(content), digest, content.decode(errors="replace")
+
+        return pa.array([describe(name) for name in names.to_pylist()], facts)
+
+    return assets.withColumn("_file", read_files("file_name")).select(*assets.columns, "_file.*")
+
+
+def _present_files(assets: DataFrame, pack_folder: str, strict: bool) -> tuple[DataFrame, int, int]:
+    """The described assets whose file exists, their number, and the number of the others."""
     entries = checkpoint(describe_files(assets, pack_folder))
     missing = F.when(F.col("path").isNull(), F.col("file_name"))
     found, absent, example = entries.agg(F.count("path"), F.count(missing), F.min(missing)).first()
     if strict and absent:
-        raise FileNotFoundError(f"{absent} files of the pack are missing or empty, such as {example}")
-    entries = entries.where("path is not null")
+        raise FileNotFoundError(f"{absent} files of the pack are missing, such as {example}")
+    return entries.where("path is not null"), found, absent
+
+
+def write_manifest(
+    assets: DataFrame, pack_folder: str, manifest_folder: str, name: str, version: str, strict: bool = False
+) -> DataFrame:
+    """Write the manifest of a pack of any size and return its entries. In strict mode a missing file is an error."""
+    entries, found, absent = _present_files(assets, pack_folder, strict)
     summary = {"pack_name": name, "version": version, "asset_count": found, "missing_count": absent}
     write_report(assets.sparkSession, manifest_folder, summary, assets=entries)
     return entries
+
+
+def publish_pack(
+    spark: SparkSession,
+    assets: Sequence[Asset],
+    pack_folder: str,
+    path: str,
+    name: str,
+    version: str,
+    now: datetime,
+    strict: bool = False,
+) -> None:
+    """Write the listed assets with their texts as one JSON file, which is all that a recipient needs.
+
+    A missing file is left out, or is an error in strict mode.
+    """
+    entries, found, _ = _present_files(asset_table(spark, assets), pack_folder, strict)
+    listed = [row.asDict() for row in entries.select("name", "audience", "path", "sha256", "sql_text").collect()]
+    pack = {"package_name": name, "package_version": version, "generated_at": now.isoformat(), "asset_count": found}
+    files.write_text(spark, path, json.dumps({**pack, "assets": listed}, indent=2, ensure_ascii=False) + "\n")
+
+
+def split_statements(text: str) -> list[str]:
+    """The statements of a SQL file, without its comments."""
+    statements = [""]
+    for piece in SQL_MARKS.split(text):
+        if piece == ";":
+            statements.append("")
+        else:
+            statements[-1] += " " if piece.startswith(("--", "/*")) else piece
+    return [statement.strip() for statement in statements if statement.strip()]
+
+
+def run_pack(spark: SparkSession, path: str, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Run every statement of a published pack against the marts, as a recipient would, and count its rows."""
+    pack = json.loads(files.read_text(spark, path))
+    for name, mart in marts.items():
+        mart.createOrReplaceTempView(name)
+
+    def run(job: tuple[dict, int, str]) -> tuple:
+        asset, number, statement = job
+        heading = (pack["package_name"], pack["package_version"], asset["name"], asset["audience"], number)
+        return *heading, asset["sql_text"], asset["sha256"], as_query(spark, statement).count()
+
+    jobs = [
+        (asset, number, statement)
+        for asset in pack["assets"]
+        for number, statement in enumerate(split_statements(asset["sql_text"]), 1)
+    ]
+    return spark.createDataFrame(run_together(spark, run, jobs), STATEMENT_SCHEMA)

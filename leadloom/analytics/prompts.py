@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from leadloom.analytics.templates import DEFAULT_TEMPLATE, TEMPLATES
 from leadloom.functions.logic import first_fit, or_empty
-from leadloom.functions.text import contains_any, strip
+from leadloom.functions.text import contains_any, or_default, strip
 from leadloom.operators.combine import lookup
 from leadloom.operators.mentions import with_mentions
 from leadloom.operators.rate_limit import rate_limit
-from leadloom.session import checkpoint
+from leadloom.session import materialize
 from leadloom.sources import files
 from leadloom.sources.reports import append_json_lines
+from leadloom.sources.schemas import text_schema
 
 REQUESTS_PER_MINUTE = 10
 # Templates and the keywords that choose them, in order of precedence.
@@ -27,12 +28,15 @@ ROUTING_KEYWORDS = {
 }
 AUDIT_LOG_SCHEMA = """
     request_id bigint, session_id string, timestamp_utc timestamp_ntz, data_source string, prompt string,
-    template_key string, offices array<string>, routing_mode string, date_start date, date_end date"""
+    template_key string, offices array<string>, routing_mode string, date_start date, date_end date,
+    explanation string"""
 
-MODEL_TASK = "Choose the template and offices that answer the prompt. Reply as JSON: template_key, offices."
-MAX_OFFICES_PER_QUESTION = 2000
+MODEL_TASK = (
+    "Choose the template that answers the prompt, and list the sales offices that it names, as proper names. "
+    "Reply with one JSON object: template_key, offices, explanation."
+)
 
-# Takes a question as JSON (task, prompt, templates, offices) and returns the model's answer.
+# Takes a question as JSON (task, prompt, templates) and returns the model's answer.
 LanguageModel = Callable[[str], str]
 
 
@@ -47,6 +51,12 @@ def admit(requests: DataFrame, per_minute: int = REQUESTS_PER_MINUTE, carry: Seq
     return rate_limit(counted, "session_id", "requested_at", "request_id", per_minute, seconds=60)
 
 
+def admitted_requests(requests: DataFrame, per_minute: int = REQUESTS_PER_MINUTE) -> DataFrame:
+    """The whole rows of the requests that the limit lets through."""
+    decided = admit(requests, per_minute, carry=("prompt", "data_source", "date_start", "date_end"))
+    return decided.where("accepted").drop("requests_in_window", "accepted_in_window", "accepted")
+
+
 def known_offices(sales_teams: DataFrame) -> DataFrame:
     return sales_teams.select(F.col("regional_office").alias("name")).where("name != ''").distinct()
 
@@ -57,70 +67,114 @@ def keyword_template(prompt: Column) -> Column:
 
 
 def route_by_keywords(requests: DataFrame, sales_teams: DataFrame) -> DataFrame:
-    """Add the `template_key` that the prompt's keywords choose and the `offices` that it names."""
+    """Add the `template_key` that the prompt's keywords choose, the `offices` that it names, and how it was routed."""
     routed = with_text(requests).withColumn("template_key", keyword_template(F.col("prompt")))
-    return with_mentions(routed, "prompt", known_offices(sales_teams), "offices")
+    return with_mentions(routed, "prompt", known_offices(sales_teams), "offices").withColumns(
+        {"routing_mode": F.lit("heuristic"), "explanation": F.lit("Routed by the keywords in the prompt.")}
+    )
 
 
-def route_by_model(requests: DataFrame, sales_teams: DataFrame, model: LanguageModel) -> DataFrame:
-    """Let `model` choose template and offices, and fall back to keywords where it gives no valid answer.
+def ask_model(requests: DataFrame, model: LanguageModel) -> DataFrame:
+    """`request_id`, `call_status` and `reply_text` per request, with the `model_error` that a failed call raised.
 
-    Each distinct prompt is asked once, on the executors, and the answers are checkpointed so that a lost
-    executor repeats no paid call. Offices that the model makes up are dropped. `routing_mode` tells which
-    way a request went and `model_error` what a failed call raised.
+    Each distinct prompt is asked once, on the executors, and the replies are stored so that a lost executor
+    repeats no finished call.
     """
-    offices = sorted(row.name for row in known_offices(sales_teams).take(MAX_OFFICES_PER_QUESTION + 1))
-    if len(offices) > MAX_OFFICES_PER_QUESTION:
-        raise ValueError("There are too many offices to list in a question; route by keywords instead")
-    choices = {"task": MODEL_TASK, "templates": list(TEMPLATES), "offices": offices}
+    choices = {"task": MODEL_TASK, "templates": list(TEMPLATES)}
+    columns = ["prompt", "call_status", "reply_text", "model_error"]
 
-    def ask(prompt: str) -> tuple[str, str | None, str | None]:
+    def ask(prompt: str) -> tuple:
         try:
-            return prompt, str(model(json.dumps({**choices, "prompt": prompt}, ensure_ascii=False))), None
+            return prompt, "ok", str(model(json.dumps({**choices, "prompt": prompt}, ensure_ascii=False))), None
         except Exception as error:
-            return prompt, None, repr(error)
+            return prompt, "error", None, repr(error)
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(map(ask, batch["prompt"]), columns=["prompt", "answer", "model_error"])
-
-    routed = route_by_keywords(requests, sales_teams)
-    questions = with_text(requests).select("prompt").distinct()
-    answers = checkpoint(questions.mapInPandas(ask_all, "prompt string, answer string, model_error string"))
-    answer = F.from_json("answer", "template_key string, offices array<string>")
-    template = F.trim(answer.template_key)
-    chosen = answers.select(
-        "prompt",
-        "model_error",
-        F.when(template.isin(*TEMPLATES), template).alias("chosen_template"),
-        F.array_intersect(F.lit(offices).cast("array<string>"), answer.offices).alias("chosen_offices"),
-    )
-    valid = F.col("chosen_template").isNotNull()
-    return lookup(routed, chosen, ["prompt"]).select(
-        *requests.columns,
-        F.coalesce("chosen_template", "template_key").alias("template_key"),
-        or_empty(F.when(valid, F.col("chosen_offices")).otherwise(F.col("offices"))).alias("offices"),
-        F.when(valid, "llm").otherwise("heuristic").alias("routing_mode"),
-        "model_error",
+            yield pd.DataFrame(map(ask, batch["prompt"]), columns=columns)
+
+    asked = with_text(requests).select("request_id", "prompt")
+    replies = materialize(asked.select("prompt").distinct().mapInPandas(ask_all, text_schema(columns)))
+    return lookup(asked, replies, ["prompt"]).drop("prompt")
+
+
+def read_reply(text: Column | str) -> Column:
+    """The `template_key`, `offices` and `explanation` of a reply that is one JSON object and nothing else.
+
+    Spark's own reader would let trailing prose pass. Fields of the wrong type count as absent.
+    """
+
+    def as_text(value) -> str | None:
+        return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+    def fields(reply: str | None) -> tuple:
+        try:
+            answer = json.loads(reply)
+            offices = answer.get("offices")
+        except (AttributeError, RecursionError, TypeError, ValueError):
+            return None, [], None
+        named = list(map(as_text, offices)) if isinstance(offices, list) else []
+        return as_text(answer.get("template_key")), named, as_text(answer.get("explanation"))
+
+    @F.pandas_udf("template_key string, offices array<string>, explanation string")
+    def reply_fields(replies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(fields, replies), columns=["template_key", "offices", "explanation"])
+
+    return reply_fields(text)
+
+
+def route_by_replies(requests: DataFrame, sales_teams: DataFrame, replies: DataFrame) -> DataFrame:
+    """Like `route_by_keywords`, but a model's valid reply chooses the template and offices, in mode 'llm'.
+
+    A reply is valid if its call ended 'ok' and it names a known template, give or take padding. Offices that are
+    not spelled exactly like a known one are dropped; they are checked by a join, so there may be any number.
+    """
+    parsed = replies.where("call_status = 'ok'").select("request_id", read_reply("reply_text").alias("reply"))
+    valid = materialize(parsed).where(strip("reply.template_key").isin(*TEMPLATES))
+    named = valid.select("request_id", F.explode("reply.offices").alias("name"))
+    known = lookup(named, known_offices(sales_teams), ["name"], "left_semi")
+    offices = known.groupBy("request_id").agg(F.sort_array(F.collect_set("name")).alias("chosen_offices"))
+    chosen = {
+        "template_key": strip("reply.template_key"),
+        "offices": or_empty("chosen_offices"),
+        "routing_mode": F.lit("llm"),
+        "explanation": or_default(strip("reply.explanation"), "Routed by the model, which gave no reason."),
+    }
+    return (
+        route_by_keywords(requests, sales_teams)
+        .join(valid.join(offices, "request_id", "left"), "request_id", "left")
+        .withColumns({name: F.nvl2("reply", value, F.col(name)) for name, value in chosen.items()})
+        .select(*requests.columns, *chosen)
     )
 
 
+def route_by_model(requests: DataFrame, sales_teams: DataFrame, model: LanguageModel) -> DataFrame:
+    """Ask `model` and route by its replies. `model_error` tells what a failed call raised."""
+    replies = ask_model(requests, model)
+    routed = route_by_replies(requests, sales_teams, replies)
+    return routed.join(replies.select("request_id", "model_error"), "request_id")
+
+
 def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, schema=AUDIT_LOG_SCHEMA)
 
 
-def log_prompts(
-    requests: DataFrame, sales_teams: DataFrame, path: str, per_minute: int = REQUESTS_PER_MINUTE
-) -> DataFrame:
-    """Append the admitted, routed requests that the JSON-lines log lacks, and return the whole log."""
-    spark = requests.sparkSession
-    admitted = admit(requests, per_minute, carry=("prompt", "data_source", "date_start", "date_end")).where("accepted")
-    entries = route_by_keywords(admitted, sales_teams).select(
+def append_to_log(routed: DataFrame, path: str) -> DataFrame:
+    """Append the routed requests that the JSON-lines log lacks, and return the whole log."""
+    spark = routed.sparkSession
+    entries = routed.select(
         "request_id", "session_id", F.col("requested_at").alias("timestamp_utc"), "data_source",
-        strip("prompt").alias("prompt"), "template_key", "offices", F.lit("heuristic").alias("routing_mode"),
-        "date_start", "date_end",
+        strip("prompt").alias("prompt"), "template_key", "offices", "routing_mode", "date_start", "date_end",
+        "explanation",
     )
     if files.exists(spark, path):
         entries = entries.join(read_audit_log(spark, path), "request_id", "left_anti")
     append_json_lines(entries, path)
     return read_audit_log(spark, path)
+
+
+def log_prompts(
+    requests: DataFrame, sales_teams: DataFrame, path: str, per_minute: int = REQUESTS_PER_MINUTE
+) -> DataFrame:
+    """Admit the requests, route them by keywords and append them to the log, which is returned whole."""
+    return append_to_log(route_by_keywords(materialize(admitted_requests(requests, per_minute)), sales_teams), path)

@@ -4,8 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.analytics import anomalies, executive, prompts, templates
-from leadloom.clock import REPORTING_DATE
+from leadloom.analytics import anomalies, answers, executive, packs, prompts, templates
+from leadloom.clock import REPORTING_DATE, REPORTING_TIME
 from leadloom.funnel.marts import overview_by_audience
 from leadloom.funnel.models import FunnelModels
 from leadloom.funnel.queries import executive_overview, funnel_fact
@@ -14,6 +14,8 @@ from leadloom.sources.feeds import read_table
 
 FOCUS_OFFICES = ("Orvane", "Élsmark", "Port Sarrow", "Unknown")
 FOCUS_DAYS = 90
+PACK_NAME = "public-sector-and-executive-reporting-pack"
+PACK_VERSION = "1.0.0"
 
 
 def monthly_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,7 @@ def governed_template_query(spark: SparkSession, folder: str) -> DataFrame:
     start = REPORTING_DATE - timedelta(days=FOCUS_DAYS)
     models = FunnelModels.from_folder(spark, folder)
     rows = templates.run_template(models, templates.DEFAULT_TEMPLATE, FOCUS_OFFICES, start, REPORTING_DATE)
-    return templates.export_csv(rows, scratch_folder(spark, "template"))
+    return templates.export_csv(templates.DEFAULT_TEMPLATE, rows, scratch_folder(spark, "template"))
 
 
 def prompt_routing(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,4 +76,26 @@ def prompt_rate_limit(spark: SparkSession, folder: str) -> DataFrame:
 def prompt_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The audit log of all admitted prompts, as read back from its files."""
     requests, teams = read_table(spark, folder, "prompt_requests"), read_table(spark, folder, "crm_sales_teams")
-    return prompts.log_prompts(requests, teams, scratch_folder(spark, "prompt-log"))
+    return prompts.log_prompts(requests, teams, scratch_folder(spark, "prompt-log")).drop("explanation")
+
+
+def prompt_model_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each question's template and offices by the model's recorded reply, or by keywords where that is invalid."""
+    requests, teams = read_table(spark, folder, "prompt_requests"), read_table(spark, folder, "crm_sales_teams")
+    routed = prompts.route_by_replies(requests, teams, read_table(spark, folder, "prompt_model_replies"))
+    return routed.select("request_id", "template_key", "offices", "routing_mode", "explanation")
+
+
+def prompt_to_answer_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart that answers each admitted question, routed by the model's recorded replies."""
+    requests, replies = read_table(spark, folder, "prompt_requests"), read_table(spark, folder, "prompt_model_replies")
+    models, root = FunnelModels.from_folder(spark, folder).keep("funnel_fact"), scratch_folder(spark, "assistant")
+    return answers.answer_prompts(requests, models, f"{root}/log", f"{root}/answers", replies)
+
+
+def reporting_pack_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the standard dashboard queries as a pack, and count the rows that a recipient gets from each."""
+    root, models = scratch_folder(spark, "pack"), FunnelModels.from_folder(spark, folder).keep("funnel_fact")
+    assets, pack = packs.save_dashboard_queries(spark, f"{root}/queries", REPORTING_DATE), f"{root}/pack.json"
+    packs.publish_pack(spark, assets, f"{root}/queries", pack, PACK_NAME, PACK_VERSION, REPORTING_TIME, strict=True)
+    return packs.run_pack(spark, pack, models.layer("marts"))

@@ -1,17 +1,18 @@
 """Governed report templates. Filters are column expressions, so parameter values can never become SQL."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.funnel import marts
 from leadloom.funnel.models import FunnelModels
 from leadloom.operators.ranking import ascending
-from leadloom.session import checkpoint
+from leadloom.session import checkpoint, run_together
 from leadloom.sources.feeds import CSV_DIALECT
+from leadloom.sources.reports import new_edition, write_report
 
 DEFAULT_TEMPLATE = "Executive Monthly Overview"
 ROW_CAP = 5000
@@ -19,23 +20,34 @@ ROW_CAP = 5000
 
 @dataclass(frozen=True)
 class Template:
+    """A report's rows, and the columns that label and measure its chart."""
+
     rows: Callable[[FunnelModels], DataFrame]
-    order: tuple[str, ...]
+    label: str
+    measure: str
+
+    @property
+    def order(self) -> tuple[str, str]:
+        return self.label, "regional_office"
+
+    def chart_points(self, rows: DataFrame, *carry: str) -> DataFrame:
+        label, value = F.col(self.label).cast("string"), F.col(self.measure).cast("double")
+        return rows.select(*carry, "regional_office", label.alias("chart_label"), value.alias("chart_value"))
 
 
 TEMPLATES = {
     DEFAULT_TEMPLATE: Template(
-        lambda models: models.executive_overview.drop("leakage_points"), ("metric_month", "regional_office")
+        lambda models: models.executive_overview.drop("leakage_points"), "metric_month", "win_rate"
     ),
     "Public Sector Monthly Overview": Template(
-        lambda models: models.public_sector_overview.drop("leakage_points"), ("metric_month", "regional_office")
+        lambda models: models.public_sector_overview.drop("leakage_points"), "metric_month", "win_rate"
     ),
-    "Sales Team Performance": Template(lambda models: models.sales_team_rollup, ("sales_agent",)),
+    "Sales Team Performance": Template(lambda models: models.sales_team_rollup, "sales_agent", "win_rate"),
     "Leakage Reason Analysis": Template(
-        lambda models: marts.leakage_reasons(models.funnel_fact), ("leakage_reason", "regional_office")
+        lambda models: marts.leakage_reasons(models.funnel_fact), "leakage_reason", "leakage_events"
     ),
     "Pipeline Velocity": Template(
-        lambda models: marts.stage_ages(models.funnel_fact), ("stage_age_bucket", "regional_office")
+        lambda models: marts.stage_ages(models.funnel_fact), "stage_age_bucket", "opportunities"
     ),
 }
 
@@ -63,8 +75,16 @@ def run_template(
     return rows.orderBy(*ascending(*template.order)).limit(row_cap)
 
 
-def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a template's result to the new folder `path`, and return it without computing it again."""
+def write_csv_report(spark: SparkSession, folder: str, results: Mapping[str, DataFrame]) -> None:
+    """Write each template's result as CSV to a new edition, then the summary that makes it the current one."""
+    edition = new_edition()
+    paths = {name: f"{edition}/{name.lower().replace(' ', '_')}" for name in results}
+    run_together(spark, lambda name: results[name].write.options(**CSV_DIALECT).csv(f"{folder}/{paths[name]}"), results)
+    write_report(spark, folder, {"status": "ok", "tables": paths})
+
+
+def export_csv(name: str, rows: DataFrame, folder: str) -> DataFrame:
+    """Report the result of template `name` as CSV, and return it without computing it again."""
     rows = checkpoint(rows)
-    rows.write.options(**CSV_DIALECT).csv(path)
+    write_csv_report(rows.sparkSession, folder, {name: rows})
     return rows

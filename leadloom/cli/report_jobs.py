@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from leadloom.analytics import anomalies, executive, packs, prompts, templates
+from leadloom.analytics import anomalies, answers, executive, packs, prompts, templates
 from leadloom.funnel import scoring
 from leadloom.funnel.journeys import ENGAGEMENT_WINDOW_DAYS
+from leadloom.funnel.movements import stage_movements
 from leadloom.outcome import Outcome
 from leadloom.plans.warehouse import Warehouse
 from leadloom.sources.feeds import read_table
@@ -38,7 +40,8 @@ def template(
 ) -> Outcome:
     """Run a governed report template and write its result as CSV."""
     models = Warehouse(spark, warehouse).as_built(now.date())
-    return Outcome(templates.export_csv(templates.run_template(models, name, offices, start, end, row_cap), report))
+    rows = templates.run_template(models, name, offices, start, end, row_cap)
+    return Outcome(templates.export_csv(name, rows, report))
 
 
 def log_prompts(spark: SparkSession, tables: str, log: str, per_minute: int = prompts.REQUESTS_PER_MINUTE) -> Outcome:
@@ -47,6 +50,30 @@ def log_prompts(spark: SparkSession, tables: str, log: str, per_minute: int = pr
     return Outcome(prompts.log_prompts(requests, teams, log, per_minute))
 
 
+def answer_prompts(
+    spark: SparkSession,
+    tables: str,
+    warehouse: str,
+    log: str,
+    report: str,
+    now: datetime,
+    model: str | None = None,
+    recorded_replies: bool = False,
+    per_minute: int = prompts.REQUESTS_PER_MINUTE,
+    row_cap: int | None = None,
+) -> Outcome:
+    """Admit, route, log and answer prompts: by a model given as MODULE:FUNCTION, by recorded replies or by keywords."""
+    router = read_table(spark, tables, "prompt_model_replies") if recorded_replies else model and resolve_name(model)
+    requests, models = read_table(spark, tables, "prompt_requests"), Warehouse(spark, warehouse).as_built(now.date())
+    return Outcome(answers.answer_prompts(requests, models, log, report, router, per_minute, row_cap))
+
+
+def _asset(described: str) -> packs.Asset:
+    file_name, _, rest = described.partition(":")
+    name, _, audience = rest.partition(":")
+    return packs.Asset(file_name, name or file_name, audience or "general")
+
+
 def pack_manifest(
     spark: SparkSession,
     pack: str,
@@ -56,11 +83,35 @@ def pack_manifest(
     version: str = "1.0.0",
     strict: bool = False,
 ) -> Outcome:
-    """Write the sizes and checksums of the named files in a pack folder."""
-    assets = spark.createDataFrame([(file,) for file in files], "file_name string")
+    """Write the sizes, checksums and texts of files in a pack folder, each given as FILE[:NAME[:AUDIENCE]]."""
+    assets = packs.asset_table(spark, list(map(_asset, files)))
     return Outcome(packs.write_manifest(assets, pack, report, name, version, strict))
 
 
+def pack_release(
+    spark: SparkSession,
+    pack: str,
+    warehouse: str,
+    report: str,
+    now: datetime,
+    files: Sequence[str] = (),
+    name: str = "reporting-pack",
+    version: str = "1.0.0",
+    strict: bool = False,
+) -> Outcome:
+    """Publish FILE[:NAME[:AUDIENCE]] files, or else the standard dashboards, as pack.json and run each statement."""
+    assets = list(map(_asset, files)) or packs.save_dashboard_queries(spark, pack, now.date())
+    packs.publish_pack(spark, assets, pack, f"{report}/pack.json", name, version, now, strict)
+    marts = Warehouse(spark, warehouse).as_built(now.date()).layer("marts")
+    return Outcome(packs.run_pack(spark, f"{report}/pack.json", marts))
+
+
+def deal_movements(spark: SparkSession, warehouse: str, report: str) -> Outcome:
+    """Report how deals moved between stages from each snapshot to the next."""
+    history = Warehouse(spark, warehouse).opportunity_history
+    return publish(stage_movements(history.read(), history.dates()), report, "movements")
+
+
 def score_deals(spark: SparkSession, warehouse: str, train_before: date, report: str) -> Outcome:
     """Train and save the deal model, and score every opportunity."""
     enriched = Warehouse(spark, warehouse).read("enriched_opportunities")
@@ -75,4 +126,7 @@ def score_leads(spark: SparkSession, warehouse: str, train_before: date, report:
     return publish(scoring.score_leads(*inputs, train_before, test_before, report), report, "scores")
 
 
-JOBS = (brief, monitor_kpis, template, log_prompts, pack_manifest, score_deals, score_leads)
+JOBS = (
+    brief, monitor_kpis, template, log_prompts, answer_prompts, pack_manifest, pack_release, deal_movements,
+    score_deals, score_leads,
+)

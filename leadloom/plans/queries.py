@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.clock import REPORTING_DATE
 from leadloom.funnel.models import FunnelModels, RawTables
+from leadloom.funnel.movements import stage_movements
 from leadloom.plans import backfill, bronze, build
 from leadloom.plans.warehouse import Warehouse
 from leadloom.quality.profiles import profile_values
@@ -31,6 +32,13 @@ def opportunity_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.replay_opportunities(_new_warehouse(spark), FunnelModels.from_folder(spark, folder), extracts)
 
 
+def deal_stage_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """How deals and their value entered, left and moved between stages from each weekly export to the next."""
+    warehouse, extracts = _new_warehouse(spark), read_table(spark, folder, "crm_opportunity_extracts")
+    history = backfill.replay_opportunities(warehouse, FunnelModels.from_folder(spark, folder), extracts)
+    return stage_movements(history, warehouse.opportunity_history.dates())
+
+
 def lead_resolution_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of every lead's account match over weekly snapshots."""
     weeks = [REPORTING_DATE - timedelta(weeks=week + 1) for week in range(HISTORY_WEEKS)]

@@ -26,17 +26,19 @@ def dashboard_statements(today: date) -> dict[str, str]:
     }
 
 
-def validate_statements(spark: SparkSession, statements: Mapping[str, str], marts: Mapping[str, DataFrame]) -> Outcome:
-    """Run each statement with the marts as views. A broken statement or an empty list fails the run.
+def as_query(spark: SparkSession, statement: str) -> DataFrame:
+    """A saved statement as a subquery, so that one that would change data is an error instead."""
+    return spark.sql(f"select * from (\n{statement.strip().rstrip(';')}\n)")
+
 
-    A statement runs as a subquery, so one that would change data is reported as broken instead.
-    """
+def validate_statements(spark: SparkSession, statements: Mapping[str, str], marts: Mapping[str, DataFrame]) -> Outcome:
+    """Run each statement with the marts as views. A broken statement or an empty list fails the run."""
     for name, mart in marts.items():
         mart.createOrReplaceTempView(name)
     results, failures = [], [] if statements else ["There are no statements to validate"]
     for name, statement in statements.items():
         try:
-            first_row = spark.sql(f"select * from (\n{statement.strip().rstrip(';')}\n)").take(1)
+            first_row = as_query(spark, statement).take(1)
             results.append((name, "ok", bool(first_row), None))
         except PySparkException as error:
             results.append((name, "failed", False, str(error).strip()))

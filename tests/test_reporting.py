@@ -2,14 +2,17 @@
 
 import hashlib
 import json
-from datetime import date, datetime
+from collections import defaultdict
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from leadloom.analytics import anomalies, executive, packs, prompts, templates
+from leadloom.analytics import anomalies, executive, packs, prompts, queries, templates
+from leadloom.definitions import definition
 from leadloom.funnel.models import FunnelModels
 from leadloom.sources.schemas import MissingColumnsError
-from tests.support import section_of, summary_of, table, tuples
+from tests.support import run_sql, section_of, summary_of, table, tuples
 
 OVERVIEW = "regional_office string, metric_month date, win_rate double, leakage_ratio double, avg_cycle_days double"
 
@@ -100,6 +103,40 @@ def test_model_answers_are_validated_and_fall_back_to_keywords(spark, teams):
     ]
 
 
+def test_only_a_whole_json_object_from_a_finished_call_is_a_valid_reply(spark):
+    offices = ["Office 4999", "office 7", 7, "Office 10", "Office 10"]
+    valid = json.dumps({"template_key": " Pipeline Velocity", "offices": offices})
+    invalid = [valid + " I hope this helps", f"[{valid}]", valid.replace('"', "'"), valid[:-1], "[" * 5000, "", None]
+    replies = [(0, "m", "ok", valid), (1, "m", "timeout", valid)]
+    replies += [(number, "m", "ok", text) for number, text in enumerate(invalid, 2)]
+    teams = table(spark, "crm_sales_teams", [(str(number), None, f"Office {number}") for number in range(5000)])
+    asked, recorded = requests(spark, ["office 0"] * 10), table(spark, "prompt_model_replies", replies)
+    routed = prompts.route_by_replies(asked, teams, recorded)
+    assert tuples(routed, "request_id", "routing_mode", "offices") == [
+        (0, "llm", ["Office 10", "Office 4999"]),
+        *((number, "heuristic", ["Office 0"]) for number in range(1, 10)),
+    ]
+
+
+def test_rate_limit_and_audit_log_agree_with_a_sequential_replay(spark, odd_folder):
+    routes = {row["request_id"]: row for row in run_sql(definition("prompt_routing"), odd_folder).to_pylist()}
+    asked = pq.read_table(f"{odd_folder}/prompt_requests.parquet").to_pylist()
+    sessions, decisions, log = defaultdict(list), [], []
+    for row in sorted(asked, key=lambda row: (row["requested_at"], row["request_id"])):
+        number, session, at = row["request_id"], row["session_id"], row["requested_at"]
+        if number not in routes:
+            continue
+        window = [accepted for then, accepted in sessions[session] if at - then <= timedelta(seconds=60)]
+        accepted = sum(window) < 10
+        sessions[session].append((at, accepted))
+        decisions.append((number, session, at, len(window), sum(window), accepted))
+        if accepted:
+            route = (row["prompt"].strip(), routes[number]["template_key"], routes[number]["offices"], "heuristic")
+            log.append((number, session, at, row["data_source"], *route, row["date_start"], row["date_end"]))
+    assert tuples(queries.prompt_rate_limit(spark, odd_folder)) == sorted(decisions)
+    assert tuples(queries.prompt_audit_log(spark, odd_folder)) == sorted(log)
+
+
 def test_audit_log_keeps_earlier_entries_and_whole_texts(spark, teams, tmp_path):
     path, text = str(tmp_path / "log"), 'Leaks in "PARIS"\n\\ é'
     first = requests(spark, [None, f" {text}\t", "over the limit"])
@@ -120,3 +157,22 @@ def test_manifest_describes_the_files_themselves(spark, tmp_path):
     assert (summary_of(report)["asset_count"], summary_of(report)["missing_count"]) == (1, 1)
     with pytest.raises(FileNotFoundError, match="gone.sql"):
         packs.write_manifest(assets, str(pack), report, "pack", "2.0", strict=True)
+
+
+def test_empty_hidden_and_nested_files_belong_to_a_pack(spark, tmp_path):
+    texts = {"_base.sql": "select 1", "empty.sql": "", "sub/b.sql": "select 2", "b.sql": "select 3"}
+    (tmp_path / "sub").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    assets = [packs.Asset(name, name.upper(), "all") for name in [*texts, "sub"]]
+    packs.publish_pack(spark, assets, str(tmp_path), f"{tmp_path}/pack.json", "pack", "1", datetime(2026, 1, 1))
+    pack = json.loads((tmp_path / "pack.json").read_text())
+    assert pack["asset_count"] == 4
+    assert [(asset["name"], asset["audience"], asset["sql_text"], asset["sha256"]) for asset in pack["assets"]] == [
+        (name.upper(), "all", text, hashlib.sha256(text.encode()).hexdigest()) for name, text in texts.items()
+    ]
+
+
+def test_semicolons_in_quotes_and_comments_end_no_statement():
+    text = "-- it's; first\nselect ';', 'a\\';' as `b;`; /* ; */ select 2;\n-- done"
+    assert packs.split_statements(text) == ["select ';', 'a\\';' as `b;`", "select 2"]

@@ -1,6 +1,7 @@
-"""Loads, builds and histories, run as an operator would. People, companies and emails are made up for the tests."""
+"""Loads, builds and histories, run as an operator would. People, firms, emails and prompts are made up."""
 
 import csv
+import gzip
 import hashlib
 from datetime import date, datetime
 
@@ -8,15 +9,22 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from leadloom.analytics.packs import run_pack
+from leadloom.analytics.prompts import read_audit_log
 from leadloom.cli import main
 from leadloom.definitions import definition
-from leadloom.funnel.models import FunnelModels
+from leadloom.funnel import journeys
+from leadloom.funnel.models import FunnelModels, RawTables
 from leadloom.plans import backfill, bronze
+from leadloom.plans.build import build_models
 from leadloom.plans.queries import lead_resolution_snapshot
 from leadloom.plans.warehouse import WATCHED_MATCH_COLUMNS, Warehouse
+from leadloom.sources.feeds import read_crm_export
 from leadloom.sources.schemas import CRM_COLUMNS, MissingColumnsError
 from leadloom.sources.tables import HistoryTable, ReplacedTable
-from tests.support import assert_same_rows, land, run_sql, section_of, summary_of, table, tuples, write_raw_tables
+from tests.support import (
+    assert_same_rows, land, plan_of, run_sql, section_of, summary_of, table, tuples, write_raw_tables,
+)
 
 NOW = datetime(2026, 6, 16)
 AWKWARD_CELL = ' "Quoted", back\\slash\r\nsecond line é '
@@ -32,11 +40,11 @@ def lead(lead_id, created_at="2026-05-01", **fields) -> dict:
     return {"lead_id": lead_id, "email": " Pat@Acme.example", "created_at": created_at, "ingested_at": NOW, **fields}
 
 
-def write_crm(folder, rows=CRM, headers=CRM_COLUMNS) -> str:
+def write_crm(folder, rows=CRM, headers=CRM_COLUMNS, row_end="\n") -> str:
     folder.mkdir(exist_ok=True)
     for name in rows:
         with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, lineterminator="\n").writerows([headers[name], *rows[name]])
+            csv.writer(file, lineterminator=row_end).writerows([headers[name], *rows[name]])
     return str(folder)
 
 
@@ -44,6 +52,11 @@ def run(job: str, *flags: str, **options) -> int:
     return main(["--show=0", job, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items()), *flags])
 
 
+def csv_rows(report, template: str) -> list[dict]:
+    parts = (report / summary_of(report)["tables"][template]).glob("*.csv")
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def failing(rows):
     return rows.where(F.raise_error("stopped midway").isNull())
 
@@ -74,6 +87,16 @@ def test_crm_load_keeps_cells_whole_and_replaces_the_tables(warehouse, tmp_path)
     assert tuples(warehouse.ingestion_audit.read(), "loaded_at", "row_count", "status") == 8 * [(NOW, 1, "success")]
 
 
+def test_cells_keep_their_line_breaks_however_the_rows_of_each_part_end(spark, tmp_path):
+    cells, parts = ["x\r\ny", "x\ny", "x\ry", AWKWARD_CELL], tmp_path / "crm_products.csv"
+    parts.mkdir()
+    for name, row_end in {"lf.csv": "\n", "cr lf.csv": "\r\n", "zipped.csv.gz": "\r\n"}.items():
+        with (gzip.open if name.endswith("gz") else open)(parts / name, "wt", newline="", encoding="utf-8") as file:
+            file.write(f"product,series,sales_price{row_end}")
+            csv.writer(file, lineterminator=row_end, quoting=csv.QUOTE_STRINGS).writerows((c, c, 1) for c in cells)
+    assert tuples(read_crm_export(spark, str(tmp_path), "crm_products")) == sorted((c, c, "1") for c in 3 * cells)
+
+
 def test_crm_load_refuses_missing_files_and_columns_before_writing(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="crm_products"):
         bronze.load_crm(warehouse, write_crm(tmp_path / "few", {"crm_accounts": []}), NOW)
@@ -97,6 +120,36 @@ def test_lead_load_appends_only_new_keys_and_no_clear_email(warehouse, tmp_path)
     assert tuples(warehouse.ingestion_audit.read(), "row_count") == [(0,), (1,), (2,)]
 
 
+def test_landed_times_become_utc_and_unreadable_lines_are_counted(warehouse, tmp_path):
+    times = ["2026-06-01T10:00:00Z", "2026-06-01T10:00:00.000000+00:00", "2026-06-01T12:00:00+02:00", "noon"]
+    landing = land(tmp_path / "leads", "1", [lead(str(number), ingested_at=time) for number, time in enumerate(times)])
+    (tmp_path / "leads" / "2.jsonl").write_text('{"lead_id": "cut sho\n')
+    (audit,) = bronze.load_leads(warehouse, landing, NOW).collect()
+    assert tuples(warehouse.leads.read(), "ingested_at") == [(datetime(2026, 6, 1, 10),)] * 3 + [(None,)]
+    assert audit.details.endswith("5 lines, 1 broken, 1 with an unreadable time")
+
+
+def test_audited_counts_add_up_after_a_stop_between_the_two_writes(warehouse, tmp_path, monkeypatch):
+    landing = land(tmp_path / "leads", "1", [lead("a"), lead("b"), lead("c")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.ingestion_audit, "write", lambda *arguments: 1 / 0)
+        bronze.load_leads(warehouse, landing, NOW)
+    restarted = Warehouse(warehouse.spark, warehouse.root)
+    bronze.load_crm(restarted, write_crm(tmp_path / "crm"), NOW)
+    bronze.load_leads(restarted, landing, NOW)
+    audited = restarted.ingestion_audit.read().where("source_name = 'marketing_leads'")
+    assert tuples(audited, "row_count") == [(0,), (3,)]
+
+
+def test_an_export_is_plain_parquet_that_replaces_the_one_before(spark, tmp_path):
+    for accounts in ([("First",), ("Second",)], [("Third",)]):
+        (folder := tmp_path / accounts[0][0]).mkdir()
+        bronze.export_bronze(RawTables(spark, write_raw_tables(folder, crm_accounts=accounts)), f"{tmp_path}/export")
+    exported = spark.read.parquet(summary_of(tmp_path / "export")["datasets"]["accounts"])
+    assert (tuple(exported.columns), tuples(exported, "account")) == (CRM_COLUMNS["crm_accounts"], [("Third",)])
+    assert not (tmp_path / "export" / "accounts").exists()
+
+
 def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     stored = ReplacedTable(spark, str(tmp_path))
     stored.write(spark.range(2))
@@ -131,6 +184,17 @@ def test_history_follows_changes_deletions_and_returns(spark, tmp_path):
     ]
 
 
+def test_reading_a_history_scans_no_superseded_version(spark, tmp_path):
+    for day in range(10):
+        snapshot = spark.range(50 if day else 0).selectExpr("id", f"id < {day} as watched")
+        HistoryTable(spark, str(tmp_path), "id", ["watched"]).apply(snapshot, date(2026, 1, day + 1))
+    history = HistoryTable(spark, str(tmp_path), "id", ["watched"])
+    versions = history.read()
+    assert (len(history.dates()), len(versions.collect())) == (10, 50 + 8)
+    scans = versions._jdf.queryExecution().executedPlan().collectLeaves()
+    assert [scans.apply(side).metrics().apply("numOutputRows").value() for side in (0, 1)] == [8, 50]
+
+
 def test_resolution_history_opens_a_version_when_a_better_event_arrives(spark, warehouse, tmp_path):
     first, second = date(2026, 6, 2), date(2026, 6, 9)
     events = [
@@ -183,6 +247,41 @@ def test_one_layer_can_be_rebuilt_alone(built):
     assert [len(warehouse.models[name].writes()) - count for name, count in before.items()] == [0, 1]
 
 
+def test_a_build_runs_the_as_of_join_once(built, monkeypatch):
+    joins, join = [], journeys.join_next_within
+    monkeypatch.setattr(journeys, "join_next_within", lambda *arguments: joins.append(1) or join(*arguments))
+    models = built[0].from_bronze(NOW.date())
+    build_models(built[0], models, ["intermediate"])
+    assert joins == [1] and "Join" not in plan_of(models.lead_journeys)
+
+
+def test_prompts_are_answered_logged_and_traceable(built, tmp_path):
+    asked = [(1, "s", NOW, "how are we doing"), (2, "s", NOW, "best agent in o'hare"), (3, "s", NOW, "one too many")]
+    reply = '{"template_key": "Pipeline Velocity", "explanation": "Asks about pace."}'
+    tables = write_raw_tables(tmp_path, prompt_requests=asked, prompt_model_replies=[(1, "m", "ok", reply)])
+    folders = {"tables": tables, "warehouse": built[0].root, "log": tmp_path / "log", "report": tmp_path / "out"}
+    assert run("answer-prompts", "--recorded-replies", per_minute=2, row_cap=1, **folders) == 0
+    log = read_audit_log(built[0].spark, str(tmp_path / "log"))
+    assert tuples(log, "request_id", "routing_mode", "explanation") == [
+        (1, "llm", "Asks about pace."),
+        (2, "heuristic", "Routed by the keywords in the prompt."),
+    ]
+    assert [row["request_id"] for row in csv_rows(tmp_path / "out", "Pipeline Velocity")] == ["1"]
+    (agent,) = csv_rows(tmp_path / "out", "Sales Team Performance")
+    assert (agent["request_id"], agent["sales_agent"], agent["max_close_value"]) == ("2", "Ann Example", "90.0")
+
+
+def test_a_released_pack_runs_without_its_source_files(built, tmp_path):
+    assert run("pack-release", pack=tmp_path / "queries", warehouse=built[0].root, report=tmp_path, now=NOW) == 0
+    (tmp_path / "queries" / "templates.sql").write_text("broken")
+    ran = run_pack(built[0].spark, str(tmp_path / "pack.json"), built[0].as_built(NOW.date()).layer("marts"))
+    assert tuples(ran.where("sha256 = sha2(sql_text, 256)"), "audience", "statement_number", "result_rows") == [
+        *(("analytics-engineering", number, rows) for number, rows in ((1, 0), (2, 2), (3, 2))),
+        ("executive", 1, 2),
+        ("public-sector", 1, 1),
+    ]
+
+
 def test_freshness_command_names_each_breach(built, tmp_path, capsys):
     assert run("check-freshness", warehouse=built[0].root, now="2026-06-16T04:00:00+02:00") == 0
     assert run("check-freshness", warehouse=built[0].root, now="2026-06-16T02:00:01") == 1
@@ -200,10 +299,10 @@ def test_parity_command_skips_a_missing_replica_unless_strict(built, tmp_path):
     assert run("check-parity", "--strict", replica=tmp_path / "nowhere", **options) == 1
 
 
-def test_template_command_writes_csv(built, tmp_path):
-    assert run("template", warehouse=built[0].root, report=tmp_path / "out", offices="O'Hare", start="2026-05-01") == 0
-    (part,) = (tmp_path / "out").glob("*.csv")
-    assert [row["regional_office"] for row in csv.DictReader(part.read_text().splitlines())] == ["O'Hare"]
+def test_template_command_writes_csv_and_can_be_run_again(built, tmp_path):
+    for office in ("Unknown", "O'Hare"):
+        assert run("template", warehouse=built[0].root, report=tmp_path, offices=office, start="2026-05-01") == 0
+        assert [row["regional_office"] for row in csv_rows(tmp_path, "Executive Monthly Overview")] == [office]
 
 
 @pytest.mark.parametrize(
@@ -235,6 +334,7 @@ def test_single_steps_run_as_commands(warehouse, tmp_path):
     [
         ("brief", [], "offices", 2),
         ("monitor-kpis", [], "findings", 0),
+        ("deal-movements", [], "movements", 0),
         ("score-deals", ["--train-before=2026-06-01"], "scores", 1),
         ("score-leads", ["--train-before=2026-01-01", f"--now={NOW}"], "scores", 2),
     ],
