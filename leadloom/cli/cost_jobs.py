@@ -5,9 +5,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from leadloom.cost import attribution, backtest, entries, forecast, optimization, regression
+from leadloom.cost import attribution, backtest, entries, forecast, governance, optimization, regression
 from leadloom.cost.queries import query_cost_entries
 from leadloom.outcome import Outcome
+from leadloom.sources.feeds import read_table
 from leadloom.sources.reports import publish
 
 
@@ -53,9 +54,13 @@ def cost_budget(
     return forecast.report_budget(forecasts, report)
 
 
-def cost_environments(spark: SparkSession, tables: str, report: str, multiplier: float = 5.0) -> Outcome:
-    """Estimate the production cost of pre-production workloads."""
-    return publish(forecast.production_estimate(query_cost_entries(spark, tables), multiplier), report, "forecasts")
+def cost_environments(
+    spark: SparkSession, tables: str, report: str, multiplier: float = 5.0, production_cost: float | None = None
+) -> Outcome:
+    """Estimate the production cost of pre-production workloads, against the measured or a stated monthly cost."""
+    costs = query_cost_entries(spark, tables)
+    estimates = forecast.production_estimate(costs, multiplier, production_cost=production_cost)
+    return publish(estimates, report, "forecasts")
 
 
 def cost_patterns(spark: SparkSession, tables: str, report: str, limit: int = 20) -> Outcome:
@@ -75,11 +80,27 @@ def cost_backtest(spark: SparkSession, tables: str, since: datetime, report: str
     return backtest.report_backtest(tags, report)
 
 
+def cost_governance(
+    spark: SparkSession,
+    tables: str,
+    since: datetime,
+    production_cost: float,
+    report: str,
+    now: datetime,
+    max_credits_pct: float = regression.THRESHOLDS["credits_used"],
+    max_elapsed_pct: float = regression.THRESHOLDS["elapsed_seconds"],
+) -> Outcome:
+    """Write all cost reports and a scorecard per tag; fail on regressions or new tags since a time."""
+    thresholds = {"credits_used": max_credits_pct, "elapsed_seconds": max_elapsed_pct}
+    history = read_table(spark, tables, "query_history")
+    return governance.run_governance(history, report, since, _last_full_day(now), production_cost, thresholds)
+
+
 def _last_full_day(now: datetime) -> date:
     return now.date() - timedelta(days=1)
 
 
 JOBS = (
     cost_attribution, cost_gate, cost_new_tags, cost_budget, cost_environments, cost_patterns, cost_backlog,
-    cost_backtest,
+    cost_backtest, cost_governance,
 )

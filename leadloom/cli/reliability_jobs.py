@@ -1,13 +1,18 @@
 """Commands over service telemetry and on-call reviews."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from leadloom.cost import backtest
+from leadloom.cost.queries import query_cost_entries
 from leadloom.outcome import Outcome
+from leadloom.reliability.chain import run_chain
 from leadloom.reliability.dashboard import report_dashboard
 from leadloom.reliability.health import Objectives, report_health
 from leadloom.reliability.incidents import report_incidents
+from leadloom.reliability.release import ReleasePolicy, report_releases
 from leadloom.reliability.runbooks import AlertPolicy, report_runbooks
 from leadloom.sources.feeds import read_table
 
@@ -49,4 +54,28 @@ def incidents(spark: SparkSession, tables: str, report: str, strict: bool = Fals
     return report_incidents(read_table(spark, tables, "ops_reports"), report, strict=strict)
 
 
-JOBS = (health, dashboard, runbooks, incidents)
+def reliability(spark: SparkSession, tables: str, report: str) -> Outcome:
+    """Run health checks, dashboard, runbook and incident priority for every day of telemetry."""
+    runs, dependencies = read_table(spark, tables, "service_runs"), read_table(spark, tables, "service_dependencies")
+    return run_chain(runs, dependencies, report)
+
+
+def release_gate(
+    spark: SparkSession,
+    tables: str,
+    since: datetime,
+    report: str,
+    now: datetime,
+    min_coverage: float = ReleasePolicy.min_coverage,
+    min_readiness: float = ReleasePolicy.min_readiness,
+    weights: Sequence[float] = (1.0, 1.0, 1.0, 1.0),
+    strict: bool = False,
+) -> Outcome:
+    """Validate each on-call review for release; the weights are those of health, dashboard, runbook and incident."""
+    entries, policy = query_cost_entries(spark, tables), ReleasePolicy(min_coverage, min_readiness, *weights)
+    scores = backtest.score_alerts(backtest.classify_tags(entries, since, now.date() - timedelta(days=1)))
+    reports = read_table(spark, tables, "ops_reports")
+    return report_releases(reports, backtest.replay_gate(entries), scores, report, policy, strict)
+
+
+JOBS = (health, dashboard, runbooks, incidents, reliability, release_gate)

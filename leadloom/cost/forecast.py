@@ -95,10 +95,17 @@ def trend_forecast(entries: DataFrame, last_day: date) -> DataFrame:
     )
 
 
-def production_estimate(entries: DataFrame, multiplier: float = 5.0, trend: float = 0.5) -> DataFrame:
-    """What each pre-production environment's month would cost at production size, against actual production."""
+def production_estimate(
+    entries: DataFrame, multiplier: float = 5.0, trend: float = 0.5, production_cost: float | None = None
+) -> DataFrame:
+    """What each pre-production environment's month would cost at production size, against actual production.
+
+    Actual production is the month's own 'prod' entries, unless the caller states a monthly `production_cost`.
+    Against a cost of 0 or less there is no impact.
+    """
     credits, actual = F.col("monthly_credits"), F.col("actual_prod_credits")
     in_production = F.when(F.col("environment") == "prod", credits).otherwise(0.0)
+    measured = F.sum(in_production).over(Window.partitionBy("cost_month"))
     today = multiplier * credits
     return (
         entries.where(F.col("environment").isin("prod", *PRE_PRODUCTION))
@@ -108,7 +115,7 @@ def production_estimate(entries: DataFrame, multiplier: float = 5.0, trend: floa
             {
                 "estimated_prod_today": today,
                 "estimated_prod_steady": multiplier * (credits + trend),
-                "actual_prod_credits": F.sum(in_production).over(Window.partitionBy("cost_month")),
+                "actual_prod_credits": measured if production_cost is None else F.lit(float(production_cost)),
             }
         )
         .where("environment != 'prod'")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.clock import REPORTING_DATE, REPORTING_TIME
-from leadloom.cost import anomalies, attribution, backtest, entries, forecast, optimization, regression
+from leadloom.cost import anomalies, attribution, backtest, entries, forecast, governance, optimization, regression
 from leadloom.session import scratch_folder
 from leadloom.sources.feeds import read_table
 from leadloom.sources.reports import publish, write_report
 
 CURRENT_FROM = REPORTING_TIME - timedelta(days=30)
 LAST_FULL_DAY = REPORTING_DATE - timedelta(days=1)
+MONTHLY_PRODUCTION_CREDITS = 35.0
 
 
 def query_cost_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +107,9 @@ def cost_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_cost_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's cost against the mean of earlier days, and whether the day-to-day gate agreed."""
     return backtest.replay_gate(query_cost_entries(spark, folder))
+
+
+def cost_governance_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One scorecard per query tag from all cost reports: spend, regression, forecast and backlog."""
+    history, reports = read_table(spark, folder, "query_history"), scratch_folder(spark, "governance")
+    return governance.run_governance(history, reports, CURRENT_FROM, LAST_FULL_DAY, MONTHLY_PRODUCTION_CREDITS).rows

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.clock import REPORTING_TIME
-from leadloom.reliability import dashboard, dependencies, health, incidents, indicators, runbooks
+from leadloom.cost import backtest
+from leadloom.cost import queries as cost
+from leadloom.reliability import chain, dashboard, dependencies, health, incidents, indicators, release, runbooks
 from leadloom.session import scratch_folder
 from leadloom.sources.feeds import read_table
 
@@ -87,5 +89,25 @@ def evidence_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.check_evidence(read_table(spark, folder, "ops_reports"))
 
 
+def postmortem_due_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The on-call reviews that logged a failure pattern and have no open incident, from the incident report."""
+    due = incidents.postmortems_due(read_table(spark, folder, "ops_reports"), incident_operations_report(spark, folder))
+    return due.drop("incident_timeline")
+
+
+def telemetry_to_incident_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Health, dashboard status, active patterns and incident priority of every service and day of telemetry."""
+    runs, edges = read_table(spark, folder, "service_runs"), read_table(spark, folder, "service_dependencies")
+    return chain.run_chain(runs, edges, scratch_folder(spark, "reliability")).rows
+
+
+def release_validation_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each on-call review's service may be released, and what stands in the way."""
+    entries, reports = cost.query_cost_entries(spark, folder), read_table(spark, folder, "ops_reports")
+    scores = backtest.score_alerts(backtest.classify_tags(entries, cost.CURRENT_FROM, cost.LAST_FULL_DAY))
+    cost_days = backtest.replay_gate(entries)
+    return release.report_releases(reports, cost_days, scores, scratch_folder(spark, "release")).rows
+
+
 def _measures(spark: SparkSession, folder: str) -> DataFrame:
     return health.measure_runs(read_table(spark, folder, "service_runs"))

@@ -116,3 +116,29 @@ def test_unsent_notices_block_only_in_strict_mode(tables, run, tmp_path):
     assert [run("incidents", f"--tables={tables}"), run("incidents", f"--tables={tables}", "--strict")] == [0, 1]
     blockers = {row["report_id"]: row["strict_blockers"] for row in section_of(tmp_path / "report", "incidents")}
     assert blockers == {1: ["escalation_not_sent"], 2: ["dispatch_not_sent", "escalation_not_sent"], 3: []}
+
+
+def test_governance_writes_every_report_before_it_fails(tables, run, tmp_path):
+    options = ("cost-governance", f"--tables={tables}", f"--now={NOW}")
+    assert run(*options, "--since=2026-06-10", "--production-cost=30") == 1
+    assert [row["forecast_impact"] for row in section_of(tmp_path / "report", "environment_forecast")] == [400]
+    assert run(*options, "--since=2026-07-01", "--production-cost=0") == 0
+    assert [row["forecast_impact"] for row in section_of(tmp_path / "report", "environment_forecast")] == [0]
+    assert (len(section_of(tmp_path / "report", "backlog")), section_of(tmp_path / "report", "new_tags")) == (3, [])
+
+
+def test_the_chain_carries_indicators_forward_and_mutes_the_fourth_day(run, tmp_path):
+    runs = [(day, "api", datetime(2026, 6, day), None, 9000.0 if day == 2 else None) for day in range(1, 6)]
+    assert run("reliability", f"--tables={write_raw_tables(tmp_path, service_runs=runs)}") == 0
+    days = sorted(section_of(tmp_path / "report", "incidents"), key=lambda row: row["report_date"])
+    priorities = [(row["incident_priority"], row["priority_confidence"]) for row in days]
+    assert priorities == [("none", 0.9), ("p1", 0.95), ("p2", 0.95), ("p2", 0.95), ("p2", 0.58)]
+
+
+def test_the_release_gate_takes_weights_and_fails_in_strict_mode(tables, run, tmp_path):
+    options = (f"--tables={tables}", f"--now={NOW}", "--since=2026-06-10", "--min-coverage=0.25")
+    assert run("release-gate", *options, "--strict", "--weights", "1", "0", "1", "0") == 1
+    rows = {row["report_id"]: row for row in section_of(tmp_path / "report", "validations")}
+    assert (rows[2]["readiness_score"], rows[2]["blockers"], rows[2]["status"]) == (0.75, ["artifact_missing"], "error")
+    assert rows[1]["scores"]["incident_score"] == 0.5
+    assert (len(rows[3]["missing_reports"]), len(rows[3]["blockers"])) == (7, 3)
