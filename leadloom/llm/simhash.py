@@ -7,7 +7,6 @@ and spans the other d groups whole, and two such points share a cell in at least
 are filtered by Manhattan distance and then verified bit by bit.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -26,9 +25,6 @@ from leadloom.session import materialize
 HASH_SEED = 42
 SEGMENT_BITS = 2
 AXES = 64 // SEGMENT_BITS
-# The chance that two random segments have equal bit counts.
-AXIS_AGREEMENT = math.comb(2 * SEGMENT_BITS, SEGMENT_BITS) / 4**SEGMENT_BITS
-COMPARISONS_PER_SHUFFLED_ROW = 50
 SHINGLES_PER_STEP = 1 << 15
 CELLS_PER_BATCH = 1 << 18
 
@@ -58,7 +54,9 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     return simhash(text)
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, divided_groups: int = 3
+) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` for each row of (`doc_id`, `text`).
 
     Documents link if their fingerprints differ in at most `max_distance` bits, and `component_id` is the smallest
@@ -67,29 +65,37 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     An empty table gives an empty result.
     """
     prints = docs.where("doc_id is not null").select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    return fingerprint_groups(materialize(prints), max_distance)
+    return fingerprint_groups(materialize(prints), max_distance, divided_groups)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, divided_groups: int = 3
+) -> DataFrame:
     """One row, with all its columns, from each of the `near_duplicate_groups`: that with the smallest `doc_id`."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance, divided_groups)
     kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count())
     single = attach(docs, kept.where("count = 1").select("doc_id"), "doc_id", "semi")
     repeated = attach(docs, kept.where("count > 1").select("doc_id"), "doc_id", "semi")
     return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
-def fingerprint_groups(prints: DataFrame, max_distance: int, slice_points: int = 512) -> DataFrame:
+def fingerprint_groups(
+    prints: DataFrame, max_distance: int, divided_groups: int = 3, slice_points: int = 512
+) -> DataFrame:
     """Add `component_id` to rows of (`doc_id`, `fingerprint`).
 
     Equal fingerprints enter the join as one point. A cell of more than `slice_points` points is cut into slices,
     and every two slices meet in a tile of their own, so a crowded cell is spread over many tasks. A task returns
     just enough links to connect what it found.
+
+    `divided_groups` trades shuffled rows for comparisons and never changes the result. At distance 3, the default
+    makes 20 grids, in which 3 in a million unrelated pairs meet. For billions of fingerprints, 9 makes 220 grids
+    and 13 in a billion.
     """
-    if not 0 <= max_distance < AXES:
-        raise ValueError(f"The distance must be from 0 to {AXES - 1} bits")
+    if max_distance < 0 or not 0 < divided_groups <= AXES - max_distance:
+        raise ValueError(f"The distance and the divided groups must add up to at most {AXES}")
     points = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")))
-    grids = choose_grids(points.count(), max_distance)
+    grids = grid_axes(max_distance, divided_groups)
     placed = points.mapInArrow(partial(_place_in_cells, grids=grids), "cell long, fingerprint long, node long")
     tiled = _with_tiles(placed, slice_points).repartition("tile").sortWithinPartitions("tile")
     links = tiled.mapInArrow(partial(_link_tiles, max_distance=max_distance), "node long, parent long")
@@ -105,16 +111,11 @@ def embed(fingerprints: np.ndarray) -> np.ndarray:
     return np.bitwise_count(segments & (2**SEGMENT_BITS - 1)).view(np.int8)
 
 
-def choose_grids(points: int, max_distance: int) -> np.ndarray:
-    """One row per grid that marks the axes it divides. More points are worth more grids with finer cells."""
-
-    def cost(groups: int) -> float:
-        strangers = points * AXIS_AGREEMENT ** (AXES * (1 - max_distance / groups))
-        return math.comb(groups, max_distance) * (1 + strangers / COMPARISONS_PER_SHUFFLED_ROW)
-
-    groups = min(range(max_distance + 1, AXES + 1), key=cost)
+def grid_axes(max_distance: int, divided_groups: int) -> np.ndarray:
+    """One row per grid that marks the axes it divides into cells."""
+    groups = max_distance + divided_groups
     group_of_axis = np.arange(AXES) % groups
-    return np.array([~np.isin(group_of_axis, spanned) for spanned in combinations(range(groups), max_distance)])
+    return np.array([np.isin(group_of_axis, divided) for divided in combinations(range(groups), divided_groups)])
 
 
 def _place_in_cells(batches: Iterator[pa.RecordBatch], grids: np.ndarray) -> Iterator[pa.RecordBatch]:
