@@ -1,5 +1,7 @@
 """Connected components of a graph that is given as a table of links."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,17 +9,21 @@ from pyspark.sql import functions as F
 from leadloom.llm.joins import attach
 from leadloom.session import materialize
 
+LINKS_PER_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between a `node` and a smaller `parent`, give each node the smallest node it reaches as `parent`.
 
     Those smallest nodes get no row. Large-star and small-star steps alternate until every component is a star
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). No step adds links, a neighbourhood
-    is only ever reduced to its minimum, and every step starts from a stored table.
+    is only ever reduced to its minimum, and every step starts from a stored table. The number of tasks follows
+    the number of links, which is usually far below that of the documents for which the session is sized.
     """
     links = materialize(links.select("node", "parent").distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    while not _all_stars(links := links.coalesce(tasks)):
+        links = materialize(_small_star(_large_star(links)).coalesce(tasks))
     return links
 
 
