@@ -64,7 +64,7 @@ class Features(NamedTuple):
     previous_link_density: float
     next_words: int
     next_link_density: float
-    heading: bool
+    heading_level: int
     ends_sentence: bool
     furniture: bool
     placement: int
@@ -106,7 +106,7 @@ def measured_blocks(html: str) -> list[tuple[str, Features]]:
             block.text,
             Features(
                 *(block.words, block.link_density, before.words, before.link_density, after.words, after.link_density),
-                heading=block.tag in HEADING_TAGS,
+                heading_level=int(block.tag[1]) if block.tag in HEADING_TAGS else 0,
                 ends_sentence=block.text.endswith(SENTENCE_ENDS),
                 furniture=block.furniture,
                 placement=placement if number in main else OUTSIDE,

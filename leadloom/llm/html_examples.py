@@ -1,7 +1,7 @@
 """The small labelled table that the block classifier learns from unless it is given another.
 
-Each layout is written by hand and filled several times with placeholder prose of varying length. The word `story`
-occurs only in the main text, which is what labels the blocks.
+Each layout is written by hand and filled several times with placeholder prose of varying length, and with some of
+its boilerplate left out. The word `story` occurs only in the main text, which is what labels the blocks.
 """
 
 import random
@@ -10,7 +10,8 @@ from collections.abc import Iterator
 
 from leadloom.llm.html_blocks import Features, measured_blocks
 
-FILLINGS_PER_LAYOUT = 20
+FILLINGS_PER_LAYOUT = 30
+OMITTED_SHARE = 0.15
 LAYOUTS = (
     "<header>{brand}<nav>{menu}</nav></header><main><article>{headline}{body}</article></main><footer>{legal}</footer>",
     "<article>{headline}<div>{bar}</div>{body}<div class=related>{label}{teasers}</div>{body}</article>{teasers}",
@@ -28,7 +29,15 @@ LAYOUTS = (
     <tr><td colspan=2>{legal}</td></tr></table>""",
     "{brand}{menu}{headline}{body}{label}{teasers}<p>{bar}</p><p>{legal}</p>",
     "<p>{bar}</p><hr>{headline}{lines}<hr><p>{bar}</p><p>{legal}</p>",
+    """{bar}<p>{note}</p>{menu}{headline}{body}{bar}{passage}{teasers}<p>{note}</p>{bar}<p>{note}</p>{menu}
+    <p>{legal}</p>""",
+    "{menu}<p>{note}</p>{bar}{passage}{teasers}<p>{note}</p>{bar}<p>{legal}</p>",
+    "<nav>{menu}</nav><article>{headline}{menu}{snippet}{teasers}{snippet}</article>",
+    "<header>{menu}</header><article>{snippet}{body}</article>",
+    "<div>{menu}</div><div>{snippet}{body}</div><div>{bar}</div>",
+    "<div>{menu}</div><div>{headline}{menu}{snippet}{teasers}{snippet}</div><div>{bar}<p>other.</p></div>",
     "<nav>{menu}</nav>{headline}{body}{form}<footer>{legal}</footer>",
+    "{menu}{headline}{body}{menu}<p>{legal}</p>",
     "{headline}{body}",
     "{body}",
 )
@@ -38,10 +47,14 @@ def example_blocks() -> Iterator[tuple[Features, bool]]:
     """The features of every block of every example page, and whether the block is main text."""
     draw = random.Random(0)
     for layout in LAYOUTS * FILLINGS_PER_LAYOUT:
-        page = re.sub(r"\{(\w+)\}", lambda slot: _part(slot[1], draw), layout)
+        page = re.sub(r"\{(\w+)\}", lambda slot: _optional(_part(slot[1], draw), draw), layout)
         yield from ((features, "story" in text) for text, features in measured_blocks(page))
 
 
+def _optional(part: str, draw: random.Random) -> str:
+    return part if "story" in part or draw.random() >= OMITTED_SHARE else ""
+
+
 def _part(name: str, draw: random.Random) -> str:
     def words(word: str, fewest: int, most: int) -> str:
         return " ".join([word] * round(fewest * (most / fewest) ** draw.random()))
@@ -52,24 +65,30 @@ def _part(name: str, draw: random.Random) -> str:
     def several(piece, fewest: int, most: int, between: str = "") -> str:
         return between.join(piece() for _ in range(draw.randint(fewest, most)))
 
+    def subheading(word: str) -> str:
+        return "<h{0}>{1}</h{0}>".format(draw.randint(2, 5), words(word, 1, 6))
+
     def sentence() -> str:
         return words("story", 1, 120) + draw.choice(["", ".", ".", "."])
 
-    def passage() -> str:
+    def paragraph() -> str:
         cited = f"<p>{words('story', 1, 12)} <a href=/source>{words('story', 1, 8)}</a> {words('story', 1, 12)}</p>"
         listed = f"<ul>{several(lambda: '<li>' + words('story', 1, 12), 2, 4)}</ul>"
-        headed = f"<h2>{words('story', 1, 6)}</h2><p>{words('story', 10, 90)}.</p>"
+        headed = f"{subheading('story')}<p>{words('story', 10, 90)}.</p>"
         return draw.choice([cited, cited.replace("</p>", ".</p>"), listed, headed, *[f"<p>{sentence()}</p>"] * 6])
 
     parts = {
         "headline": lambda: f"<h1>{words('story', 1, 12)}</h1>",
-        "body": lambda: f"<p>{words('story', 8, 120)}.</p>{several(passage, 0, 7)}",
+        "body": lambda: f"<p>{words('story', 8, 120)}.</p>{several(paragraph, 0, 7)}",
+        "passage": lambda: several(lambda: f"<p>{words('story', 14, 120)}.</p>", 1, 3),
+        "snippet": lambda: f"<p>{sentence()}</p>",
+        "note": lambda: words("other", 1, 7) + draw.choice(["", ":", "."]),
         "lines": lambda: f"{words('story', 15, 120)}.<br><br>{several(sentence, 1, 6, '<br>')}",
         "brand": lambda: f"<div>{draw.choice([link(3), words('other', 1, 3)])}</div>",
         "menu": lambda: f"<ul>{several(lambda: '<li>' + link(3), 3, 7)}</ul>",
         "bar": lambda: several(lambda: link(2), 2, 6, " | "),
         "teasers": lambda: f"<ul>{several(lambda: '<li>' + link(12), 2, 5)}</ul>",
-        "label": lambda: f"<h3>{words('other', 1, 3)}</h3>",
+        "label": lambda: subheading("other"),
         "blurb": lambda: f"{words('other', 3, 50)}.",
         "byline": lambda: f"other {link(2)} other",
         "legal": lambda: f"{words('other', 3, 10)} {draw.choice(['', link(2)])}",

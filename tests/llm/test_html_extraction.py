@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadloom.llm import queries
+from leadloom.llm.__main__ import main
 from leadloom.llm.html_blocks import measured_blocks
 from leadloom.llm.html_examples import example_blocks
 from leadloom.llm.html_extraction import extract_main_text, fit_block_classifier, label_blocks, main_text
@@ -46,6 +47,20 @@ def test_unseen_layouts_give_the_article(layout):
     assert main_text(f"<title>{TITLE} | Bay Post</title>{LAYOUTS[layout]}", TREE).split("\n") == ARTICLE
 
 
+def test_without_containers_length_and_linked_neighbours_decide():
+    page = f"{MENU}<p>Most read today</p>{MENU}<p>{LONG}</p>{MENU}<p>More from us.</p>{MENU}"
+    assert main_text(page, TREE) == LONG
+
+
+def test_a_declared_article_keeps_its_short_blocks_between_links():
+    assert main_text(f"{MENU}<article><h1>{TITLE}</h1>{MENU}<p>Yes</p></article>", TREE) == f"{TITLE}\nYes"
+
+
+def test_the_command_writes_the_result(spark, sample_folder, tmp_path):
+    main(["page-main-texts", f"--tables={sample_folder}", f"--output={tmp_path}/texts"])
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == queries.read(spark, sample_folder, "pages").count()
+
+
 def test_the_query_returns_exactly_the_articles_of_the_sample(spark, sample_folder):
     expected = []
     for page_id, url, page in tuples(queries.read(spark, sample_folder, "pages")):
