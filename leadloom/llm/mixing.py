@@ -1,7 +1,6 @@
 """Mixing a corpus to target shares of sources, languages and topics by iterative proportional fitting."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +11,10 @@ from leadloom.llm.learning import uniform
 from leadloom.session import materialize
 
 Target = Mapping[str | None, float] | float
+Totals = Callable[[DataFrame, str, Column], DataFrame]
 
 SWEEPS_PER_JOB = 8
-CELLS_PER_TASK = 500_000
+FEW_CELLS = 200_000
 
 # Cues for a coarse topic in corpora that carry none. The first topic with a cue in the text applies.
 TOPIC_CUES = {
@@ -65,33 +65,47 @@ def rake(
 
     A sweep scales the probabilities to each column's targets in turn and holds them at 1. Sweeps end when one
     moves no probability by `tolerance`. A category with too few tokens for its target is taken whole, and where
-    targets contradict each other the last column's prevail. Cells without tokens are left out.
+    targets contradict each other the last column's prevail. Cells without tokens are left out. Up to
+    `FEW_CELLS` cells are raked in one task, and more by grouped sums and joins, with the same result.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs at least one target and a token share above 0 and at most 1")
     cells = materialize(cells.where("tokens > 0"))
-    tasks = max(1, math.ceil(cells.count() / CELLS_PER_TASK))
-    fitted = _with_goals(cells.coalesce(tasks), targets, token_share).withColumn("probability", F.lit(token_share))
-    for _ in range(math.ceil(max_sweeps / SWEEPS_PER_JOB)):
-        for _ in range(SWEEPS_PER_JOB):
-            fitted = _sweep(fitted, list(targets))
-        fitted = materialize(fitted).coalesce(tasks)
-        if fitted.where(F.abs(F.col("probability") - F.col("_before")) >= tolerance).isEmpty():
-            break
-    return fitted.drop("_goals", "_before")
-
-
-def _with_goals(cells: DataFrame, targets: Mapping[str, Target], token_share: float) -> DataFrame:
+    few = cells.count() <= FEW_CELLS
+    with_total = _total_in_one_task if few else _total_by_join
+    fitted = _with_goals(cells, targets, token_share, with_total).withColumn("probability", F.lit(token_share))
+    for sweep in range(1, max_sweeps + 1):
+        fitted = _sweep(fitted, list(targets), with_total)
+        if not few or sweep % SWEEPS_PER_JOB == 0:
+            fitted = materialize(fitted)
+            if fitted.where(F.abs(F.col("probability") - F.col("_before")) >= tolerance).isEmpty():
+                break
+    return fitted.select(*cells.columns, "probability")
+
+
+def _total_in_one_task(cells: DataFrame, category: str, value: Column) -> DataFrame:
+    """Add `_total`, the sum of `value` over each cell's category. Without a shuffle, many sweeps fit in one job."""
+    return cells.coalesce(1).withColumn("_total", F.sum(value).over(Window.partitionBy(category)))
+
+
+def _total_by_join(cells: DataFrame, category: str, value: Column) -> DataFrame:
+    """The same for any number of cells, of which one language or topic may hold most."""
+    identity = [name for name, kind in cells.dtypes if kind != "double"]
+    keyed = cells.withColumns({"_category": F.struct(category), "_cell": F.xxhash64(*identity)})
+    totals = keyed.groupBy("_category").agg(F.sum(value).alias("_total"))
+    return attach(keyed, totals, "_category", spread="_cell").drop("_category", "_cell")
+
+
+def _with_goals(cells: DataFrame, targets: Mapping[str, Target], token_share: float, with_total: Totals) -> DataFrame:
     """Give each cell, for every column, the number of tokens wanted from its category."""
-    margins = [F.sum("tokens").over(Window.partitionBy(name)) for name in targets]
-    weights = [_weight(F.col(name), margin, target) for (name, target), margin in zip(targets.items(), margins)]
-    weighed = cells.withColumns({"_margins": F.array(*margins), "_goals": F.array(*weights)})
-    axes = range(len(targets))
-    total, *sums = weighed.agg(
-        F.sum("tokens"), *(F.sum(F.col("_goals")[axis] * F.col("tokens") / F.col("_margins")[axis]) for axis in axes)
-    ).first()
-    goals = (F.col("_goals")[axis] * (token_share * total / sums[axis] if sums[axis] else 0.0) for axis in axes)
-    return weighed.withColumn("_goals", F.array(*goals)).drop("_margins")
+    tokens, goals = F.col("tokens"), [f"_goal_{name}" for name in targets]
+    for goal, (name, target) in zip(goals, targets.items()):
+        weight = _weight(F.col(name), F.col("_total"), target)
+        share_of_weight = weight * tokens / F.col("_total")
+        cells = with_total(cells, name, tokens).withColumns({goal: weight, f"{goal}_share": share_of_weight})
+    total, *weights = cells.agg(F.sum(tokens), *(F.sum(f"{goal}_share") for goal in goals)).first()
+    scales = (token_share * total / weight if weight else 0.0 for weight in weights)
+    return cells.withColumns({goal: F.col(goal) * scale for goal, scale in zip(goals, scales)})
 
 
 def _weight(category: Column, tokens: Column, target: Target) -> Column:
@@ -101,10 +115,11 @@ def _weight(category: Column, tokens: Column, target: Target) -> Column:
     return F.coalesce(*named, F.lit(0.0))
 
 
-def _sweep(cells: DataFrame, columns: list[str]) -> DataFrame:
-    cells = cells.withColumn("_before", F.col("probability"))
-    for axis, name in enumerate(columns):
-        drawn = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(name))
-        scale = F.coalesce(F.try_divide(F.col("_goals")[axis], drawn), F.lit(0.0))
-        cells = cells.withColumn("probability", F.least(F.col("probability") * scale, F.lit(1.0)))
+def _sweep(cells: DataFrame, columns: list[str], with_total: Totals) -> DataFrame:
+    probability = F.col("probability")
+    cells = cells.withColumn("_before", probability)
+    for name in columns:
+        scale = F.coalesce(F.try_divide(f"_goal_{name}", "_total"), F.lit(0.0))
+        drawn = with_total(cells, name, F.col("tokens") * probability)
+        cells = drawn.withColumn("probability", F.least(probability * scale, F.lit(1.0)))
     return cells

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadloom.llm import mixing, queries
-from tests.support import plan_of, table, tuples
+from tests.support import assert_same_rows, plan_of, table, tuples
 
 CELLS = "source string, lang string, tokens long"
 DOCS = "doc_id long, text string, source string, lang string, cell string, probability string"
@@ -30,6 +30,13 @@ def test_a_scarce_category_is_taken_whole_and_an_unnamed_one_not_at_all(spark):
     assert tuples(raked, "source", "probability") == [("big", pytest.approx(0.5)), ("other", 0.0), (None, 1.0)]
 
 
+def test_many_cells_are_raked_like_few(spark, monkeypatch):
+    cells = table(spark, CELLS, [("a", "en", 900), ("a", None, 50), (None, "en", 250), (None, None, 300)])
+    few = mixing.rake(cells, {"source": 0.0, "lang": 0.5}, 0.3, max_sweeps=2).toArrow()
+    monkeypatch.setattr(mixing, "FEW_CELLS", 3)
+    assert_same_rows(mixing.rake(cells, {"source": 0.0, "lang": 0.5}, 0.3, max_sweeps=2), few)
+
+
 def test_the_sample_meets_the_targets_when_one_source_dominates(spark):
     docs = spark.range(30_000).selectExpr(
         "id as doc_id",
