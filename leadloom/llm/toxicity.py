@@ -127,8 +127,8 @@ def fit_toxicity(
     sample = materialize(stratified_sample(labelled, max_rows))
     sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     label_bytes = F.when(F.col("label") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
-    drawn = sample.where(uniform("text", "label") * label_bytes < max_bytes / 2).toArrow()
-    drawn = drawn.sort_by([("text", "ascending"), ("label", "ascending")])
+    within_budget = F.greatest(uniform("text", "label") * label_bytes, F.octet_length("text")) < max_bytes / 2
+    drawn = sample.where(within_budget).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
     machine = fit_machine(drawn["text"].to_pylist(), drawn["label"].to_numpy() == 1, landmarks)
     scored = sorted(sample.select(machine.worst_margins("text"), "label", "weight").collect())
     margins, labels, weights = (np.array([row[field] for row in scored]) for field in range(3))
