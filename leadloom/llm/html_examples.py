@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 from leadloom.llm.html_blocks import Features, measured_blocks
 
-FILLINGS_PER_LAYOUT = 30
+FILLINGS_PER_LAYOUT = 60
 OMITTED_SHARE = 0.15
 LAYOUTS = (
     "<header>{brand}<nav>{menu}</nav></header><main><article>{headline}{body}</article></main><footer>{legal}</footer>",
@@ -38,6 +38,7 @@ LAYOUTS = (
     "<div>{menu}</div><div>{headline}{menu}{snippet}{teasers}{snippet}</div><div>{bar}<p>other.</p></div>",
     "<nav>{menu}</nav>{headline}{body}{form}<footer>{legal}</footer>",
     "{menu}{headline}{body}{menu}<p>{legal}</p>",
+    "{menu}{passage}{body}{teasers}{passage}{menu}",
     "{headline}{body}",
     "{body}",
 )
