@@ -199,7 +199,7 @@ class Page:
         return [element for element in self.containers if element.mark in marks]
 
     def _mark_furniture(self) -> None:
-        """A mark does not count on a wrapper around nearly the whole page, nor on an article's own heading."""
+        """A wrapper around nearly the whole page is no furniture. Nor is an article's heading, even as a link."""
         headings = [0, *accumulate(block.tag == "h1" for block in self.blocks)]
         parts = [
             part
@@ -210,19 +210,28 @@ class Page:
         for block, in_part, in_header, in_article in zip(self.blocks, *covers):
             own_heading = block.tag in HEADING_TAGS and (in_article or block.text == self.title)
             block.furniture = in_part or (in_header and not own_heading)
+            if own_heading and (block.tag == "h1" or block.text == self.title):
+                block.link_density = 0.0
 
     def main_container(self) -> tuple[range, int]:
         """The blocks of the page's heaviest declared article, or else of the part that reads most like one."""
-        headline = self._headline()
-        articles = self._marked("article")
-        if headline is not None:
-            articles = [article for article in articles if article.start <= headline + 1 <= article.stop]
-        if article := self._heaviest(articles):
-            return range(article.start if headline is None else min(article.start, headline), article.stop), DECLARED
-        body = self._densest(self._heaviest(self._marked("main")) or range(len(self.blocks)))
+        headline, page = self._headline(), range(len(self.blocks))
+        if article := self._declared_article(headline):
+            return article, DECLARED
+        body = container = self._densest(self._heaviest(self._marked("main")) or page)
         if headline is not None and (lead := self._lead(headline)):
-            body = range(headline, self._article_stop(lead, body))
-        return body, INFERRED if body.stop < len(self.blocks) else UNDIVIDED
+            container = body if self._goes_on(headline, lead, body) else lead
+            body = range(headline, container.stop)
+        return body, UNDIVIDED if container == page else INFERRED
+
+    def _declared_article(self, headline: int | None) -> range:
+        """The article with or right after the headline, or else one that holds a fair share of the page's text."""
+        articles = self._marked("article")
+        if headline is None:
+            return self._heaviest(articles)
+        if headed := self._heaviest([part for part in articles if part.start <= headline + 1 <= part.stop]):
+            return range(min(headed.start, headline), headed.stop)
+        return self._heaviest([part for part in articles if 3 * self._mass(part) >= self._masses[-1]])
 
     def _mass(self, part: Element | range) -> float:
         return self._masses[part.stop] - self._masses[part.start]
@@ -230,22 +239,22 @@ class Page:
     def _heaviest(self, parts: list[Element]) -> range:
         return max([range(0), *(range(part.start, part.stop) for part in parts)], key=self._mass)
 
-    def _article_stop(self, lead: range, densest: range) -> int:
-        """An article ends with the container of its opening, unless that is the whole page or a mere standfirst."""
-        if lead.stop == len(self.blocks):
-            return densest.stop if densest.stop > self._headline() + 1 else lead.stop
+    def _goes_on(self, headline: int, lead: range, densest: range) -> bool:
+        """Whether the article ends with the densest container, because its lead is the whole page or a standfirst."""
+        if len(lead) == len(self.blocks):
+            return densest.stop > headline + 1
         follows = densest.start >= lead.stop and not self._mass(range(lead.stop, densest.start))
-        outweighs = self._mass(densest) > 2 * self._mass(lead) and self.blocks[densest.start].words >= PROSE_WORDS
-        return densest.stop if follows and outweighs else lead.stop
+        outweighs = self._mass(densest) > 2 * self._mass(lead)
+        return follows and outweighs and self.blocks[densest.start].words >= PROSE_WORDS
 
     def _headline(self) -> int | None:
-        """The number of the heading that names the page: the longest one in its title, or else the first `h1`."""
+        """The number of the heading that names the page: the longest one in its title, or else the longest `h1`."""
         ranked = [
-            (block.words * (block.text in self.title), block.tag == "h1", -number)
+            (block.words * (block.text in self.title), block.tag == "h1", block.words, -number)
             for number, block in enumerate(self.blocks)
             if block.tag in HEADING_TAGS and block.mass()
         ]
-        in_title, top_level, number = max(ranked, default=(0, False, 0))
+        in_title, top_level, _, number = max(ranked, default=(0, False, 0, 0))
         return -number if in_title or top_level else None
 
     def _lead(self, headline: int) -> range:

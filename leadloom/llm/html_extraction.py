@@ -22,7 +22,9 @@ def label_blocks(html: str, main_text: str) -> Iterator[tuple[Features, bool]]:
     return ((features, text in wanted) for text, features in measured_blocks(html))
 
 
-def fit_block_classifier(rows: Iterable[tuple[Features, bool]], max_depth: int = 10, min_leaf: int = 5) -> DecisionTree:
+def fit_block_classifier(
+    rows: Iterable[tuple[Features, bool]], max_depth: int = 10, min_leaf: int = 10
+) -> DecisionTree:
     table = np.array([(*features, label) for features, label in rows], float).reshape(-1, len(Features._fields) + 1)
     return fit_tree(table[:, :-1], table[:, -1], max_depth, min_leaf)
 

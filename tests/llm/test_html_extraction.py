@@ -35,6 +35,9 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{MENU}<td><h2>{TITLE}</h2>{BODY}<td>{NOTICE}<tr><td colspan=3>© Bay Post</table>""",
     "flat": f"{MENU}<h1>{TITLE}</h1>{BODY}</p>{MENU}<p>© Bay Post</p>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div><h1>{TITLE}</h1>{BODY}</div><div>{NOTICE}</div></form>",
+    "linked heading": f"""<div><h1>Bay Post</h1>{MENU}</div><p>{NOTICE}</p>
+        <article><h1><a href=/tides>{TITLE}</a></h1>{BODY}</article>""",
+    "heading apart": f"<div>{MENU}</div><h1>{TITLE}</h1><div>{BODY}</div><div>{NOTICE}</div>",
     "sections": f"""<div>{MENU}</div><div role=main><h1>{TITLE}</h1><section>
         {BODY.replace("<h2>", "</section><section><h2>")}</section><form><p>{NOTICE}</form></div><div>{NOTICE}</div>""",
 }
