@@ -22,9 +22,16 @@ from leadloom.session import scratch_folder
 # Exponents that flatten the natural token shares, most of all those of the sources, and the share of tokens kept.
 MIXTURE_TARGETS = {"topic": 0.9, "lang": 0.7, "source": 0.5}
 MIXTURE_TOKEN_SHARE = 0.5
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table. Unless the session has its own limit, text will go to Python in batches of `BATCH_BYTES`.
+
+    Both sides hold several copies of a batch, which at Spark's default takes hundreds of megabytes per executor.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
