@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # The odd number nearest to 2**64 over the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -77,3 +78,14 @@ def decode_varints(data: bytes) -> np.ndarray:
         wide = np.flatnonzero(widths > back)
         values[wide] = values[wide] << 7 | encoded[ends[wide] - back] & 127
     return values
+
+
+def split_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of an array between neighbouring `bounds`."""
+    offsets = pa.py_buffer((bounds * data.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def join_bytes(values: pa.Array | pa.ChunkedArray) -> bytes:
+    """Binary values end to end."""
+    return b"".join(values.drop_null().to_numpy(zero_copy_only=False))

@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from leadloom.llm.arrays import scramble
+from leadloom.llm.arrays import GOLDEN, scramble
+
+KEYS_PER_STEP = 4096
 
 
 class LogFrequencyCode(NamedTuple):
@@ -24,8 +26,8 @@ class LogFrequencyCode(NamedTuple):
         bits = np.zeros(8 * math.ceil(max(64, levels.sum() * self.probes / math.log(2)) / 8), bool)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for probe in range(self.probes):
-                bits[self._places(keys, level, probe, len(bits))] = True
+            for start in range(0, len(keys), KEYS_PER_STEP):
+                bits[self._places(keys[start : start + KEYS_PER_STEP], level, len(bits))] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
     def estimate(self, encoded: bytes, keys: np.ndarray) -> np.ndarray:
@@ -33,12 +35,21 @@ class LogFrequencyCode(NamedTuple):
         bits, counts = np.frombuffer(encoded, np.uint8), np.zeros(len(keys))
         present, level = np.arange(len(keys)), 1
         while len(present) and self.base ** (level - 1) < 2**63:
-            for probe in range(self.probes):
-                places = self._places(keys[present], level, probe, 8 * len(bits))
-                present = present[np.flatnonzero(bits[places >> 3] >> (places & 7).astype(np.uint8) & 1)]
+            steps = (present[start : start + KEYS_PER_STEP] for start in range(0, len(present), KEYS_PER_STEP))
+            present = np.concatenate([step[self._holds(bits, keys[step], level)] for step in steps])
             counts[present] = (math.ceil(self.base ** (level - 1)) + math.ceil(self.base**level) - 1) / 2
             level += 1
         return counts
 
-    def _places(self, keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-        return ((scramble(keys + (level * self.probes + probe)) >> 32) * size >> 32).view(np.int64)
+    def _holds(self, bits: np.ndarray, keys: np.ndarray, level: int) -> np.ndarray:
+        places = self._places(keys, level, 8 * len(bits))
+        return np.bitwise_and.reduce(bits.take(places >> 3) >> (places.astype(np.uint8) & 7)) & 1 == 1
+
+    def _places(self, keys: np.ndarray, level: int, size: int) -> np.ndarray:
+        """One row of bit positions per probe, by multiply-shift hashing of the key at this level."""
+        multipliers = scramble(np.arange(1, self.probes + 1, dtype=np.uint64) * GOLDEN)[:, None] | 1
+        places = multipliers * scramble(keys + level)
+        places >>= 32
+        places *= size
+        places >>= 32
+        return places.view(np.int64)

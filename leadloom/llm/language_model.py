@@ -11,12 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from leadloom.llm.arrays import GOLDEN, decode_varints, encode_varints, find_sorted, run_starts, scramble
+from leadloom.llm.arrays import (
+    GOLDEN, decode_varints, encode_varints, find_sorted, join_bytes, offsets_of, run_starts, scramble, split_bytes,
+)
 from leadloom.llm.bloom import LogFrequencyCode
 from leadloom.llm.words import BLOCK_BYTES, split_words, text_blocks
 from leadloom.session import materialize
@@ -27,7 +30,6 @@ MIN_SHARDS = 64
 TEXT_BYTES_PER_SHARD = 24 << 20
 MERGE_BYTES = 32 << 20
 BROADCAST_PIECE_BYTES = 8 << 20
-PIECE = pa.schema({"shard": pa.int64(), "order": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 PIECE_SCHEMA = "shard long, order long, keys binary, counts binary"
 SHARD_SCHEMA = "shard long, words binary, word_counts binary, ngrams binary, tokens long"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -116,34 +118,41 @@ def _text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The stretch of sorted keys that belongs to each shard."""
-    numbers = (keys >> 32) * shards >> 32
-    starts = run_starts(numbers).tolist()
-    return ((int(numbers[start]), slice(start, stop)) for start, stop in zip(starts, [*starts[1:], len(keys)]))
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards to which some sorted keys belong, and the bounds between their stretches."""
+    numbers = ((keys >> 32) * shards >> 32).view(np.int64)
+    starts = run_starts(numbers)
+    return numbers[starts], np.append(starts, len(keys))
 
 
-def _count_block(texts: pa.Array, order: int, shards: int) -> pa.RecordBatch:
+def _count_block(texts: pa.Array, order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """One piece per order and shard, with the block's distinct keys and their counts."""
     places, keys = ngram_keys(texts, order)
-    pieces = []
     for n, ending_here in enumerate(keys, 1):
         distinct, counts = np.unique(ending_here[places >= n - 2], return_counts=True)
-        for shard, part in _by_shard(distinct, shards):
-            pieces.append((shard, n, distinct[part].tobytes(), encode_varints(counts[part])[0].tobytes()))
-    return pa.record_batch([list(column) for column in zip(*pieces)], schema=PIECE)
+        (numbers, bounds), (encoded, offsets) = _by_shard(distinct, shards), encode_varints(counts)
+        packed = {"keys": split_bytes(distinct, bounds), "counts": split_bytes(encoded, offsets[bounds])}
+        yield pa.record_batch({"shard": numbers, "order": np.full(len(numbers), n), **packed})
 
 
 def _count_blocks(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"]):
-            yield _count_block(batch["text"][block], order, shards)
+            yield from _count_block(batch["text"][block], order, shards)
+
+
+def _words_and_ngrams(pieces: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.RecordBatch | pa.Table, np.ndarray]]:
+    """The pieces of order 1 and then the others, each with all their keys."""
+    single = pieces["order"].to_numpy() == 1
+    for part in (pieces.filter(single), pieces.filter(~single)):
+        yield part, np.frombuffer(join_bytes(part["keys"]), np.uint64)
 
 
 def _build_shard(shard: int, pieces: Iterator[pa.RecordBatch], code: LogFrequencyCode) -> pa.RecordBatch:
     words, ngrams = Tally(), Tally()
-    for piece in (piece for batch in pieces for piece in batch.to_pylist()):
-        tally = words if piece["order"] == 1 else ngrams
-        tally.add(np.frombuffer(piece["keys"], np.uint64), decode_varints(piece["counts"]))
+    for batch in pieces:
+        for tally, (part, keys) in zip((words, ngrams), _words_and_ngrams(batch)):
+            tally.add(keys, decode_varints(join_bytes(part["counts"])))
     keys, counts = words.totals()
     return pa.record_batch(
         {
@@ -189,16 +198,15 @@ def _score_block(
     docs: pa.RecordBatch,
     model: BloomLanguageModel,
     smoothing: Smoothing,
-    ask: Callable[[int, int, np.ndarray], np.ndarray],
+    counts_of: Callable[[int, np.ndarray], np.ndarray],
 ) -> pa.RecordBatch:
-    """`ask(shard, order, keys)` gives counts. No n-gram outnumbers its parts, which undoes most false positives."""
+    """`counts_of` takes an order and sorted keys. No n-gram outnumbers its parts, which undoes many false positives."""
     places, keys = ngram_keys(docs["text"], model.order)
 
     def look_up(n: int) -> np.ndarray:
         distinct, inverse = np.unique(keys[n - 1][places >= n - 2], return_inverse=True)
-        answers = [ask(shard, n, distinct[part]) for shard, part in _by_shard(distinct, model.shard_count)]
         counts = np.zeros(len(places))
-        counts[places >= n - 2] = np.concatenate([[], *answers])[inverse]
+        counts[places >= n - 2] = counts_of(n, distinct)[inverse]
         return counts
 
     word_counts = counts = look_up(1)
@@ -240,12 +248,15 @@ def _score_by_broadcast(
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {number: shard for piece in pieces for number, shard in piece.value.items()}
 
-        def ask(shard: int, order: int, keys: np.ndarray) -> np.ndarray:
-            return _shard_counts(held.get(shard), order, keys, model.code)
+        def counts_of(order: int, keys: np.ndarray) -> np.ndarray:
+            (numbers, bounds), counts = _by_shard(keys, model.shard_count), np.empty(len(keys))
+            for number, start, stop in zip(numbers, bounds, bounds[1:]):
+                counts[start:stop] = _shard_counts(held.get(number), order, keys[start:stop], model.code)
+            return counts
 
         for batch in batches:
             for block in text_blocks(batch["text"]):
-                yield _score_block(batch[block], model, smoothing, ask)
+                yield _score_block(batch[block], model, smoothing, counts_of)
 
     scores = materialize(texts.mapInArrow(score_partition, SCORE_SCHEMA))
     for piece in pieces:
@@ -261,21 +272,22 @@ def _score_by_shuffle(
     lanes = math.ceil(model.order * text_bytes / TEXT_BYTES_PER_SHARD / model.shard_count)
 
     def ask(docs: pa.Table) -> pa.Table:
-        pieces = pa.table(_count_block(docs["text"].combine_chunks(), model.order, model.shard_count))
+        pieces = pa.Table.from_batches(_count_block(docs["text"].combine_chunks(), model.order, model.shard_count))
         return pieces.append_column("block", pa.repeat(docs["block"][0], len(pieces)))
 
     def answer(pieces: pa.Table, stored: pa.Table) -> pa.Table:
-        shard = next(iter(stored.to_pylist()), None)
-        counts = [
-            _shard_counts(shard, piece["order"], np.frombuffer(piece["keys"], np.uint64), model.code).tobytes()
-            for piece in pieces.to_pylist()
-        ]
-        return pieces.select(["block", "shard", "order"]).append_column("counts", pa.array(counts, pa.binary()))
+        shard, answers = next(iter(stored.to_pylist()), None), []
+        for order, (part, keys) in enumerate(_words_and_ngrams(pieces), 1):
+            bounds = offsets_of(pc.binary_length(part["keys"]).to_numpy()) // keys.itemsize
+            counts = split_bytes(_shard_counts(shard, order, keys, model.code), bounds)
+            answers.append(part.select(["block", "shard", "order"]).append_column("counts", counts))
+        return pa.concat_tables(answers)
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = {(row["shard"], row["order"]): np.frombuffer(row["counts"]) for row in answers.to_pylist()}
-        batch = docs.combine_chunks().to_batches()[0]
-        scores = _score_block(batch, model, smoothing, lambda shard, order, keys: counts[shard, order])
+        def counts_of(order: int, keys: np.ndarray) -> np.ndarray:
+            return np.frombuffer(join_bytes(answers.filter(pc.field("order") == order).sort_by("shard")["counts"]))
+
+        scores = _score_block(docs.combine_chunks().to_batches()[0], model, smoothing, counts_of)
         return pa.table(scores).append_column("count", docs["count"])
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(text_bytes / BLOCK_BYTES)))

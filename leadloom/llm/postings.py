@@ -15,7 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import decode_varints, encode_varints, expand_ranges, offsets_of, slices_within
+from leadloom.llm.arrays import (
+    decode_varints, encode_varints, expand_ranges, join_bytes, offsets_of, slices_within, split_bytes,
+)
 from leadloom.llm.joins import bounded_blocks
 from leadloom.llm.words import ALPHANUMERIC, Words, split_words, text_blocks
 from leadloom.operators.combine import stack
@@ -90,9 +92,7 @@ def _invert(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[p
         gaps = np.diff(positions, prepend=0)
         gaps[bounds[:-1]] = positions[bounds[:-1]]
         encoded, offsets = encode_varints(gaps)
-        buffers = [None, pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(encoded)]
-        lists = pa.Array.from_buffers(pa.binary(), len(occurrences), buffers)
-        nothing = pa.nulls(len(occurrences), pa.list_(pa.int64()))
+        lists, nothing = split_bytes(encoded, offsets[bounds]), pa.nulls(len(occurrences), pa.list_(pa.int64()))
         yield _index_rows(segment, [DOCUMENT_LIST], [0], [b""], [docs["doc_id"].to_pylist()], [words.sizes()])
         yield _index_rows(segment, words.vocabulary, occurrences, lists, nothing, nothing)
 
@@ -125,7 +125,7 @@ class Postings(NamedTuple):
         rows = rows.take(pc.index_in(vocabulary, rows["term"].cast(vocabulary.type)))
         occurrences = pc.fill_null(rows["occurrences"], 0).to_numpy()
         bounds, terms = offsets_of(occurrences), np.repeat(np.arange(len(vocabulary)), occurrences)
-        running = offsets_of(decode_varints(b"".join(rows["positions"].drop_null().to_pylist())))
+        running = offsets_of(decode_varints(join_bytes(rows["positions"])))
         keys = _posting_keys(terms, running[1:] - running[bounds][terms])
         return cls(np.append(keys, np.iinfo(np.int64).max), bounds)
 
