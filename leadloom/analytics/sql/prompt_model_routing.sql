@@ -1,5 +1,7 @@
 with replies as (
-    select request_id, try(json(reply_text)) as reply from prompt_model_replies where call_status = 'ok'
+    -- DuckDB lets a trailing comma pass, which JSON does not.
+    select request_id, try(json(reply_text)) as reply from prompt_model_replies
+    where call_status = 'ok' and not regexp_matches(regexp_replace(reply_text, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[}\]]')
 ), fields as (
     select request_id, field.key, arg_max(field.value, field.id) as value
     from replies, json_each(reply) as field

@@ -66,6 +66,8 @@ REPLIES = [
     '{"template_key": "Pipeline Velocity"} as asked',
     '[{"template_key": "Pipeline Velocity"}]',
     '{"Template_Key": "Pipeline Velocity"}',
+    '{"template_key": "Pipeline Velocity",}',
+    '{"template_key": "Pipeline Velocity", "explanation": "not ,}"}',
     "",
     None,
 ]
