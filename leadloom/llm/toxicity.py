@@ -64,28 +64,41 @@ class SpanMachine(NamedTuple):
 
         @F.arrow_udf("array<double>")
         def worst_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known: dict[str, float] = {}
+            memo = MarginMemo(self)
             for texts in batches:
-                rows = [row for block in text_blocks(texts) for row in self._worst(texts[block], known)]
+                rows = [row for block in text_blocks(texts) for row in _worst_margins(texts[block], memo)]
                 yield pa.array(rows, pa.list_(pa.float64()))
 
         return worst_margins(F.make_valid_utf8(text))
 
-    def _worst(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
-        if len(known) > REMEMBERED_SPANS:
-            known.clear()
-        spans = find_spans(texts)
-        strings = spans.strings.to_numpy(zero_copy_only=False)
-        new = [string for string in strings if string not in known]
-        known.update(zip(new, self.margins(new).round(9).tolist()))
-        margins = np.fromiter(map(known.get, strings), float, len(strings))[spans.codes]
-        raised = np.flatnonzero(margins > -1)
-        raised = raised[np.lexsort((-margins[raised], spans.owners[raised]))]
-        places = places_in_runs(spans.owners[raised])
-        raised, places = raised[places < WORST_SPANS], places[places < WORST_SPANS]
-        worst = np.full((len(texts), WORST_SPANS), -1.0)
-        worst[spans.owners[raised], places] = margins[raised]
-        return np.tanh(worst)
+
+class MarginMemo:
+    """Spares a task from evaluating the kernel again for the first `REMEMBERED_SPANS` distinct spans that it meets."""
+
+    def __init__(self, machine: SpanMachine):
+        self._machine, self._spans, self._margins = machine, pa.array([], pa.large_string()), np.empty(0)
+
+    def margins(self, spans: pa.Array) -> np.ndarray:
+        places = pc.fill_null(pc.index_in(spans, self._spans), -1).to_numpy()
+        new, margins = spans.filter(places < 0), np.empty(len(spans))
+        margins[places >= 0] = self._margins[places[places >= 0]]
+        margins[places < 0] = self._machine.margins(new.to_numpy(zero_copy_only=False)).round(9)
+        if len(self._spans) < REMEMBERED_SPANS:
+            self._spans = pa.concat_arrays([self._spans, new])
+            self._margins = np.append(self._margins, margins[places < 0])
+        return margins
+
+
+def _worst_margins(texts: pa.Array, memo: MarginMemo) -> np.ndarray:
+    spans = find_spans(texts)
+    margins = memo.margins(spans.strings)[spans.codes]
+    raised = np.flatnonzero(margins > -1)
+    raised = raised[np.lexsort((-margins[raised], spans.owners[raised]))]
+    places = places_in_runs(spans.owners[raised])
+    raised, places = raised[places < WORST_SPANS], places[places < WORST_SPANS]
+    worst = np.full((len(texts), WORST_SPANS), -1.0)
+    worst[spans.owners[raised], places] = margins[raised]
+    return np.tanh(worst)
 
 
 class ToxicityModel(NamedTuple):
