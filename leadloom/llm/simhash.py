@@ -73,9 +73,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, from each of the `near_duplicate_groups`: that with the smallest `doc_id`."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance, divided_groups)
-    kept = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count())
-    single = attach(docs, kept.where("count = 1").select("doc_id"), "doc_id", "semi")
-    repeated = attach(docs, kept.where("count > 1").select("doc_id"), "doc_id", "semi")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.expr("bool_or(doc_id = component_id) as kept"))
+    special = materialize(ids.where("not kept or rows > 1"))
+    single = attach(docs.where("doc_id is not null"), special.select("doc_id"), "doc_id", "anti")
+    repeated = attach(docs, special.where("kept").select("doc_id"), "doc_id", "semi")
     return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
