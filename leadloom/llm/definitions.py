@@ -18,18 +18,18 @@ qualify rank <= 5
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
 with split as (
-    select doc_id, source, string_split(text, chr(10)) as parts from documents where text != ''
+    select doc_id, source, md5(text) as page, string_split(text, chr(10)) as parts from documents where text != ''
 ), lines as (
     select *, regexp_replace(line, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') as bare
-    from (select doc_id, source, unnest(parts) as line, generate_subscripts(parts, 1) as place from split)
+    from (select doc_id, source, page, unnest(parts) as line, generate_subscripts(parts, 1) as place from split)
 ), sites as (
-    select source, count(*) as pages from documents group by source
+    select source, count(*) as pages from (select distinct source, text from documents) group by source
 ), boilerplate as (
     select lines.source, bare
     from lines join sites on lines.source is not distinct from sites.source
     where bare != ''
     group by lines.source, bare, pages
-    having count(distinct doc_id) >= 4 and count(distinct doc_id) / pages > 0.05
+    having count(distinct page) >= 4 and count(distinct page) / pages > 0.05
 ), cleaned as (
     select doc_id, coalesce(string_agg(line, chr(10) order by place) filter (boilerplate.bare is null), '') as kept,
            count(*) as n_lines, count(boilerplate.bare) as n_removed

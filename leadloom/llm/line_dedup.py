@@ -18,10 +18,11 @@ def remove_boilerplate_lines(
     hash without their outer white space. A line counts once per page and is removed wherever it stands. Blank
     lines stay, and so do the order and spelling of all that remains.
 
-    A page is a distinct (`doc_id`, host, `text`): repeated rows count once and are each rewritten. Null hosts
-    form one host. Null text stays null and empty text empty; both are pages of no lines. A page of nothing but
-    boilerplate becomes empty. Other columns pass through, unless they have one of the two added names. An empty
-    table gives an empty result.
+    A page is a distinct text of a host. Copies and repeated rows count once and are each rewritten, so an article
+    served under many addresses neither becomes boilerplate nor hides that of the other pages. Null hosts form one
+    host. Null text stays null and empty text empty; both are pages of no lines. A page of nothing but boilerplate
+    becomes empty. Other columns pass through, unless they have one of the two added names. An empty table gives
+    an empty result.
     """
     site = F.xxhash64(host)
     page = F.struct("doc_id", F.xxhash64(site, "text").alias("content"))
@@ -41,8 +42,9 @@ def _hashed_lines(pages: DataFrame) -> DataFrame:
 
 
 def _boilerplate(lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    totals = lines.where("position = 0").groupBy("site").agg(F.count_distinct("page").alias("site_pages"))
-    counts = lines.where("line is not null").groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
+    pages = F.count_distinct("page.content")
+    totals = lines.where("position = 0").groupBy("site").agg(pages.alias("site_pages"))
+    counts = lines.where("line is not null").groupBy("site", "line").agg(pages.alias("pages"))
     repeated = attach(counts.where(F.col("pages") >= min_pages), totals, "site", spread="line")
     return repeated.where(F.col("pages") / F.col("site_pages") > max_ratio).select("line")
 

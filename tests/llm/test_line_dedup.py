@@ -34,6 +34,13 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio_of_its_own_host(spark, join
     assert tuples(cleaned, "doc_id", "text") == [(page[0], page[3]) for page in pages]
 
 
+def test_copies_neither_become_boilerplate_nor_hide_it(spark):
+    texts = ["menu\nthe article"] * 200 + [f"menu\nstory {number}\nfooter" for number in range(5)]
+    docs = table(spark, DOCS, [(number, "a", text, None, None) for number, text in enumerate(texts)])
+    expected = ["the article"] * 200 + [f"story {number}" for number in range(5)]
+    assert tuples(remove_boilerplate_lines(docs, "host"), "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_text = "\n".join(map(str, range(50_000)))
     rows = [(1, "a", None), (2, "a", ""), *[(3, "a", "same")] * 3, (4, "b", long_text + "\nend"), (5, "b", long_text)]

@@ -44,5 +44,14 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert mixed < set(kept) and len(mixed) == pytest.approx(len(kept) / 2, rel=0.3)
 
 
+def test_one_whole_copy_survives_of_a_group_that_fills_a_third_of_its_source(spark):
+    draw = random.Random(1)
+    texts = [f"{prose(draw, 40)}\n{prose(draw, 40)}" for _ in range(40)]
+    rows = [(number, text, "en", "site", len(text), None, None) for number, text in enumerate(texts + texts[:1] * 20)]
+    docs = corpus_pipeline.remove_boilerplate(spark, table(spark, DOCUMENTS, rows), "")
+    kept = corpus_pipeline.remove_near_duplicates(spark, materialize(docs), "")
+    assert tuples(kept, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_empty_tables_give_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).count() == 0
