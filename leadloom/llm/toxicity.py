@@ -32,6 +32,10 @@ STEM_LENGTHS = (4, 5, 6, 7, SPAN_CHARACTERS + 1)
 WORST_SPANS = 3
 # A stem is suspect only if toxic texts use it this many times as often as clean ones.
 MIN_LIFT = 20
+WITNESSES_PER_TEXT = 5
+# The best of n innocent spans has evidence of about log n. A text's first witness needs the first multiple of that,
+# among the text's own suspects; any other needs the second, among all spans.
+FIRST_WITNESS_BAR, FURTHER_WITNESS_BAR = 1.5, 0.75
 CLEAN_SPANS_FITTED = 6000
 MARGIN_COST = 5.0
 # Asking for one more bad span must lower the share of errors by this much.
@@ -213,21 +217,25 @@ def _disguises(span: str) -> Iterator[str]:
 def _label_spans(texts: list[str], toxic: np.ndarray) -> tuple[Counter, Counter]:
     """How often each span is a witness, and how often each stands in a clean sentence.
 
-    All sentences of a clean text are clean. In a toxic text, the sentence with the most suspect span is toxic,
-    and so are the next few if the evidence against theirs is more than chance would give among so many spans.
+    All sentences of a clean text are clean. Each sentence of a toxic text puts forward its most suspect spans, and
+    is toxic if the evidence against one is more than chance would give. A toxic text without such a sentence
+    teaches nothing, so a wrong label does not turn a rare word into an insult.
     """
     sentences = [SENTENCE_BREAK.split(text) for text in texts]
     spans = find_spans(pa.array(sentences, pa.list_(pa.string())).flatten())
     parents = np.repeat(np.arange(len(texts)), [len(parts) for parts in sentences])[spans.owners]
     evidence = _evidence(spans.strings, spans.codes, parents, toxic)[spans.codes]
     suspects = np.flatnonzero(toxic[parents] & (evidence > 0))
+    suspects = suspects[np.unique(parents[suspects] << 32 | spans.codes[suspects], return_index=True)[1]]
+    rivals = np.bincount(parents[suspects])
     suspects = suspects[np.lexsort((-evidence[suspects], spans.owners[suspects]))]
-    suspects = suspects[run_starts(spans.owners[suspects])]
+    suspects = suspects[places_in_runs(spans.owners[suspects]) < WORST_SPANS]
     suspects = suspects[np.lexsort((-evidence[suspects], parents[suspects]))]
-    places = places_in_runs(parents[suspects])
-    convincing = (places < WORST_SPANS) & (evidence[suspects] > np.log1p(len(spans.strings)))
+    places, against = places_in_runs(parents[suspects]), evidence[suspects]
+    first = (places == 0) & (against > FIRST_WITNESS_BAR * np.log(rivals[parents[suspects]]))
+    further = (places < WITNESSES_PER_TEXT) & (against > FURTHER_WITNESS_BAR * np.log1p(len(spans.strings)))
     strings = spans.strings.to_numpy(zero_copy_only=False)
-    witnesses = strings[spans.codes[suspects[(places == 0) | convincing]]]
+    witnesses = strings[spans.codes[suspects[first | further]]]
     return Counter(witnesses), Counter(strings[spans.codes[~toxic[parents]]])
 
 

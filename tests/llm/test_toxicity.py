@@ -59,6 +59,16 @@ def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
     assert [row[1] for row in tuples(scored, "doc_id", "predicted")] == [1] * len(disguised) + [0] * 15
 
 
+def test_two_insults_of_one_sentence_are_both_learned_and_a_wrong_label_teaches_none(spark):
+    draw = random.Random(3)
+    mislabelled = prose(draw, 200)
+    rows = [(prose(draw, 12), 0) for _ in range(300)] + [(mislabelled, 1)]
+    rows += [(f"{prose(draw, 5)} {insults}", 1) for insults in ["nitwit", "nitwit dunce"] * 20]
+    docs = table(spark, DOCS, enumerate(["nitwit", "dunce", mislabelled]))
+    scored = score_toxicity(docs, fit_toxicity(table(spark, LABELLED, rows)))
+    assert tuples(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
+
+
 def test_odd_rows_have_their_stated_results(spark, model):
     long_text = prose(random.Random(2), 300_000)
     rows = [(1, None), (2, ""), (3, long_text), (4, f"{long_text} nitwit"), *[(5, "dunce")] * 2, (6, "xy" * 50_000)]
