@@ -6,9 +6,11 @@ harmless, and a toxic sentence holds at least one abusive span, its witness. A t
 wherever they stand.
 """
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +42,7 @@ CLEAN_SPANS_FITTED = 6000
 MARGIN_COST = 5.0
 # Asking for one more bad span must lower the share of errors by this much.
 ERRORS_PER_EXTRA_SPAN = 0.004
-REMEMBERED_SPANS = 400_000
+REMEMBERED_SPANS = 800_000
 
 
 class Spans(NamedTuple):
@@ -65,10 +67,11 @@ class SpanMachine(NamedTuple):
 
         They are floored at -1 and squashed, so that a disguised insult weighs nearly as much as a plain one.
         """
+        pickled = pickle.dumps(self)
 
         @F.arrow_udf("array<double>")
         def worst_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            memo = MarginMemo(self)
+            memo = _worker_memo(pickled)
             for texts in batches:
                 rows = [row for block in text_blocks(texts) for row in _worst_margins(texts[block], memo)]
                 yield pa.array(rows, pa.list_(pa.float64()))
@@ -77,22 +80,32 @@ class SpanMachine(NamedTuple):
 
 
 class MarginMemo:
-    """Spares a task from evaluating the kernel again for the first `REMEMBERED_SPANS` distinct spans that it meets."""
+    """Spares evaluating the kernel again for known spans. Beyond `REMEMBERED_SPANS` it starts over from the latest."""
 
     def __init__(self, machine: SpanMachine):
         self._machine, self._spans, self._margins = machine, pa.array([], pa.large_string()), np.empty(0)
 
     def margins(self, spans: pa.Array) -> np.ndarray:
-        places = pc.fill_null(pc.index_in(spans, self._spans), -1).to_numpy()
-        new, margins = spans.filter(places < 0), np.empty(len(spans))
-        margins[places >= 0] = self._margins[places[places >= 0]]
-        margins[places < 0] = self._machine.margins(new.to_numpy(zero_copy_only=False)).round(9)
-        if len(self._spans) < REMEMBERED_SPANS:
-            self._spans = pa.concat_arrays([self._spans, new])
-            self._margins = np.append(self._margins, margins[places < 0])
+        """The margins of distinct spans."""
+        places, margins = pc.fill_null(pc.index_in(self._spans, spans), -1).to_numpy(), np.full(len(spans), np.nan)
+        margins[places[places >= 0]] = self._margins[places >= 0]
+        unknown = np.isnan(margins)
+        new = spans.filter(unknown)
+        margins[unknown] = self._machine.margins(new.to_numpy(zero_copy_only=False)).round(9)
+        if len(self._spans) + len(new) > REMEMBERED_SPANS:
+            self._spans, self._margins = spans, margins
+        else:
+            known = pa.concat_arrays([self._spans, new])
+            self._spans, self._margins = known, np.append(self._margins, margins[unknown])
         return margins
 
 
+@lru_cache(maxsize=1)
+def _worker_memo(pickled_machine: bytes) -> MarginMemo:
+    """Partitions share most of their words, so a Python worker keeps one machine's memo from task to task."""
+    return MarginMemo(pickle.loads(pickled_machine))
+
+
 def _worst_margins(texts: pa.Array, memo: MarginMemo) -> np.ndarray:
     spans = find_spans(texts)
     margins = memo.margins(spans.strings)[spans.codes]

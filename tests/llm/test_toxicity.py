@@ -3,9 +3,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from leadloom.llm import queries, string_kernel
+from leadloom.llm import queries, string_kernel, toxicity
 from leadloom.llm.string_kernel import Landmarks
 from leadloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import DOCS, prose
@@ -69,6 +70,14 @@ def test_two_insults_of_one_sentence_are_both_learned_and_a_wrong_label_teaches_
     assert tuples(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
 
 
+def test_remembered_margins_equal_fresh_ones_also_after_the_memo_overflows(model, monkeypatch):
+    monkeypatch.setattr(toxicity, "REMEMBERED_SPANS", 300)
+    draw, memo = random.Random(4), toxicity.MarginMemo(model.machine)
+    for words in (100, 100, 0, 1000, 100, 100):
+        spans = toxicity.find_spans(pa.array([prose(draw, words), "nitwit" * bool(words)])).strings
+        assert memo.margins(spans) == pytest.approx(model.machine.margins(spans.to_pylist()), abs=1e-8)
+
+
 def test_odd_rows_have_their_stated_results(spark, model):
     long_text = prose(random.Random(2), 300_000)
     rows = [(1, None), (2, ""), (3, long_text), (4, f"{long_text} nitwit"), *[(5, "dunce")] * 2, (6, "xy" * 50_000)]
