@@ -39,6 +39,14 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
 
 
+def first_places(values: np.ndarray) -> np.ndarray:
+    """For each value, the place of the first one that equals it."""
+    order = np.argsort(values)
+    starts, places = run_starts(values[order]), np.empty(len(values), np.int64)
+    places[order] = np.repeat(np.minimum.reduceat(order, starts), np.diff(starts, append=len(values)))
+    return places
+
+
 def find_sorted(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of `values` the sorted `table` holds, and where it holds them."""
     places = np.searchsorted(table, values)
@@ -65,7 +73,7 @@ def encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
     while len(values):
         more = values > 127
-        encoded[places] = (values & 127) | (more << 7)
+        encoded[places] = values.astype(np.uint8) | more.view(np.uint8) << 7
         values, places = values[more] >> 7, places[more] + 1
     return encoded, offsets
 

@@ -70,3 +70,21 @@ select id as doc_id, len(words) as n_words, coalesce(hit, 0) as n_hit, coalesce(
 from texts left join totals using (id)
 where not is_item
 """
+
+REPEATED_PASSAGE_REMOVALS = r"""
+with words as (
+    select doc_id, unnest(found) as word, generate_subscripts(found, 1) as place
+    from (select doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') as found from documents)
+), windows as (
+    select *, list(word) over (partition by doc_id order by place rows between current row and 12 following) as ahead
+    from words
+), judged as (
+    select *, len(ahead) = 13 and min(doc_id) over (partition by ahead) < doc_id as repeated from windows
+), covered as (
+    select *, bool_or(repeated) over (partition by doc_id order by place rows 12 preceding) as removed from judged
+)
+select doc_id, count(word) as n_words, count(word) filter (removed) as n_removed,
+       sha256(coalesce(string_agg(word, ' ' order by place) filter (not removed), '')) as kept_sha256
+from documents left join covered using (doc_id)
+group by doc_id
+"""

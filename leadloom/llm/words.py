@@ -6,6 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import offsets_of, slices_within
 
@@ -57,3 +59,8 @@ def split_words(texts: pa.Array, table: bytes = LOWER_CASE) -> Words:
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that bound the working memory of a task."""
     return slices_within(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), block_bytes)
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, with an allowance for each row, by which a job chooses its number of shards."""
+    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
