@@ -17,6 +17,9 @@ JOBS = (
     queries.texts_without_boilerplate,
     queries.language_model_scores,
     queries.benchmark_contamination,
+    queries.repeated_passage_removals,
+    queries.spelling_variants,
+    queries.repaired_conversations,
 )
 
 

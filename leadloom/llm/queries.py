@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.clock import REPORTING_TIME
+from leadloom.functions.text import null_to_empty
 from leadloom.llm.capture_index import CaptureIndex
+from leadloom.llm.conversations import repair_conversations, repaired_turns
 from leadloom.llm.decontamination import measure_contamination
 from leadloom.llm.html_extraction import extract_main_text
 from leadloom.llm.joins import attach
@@ -14,6 +16,8 @@ from leadloom.llm.mixing import cued_topic, mix_to_targets
 from leadloom.llm.postings import PositionalIndex
 from leadloom.llm.quality import fit_quality_classifier, score_quality
 from leadloom.llm.simhash import near_duplicate_groups
+from leadloom.llm.spelling import count_words, group_variants, word_occurrences
+from leadloom.llm.substring_dedup import remove_repeated_passages
 from leadloom.llm.topk import top_k_inner_products
 from leadloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from leadloom.llm.warc import payload_digest, read_records, target_uri, write_archives
@@ -138,3 +142,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_passage_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, with a checksum of the words that stay."""
+    cut = remove_repeated_passages(read(spark, folder, "documents"), window=13)
+    single_spaced = F.trim(F.regexp_replace(null_to_empty("text"), r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every common word of the documents with the more frequent spelling that it is a variant of."""
+    return group_variants(count_words(word_occurrences(read(spark, folder, "documents"))))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(read(spark, folder, "conversations")))
