@@ -11,7 +11,7 @@ from leadloom.funnel import marts
 from leadloom.funnel.models import FunnelModels
 from leadloom.operators.ranking import ascending
 from leadloom.session import checkpoint, run_together
-from leadloom.sources.feeds import CSV_DIALECT
+from leadloom.sources.csv_files import CSV_DIALECT
 from leadloom.sources.reports import new_edition, write_report
 
 DEFAULT_TEMPLATE = "Executive Monthly Overview"

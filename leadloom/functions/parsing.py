@@ -12,25 +12,39 @@ ZONE = r"Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 MOMENT = rf"{DATE}([T ]{TIME_OF_DAY}({ZONE})?)?"
 
 
-def _cast_if(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
-
-
 def finite(number: Column) -> Column:
     """Null in place of NaN and the infinities."""
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_int(text: Column | str) -> Column:
-    return _cast_if(F.trim(text), WHOLE_NUMBER, "int")
+def _cast_sql(column: str, pattern: str, data_type: str) -> str:
+    """These readers are SQL text, so that a view in the catalog can use them too."""
+    return rf"case when trim({column}) rlike r'\A{pattern}\z' then try_cast(trim({column}) as {data_type}) end"
+
+
+def int_sql(column: str) -> str:
+    return _cast_sql(column, WHOLE_NUMBER, "int")
+
+
+def number_sql(column: str) -> str:
+    number = _cast_sql(column, NUMBER, "double")
+    return f"case when abs({number}) < double('inf') then {number} end"
+
+
+def date_sql(column: str) -> str:
+    return _cast_sql(column, DATE, "date")
+
+
+def parse_int(column: str) -> Column:
+    return F.expr(int_sql(column))
 
 
-def parse_number(text: Column | str) -> Column:
-    return finite(_cast_if(F.trim(text), NUMBER, "double"))
+def parse_number(column: str) -> Column:
+    return F.expr(number_sql(column))
 
 
-def parse_date(text: Column | str) -> Column:
-    return _cast_if(F.trim(text), DATE, "date")
+def parse_date(column: str) -> Column:
+    return F.expr(date_sql(column))
 
 
 def parse_moment(text: Column | str) -> Column:
@@ -40,5 +54,5 @@ def parse_moment(text: Column | str) -> Column:
     signed_hhmm = F.replace(tail, F.lit(":")).try_cast("int")
     offset = F.make_dt_interval(hours=(signed_hhmm / 100).cast("int"), mins=signed_hhmm % 100)
     has_offset = (tail.startswith("+") | tail.startswith("-")) & tail.contains(":")
-    wall_clock = _cast_if(text, MOMENT, "timestamp_ntz")
+    wall_clock = F.when(text.rlike(rf"\A{MOMENT}\z"), text.try_cast("timestamp_ntz"))
     return F.when(has_offset, wall_clock - offset).otherwise(wall_clock)

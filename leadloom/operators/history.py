@@ -1,6 +1,6 @@
 """Slowly changing history (type 2) from full snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -30,3 +30,10 @@ def merge_snapshot(current: DataFrame, snapshot: DataFrame, key: str, watched: S
     closed = F.when(~same & (old.valid_from < F.lit(as_of)), old.withField("valid_to", F.lit(as_of)))
     still_open = F.when(same, old).otherwise(new)
     return paired.select(F.inline(F.array(closed, still_open))).where("valid_from is not null")
+
+
+def versions_on(history: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """Each version once for every one of the dates on which it held, with that `snapshot_date`."""
+    calendar = F.lit(sorted(set(dates))).cast("array<date>")
+    held = F.filter(calendar, lambda day: (F.col("valid_from") <= day) & (day < F.coalesce("valid_to", day + 1)))
+    return history.withColumn("snapshot_date", F.explode(held))

@@ -35,6 +35,23 @@ def rate_limit(requests: DataFrame, key: str, time: str, tie_break: str, limit:
     )
 
 
+def resume_rate_limit(
+    requests: DataFrame, admitted: DataFrame, key: str, time: str, tie_break: str, limit: int, seconds: int
+) -> DataFrame:
+    """Add `accepted_in_window` and `accepted` as `rate_limit` does, after the `key` and `time` of earlier admissions.
+
+    Those take their places again ahead of all new requests. A request older than its key's latest admission is
+    counted at that admission's time, since a decision that was made cannot give way to it.
+    """
+    latest = admitted.groupBy(key).agg(F.max(time).alias("_latest"))
+    waiting = lookup(requests, latest, [key]).select(
+        *requests.columns, F.greatest(time, "_latest").alias("_counted_at"), F.struct(time, tie_break).alias("_turn")
+    )
+    both = waiting.unionByName(admitted.select(key, F.col(time).alias("_counted_at")), allowMissingColumns=True)
+    decided = rate_limit(both, key, "_counted_at", "_turn", limit, seconds)
+    return decided.where("_turn is not null").select(*requests.columns, "accepted_in_window", "accepted")
+
+
 def _with_earlier(timed: DataFrame, key: str, tie_break: str) -> DataFrame:
     """Count the requests in each one's window, and those at its own instant, one clock slot at a time.
 

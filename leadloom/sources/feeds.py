@@ -1,30 +1,20 @@
 """Readers for raw feeds: Parquet tables, CRM exports as CSV and polled events as JSON lines."""
 
-import re
 from collections import defaultdict
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from leadloom.functions.logic import first_fit
 from leadloom.functions.parsing import parse_moment
 from leadloom.functions.text import empty_to_null
 from leadloom.operators.combine import stack
 from leadloom.sources import files
+from leadloom.sources.csv_files import SPLIT_BYTES, read_csv_files
 from leadloom.sources.schemas import CRM_COLUMNS, SCHEMAS, require_columns
 
-# RFC 4180: quotes are doubled, and cells keep their padding and line breaks.
-CSV_DIALECT = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-HEADER_BYTES = 1 << 16
-HEADER_END = re.compile(rb'(?:"[^"]*"|[^"\r\n])*+(\r\n|\n|\r)')
 BROKEN_LINE = "_corrupt_record"
 
 
@@ -33,33 +23,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_crm_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_crm_export(spark: SparkSession, folder: str, name: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The export `<folder>/<name>.csv`, one file or a folder of parts, with every cell as text.
 
-    Columns are found by their header, so their order is free and extra ones are ignored. A file's rows end as its
-    header does, and line breaks of any kind within cells are kept. That makes one file one task: deliver a large
-    export in parts.
+    Columns are found by their header, so their order is free and extra ones are ignored. Line breaks of any kind
+    within cells are kept, and a file above `split_bytes` is still read in many tasks; see `csv_files`.
     """
-    path = f"{folder}/{name}.csv"
+    path, columns = f"{folder}/{name}.csv", CRM_COLUMNS[name]
     parts = spark.read.text(path).inputFiles() if files.exists(spark, path) else []
     if not parts:
         raise FileNotFoundError(f"CRM export is missing: {path}")
-    by_row_end = defaultdict(list)
-    for part in map(unquote, parts):
-        if head := files.read_head(spark, part, HEADER_BYTES):
-            header = HEADER_END.match(head)
-            by_row_end[header[1].decode() if header else "\n"].append(part)
-    if not by_row_end:
-        require_columns(name, [], CRM_COLUMNS[name])
-    return stack(_read_cells(spark, name, alike, row_end) for row_end, alike in by_row_end.items())
-
-
-def _read_cells(spark: SparkSession, name: str, parts: list[str], row_end: str) -> DataFrame:
-    header = spark.read.options(**CSV_DIALECT, lineSep=row_end).csv(parts).columns
-    require_columns(name, header, CRM_COLUMNS[name])
-    schema = StructType([StructField(column, StringType()) for column in header])
-    cells = spark.read.options(**CSV_DIALECT, lineSep=row_end).csv(parts, schema, enforceSchema=False, mode="FAILFAST")
-    return cells.select(*(empty_to_null(column).alias(column) for column in CRM_COLUMNS[name]))
+    tables = list(read_csv_files(spark, map(unquote, parts), split_bytes))
+    for header in [table.columns for table in tables] or [[]]:
+        require_columns(name, header, columns)
+    return stack(table.select(*(empty_to_null(column).alias(column) for column in columns)) for table in tables)
 
 
 def read_lead_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -79,10 +56,18 @@ def stream_feed(spark: SparkSession, path: str, name: str, files_per_batch: int
     return _typed(reader.json(path), name)
 
 
-def describe_faults(lines: DataFrame) -> str:
-    """What a load could not read, in words for its audit row."""
-    counts = lines.selectExpr("count(*)", "count_if(fault = 'broken_line')", "count_if(fault = 'unreadable_time')")
-    return "{} lines, {} broken, {} with an unreadable time".format(*counts.first())
+class FaultCount:
+    """Counts the landed lines and their faults while the first job that reads `lines` runs, at no further pass."""
+
+    def __init__(self, lines: DataFrame):
+        self._observed = Observation()
+        faults = (F.count_if(F.col("fault") == fault).alias(fault) for fault in ("broken_line", "unreadable_time"))
+        self.lines = lines.observe(self._observed, F.count(F.lit(1)).alias("lines"), *faults)
+
+    def describe(self) -> str:
+        """What could not be read, in words for an audit row. Waits for that job."""
+        counts = defaultdict(int, self._observed.get)
+        return "{lines} lines, {broken_line} broken, {unreadable_time} with an unreadable time".format_map(counts)
 
 
 def _time_columns(name: str) -> list[str]:

@@ -22,17 +22,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    file_system, location = _locate(spark, folder)
+    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern into which a Spark write has run to its end."""
     file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
     return [marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or []]
 
 
+def _codec(spark: SparkSession, location):
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    return codecs.getCodec(location)
+
+
+def splittable_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file that can be read from any offset, and 0 for a compressed one."""
+    file_system, location = _locate(spark, path)
+    return 0 if _codec(spark, location) else file_system.getFileStatus(location).getLen()
+
+
 def read_head(spark: SparkSession, path: str, size: int) -> bytes:
     """The first `size` bytes of a file, decompressed if its name calls for that."""
     file_system, location = _locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
-    codec, stream = codecs.getCodec(location), file_system.open(location)
+    codec, stream = _codec(spark, location), file_system.open(location)
     with closing(codec.createInputStream(stream) if codec else stream) as content:
         return bytes(content.readNBytes(size))
 

@@ -5,8 +5,9 @@ Every write goes to a new subfolder, `write_number=N/attempt=ID`, and counts onl
 ever deleted. One job writes to a table at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadloom.operators.combine import stack
 from leadloom.operators.history import merge_snapshot, open_versions
-from leadloom.sources import files
+from leadloom.sources import catalog, files
 
 WRITE_NUMBER = "write_number"
 ATTEMPT = "attempt"
@@ -27,18 +29,22 @@ class StoredTable:
     With a declared `schema`, a table that was never written reads as empty.
     """
 
-    PARTITIONS: tuple[str, ...] = ()
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, partitions: tuple[str, ...] = ()
+    ):
         self.spark = spark
         self.path = path
         self._schema = schema
+        self._partitions = partitions
 
     def folders(self, number: int | str = "*") -> dict[int, str]:
         """The folder of each finished write by its number; with `number`, just that one if it is finished."""
         finished = files.finished_folders(self.spark, f"{self.path}/{WRITE_NUMBER}={number}/{ATTEMPT}=*")
         return {int(folder.split("/")[-2].partition("=")[2]): folder for folder in finished}
 
+    def folder(self, number: int) -> str | None:
+        return self.folders(number).get(number)
+
     def writes(self) -> list[int]:
         return sorted(self.folders())
 
@@ -51,12 +57,19 @@ class StoredTable:
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store `rows` and return them as stored. Repeating a finished `number` changes nothing."""
         number = self.next_number() if number is None else number
-        folder = self.folders(number).get(number)
+        folder = self.folder(number)
         if folder is None:
             folder = f"{self.path}/{WRITE_NUMBER}={number}/{ATTEMPT}={uuid.uuid4()}"
-            rows.write.partitionBy(*self.PARTITIONS).parquet(folder)
+            self._store(rows, folder)
         self._schema = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.read_folders([folder])
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(*self._partitions).parquet(folder)
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in the folders of some writes, without listing the others."""
+        return (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(*folders)
 
     def read_writes(self, numbers: list[int]) -> DataFrame:
         """The rows of the given writes, each with its `write_number`."""
@@ -76,127 +89,209 @@ class ReplacedTable(StoredTable):
     def read(self) -> DataFrame:
         return self.read_writes(self.writes()[-1:]).drop(WRITE_NUMBER)
 
+    def publish(self, name: str) -> None:
+        """Make the catalog's table `name` the latest write."""
+        _, folder = max(self.folders().items())
+        catalog.publish_table(self.spark, name, self.read_folders([folder]).schema, folder)
+
 
 class AppendedTable(StoredTable):
-    """Each write adds rows."""
+    """Each write adds rows. `numbered_by` names a column in which the rows carry the number of their write."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, numbered_by: str | None = None):
+        super().__init__(spark, path, schema)
+        self._numbered_by = numbered_by
 
     def read(self) -> DataFrame:
         return self.read_writes(self.writes()).drop(WRITE_NUMBER)
 
+    def publish(self, name: str) -> None:
+        """Make each write a partition of the catalog's table `name`.
+
+        Without a column to partition by, the name gets a merged copy, which suits only small tables such as audits.
+        """
+        folders = self.folders()
+        if self._numbered_by:
+            columns, root = self.read_folders([folders[max(folders)]]).schema, files.qualified(self.spark, self.path)
+            catalog.publish_partitions(self.spark, name, columns, root, self._numbered_by, folders)
+        else:
+            merged = ReplacedTable(self.spark, f"{self.path}/merged")
+            merged.write(self.read_folders(folders.values()).hint("rebalance"), len(folders))
+            merged.publish(name)
+
 
 class StreamTable:
     """The batches of a stream, numbered from 0 without gaps, which `combine` reduces to the table's rows.
 
     `combine` must give the same however its input was grouped and reduced before, as sums and best rows do. Every
     `FAN_IN` writes of a level are combined into one write of the next. So a reader opens fewer than `FAN_IN`
-    folders per level, finds them without listing the others, and a row is rewritten once per level. With a `day`,
-    rows are stored in its order, so that reading a few days skips the rest.
+    folders per level, finds them without listing the others, and a row is rewritten once per level. With a
+    `partition`, such as a day, each of its values gets a subfolder, and reading a few of them touches no others.
     """
 
     FAN_IN = 8
     LEVELS = 9
-    DAY = "_day"
+    PART = "part"
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        day: Column | None = None,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self._combine = combine
-        self._day = day
-        self._levels = [StoredTable(spark, f"{path}/level-{level}") for level in range(self.LEVELS)]
+        self._partition = partition
+        parts = () if partition is None else (self.PART,)
+        self._levels = [StoredTable(spark, f"{path}/level-{level}", partitions=parts) for level in range(self.LEVELS)]
 
     def exists(self) -> bool:
-        return bool(self._levels[0].folders(0))
+        return bool(self._levels[0].folder(0))
 
     def add(self, rows: DataFrame, number: int) -> DataFrame:
         """Store batch `number` and return it as stored. Repeating a finished `number` changes nothing."""
-        stored = self._levels[0].write(self._arranged(rows), number)
+        rows = self._arranged(rows)
+        if number == 0 and self._partition is not None:
+            # An empty batch leaves no partition from which a reader could take the columns.
+            files.write_text(self.spark, f"{self.path}/_schema.ddl", rows.schema.toDDL())
+        stored = self._levels[0].write(rows, number)
         for level, (below, above) in enumerate(pairwise(self._levels), 1):
             if (number + 1) % self.FAN_IN**level:
                 break
             place = number // self.FAN_IN**level
             parts = range(place * self.FAN_IN, (place + 1) * self.FAN_IN)
-            above.write(self._arranged(self._scan([below.folders(part)[part] for part in parts]), spread=True), place)
-        return stored.drop(self.DAY)
-
-    def current_folders(self) -> list[str]:
-        """The fewest folders that hold every finished batch."""
-        folders, place = [], 0
-        for level in reversed(self._levels):
-            place *= self.FAN_IN
-            while folder := level.folders(place).get(place):
-                folders.append(folder)
-                place += 1
-        return folders
-
-    def read(self, days_of: DataFrame | None = None) -> DataFrame:
-        """The table; with `days_of`, just its rows of the days that occur there."""
-        if not (folders := self.current_folders()):
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        rows = self._scan(folders)
-        if days_of is not None:
-            rows = rows.where(F.col(self.DAY).isin(days_of.agg(F.collect_set(F.unix_date(self._day))).first()[0]))
-        return self._combine(rows.drop(self.DAY))
+            above.write(self._arranged(self._scan([below.folder(part) for part in parts])), place)
+        return stored.drop(self.PART)
+
+    def batches(self) -> int:
+        """The number of finished batches."""
+        return sum(size for _, size in self._current())
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.option("recursiveFileLookup", True).parquet(*folders)
+    def current_folders(self, through: int | None = None) -> list[str]:
+        """The fewest folders that hold every finished batch, or those up to the number `through`."""
+        return [folder for folder, _ in self._current(through)]
 
-    def _arranged(self, rows: DataFrame, spread: bool = False) -> DataFrame:
-        rows = self._combine(rows.drop(self.DAY))
-        if self._day is None:
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that the rows belong in."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
+
+    def read(self, partitions: Collection | None = None, through: int | None = None) -> DataFrame:
+        """The table, or just its rows in some `partitions`, or as it was after the batch `through`."""
+        if not (folders := self.current_folders(through)):
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return self._combine(self._scan(folders, partitions))
+
+    def _current(self, through: int | None = None) -> Iterable[tuple[str, int]]:
+        covered = 0
+        for height, level in reversed(list(enumerate(self._levels))):
+            size = self.FAN_IN**height
+            while (through is None or covered + size <= through + 1) and (folder := level.folder(covered // size)):
+                yield folder, size
+                covered += size
+
+    def _scan(self, folders: list[str], partitions: Collection | None = None) -> DataFrame:
+        if self._partition is None:
+            return self.spark.read.option("recursiveFileLookup", True).parquet(*folders)
+        schema = files.read_text(self.spark, f"{self.path}/_schema.ddl")
+
+        def scan(folder: str) -> DataFrame:
+            reader = self.spark.read.schema(schema)
+            if partitions is None:
+                return reader.parquet(folder)
+            present = files.names_in(self.spark, folder) & {f"{self.PART}={value}" for value in partitions}
+            rows = reader.option("basePath", folder).parquet(*(f"{folder}/{name}" for name in present))
+            return rows.where(F.col(self.PART).isin(*partitions))
+
+        return stack(map(scan, folders)).drop(self.PART)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition few files, and splits one that holds most of the rows."""
+        rows = self._combine(rows)
+        if self._partition is None:
             return rows
-        dated = rows.withColumn(self.DAY, F.unix_date(self._day))
-        if spread:
-            dated = dated.repartitionByRange(self.DAY, F.xxhash64(*rows.columns))
-        return dated.sortWithinPartitions(self.DAY)
+        return rows.withColumn(self.PART, self._partition).hint("rebalance", self.PART)
 
 
 class HistoryTable(StoredTable):
     """Versions of rows with `valid_from` and `valid_to`, kept from full snapshots.
 
-    A write holds the open versions and, in a partition of their own, those that its snapshot closed. So closed
+    A write holds the open versions and, in a partition of their own, those that were closed on its date. So closed
     history is never rewritten, and a reader skips all open versions but the last. A write's number is the
     snapshot's date followed by a count of that day's writes.
+
+    Versions are stored in hash buckets of their key. A merge therefore shuffles only the snapshot, and each task
+    reads one bucket and writes it back. The number of `buckets` is at first the session's shuffle partitions and
+    then stays; naming another takes effect with the next snapshot.
     """
 
     WRITES_PER_DAY = 10_000
-    PARTITIONS = ("version_state",)
+    STATE = "version_state"
 
-    def __init__(self, spark: SparkSession, path: str, key: str, watched: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: str, watched: Sequence[str], buckets: int | None = None):
+        super().__init__(spark, path, partitions=(self.STATE,))
         self.key = key
         self.watched = watched
+        self.buckets = buckets
 
     def apply(self, snapshot: DataFrame, as_of: date) -> None:
         """Merge the snapshot dated `as_of`, which must not be older than the last one."""
-        last, day = self.writes()[-1:], int(f"{as_of:%Y%m%d}")
-        if last and day < last[0] // self.WRITES_PER_DAY:
+        number = max([int(f"{as_of:%Y%m%d}") * self.WRITES_PER_DAY, *(last + 1 for last in self.writes()[-1:])])
+        if self._date_of(number) > as_of:
             raise ValueError(f"The history at {self.path} already holds a snapshot later than {as_of}")
-        if last:
-            versions = merge_snapshot(self._versions(last, "open"), snapshot, self.key, self.watched, as_of)
+        versions, buckets = self.merge(snapshot, as_of)
+        versions = versions.withColumn(self.STATE, F.expr("if(valid_to is null, 'open', 'closed')"))
+        home = files.qualified(self.spark, f"{self.path}/{WRITE_NUMBER}={number}")
+        # An empty snapshot leaves no data file from which a reader could take the columns.
+        layout = {"columns": versions.drop(self.STATE).schema.toNullable().toDDL(), "buckets": buckets}
+        files.write_text(self.spark, f"{home}/_layout.json", json.dumps(layout))
+        catalog.write_buckets(versions, f"{home}/{ATTEMPT}={uuid.uuid4()}", self.key, buckets, self._partitions)
+
+    def merge(self, snapshot: DataFrame, as_of: date) -> tuple[DataFrame, int]:
+        """The versions that are open after the snapshot or closed on its date, and the buckets that they come in."""
+        last = dict(sorted(self.folders().items())[-1:])
+        layout, stored = self._layout(*last) if last else {}, self._by_valid_to(last)
+        buckets = self.buckets or layout.get("buckets") or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if None in stored:
+            current = catalog.read_buckets(self.spark, stored[None], layout["columns"], self.key, layout["buckets"])
+            versions = merge_snapshot(current, snapshot, self.key, self.watched, as_of)
         else:
             versions = open_versions(snapshot, as_of)
-        versions = versions.withColumn("version_state", F.when(F.isnull("valid_to"), "open").otherwise("closed"))
-        if not last:
-            # An empty snapshot leaves no data file from which a reader could take the columns.
-            files.write_text(self.spark, f"{self.path}/_schema.ddl", versions.schema.toDDL())
-        self.write(versions, max([day * self.WRITES_PER_DAY, *(number + 1 for number in last)]))
+        if None not in stored or buckets != layout["buckets"]:
+            versions = versions.repartition(buckets, self.key)
+        if as_of in stored:
+            versions = versions.unionByName(self.spark.read.schema(layout["columns"]).parquet(stored[as_of]))
+        return versions, buckets
 
     def dates(self) -> list[date]:
         """The dates of all snapshots."""
-        return sorted({date.fromisoformat(f"{number // self.WRITES_PER_DAY:08}") for number in self.writes()})
+        return sorted(set(map(self._date_of, self.writes())))
 
     def read(self) -> DataFrame:
-        writes, leading = self.writes(), [self.key, "valid_from", "valid_to"]
-        versions = self._versions(writes, "closed").union(self._versions(writes[-1:], "open"))
+        if not (folders := self.folders()):
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        stored, leading = self._by_valid_to(folders), [self.key, "valid_from", "valid_to"]
+        reader = self.spark.read.schema(self._layout(max(folders))["columns"])
+        still_open = [stored.pop(None)] if None in stored else []
+        versions = reader.parquet(*stored.values()).union(reader.parquet(*still_open))
         return versions.select(*leading, *versions.drop(*leading).columns)
 
-    def _versions(self, writes: list[int], state: str) -> DataFrame:
-        if writes and not self._schema:
-            self._schema = files.read_text(self.spark, f"{self.path}/_schema.ddl")
-        return self.read_writes(writes).where(F.col("version_state") == state).drop("version_state", WRITE_NUMBER)
+    def publish(self, name: str) -> None:
+        """Make the catalog's table `name` the history, partitioned by `valid_to`."""
+        folders, root = self.folders(), files.qualified(self.spark, self.path)
+        columns = self.read().schema
+        catalog.publish_partitions(self.spark, name, columns, root, "valid_to", self._by_valid_to(folders))
+
+    def _by_valid_to(self, folders: dict[int, str]) -> dict[date | None, str]:
+        """Among some writes, where the versions lie that each date closed, and under None the open ones."""
+        latest = {self._date_of(number): folder for number, folder in sorted(folders.items())}
+        parts = {day: f"{folder}/{self.STATE}=closed" for day, folder in latest.items()}
+        parts |= {None: f"{folder}/{self.STATE}=open" for folder in list(latest.values())[-1:]}
+        return {day: part for day, part in parts.items() if files.exists(self.spark, part)}
+
+    def _layout(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path}/{WRITE_NUMBER}={number}/_layout.json"))
+
+    def _date_of(self, number: int) -> date:
+        return date.fromisoformat(f"{number // self.WRITES_PER_DAY:08}")

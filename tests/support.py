@@ -2,7 +2,11 @@
 
 import json
 import math
+import re
+import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -14,6 +18,11 @@ from pyspark.sql.types import StructType
 
 from leadloom.sources.schemas import SCHEMAS
 
+WITHOUT_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows as tuples, or as dicts whose absent fields are null. `schema` is DDL or a raw table's name."""
@@ -70,6 +79,36 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@dataclass
+class Work:
+    """What some Spark jobs did."""
+
+    shuffled_rows: int = 0
+    plans: list[str] = field(default_factory=list)
+
+    def scans(self, file_format: str) -> int:
+        trees = (plan.partition("== Initial Plan")[0].partition("\n\n")[0] for plan in self.plans)
+        return sum(len(re.findall(rf"Scan {file_format}\b", tree)) for tree in trees)
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Once the block has run, the `Work` holds what Spark's listeners recorded of it."""
+    work, label, context = Work(), uuid.uuid4().hex, spark.sparkContext
+    context.setJobGroup(label, label)
+    try:
+        yield work
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
+    ran = {stage for job in tracker.getJobIdsForGroup(label) for stage in tracker.getJobInfo(job).stageIds}
+    work.shuffled_rows = sum(stages.lastStageAttempt(n).shuffleWriteRecords() for n in ran if tracker.getStageInfo(n))
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+    executions = map(latest.apply, range(latest.size()))
+    work.plans = [execution.physicalPlanDescription() for execution in executions if execution.description() == label]
+
+
 def run_sql(statement: str, folder) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
