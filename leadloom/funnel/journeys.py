@@ -81,7 +81,7 @@ def stage_events(journeys: DataFrame) -> DataFrame:
     )
 
 
-def velocity(journeys: DataFrame, today: date) -> DataFrame:
+def velocity(journeys: DataFrame, today: date | Column) -> DataFrame:
     """Calendar days between each lead's stages, with flags for stalled and slowly closed deals."""
     is_open = is_true(F.col("is_open"))
     to_close = F.datediff("close_date", "engage_date")

@@ -50,14 +50,18 @@ def roll_up_sales_teams(enriched: DataFrame) -> DataFrame:
     )
 
 
+def office_and_month() -> tuple[Column, Column]:
+    """The group in which the overviews count a fact."""
+    return (
+        F.coalesce("regional_office", F.lit(UNKNOWN_OFFICE)).alias("regional_office"),
+        F.trunc(F.coalesce("engaged_at", "lead_created_at"), "month").alias("metric_month"),
+    )
+
+
 def office_month_overview(fact: DataFrame, *split_by: str) -> DataFrame:
     """Funnel figures per office and month. `total_opportunities` counts leads, with or without a deal."""
     stage = F.col("deal_stage")
-    return fact.groupBy(
-        *split_by,
-        F.coalesce("regional_office", F.lit(UNKNOWN_OFFICE)).alias("regional_office"),
-        F.trunc(F.coalesce("engaged_at", "lead_created_at"), "month").alias("metric_month"),
-    ).agg(
+    return fact.groupBy(*split_by, *office_and_month()).agg(
         F.count("*").alias("total_opportunities"),
         F.count_if(stage == "Won").alias("won_opportunities"),
         F.count_if(stage == "Lost").alias("lost_opportunities"),

@@ -14,9 +14,17 @@ from leadloom.sources.feeds import read_table
 
 LEADS = "marketing_leads"
 
+# Each staging model as a view: its Bronze table and its columns.
+STAGING_VIEWS = {
+    "staged_accounts": ("crm_accounts", staging.ACCOUNTS),
+    "staged_products": ("crm_products", staging.PRODUCTS),
+    "staged_sales_teams": ("crm_sales_teams", staging.SALES_TEAMS),
+    "staged_opportunities": ("crm_opportunities", staging.OPPORTUNITIES),
+    "staged_leads": (LEADS, ("* except (load_run)",)),
+}
 # Models by layer, each after those it reads.
 LAYERS = {
-    "staging": ("staged_accounts", "staged_products", "staged_sales_teams", "staged_opportunities", "staged_leads"),
+    "staging": tuple(STAGING_VIEWS),
     "intermediate": (
         "enriched_opportunities", "exact_account_matches", "resolved_lead_accounts", "fuzzy_account_matches",
         "lead_opportunity_stitch", "funnel_stage_events", "funnel_velocity",

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.clock import REPORTING_DATE
-from leadloom.funnel import estimates, groups, marts, metrics, scoring, staging
+from leadloom.funnel import estimates, groups, marts, metrics, revenue, scoring, staging
 from leadloom.funnel.journeys import ENGAGEMENT_WINDOW_DAYS
 from leadloom.funnel.models import FunnelModels
 from leadloom.session import materialize, scratch_folder
@@ -115,6 +115,13 @@ def stage_velocity_by_office(spark: SparkSession, folder: str) -> DataFrame:
     return marts.stage_ages(FunnelModels.from_folder(spark, folder).funnel_fact)
 
 
+def won_revenue_tie_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The CRM's won revenue against the funnel's: what is counted more than once, and why the rest has no lead."""
+    models = FunnelModels.from_folder(spark, folder)
+    fact = materialize(models.funnel_fact.select("opportunity_id", "account", "lead_created_at"))
+    return revenue.tie_out(revenue.link_won_deals(models.enriched_opportunities, fact, models.staged_accounts))
+
+
 def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct leads and contacts per campaign, monthly and overall."""
     return estimates.campaign_reach(FunnelModels.from_folder(spark, folder).staged_leads)

@@ -3,42 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.parsing import parse_date, parse_int, parse_moment, parse_number
+from leadloom.functions.parsing import date_sql, int_sql, number_sql, parse_moment
 from leadloom.functions.text import empty_to_null, pseudonym
 
+# The columns of the CRM models as SQL, from which both the DataFrames and the published views are made.
+ACCOUNTS = (
+    "account",
+    "lower(trim(sector)) as sector",
+    f"{int_sql('year_established')} as year_established",
+    f"{number_sql('revenue')} as revenue_musd",
+    f"{int_sql('employees')} as employees",
+    "office_location",
+    "nullif(trim(subsidiary_of), '') as subsidiary_of",
+)
+PRODUCTS = ("product", "series", f"{number_sql('sales_price')} as sales_price")
+SALES_TEAMS = ("sales_agent", "manager", "regional_office")
+OPPORTUNITIES = (
+    "opportunity_id",
+    "sales_agent",
+    "replace(product, 'GTXPro', 'GTX Pro') as product",
+    "nullif(trim(account), '') as account",
+    "deal_stage",
+    f"{date_sql('engage_date')} as engage_date",
+    f"{date_sql('close_date')} as close_date",
+    f"{number_sql('close_value')} as close_value",
+)
+
 
 def stage_accounts(accounts: DataFrame) -> DataFrame:
-    return accounts.select(
-        "account",
-        F.lower(F.trim("sector")).alias("sector"),
-        parse_int("year_established").alias("year_established"),
-        parse_number("revenue").alias("revenue_musd"),
-        parse_int("employees").alias("employees"),
-        "office_location",
-        empty_to_null(F.trim("subsidiary_of")).alias("subsidiary_of"),
-    )
+    return accounts.selectExpr(*ACCOUNTS)
 
 
 def stage_products(products: DataFrame) -> DataFrame:
-    return products.select("product", "series", parse_number("sales_price").alias("sales_price"))
+    return products.selectExpr(*PRODUCTS)
 
 
 def stage_sales_teams(sales_teams: DataFrame) -> DataFrame:
-    return sales_teams.select("sales_agent", "manager", "regional_office")
+    return sales_teams.selectExpr(*SALES_TEAMS)
 
 
 def stage_opportunities(opportunities: DataFrame) -> DataFrame:
     """Type the deals and repair the one product name that the CRM misspells."""
-    return opportunities.select(
-        "opportunity_id",
-        "sales_agent",
-        F.replace("product", F.lit("GTXPro"), F.lit("GTX Pro")).alias("product"),
-        empty_to_null(F.trim("account")).alias("account"),
-        "deal_stage",
-        parse_date("engage_date").alias("engage_date"),
-        parse_date("close_date").alias("close_date"),
-        parse_number("close_value").alias("close_value"),
-    )
+    return opportunities.selectExpr(*OPPORTUNITIES)
 
 
 def stage_leads(events: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ def replay_opportunities(warehouse: Warehouse, models: FunnelModels, extracts: D
         staged = stage_opportunities(extracts.where(exported_on == F.lit(day)))
         snapshot_opportunities(warehouse, models.enrich(staged), day)
     snapshot_opportunities(warehouse, models.enriched_opportunities, models.today)
+    warehouse.publish("history")
     return warehouse.opportunity_history.read()
 
 
@@ -35,4 +36,5 @@ def replay_resolutions(warehouse: Warehouse, models: FunnelModels, earlier_dates
     for day in sorted(earlier_dates):
         snapshot_resolutions(warehouse, resolve_leads(leads.where(F.col("ingested_at") < moment(day)), matches), day)
     snapshot_resolutions(warehouse, resolve_leads(leads, matches), models.today)
+    warehouse.publish("history")
     return warehouse.resolution_history.read()

@@ -9,13 +9,14 @@ from leadloom.functions.text import null_to_empty
 from leadloom.functions.times import moment
 from leadloom.funnel.models import LEADS
 from leadloom.funnel.staging import pseudonymize_sales_teams, stage_leads
-from leadloom.operators.combine import lookup, stack
+from leadloom.operators.combine import stack
+from leadloom.operators.key_filter import unseen
 from leadloom.outcome import Outcome
 from leadloom.plans.warehouse import Warehouse
 from leadloom.quality.freshness import check_loads
-from leadloom.session import checkpoint, run_together
+from leadloom.session import checkpoint, materialize, run_together
 from leadloom.sources import files
-from leadloom.sources.feeds import describe_faults, read_crm_export, read_lead_lines
+from leadloom.sources.feeds import FaultCount, read_crm_export, read_lead_lines
 from leadloom.sources.reports import new_edition, write_report
 from leadloom.sources.tables import AppendedTable
 
@@ -53,19 +54,26 @@ def load_crm(warehouse: Warehouse, source_folder: str, now: datetime) -> DataFra
         return audit_row(name, warehouse.crm[name].write(exports[name]), now, f"Read {source_folder}/{name}.csv")
 
     audit = warehouse.ingestion_audit
-    return audit.write(stack(run_together(spark, load, names)), audit.next_number() | 1)
+    audited = audit.write(stack(run_together(spark, load, names)), audit.next_number() | 1)
+    warehouse.publish("bronze", "observability")
+    return audited
 
 
 def with_campaign_key(leads: DataFrame) -> DataFrame:
     return leads.withColumn("campaign_key", null_to_empty("utm_campaign"))
 
 
+def stage_landed(lines: DataFrame) -> tuple[DataFrame, str]:
+    """Parse landed lead lines, once: the accepted events as a stored table, and the count of the lines in words."""
+    faults = FaultCount(lines)
+    return materialize(stage_leads(faults.lines)), faults.describe()
+
+
 def unseen_leads(leads: DataFrame, table: AppendedTable) -> DataFrame:
-    """The events whose id, creation time and campaign are not yet in `table`."""
+    """The events whose id, creation time and campaign are not yet in `table`, which is scanned but not shuffled."""
     if not table.exists():
         return leads
-    stored_keys = with_campaign_key(table.read()).select(*LEAD_KEY).distinct()
-    return lookup(with_campaign_key(leads), stored_keys, LEAD_KEY, "left_anti").select(*leads.columns)
+    return unseen(with_campaign_key(leads), with_campaign_key(table.read()), LEAD_KEY).select(*leads.columns)
 
 
 def load_leads(warehouse: Warehouse, landing: str, now: datetime) -> DataFrame:
@@ -79,9 +87,11 @@ def load_leads(warehouse: Warehouse, landing: str, now: datetime) -> DataFrame:
     run = leads.next_number()
     if run > 1 and not audit.folders(2 * (run - 1)):
         audit.write(audit_row(LEADS, leads.read_writes([run - 1]), now, f"Stored by run {run - 1}"), 2 * (run - 1))
-    lines = read_lead_lines(warehouse.spark, landing)
-    stored = leads.write(unseen_leads(stage_leads(lines), leads).withColumn("load_run", F.lit(run)), run)
-    return audit.write(audit_row(LEADS, stored, now, f"Read {landing}: {describe_faults(lines)}"), 2 * run)
+    staged, counted = stage_landed(read_lead_lines(warehouse.spark, landing))
+    stored = leads.write(unseen_leads(staged, leads).withColumn("load_run", F.lit(run)), run)
+    audited = audit.write(audit_row(LEADS, stored, now, f"Read {landing}: {counted}"), 2 * run)
+    warehouse.publish("bronze", "observability")
+    return audited
 
 
 def export_bronze(bronze: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ def build_models(warehouse: Warehouse, models: FunnelModels, layers: Collection[
         run_together(warehouse.spark, build, step)
     for name in chosen:
         models.by_name(name).createOrReplaceTempView(name)
+    warehouse.publish("bronze", *layers)
     return stack(
         models.by_name(name).select(
             F.lit(name).alias("model_name"), F.lit(layer).alias("layer"), F.count("*").alias("row_count")
@@ -58,3 +60,13 @@ def snapshot_opportunities(warehouse: Warehouse, enriched: DataFrame, as_of: dat
 
 def snapshot_resolutions(warehouse: Warehouse, resolved: DataFrame, as_of: date) -> None:
     warehouse.resolution_history.apply(resolved, as_of)
+
+
+def update_histories(warehouse: Warehouse, models: FunnelModels) -> None:
+    """Merge today's opportunities and lead matches into their histories."""
+    snapshots = [
+        partial(snapshot_opportunities, warehouse, models.enriched_opportunities),
+        partial(snapshot_resolutions, warehouse, models.resolved_lead_accounts),
+    ]
+    run_together(warehouse.spark, lambda snapshot: snapshot(models.today), snapshots)
+    warehouse.publish("history")

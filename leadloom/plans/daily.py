@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.funnel.models import FunnelModels
 from leadloom.outcome import Outcome
 from leadloom.plans.bronze import run_hourly
-from leadloom.plans.build import build_models, snapshot_opportunities, snapshot_resolutions
+from leadloom.plans.build import build_models, update_histories
 from leadloom.plans.warehouse import Warehouse
 from leadloom.quality import column_tests, expectations, rules, saved_queries, suites
 from leadloom.session import run_together
@@ -28,14 +28,6 @@ def run_checks(warehouse: Warehouse, models: FunnelModels, now: datetime) -> dic
     return dict(zip(checks, run_together(warehouse.spark, lambda check: check(), checks.values())))
 
 
-def update_histories(warehouse: Warehouse, models: FunnelModels) -> None:
-    snapshots = [
-        partial(snapshot_opportunities, warehouse, models.enriched_opportunities),
-        partial(snapshot_resolutions, warehouse, models.resolved_lead_accounts),
-    ]
-    run_together(warehouse.spark, lambda snapshot: snapshot(models.today), snapshots)
-
-
 def run_daily(
     warehouse: Warehouse, crm_folder: str, lead_folder: str, export_folder: str, report_folder: str, now: datetime
 ) -> Outcome:
@@ -48,6 +40,7 @@ def run_daily(
     build_models(warehouse, models)
     update_histories(warehouse, models)
     outcomes = {"ingestion": ingestion, **run_checks(warehouse, models, now)}
+    warehouse.publish("observability")
 
     failed = [name for name, outcome in outcomes.items() if not outcome.ok]
     verdicts = {name: {"status": outcome.status, "message": outcome.message} for name, outcome in outcomes.items()}

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.clock import REPORTING_DATE
 from leadloom.funnel.models import FunnelModels, RawTables
 from leadloom.funnel.movements import stage_movements
+from leadloom.funnel.point_in_time import funnel_over_time
 from leadloom.plans import backfill, bronze, build
 from leadloom.plans.warehouse import Warehouse
 from leadloom.quality.profiles import profile_values
-from leadloom.session import scratch_folder
+from leadloom.session import run_together, scratch_folder
 from leadloom.sources.feeds import read_table
 
-HISTORY_WEEKS = 3
+EARLIER_SNAPSHOTS = [REPORTING_DATE - timedelta(weeks=weeks) for weeks in (3, 2, 1)]
 
 
 def bronze_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +42,15 @@ def deal_stage_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_resolution_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of every lead's account match over weekly snapshots."""
-    weeks = [REPORTING_DATE - timedelta(weeks=week + 1) for week in range(HISTORY_WEEKS)]
     models = FunnelModels.from_folder(spark, folder).keep("staged_leads")
-    return backfill.replay_resolutions(_new_warehouse(spark), models, weeks)
+    return backfill.replay_resolutions(_new_warehouse(spark), models, EARLIER_SNAPSHOTS)
+
+
+def point_in_time_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Each office's monthly figures as they stood at every weekly snapshot, with the leads that came and went."""
+    replays = (lead_resolution_snapshot, opportunity_history_snapshot)
+    histories = run_together(spark, lambda replay: replay(spark, folder), replays)
+    return funnel_over_time(*histories, [*EARLIER_SNAPSHOTS, REPORTING_DATE])
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:

@@ -1,10 +1,15 @@
-"""Where the tables of a warehouse lie."""
+"""Where the tables of a warehouse lie, and the names under which SQL finds them."""
 
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.funnel.models import LAYERS, LEADS, FunnelModels
+from leadloom.funnel.models import LAYERS, LEADS, STAGING_VIEWS, FunnelModels
+from leadloom.sources import catalog, files
 from leadloom.sources.schemas import CRM_COLUMNS, SCHEMAS
 from leadloom.sources.tables import AppendedTable, HistoryTable, ReplacedTable
 
@@ -14,25 +19,41 @@ WATCHED_DEAL_COLUMNS = ("deal_stage", "close_date", "close_value", "is_open", "s
 WATCHED_MATCH_COLUMNS = ("account", "match_type", "match_strategy", "match_confidence", "match_confidence_band")
 
 
+@dataclass(frozen=True)
+class Schemas:
+    """The catalog schema of each layer, in the order in which they are published."""
+
+    bronze: str = "bronze_raw"
+    staging: str = "silver_staging"
+    intermediate: str = "silver_intermediate"
+    marts: str = "gold"
+    history: str = "silver_history"
+    observability: str = "observability"
+
+
 class Warehouse:
-    """One folder per layer under `root`, and one per table in it. A table comes into being with its first write."""
+    """One folder per layer under `root`, and one per table in it. A table comes into being with its first write.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `history_buckets` sets or changes the number of buckets of the histories; see `HistoryTable`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history_buckets: int | None = None):
         self.spark = spark
         self.root = root
         self.crm = {name: ReplacedTable(spark, f"{root}/bronze/{name}") for name in CRM_COLUMNS}
-        self.leads = AppendedTable(spark, f"{root}/bronze/{LEADS}")
+        self.leads = AppendedTable(spark, f"{root}/bronze/{LEADS}", numbered_by="load_run")
         self.models = {
             name: ReplacedTable(spark, f"{root}/{layer}/{name}") for layer in STORED_LAYERS for name in LAYERS[layer]
         }
         self.opportunity_history = HistoryTable(
-            spark, f"{root}/history/opportunities", "opportunity_id", WATCHED_DEAL_COLUMNS
+            spark, f"{root}/history/opportunities", "opportunity_id", WATCHED_DEAL_COLUMNS, history_buckets
         )
         self.resolution_history = HistoryTable(
-            spark, f"{root}/history/lead_resolution", "lead_id", WATCHED_MATCH_COLUMNS
+            spark, f"{root}/history/lead_resolution", "lead_id", WATCHED_MATCH_COLUMNS, history_buckets
         )
         self.ingestion_audit = AppendedTable(spark, f"{root}/observability/ingestion_audit", SCHEMAS["ingestion_audit"])
         self.quality_audit = AppendedTable(spark, f"{root}/observability/quality_audit")
+        self._schema_names = f"{root}/catalog/schemas.json"
 
     def bronze(self) -> dict[str, DataFrame]:
         return {LEADS: self.leads.read(), **{name: table.read() for name, table in self.crm.items()}}
@@ -51,3 +72,46 @@ class Warehouse:
         for name, table in self.models.items():
             setattr(models, name, table.read())
         return models
+
+    def use_schemas(self, schemas: Schemas) -> None:
+        """Record the schemas with the warehouse. From now on, every job that writes to it keeps their names current."""
+        files.write_text(self.spark, self._schema_names, json.dumps(asdict(schemas), indent=2))
+
+    def schemas(self) -> Schemas | None:
+        if not files.exists(self.spark, self._schema_names):
+            return None
+        return Schemas(**json.loads(files.read_text(self.spark, self._schema_names)))
+
+    def publish(self, *layers: str) -> list[tuple[str, str]]:
+        """Bring the catalog up to date with the given layers, or all, and return their (schema, name) pairs.
+
+        Tables that were never written are left out. Before `use_schemas`, nothing is published.
+        """
+        schemas, published = self.schemas(), []
+        for layer, schema in asdict(schemas).items() if schemas else ():
+            if layer in layers or not layers:
+                catalog.create_schema(self.spark, schema, files.qualified(self.spark, f"{self.root}/catalog/{layer}"))
+                for name, publish_as in self._publishers(layer, schemas).items():
+                    publish_as(catalog.sql_name(schema, name))
+                    published.append((schema, name))
+        return published
+
+    def _publishers(self, layer: str, schemas: Schemas) -> dict[str, Callable[[str], None]]:
+        bronze = {**self.crm, LEADS: self.leads}
+        if layer == "staging":
+            views = {
+                name: f"select {', '.join(columns)} from {catalog.sql_name(schemas.bronze, source)}"
+                for name, (source, columns) in STAGING_VIEWS.items()
+                if bronze[source].exists()
+            }
+            return {name: partial(catalog.publish_view, self.spark, statement=view) for name, view in views.items()}
+        tables = {
+            "bronze": bronze,
+            **{stored: {name: self.models[name] for name in LAYERS[stored]} for stored in STORED_LAYERS},
+            "history": {
+                "opportunity_history_snapshot": self.opportunity_history,
+                "lead_resolution_snapshot": self.resolution_history,
+            },
+            "observability": {"ingestion_audit": self.ingestion_audit, "quality_audit": self.quality_audit},
+        }
+        return {name: table.publish for name, table in tables[layer].items() if table.exists()}

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from leadloom.analytics.audit_log import AuditLog
 from leadloom.analytics.packs import run_pack
-from leadloom.analytics.prompts import read_audit_log
 from leadloom.cli import main
 from leadloom.definitions import definition
 from leadloom.funnel import journeys
@@ -261,10 +261,10 @@ def test_prompts_are_answered_logged_and_traceable(built, tmp_path):
     tables = write_raw_tables(tmp_path, prompt_requests=asked, prompt_model_replies=[(1, "m", "ok", reply)])
     folders = {"tables": tables, "warehouse": built[0].root, "log": tmp_path / "log", "report": tmp_path / "out"}
     assert run("answer-prompts", "--recorded-replies", per_minute=2, row_cap=1, **folders) == 0
-    log = read_audit_log(built[0].spark, str(tmp_path / "log"))
+    log = AuditLog(built[0].spark, str(tmp_path / "log")).read()
     assert tuples(log, "request_id", "routing_mode", "explanation") == [
         (1, "llm", "Asks about pace."),
-        (2, "heuristic", "Routed by the keywords in the prompt."),
+        (2, "heuristic", "Resolved using deterministic fallback keyword routing."),
     ]
     assert [row["request_id"] for row in csv_rows(tmp_path / "out", "Pipeline Velocity")] == ["1"]
     (agent,) = csv_rows(tmp_path / "out", "Sales Team Performance")
@@ -335,6 +335,8 @@ def test_single_steps_run_as_commands(warehouse, tmp_path):
         ("brief", [], "offices", 2),
         ("monitor-kpis", [], "findings", 0),
         ("deal-movements", [], "movements", 0),
+        ("funnel-history", [], "funnel", 2),
+        ("tie-out-revenue", [], "revenue", 1),
         ("score-deals", ["--train-before=2026-06-01"], "scores", 1),
         ("score-leads", ["--train-before=2026-01-01", f"--now={NOW}"], "scores", 2),
     ],
