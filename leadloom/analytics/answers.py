@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.analytics import prompts
+from leadloom.analytics.audit_log import AuditLog
 from leadloom.analytics.templates import TEMPLATES, write_csv_report
 from leadloom.functions.logic import first_fit
 from leadloom.funnel.models import FunnelModels
@@ -32,15 +33,10 @@ def answer_prompts(
     template, each row with its `request_id`. `row_cap` keeps only the first rows of each answer. A request whose
     answer is empty gives one row with `result_rows` 0.
     """
-    admitted = materialize(prompts.admitted_requests(requests, per_minute))
-    teams = models.staged_sales_teams
-    if model is None:
-        routed = prompts.route_by_keywords(admitted, teams)
-    else:
-        replies = model if isinstance(model, DataFrame) else prompts.ask_model(admitted, model)
-        routed = prompts.route_by_replies(admitted, teams, replies)
-    routed = materialize(routed)
-    prompts.append_to_log(routed, log)
+    audit_log = AuditLog(requests.sparkSession, log)
+    admitted = prompts.admitted_requests(requests, audit_log, per_minute)
+    routed = materialize(prompts.route(admitted, models.staged_sales_teams, model))
+    audit_log.append(routed)
 
     def answer(name: str) -> DataFrame:
         return materialize(_answer(routed.where(F.col("template_key") == name), models, name, row_cap))

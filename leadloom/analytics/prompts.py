@@ -2,23 +2,29 @@
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.analytics.audit_log import AuditLog
 from leadloom.analytics.templates import DEFAULT_TEMPLATE, TEMPLATES
 from leadloom.functions.logic import first_fit, or_empty
 from leadloom.functions.text import contains_any, or_default, strip
 from leadloom.operators.combine import lookup
+from leadloom.operators.key_filter import bloom_split
 from leadloom.operators.mentions import with_mentions
-from leadloom.operators.rate_limit import rate_limit
+from leadloom.operators.rate_limit import rate_limit, resume_rate_limit
 from leadloom.session import materialize
-from leadloom.sources import files
-from leadloom.sources.reports import append_json_lines
 from leadloom.sources.schemas import text_schema
 
 REQUESTS_PER_MINUTE = 10
+WINDOW = timedelta(seconds=60)
+FORM_COLUMNS = ("prompt", "data_source", "date_start", "date_end")
+# The explanations of a route that keywords chose, and of one that a model chose without giving a reason.
+KEYWORD_EXPLANATION = "Resolved using deterministic fallback keyword routing."
+MODEL_EXPLANATION = "LLM intent routing completed."
 # Templates and the keywords that choose them, in order of precedence.
 ROUTING_KEYWORDS = {
     "Public Sector Monthly Overview": ("public sector", "government", "federal", "municipal"),
@@ -26,10 +32,6 @@ ROUTING_KEYWORDS = {
     "Sales Team Performance": ("team", "agent", "manager"),
     "Leakage Reason Analysis": ("leak", "loss", "stalled"),
 }
-AUDIT_LOG_SCHEMA = """
-    request_id bigint, session_id string, timestamp_utc timestamp_ntz, data_source string, prompt string,
-    template_key string, offices array<string>, routing_mode string, date_start date, date_end date,
-    explanation string"""
 
 MODEL_TASK = (
     "Choose the template that answers the prompt, and list the sales offices that it names, as proper names. "
@@ -45,16 +47,36 @@ def with_text(requests: DataFrame) -> DataFrame:
     return requests.where(strip("prompt") != "")
 
 
-def admit(requests: DataFrame, per_minute: int = REQUESTS_PER_MINUTE, carry: Sequence[str] = ()) -> DataFrame:
-    """Decide which requests the limit per session and trailing minute lets through, keeping the `carry` columns."""
+def admit(
+    requests: DataFrame,
+    per_minute: int = REQUESTS_PER_MINUTE,
+    carry: Sequence[str] = (),
+    admitted: DataFrame | None = None,
+) -> DataFrame:
+    """Decide which requests the limit per session and trailing minute lets through, keeping the `carry` columns.
+
+    `admitted` holds the `session_id` and `requested_at` of what earlier runs let through.
+    """
     counted = with_text(requests).select("request_id", "session_id", "requested_at", *carry)
-    return rate_limit(counted, "session_id", "requested_at", "request_id", per_minute, seconds=60)
+    limit = ("session_id", "requested_at", "request_id", per_minute, WINDOW.seconds)
+    return rate_limit(counted, *limit) if admitted is None else resume_rate_limit(counted, admitted, *limit)
 
 
-def admitted_requests(requests: DataFrame, per_minute: int = REQUESTS_PER_MINUTE) -> DataFrame:
-    """The whole rows of the requests that the limit lets through."""
-    decided = admit(requests, per_minute, carry=("prompt", "data_source", "date_start", "date_end"))
-    return decided.where("accepted").drop("requests_in_window", "accepted_in_window", "accepted")
+def admitted_requests(requests: DataFrame, log: AuditLog, per_minute: int = REQUESTS_PER_MINUTE) -> DataFrame:
+    """The whole rows of the requests that the limit lets through, as a stored table.
+
+    What the `log` holds of the minute before a session's first request counts too, so a new run gets no new allowance.
+    """
+    decided = admit(requests, per_minute, FORM_COLUMNS, _logged_before(requests, log) if log.folder(0) else None)
+    return materialize(decided.where("accepted").select("request_id", "session_id", "requested_at", *FORM_COLUMNS))
+
+
+def _logged_before(requests: DataFrame, log: AuditLog) -> DataFrame:
+    starts = materialize(with_text(requests).groupBy("session_id").agg(F.min("requested_at").alias("start")))
+    logged, _ = bloom_split(log.index(), starts, ["session_id"])
+    counts = F.col("timestamp_utc").between(F.col("start") - F.lit(WINDOW), F.col("start"))
+    earlier = lookup(logged, starts, ["session_id"], "inner").where(counts).join(requests, "request_id", "left_anti")
+    return materialize(earlier.select("session_id", F.col("timestamp_utc").alias("requested_at")))
 
 
 def known_offices(sales_teams: DataFrame) -> DataFrame:
@@ -70,7 +92,7 @@ def route_by_keywords(requests: DataFrame, sales_teams: DataFrame) -> DataFrame:
     """Add the `template_key` that the prompt's keywords choose, the `offices` that it names, and how it was routed."""
     routed = with_text(requests).withColumn("template_key", keyword_template(F.col("prompt")))
     return with_mentions(routed, "prompt", known_offices(sales_teams), "offices").withColumns(
-        {"routing_mode": F.lit("heuristic"), "explanation": F.lit("Routed by the keywords in the prompt.")}
+        {"routing_mode": F.lit("heuristic"), "explanation": F.lit(KEYWORD_EXPLANATION)}
     )
 
 
@@ -99,50 +121,56 @@ def ask_model(requests: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def read_reply(text: Column | str) -> Column:
-    """The `template_key`, `offices` and `explanation` of a reply that is one JSON object and nothing else.
+    """The `template_key`, `offices` and `explanation` of a reply, and whether it is `usable`: one strict JSON object.
 
-    Spark's own reader would let trailing prose pass. Fields of the wrong type count as absent.
+    Spark's own reader would let trailing prose pass. An empty reply is an object without fields, and fields of the
+    wrong type count as absent.
     """
 
     def as_text(value) -> str | None:
         return value.encode(errors="replace").decode() if isinstance(value, str) else None
 
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
     def fields(reply: str | None) -> tuple:
         try:
-            answer = json.loads(reply)
+            answer = json.loads(reply or "{}", parse_int=float, parse_constant=refuse)
             offices = answer.get("offices")
-        except (AttributeError, RecursionError, TypeError, ValueError):
-            return None, [], None
+        except (AttributeError, RecursionError, ValueError):
+            return False, None, [], None
         named = list(map(as_text, offices)) if isinstance(offices, list) else []
-        return as_text(answer.get("template_key")), named, as_text(answer.get("explanation"))
+        return True, as_text(answer.get("template_key")), named, as_text(answer.get("explanation"))
 
-    @F.pandas_udf("template_key string, offices array<string>, explanation string")
+    @F.pandas_udf("usable boolean, template_key string, offices array<string>, explanation string")
     def reply_fields(replies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fields, replies), columns=["template_key", "offices", "explanation"])
+        return pd.DataFrame(map(fields, replies), columns=["usable", "template_key", "offices", "explanation"])
 
     return reply_fields(text)
 
 
 def route_by_replies(requests: DataFrame, sales_teams: DataFrame, replies: DataFrame) -> DataFrame:
-    """Like `route_by_keywords`, but a model's valid reply chooses the template and offices, in mode 'llm'.
+    """Like `route_by_keywords`, but a usable reply from a call that ended 'ok' decides, in mode 'llm'.
 
-    A reply is valid if its call ended 'ok' and it names a known template, give or take padding. Offices that are
-    not spelled exactly like a known one are dropped; they are checked by a join, so there may be any number.
+    A template that is not known, give or take padding, becomes the default one. Offices keep their order and their
+    repeats, but those not spelled exactly like a known one are dropped; a join checks them, so any number will do.
     """
-    parsed = replies.where("call_status = 'ok'").select("request_id", read_reply("reply_text").alias("reply"))
-    valid = materialize(parsed).where(strip("reply.template_key").isin(*TEMPLATES))
-    named = valid.select("request_id", F.explode("reply.offices").alias("name"))
+    answered = replies.where("call_status = 'ok'").join(requests, "request_id", "left_semi")
+    usable = materialize(answered.select("request_id", read_reply("reply_text").alias("reply"))).where("reply.usable")
+    named = usable.select("request_id", F.posexplode("reply.offices").alias("place", "name"))
     known = lookup(named, known_offices(sales_teams), ["name"], "left_semi")
-    offices = known.groupBy("request_id").agg(F.sort_array(F.collect_set("name")).alias("chosen_offices"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "name")))["name"]
+    offices = known.groupBy("request_id").agg(in_order.alias("chosen_offices"))
+    template = strip("reply.template_key")
     chosen = {
-        "template_key": strip("reply.template_key"),
+        "template_key": F.when(template.isin(*TEMPLATES), template).otherwise(DEFAULT_TEMPLATE),
         "offices": or_empty("chosen_offices"),
         "routing_mode": F.lit("llm"),
-        "explanation": or_default(strip("reply.explanation"), "Routed by the model, which gave no reason."),
+        "explanation": or_default(strip("reply.explanation"), MODEL_EXPLANATION),
     }
     return (
         route_by_keywords(requests, sales_teams)
-        .join(valid.join(offices, "request_id", "left"), "request_id", "left")
+        .join(usable.join(offices, "request_id", "left"), "request_id", "left")
         .withColumns({name: F.nvl2("reply", value, F.col(name)) for name, value in chosen.items()})
         .select(*requests.columns, *chosen)
     )
@@ -155,26 +183,18 @@ def route_by_model(requests: DataFrame, sales_teams: DataFrame, model: LanguageM
     return routed.join(replies.select("request_id", "model_error"), "request_id")
 
 
-def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.json(path, schema=AUDIT_LOG_SCHEMA)
-
-
-def append_to_log(routed: DataFrame, path: str) -> DataFrame:
-    """Append the routed requests that the JSON-lines log lacks, and return the whole log."""
-    spark = routed.sparkSession
-    entries = routed.select(
-        "request_id", "session_id", F.col("requested_at").alias("timestamp_utc"), "data_source",
-        strip("prompt").alias("prompt"), "template_key", "offices", "routing_mode", "date_start", "date_end",
-        "explanation",
-    )
-    if files.exists(spark, path):
-        entries = entries.join(read_audit_log(spark, path), "request_id", "left_anti")
-    append_json_lines(entries, path)
-    return read_audit_log(spark, path)
+def route(requests: DataFrame, sales_teams: DataFrame, model: LanguageModel | DataFrame | None = None) -> DataFrame:
+    """Route by a language `model` to ask or by a table of its recorded replies; without one, by keywords."""
+    if model is None:
+        return route_by_keywords(requests, sales_teams)
+    replies = model if isinstance(model, DataFrame) else ask_model(requests, model)
+    return route_by_replies(requests, sales_teams, replies)
 
 
 def log_prompts(
     requests: DataFrame, sales_teams: DataFrame, path: str, per_minute: int = REQUESTS_PER_MINUTE
 ) -> DataFrame:
     """Admit the requests, route them by keywords and append them to the log, which is returned whole."""
-    return append_to_log(route_by_keywords(materialize(admitted_requests(requests, per_minute)), sales_teams), path)
+    log = AuditLog(requests.sparkSession, path)
+    log.append(route_by_keywords(admitted_requests(requests, log, per_minute), sales_teams))
+    return log.read()

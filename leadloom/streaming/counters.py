@@ -30,7 +30,7 @@ def count_prompts(requests: DataFrame, table: StreamTable, every: str | None = N
     """Keep a `prompt_rate_table` current."""
     minute_start = F.col("requested_at") - F.make_dt_interval(secs=F.extract(F.lit("second"), "requested_at"))
     ones = with_text(requests).select("session_id", minute_start.alias("minute_start"), F.lit(1).alias("prompts"))
-    return sinks.start(ones, table, table.add, every)
+    return sinks.start(ones, table.path, table.add, every)
 
 
 def daily_burn_table(spark: SparkSession, path: str, budget: float = DAILY_BUDGET_CREDITS) -> StreamTable:
@@ -48,4 +48,4 @@ def daily_burn_table(spark: SparkSession, path: str, budget: float = DAILY_BUDGE
 def track_burn(history: DataFrame, table: StreamTable, every: str | None = None) -> StreamingQuery:
     """Keep a `daily_burn_table` current."""
     dated = clean_history(history).withColumns({"burn_date": F.col("start_time").cast("date"), "query_count": F.lit(1)})
-    return sinks.start(dated, table, table.add, every)
+    return sinks.start(dated, table.path, table.add, every)

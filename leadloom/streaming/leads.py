@@ -1,27 +1,27 @@
-"""Streams over raw lead events. None holds state or sets a watermark, so no event is too late to count."""
+"""Streams over raw lead events. No event is too late to count."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.text import normalize_name
-from leadloom.functions.times import epoch_micros
 from leadloom.funnel.matching import index_accounts, match_names, resolve_leads, settle
 from leadloom.funnel.models import LEADS
 from leadloom.funnel.staging import stage_leads
+from leadloom.operators.key_filter import unseen
 from leadloom.operators.ranking import ascending, first_per_key
-from leadloom.plans.bronze import LEAD_KEY, audit_row, with_campaign_key
+from leadloom.plans.bronze import LEAD_KEY, audit_row, stage_landed, with_campaign_key
 from leadloom.session import materialize
-from leadloom.sources.feeds import describe_faults
 from leadloom.sources.tables import AppendedTable, StreamTable
 from leadloom.streaming import sinks
+from leadloom.streaming.bursts import BurstTable
 
 
 def lead_table(spark: SparkSession, path: str) -> StreamTable:
-    """Lead events, laid out by the day of their creation."""
-    return StreamTable(spark, path, day=F.col("created_at").cast("date"))
+    """Lead events, partitioned by the day of their creation."""
+    return StreamTable(spark, path, partition=F.col("created_at").cast("date"))
 
 
 def ingest_leads(
@@ -29,61 +29,28 @@ def ingest_leads(
 ) -> StreamingQuery:
     """Store the first delivery of each landed lead event in a `lead_table`, with an audit row per batch.
 
-    The table itself is the memory of what was seen, so a repeat is dropped however late it comes. A batch reads
-    the stored keys only of the days on which its own events were created.
+    The table itself is the memory of what was seen, so a repeat is dropped however late it comes. A batch opens
+    only the files of the days on which its own events were created, and shuffles only the keys that may be its own.
     """
     earliest = ascending("ingested_at", "company_name", "email_hash", "utm_source", "utm_campaign", "country")
 
     def store(lines: DataFrame, number: int) -> None:
-        batch = with_campaign_key(stage_leads(lines))
-        fresh = first_per_key(batch, LEAD_KEY, earliest)
+        staged, counted = stage_landed(lines)
+        batch = with_campaign_key(staged)
         if bronze.exists():
-            # The semi-join lets a small batch filter the table as it is scanned, so the table is not shuffled.
-            repeats = bronze.read(days_of=batch).select(*LEAD_KEY).join(fresh, LEAD_KEY, "left_semi")
-            fresh = fresh.join(repeats, LEAD_KEY, "left_anti").select(*batch.columns)
-        stored, details = bronze.add(fresh, number), f"Stream batch {number}: {describe_faults(lines)}"
-        audit.write(audit_row(LEADS, stored, datetime.now(timezone.utc), details), number)
+            batch = unseen(batch, bronze.read(bronze.partitions_of(batch)), LEAD_KEY)
+        stored = bronze.add(first_per_key(batch, LEAD_KEY, earliest), number)
+        audit.write(audit_row(LEADS, stored, datetime.now(timezone.utc), f"Stream batch {number}: {counted}"), number)
 
-    return sinks.start(events, bronze, store, every)
+    return sinks.start(events, bronze.path, store, every)
 
 
-def burst_table(spark: SparkSession, path: str, gap: timedelta = timedelta(hours=24)) -> StreamTable:
-    """One row per burst: deliveries of the same event that follow each other within `gap`.
-
-    Deliveries of an event that have no arrival time form one burst without times.
-    """
-    return StreamTable(spark, path, lambda pieces: _join_bursts(pieces, gap))
-
-
-def collapse_redeliveries(events: DataFrame, bursts: StreamTable, every: str | None = None) -> StreamingQuery:
-    """Keep a `burst_table` current. A late delivery extends the burst that it belongs to, or bridges two."""
+def collapse_redeliveries(events: DataFrame, bursts: BurstTable, every: str | None = None) -> StreamingQuery:
+    """Keep a `BurstTable` current. A late delivery extends the burst that it belongs to, or bridges two."""
     deliveries = with_campaign_key(stage_leads(events)).selectExpr(
         *LEAD_KEY, "ingested_at as first_ingested_at", "ingested_at as last_ingested_at", "1L as deliveries"
     )
-    return sinks.start(deliveries, bursts, bursts.add, every)
-
-
-def _join_bursts(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Pieces that begin in the same period of one gap always belong together, so they are summed before sorting."""
-    first, last = F.col("first_ingested_at"), F.col("last_ingested_at")
-    totals = (
-        F.min(first).alias("first_ingested_at"),
-        F.max(last).alias("last_ingested_at"),
-        F.sum("deliveries").alias("deliveries"),
-    )
-    micros = epoch_micros(first)
-    period = (micros - F.pmod(micros, F.lit(max(1, gap // timedelta(microseconds=1))))).alias("period")
-    in_order = Window.partitionBy(*LEAD_KEY).orderBy(first)
-    continues = first - F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) <= F.lit(gap)
-    return (
-        pieces.groupBy(*LEAD_KEY, period)
-        .agg(*totals)
-        .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("burst", F.sum("opens").over(in_order))
-        .groupBy(*LEAD_KEY, "burst")
-        .agg(*totals)
-        .drop("burst")
-    )
+    return sinks.start(deliveries, bursts.path, bursts.add, every)
 
 
 def resolution_table(spark: SparkSession, path: str) -> StreamTable:
@@ -103,4 +70,4 @@ def resolve_continuously(
     def store(batch: DataFrame, number: int) -> None:
         table.add(resolve_leads(batch, match_names(batch, index)), number)
 
-    return sinks.start(stage_leads(events), table, store, every)
+    return sinks.start(stage_leads(events), table.path, store, every)

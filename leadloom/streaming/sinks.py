@@ -5,22 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from leadloom.sources.tables import StreamTable
-
-
-def progress_folder(table: StreamTable) -> str:
-    return f"{table.path}/_progress"
-
 
 def start(
-    stream: DataFrame, table: StreamTable, store: Callable[[DataFrame, int], object], every: str | None = None
+    stream: DataFrame, table_path: str, store: Callable[[DataFrame, int], object], every: str | None = None
 ) -> StreamingQuery:
-    """Have `store` write each batch to `table` under the batch's number.
+    """Have `store` write each batch to the table at `table_path` under the batch's number.
 
     A batch replayed after a stop finds its write finished and adds nothing. The stream's progress is saved
     inside the table's folder, so the two always travel together. With `every`, such as '1 minute', the
     stream runs until stopped; without, it ends once it has read all that has landed.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", progress_folder(table))
+    writer = stream.writeStream.option("checkpointLocation", f"{table_path}/_progress")
     return writer.foreachBatch(store).trigger(**trigger).start()

@@ -68,6 +68,8 @@ REPLIES = [
     '{"Template_Key": "Pipeline Velocity"}',
     '{"template_key": "Pipeline Velocity",}',
     '{"template_key": "Pipeline Velocity", "explanation": "not ,}"}',
+    '{"template_key": 1, "offices": ["Orvane", "Élsmark", "Orvane"], "template_key": "Pipeline Velocity"}',
+    '{"template_key": "Pipeline Velocity", "confidence": -Infinity}',
     "",
     None,
 ]

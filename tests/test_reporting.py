@@ -98,7 +98,7 @@ def test_model_answers_are_validated_and_fall_back_to_keywords(spark, teams):
         (0, "Pipeline Velocity", ["Paris"], "llm", None),
         (1, "Pipeline Velocity", [], "llm", None),
         (2, "Leakage Reason Analysis", ["London"], "heuristic", None),
-        (3, "Sales Team Performance", [], "heuristic", None),
+        (3, "Executive Monthly Overview", ["Paris"], "llm", None),
         (4, "Public Sector Monthly Overview", [], "heuristic", "KeyError('federal outage')"),
     ]
 
@@ -106,15 +106,17 @@ def test_model_answers_are_validated_and_fall_back_to_keywords(spark, teams):
 def test_only_a_whole_json_object_from_a_finished_call_is_a_valid_reply(spark):
     offices = ["Office 4999", "office 7", 7, "Office 10", "Office 10"]
     valid = json.dumps({"template_key": " Pipeline Velocity", "offices": offices})
-    invalid = [valid + " I hope this helps", f"[{valid}]", valid.replace('"', "'"), valid[:-1], "[" * 5000, "", None]
-    replies = [(0, "m", "ok", valid), (1, "m", "timeout", valid)]
+    invalid = [valid + " I hope this helps", f"[{valid}]", valid.replace('"', "'"), valid[:-1], "[" * 5000, " "]
+    invalid.append('{"confidence": NaN}')
+    replies = [(0, "m", "ok", valid), (1, "m", "timeout", valid), (10, "m", "ok", ""), (11, "m", "ok", None)]
     replies += [(number, "m", "ok", text) for number, text in enumerate(invalid, 2)]
     teams = table(spark, "crm_sales_teams", [(str(number), None, f"Office {number}") for number in range(5000)])
-    asked, recorded = requests(spark, ["office 0"] * 10), table(spark, "prompt_model_replies", replies)
+    asked, recorded = requests(spark, ["office 0"] * 12), table(spark, "prompt_model_replies", replies)
     routed = prompts.route_by_replies(asked, teams, recorded)
     assert tuples(routed, "request_id", "routing_mode", "offices") == [
-        (0, "llm", ["Office 10", "Office 4999"]),
+        (0, "llm", ["Office 4999", "Office 10", "Office 10"]),
         *((number, "heuristic", ["Office 0"]) for number in range(1, 10)),
+        *((number, "llm", []) for number in (10, 11)),
     ]
 
 

@@ -12,7 +12,8 @@ from leadloom.funnel.staging import stage_accounts
 from leadloom.sources.feeds import stream_feed
 from leadloom.sources.tables import AppendedTable, StreamTable
 from leadloom.streaming import counters, leads
-from tests.support import land, plan_of, table, tuples
+from leadloom.streaming.bursts import BURST_SCHEMA, BurstTable, join_bursts
+from tests.support import land, measured, plan_of, table, tuples
 
 START = datetime(2026, 3, 7, 12)
 
@@ -62,13 +63,29 @@ def test_ingest_keeps_the_first_delivery_of_each_event(spark, tmp_path, deliver)
         (1, "Stream batch 0: 4 lines, 0 broken, 0 with an unreadable time"),
         (2, "Stream batch 1: 4 lines, 0 broken, 1 with an unreadable time"),
     ]
-    one_day = bronze.read(days_of=bronze.read().where("lead_id = 'c'"))
+    one_day = bronze.read(bronze.partitions_of(bronze.read().where("lead_id = 'c'")))
     assert tuples(one_day, "lead_id") == [("c",)]
-    assert "EqualTo(_day," in plan_of(one_day)
+    assert "PartitionFilters: [isnotnull(part" in plan_of(one_day)
+
+
+def test_ingest_opens_no_file_of_an_unrelated_day(spark, tmp_path):
+    bronze, audit = leads.lead_table(spark, str(tmp_path / "bronze")), AppendedTable(spark, str(tmp_path / "audit"))
+
+    def ingest(name, events):
+        landed = stream_feed(spark, land(tmp_path / "landing", name, events), "lead_events")
+        leads.ingest_leads(landed, bronze, audit).awaitTermination()
+
+    ingest("empty", [lead("", 0)])
+    ingest("month", [lead("a", 0, created_at=f"2020-01-{day:02}") for day in range(1, 21)])
+    for file in tmp_path.glob("bronze/*/*/*/part=2020-01-1*/*.parquet"):
+        file.write_text("made unreadable for the test")
+    ingest("next", [lead("a", 1), lead("b", 1)])
+    first_day = bronze.read([date(2020, 1, 1)])
+    assert (tuples(first_day, "lead_id"), len(first_day.inputFiles())) == ([("a",), ("b",)], 2)
 
 
 def test_bursts_end_after_a_gap_of_more_than_a_day(spark, tmp_path, deliver):
-    bursts = leads.burst_table(spark, str(tmp_path / "bursts"))
+    bursts = BurstTable(spark, str(tmp_path / "bursts"))
     first = [lead("a", 0), lead("a", 0), lead("b", 0), lead("c", 24)]
     second = [lead("a", 24), lead("b", 24 + 1e-9), lead("a", 48), lead("a", 100)]
     deliver("lead_events", bursts, lambda events: leads.collapse_redeliveries(events, bursts), first, second)
@@ -76,7 +93,7 @@ def test_bursts_end_after_a_gap_of_more_than_a_day(spark, tmp_path, deliver):
 
 
 def test_deliveries_add_up_when_a_file_lands_days_late(spark, tmp_path, deliver):
-    bursts = leads.burst_table(spark, str(tmp_path / "bursts"))
+    bursts = BurstTable(spark, str(tmp_path / "bursts"))
     first = [lead("bridged", 0), lead("bridged", 40), lead("latest", 500)]
     late = [lead("bridged", 0, ingested_at="2026-03-08T08:00:00Z"), lead("alone", -100)]
     late += [lead("alone", 0, ingested_at=None), lead("alone", 0, ingested_at="soon")]
@@ -89,6 +106,34 @@ def test_deliveries_add_up_when_a_file_lands_days_late(spark, tmp_path, deliver)
     ]
 
 
+def test_ended_bursts_are_final_rows_that_a_read_does_not_regroup(spark, tmp_path, deliver):
+    bursts = BurstTable(spark, str(tmp_path / "bursts"))
+    first = [lead(str(number), hours) for number in range(500) for hours in (0, 20)]
+    second = [*(lead(str(number), 40) for number in range(500)), lead("open", 70)]
+    deliver("lead_events", bursts, lambda events: leads.collapse_redeliveries(events, bursts), first, second)
+    assert tuples(bursts.sealed.read(), "state", "deliveries") == [("final", 3)] * 500
+    assert tuples(bursts.open_bursts(), "lead_id") == [("open",)]
+    bursts.add(table(spark, BURST_SCHEMA, [("7", datetime(2020, 1, 1), "", after(50), after(50), 1)]), 2)
+    with measured(spark) as work:
+        assert Counter(tuples(bursts.read(), "deliveries")) == {(3,): 499, (4,): 1, (1,): 1}
+    assert work.shuffled_rows < 20
+
+
+def test_any_order_of_batches_and_a_stopped_sealing_give_the_same_bursts(spark, tmp_path, monkeypatch):
+    draw, bursts, seen = random.Random(0), BurstTable(spark, str(tmp_path), seal_every=timedelta(hours=30)), []
+    for number, hours in enumerate([50, 60, 150, 20, 170, 300]):
+        times = [after(hours - draw.randrange(70)) for _ in range(20)]
+        seen += (batch := [(draw.choice("abcdefgh"), START, "", time, time, 1) for time in times])
+        if number == 2:
+            with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+                patch.setattr(bursts.sealed, "add", lambda *arguments: 1 / 0)
+                bursts.add(table(spark, BURST_SCHEMA, batch), number)
+            assert sum(row.deliveries for row in bursts.read().collect()) == len(seen)
+        bursts.add(table(spark, BURST_SCHEMA, batch), number)
+    assert bursts.sealed.batches() == 3
+    assert tuples(bursts.read()) == tuples(join_bursts(table(spark, BURST_SCHEMA, seen), bursts.gap))
+
+
 def test_resolution_adds_new_leads_and_improves_stored_ones(spark, tmp_path, deliver):
     accounts = stage_accounts(table(spark, "crm_accounts", [{"account": "Ash"}, {"account": "Birchwood"}]))
     target = leads.resolution_table(spark, str(tmp_path / "resolved"))
