@@ -16,6 +16,8 @@ OPTION_HELP = {
     "export": "folder for the sanitised Parquet datasets",
     "report": "folder for the report",
     "target": "folder of the table that the stream keeps",
+    "schemas": "other schema names than the recorded or default ones, each as LAYER=NAME",
+    "buckets": "the number of buckets of the histories from now on",
     "now": "the clock as an ISO time, by default the current time; UTC unless it has an offset",
     "strict": "fail where the job would otherwise skip or tolerate",
     "every": "keep running with this trigger interval, such as '1 minute', instead of stopping when caught up",

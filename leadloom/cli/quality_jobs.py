@@ -55,7 +55,9 @@ def check_expectations(spark: SparkSession, warehouse: str, required_share: floa
 def audit_quality(spark: SparkSession, warehouse: str, now: datetime) -> Outcome:
     """Record the baseline opportunity checks in the quality audit table."""
     target = Warehouse(spark, warehouse)
-    return expectations.run_audit(target.read("enriched_opportunities"), target.quality_audit, now)
+    outcome = expectations.run_audit(target.read("enriched_opportunities"), target.quality_audit, now)
+    target.publish("observability")
+    return outcome
 
 
 def check_parity(

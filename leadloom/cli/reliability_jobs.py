@@ -10,9 +10,11 @@ from leadloom.cost.queries import query_cost_entries
 from leadloom.outcome import Outcome
 from leadloom.reliability.chain import run_chain
 from leadloom.reliability.dashboard import report_dashboard
+from leadloom.reliability.handover import ReleaseDossier, run_handover
 from leadloom.reliability.health import Objectives, report_health
 from leadloom.reliability.incidents import report_incidents
-from leadloom.reliability.release import ReleasePolicy, report_releases
+from leadloom.reliability.policies import READINESS_PARTS, ReleasePolicy
+from leadloom.reliability.release import report_releases
 from leadloom.reliability.runbooks import AlertPolicy, report_runbooks
 from leadloom.sources.feeds import read_table
 
@@ -66,16 +68,35 @@ def release_gate(
     since: datetime,
     report: str,
     now: datetime,
-    min_coverage: float = ReleasePolicy.min_coverage,
-    min_readiness: float = ReleasePolicy.min_readiness,
+    min_coverage: float = ReleasePolicy.min_artifact_coverage,
+    min_readiness: float = ReleasePolicy.min_operational_readiness_score,
     weights: Sequence[float] = (1.0, 1.0, 1.0, 1.0),
     strict: bool = False,
 ) -> Outcome:
     """Validate each on-call review for release; the weights are those of health, dashboard, runbook and incident."""
-    entries, policy = query_cost_entries(spark, tables), ReleasePolicy(min_coverage, min_readiness, *weights)
+    policy = ReleasePolicy(min_coverage, min_readiness, dict(zip(READINESS_PARTS, weights, strict=True)))
+    entries = query_cost_entries(spark, tables)
     scores = backtest.score_alerts(backtest.classify_tags(entries, since, now.date() - timedelta(days=1)))
     reports = read_table(spark, tables, "ops_reports")
     return report_releases(reports, backtest.replay_gate(entries), scores, report, policy, strict)
 
 
-JOBS = (health, dashboard, runbooks, incidents, reliability, release_gate)
+def handover(
+    spark: SparkSession,
+    tables: str,
+    since: datetime,
+    report: str,
+    now: datetime,
+    validation_policy: str | None = None,
+    handover_policy: str | None = None,
+    evidence_bundle: str | None = None,
+    last_rehearsal: datetime | None = None,
+    strict: bool = False,
+) -> Outcome:
+    """Validate each on-call review and decide on its handover, under two JSON policy files."""
+    dossier = ReleaseDossier(validation_policy, handover_policy, evidence_bundle, last_rehearsal)
+    reports, entries = read_table(spark, tables, "ops_reports"), query_cost_entries(spark, tables)
+    return run_handover(reports, entries, dossier, since, now.date() - timedelta(days=1), report, strict)
+
+
+JOBS = (health, dashboard, runbooks, incidents, reliability, release_gate, handover)

@@ -5,11 +5,13 @@ from datetime import date, datetime, timedelta
 from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from leadloom.analytics import anomalies, answers, executive, packs, prompts, templates
-from leadloom.funnel import scoring
+from leadloom.funnel import revenue, scoring
 from leadloom.funnel.journeys import ENGAGEMENT_WINDOW_DAYS
 from leadloom.funnel.movements import stage_movements
+from leadloom.funnel.point_in_time import funnel_over_time
 from leadloom.outcome import Outcome
 from leadloom.plans.warehouse import Warehouse
 from leadloom.sources.feeds import read_table
@@ -112,6 +114,21 @@ def deal_movements(spark: SparkSession, warehouse: str, report: str) -> Outcome:
     return publish(stage_movements(history.read(), history.dates()), report, "movements")
 
 
+def funnel_history(spark: SparkSession, warehouse: str, report: str, dates: Sequence[date] = ()) -> Outcome:
+    """Report the funnel as it stood on the given dates, or else at every snapshot."""
+    stored = Warehouse(spark, warehouse)
+    leads, deals = stored.resolution_history, stored.opportunity_history
+    return publish(funnel_over_time(leads.read(), deals.read(), dates or leads.dates()), report, "funnel")
+
+
+def tie_out_revenue(spark: SparkSession, warehouse: str, report: str, now: datetime) -> Outcome:
+    """Reconcile the CRM's won revenue with the funnel's."""
+    models = Warehouse(spark, warehouse).as_built(now.date())
+    linked = revenue.link_won_deals(models.enriched_opportunities, models.funnel_fact, models.staged_accounts)
+    totals = {name: F.sum(name) for name in ("deals", "crm_value", "funnel_value")}
+    return publish(revenue.tie_out(linked), report, "revenue", **totals)
+
+
 def score_deals(spark: SparkSession, warehouse: str, train_before: date, report: str) -> Outcome:
     """Train and save the deal model, and score every opportunity."""
     enriched = Warehouse(spark, warehouse).read("enriched_opportunities")
@@ -128,5 +145,5 @@ def score_leads(spark: SparkSession, warehouse: str, train_before: date, report:
 
 JOBS = (
     brief, monitor_kpis, template, log_prompts, answer_prompts, pack_manifest, pack_release, deal_movements,
-    score_deals, score_leads,
+    funnel_history, tie_out_revenue, score_deals, score_leads,
 )

@@ -1,15 +1,19 @@
 """Commands that run a stream over a landing folder. Started again, each resumes where it stopped."""
 
 from datetime import timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
+from leadloom.analytics.audit_log import AuditLog
+from leadloom.analytics.prompts import REQUESTS_PER_MINUTE
 from leadloom.funnel.staging import stage_accounts
 from leadloom.outcome import Outcome
 from leadloom.plans.warehouse import Warehouse
-from leadloom.sources.feeds import stream_feed
+from leadloom.sources.feeds import read_table, stream_feed
 from leadloom.sources.tables import AppendedTable
-from leadloom.streaming import counters, leads
+from leadloom.streaming import admission, counters, leads
+from leadloom.streaming.bursts import BurstTable
 
 
 def stream_leads(spark: SparkSession, landing: str, target: str, audit: str, every: str | None = None) -> Outcome:
@@ -24,7 +28,7 @@ def stream_bursts(
     spark: SparkSession, landing: str, target: str, gap_hours: float = 24.0, every: str | None = None
 ) -> Outcome:
     """Collapse redeliveries of a lead event that follow each other within the gap, however late they land."""
-    bursts = leads.burst_table(spark, target, timedelta(hours=gap_hours))
+    bursts = BurstTable(spark, target, timedelta(hours=gap_hours))
     leads.collapse_redeliveries(stream_feed(spark, landing, "lead_events"), bursts, every=every).awaitTermination()
     return Outcome(bursts.read() if bursts.exists() else None)
 
@@ -44,6 +48,28 @@ def stream_prompts(spark: SparkSession, landing: str, target: str, every: str |
     return Outcome(table.read() if table.exists() else None)
 
 
+def stream_admissions(
+    spark: SparkSession,
+    landing: str,
+    tables: str,
+    target: str,
+    log: str,
+    model: str | None = None,
+    recorded_replies: bool = False,
+    per_minute: int = REQUESTS_PER_MINUTE,
+    lateness_minutes: float = 0.0,
+    every: str | None = None,
+) -> Outcome:
+    """Rate-limit prompts across batches and runs, and route and log each admitted one once."""
+    router = read_table(spark, tables, "prompt_model_replies") if recorded_replies else model and resolve_name(model)
+    requests, teams = stream_feed(spark, landing, "prompt_requests"), read_table(spark, tables, "crm_sales_teams")
+    decisions, lateness = admission.DecisionTable(spark, target), timedelta(minutes=lateness_minutes)
+    admission.admit_continuously(
+        requests, teams, decisions, AuditLog(spark, log), router, per_minute, lateness, every
+    ).awaitTermination()
+    return Outcome(decisions.read() if decisions.exists() else None)
+
+
 def stream_burn(
     spark: SparkSession,
     landing: str,
@@ -57,4 +83,4 @@ def stream_burn(
     return Outcome(table.read() if table.exists() else None)
 
 
-JOBS = (stream_leads, stream_bursts, stream_matches, stream_prompts, stream_burn)
+JOBS = (stream_leads, stream_bursts, stream_matches, stream_prompts, stream_admissions, stream_burn)

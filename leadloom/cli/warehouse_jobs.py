@@ -1,6 +1,7 @@
 """Commands that load and build the warehouse."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -8,9 +9,10 @@ from pyspark.sql import SparkSession
 from leadloom.funnel.models import LAYERS
 from leadloom.outcome import Outcome
 from leadloom.plans import bronze
-from leadloom.plans.build import build_models
-from leadloom.plans.daily import run_daily, update_histories
-from leadloom.plans.warehouse import Warehouse
+from leadloom.plans.build import build_models, update_histories
+from leadloom.plans.daily import run_daily
+from leadloom.plans.refresh import describe_names, refresh_warehouse
+from leadloom.plans.warehouse import Schemas, Warehouse
 from leadloom.quality.profiles import profile_values
 
 
@@ -40,9 +42,9 @@ def build(spark: SparkSession, warehouse: str, now: datetime, layers: Sequence[s
     return Outcome(build_models(target, target.from_bronze(now.date()), layers))
 
 
-def snapshot(spark: SparkSession, warehouse: str, now: datetime) -> Outcome:
+def snapshot(spark: SparkSession, warehouse: str, now: datetime, buckets: int | None = None) -> Outcome:
     """Merge the built opportunities and lead matches into their histories."""
-    target = Warehouse(spark, warehouse)
+    target = Warehouse(spark, warehouse, buckets)
     update_histories(target, target.as_built(now.date()))
     return Outcome(None)
 
@@ -54,4 +56,30 @@ def daily(
     return run_daily(Warehouse(spark, warehouse), crm, leads, export, report, now)
 
 
-JOBS = (load_crm, load_leads, export_bronze, hourly, build, snapshot, daily)
+def _schemas(warehouse: Warehouse, renamed: Sequence[str]) -> Schemas:
+    return replace(warehouse.schemas() or Schemas(), **dict(pair.split("=", 1) for pair in renamed))
+
+
+def refresh(
+    spark: SparkSession, crm: str, leads: str, warehouse: str, now: datetime, schemas: Sequence[str] = ()
+) -> Outcome:
+    """Load, build and snapshot, and publish every table and view in the catalog."""
+    target = Warehouse(spark, warehouse)
+    return Outcome(refresh_warehouse(target, crm, leads, now, _schemas(target, schemas)))
+
+
+def publish(spark: SparkSession, warehouse: str, schemas: Sequence[str] = ()) -> Outcome:
+    """Publish what is stored in the catalog, and have all later jobs keep the names current."""
+    target = Warehouse(spark, warehouse)
+    target.use_schemas(_schemas(target, schemas))
+    names = target.publish()
+    return Outcome(describe_names(spark, names) if names else None)
+
+
+def sql(spark: SparkSession, warehouse: str, statement: str) -> Outcome:
+    """Run a statement over a published warehouse, also where the catalog lasts only as long as the session."""
+    Warehouse(spark, warehouse).publish()
+    return Outcome(spark.sql(statement))
+
+
+JOBS = (load_crm, load_leads, export_bronze, hourly, build, snapshot, daily, refresh, publish, sql)

@@ -1,7 +1,5 @@
 """The release gate: may a service be released, given its reports, the cost backtest and its readiness?"""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,29 +8,28 @@ from leadloom.functions.text import strip
 from leadloom.operators.combine import lookup
 from leadloom.outcome import Outcome
 from leadloom.reliability.incidents import EVIDENCE, assess_incidents, check_evidence
+from leadloom.reliability.policies import ReleasePolicy
 from leadloom.reliability.runbooks import DASHBOARD, HEALTH
 from leadloom.session import materialize
 from leadloom.sources.reports import write_report
 
-ADVISED_GAP_PCT = 25
-
-
-@dataclass(frozen=True)
-class ReleasePolicy:
-    """The least coverage and readiness that pass, and the weights of the four scores in the readiness."""
 
-    min_coverage: float = 0.8
-    min_readiness: float = 0.7
-    health_weight: float = 1.0
-    dashboard_weight: float = 1.0
-    runbook_weight: float = 1.0
-    incident_weight: float = 1.0
+def blocked_status(strict: bool) -> str:
+    return "error" if strict else "warning"
 
 
 def validate_releases(
-    reports: DataFrame, cost_days: DataFrame, policy: ReleasePolicy = ReleasePolicy(), strict: bool = False
+    reports: DataFrame,
+    cost_days: DataFrame,
+    policy: ReleasePolicy = ReleasePolicy(),
+    strict: bool = False,
+    incidents: DataFrame | None = None,
 ) -> DataFrame:
-    """Coverage, readiness and blockers of each on-call review. `cost_days` are the rows of `backtest.replay_gate`."""
+    """Coverage, readiness and blockers of each on-call review.
+
+    `cost_days` are the rows of `backtest.replay_gate`, and `incidents` those of `assess_incidents`, if at hand.
+    """
+    incidents, weights = assess_incidents(reports) if incidents is None else incidents, policy.readiness_weights
     has_cost, has_baseline = F.isnotnull("history_days"), is_true(F.col("history_days") > 0)
     present = {
         "cost_report": has_cost,
@@ -44,24 +41,24 @@ def validate_releases(
     }
     incident = first_fit([(~F.col("incident_open"), 1.0), (F.col("is_sufficient"), 0.75)], 0.5)
     scores = {
-        "health_score": (_status_score(HEALTH), policy.health_weight),
-        "dashboard_score": (_status_score(DASHBOARD), policy.dashboard_weight),
-        "runbook_score": (F.lit(1.0), policy.runbook_weight),
-        "incident_score": (incident, policy.incident_weight),
+        "health_score": (_status_score(HEALTH), weights["health"]),
+        "dashboard_score": (_status_score(DASHBOARD), weights["dashboard"]),
+        "runbook_score": (F.lit(1.0), weights["runbook"]),
+        "incident_score": (incident, weights["incident_operations"]),
     }
     coverage = sum(found.cast("int") for found in present.values()) / len(present)
-    readiness = sum(score * weight for score, weight in scores.values()) / sum(weight for _, weight in scores.values())
+    readiness = sum(score * weight for score, weight in scores.values()) / sum(weights.values())
     blockers = all_fits(
         [
             (F.col("validation_coverage") < 1, "artifact_missing"),
-            (F.col("validation_coverage") < policy.min_coverage, "artifact_coverage_threshold"),
+            (F.col("validation_coverage") < policy.min_artifact_coverage, "artifact_coverage_threshold"),
             (~F.col("is_aligned"), "regression_backtest_mismatch"),
-            (comparable("readiness_score") < policy.min_readiness, "operational_readiness_threshold"),
+            (comparable("readiness_score") < policy.min_operational_readiness_score, "operational_readiness_threshold"),
         ]
     )
     reviews = (
         reports.withColumn("cost_day", F.col("reported_at").cast("date"))
-        .join(assess_incidents(reports).select("report_id", "incident_open"), "report_id")
+        .join(incidents.select("report_id", "incident_open"), "report_id")
         .join(check_evidence(reports).select("report_id", "is_sufficient"), "report_id")
     )
     return (
@@ -70,7 +67,7 @@ def validate_releases(
         .select(
             "report_id", "service", "validation_coverage", "readiness_score",
             blockers.alias("blockers"),
-            F.when(F.size(blockers) == 0, "ok").otherwise("error" if strict else "warning").alias("status"),
+            F.when(F.size(blockers) == 0, "ok").otherwise(blocked_status(strict)).alias("status"),
             F.struct(*(score.alias(name) for name, (score, _) in scores.items())).alias("scores"),
             all_fits((~found, name) for name, found in present.items()).alias("missing_reports"),
         )
@@ -89,16 +86,18 @@ def report_releases(
     folder: str,
     policy: ReleasePolicy = ReleasePolicy(),
     strict: bool = False,
+    incidents: DataFrame | None = None,
 ) -> Outcome:
-    """Write the validations. In strict mode any blocker fails the run.
+    """Write the validations with the policy in force. In strict mode any blocker fails the run.
 
     `alert_scores` is the row of `backtest.score_alerts`; a wide alignment gap in it is advice and never blocks.
     """
-    validations = materialize(validate_releases(reports, cost_days, policy, strict))
+    validations = materialize(validate_releases(reports, cost_days, policy, strict, incidents))
     blocked, gap = validations.where("status != 'ok'").count(), alert_scores.first().alignment_gap_pct or 0
-    advice = [f"Budget alerts and cost regressions are {gap:.0f}% out of line"] if gap > ADVISED_GAP_PCT else []
-    status = "ok" if not blocked else "error" if strict else "warning"
-    summary = {"status": status, "blocked_reviews": blocked, "advice": advice}
+    mismatched = gap > policy.max_forecast_mismatch_pct
+    advice = [f"Budget alerts and cost regressions are {gap:.0f}% out of line"] if mismatched else []
+    status = blocked_status(strict) if blocked else "ok"
+    summary = {"status": status, "blocked_reviews": blocked, "advice": advice, "policy": policy.document()}
     write_report(reports.sparkSession, folder, summary, validations=validations)
     rows = validations.drop("scores", "missing_reports")
     return Outcome(rows, status != "error", status, f"{blocked} reviews with blockers")
