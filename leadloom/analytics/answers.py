@@ -54,7 +54,7 @@ def _answer(routed: DataFrame, models: FunnelModels, name: str, row_cap: int | N
     """Each template row is offered under its own office and under any, so one equi-join serves all requests."""
     rows = TEMPLATES[name].rows(models)
     offers = F.array_compact(F.array(F.lit(ANY_OFFICE), F.nullif("regional_office", F.lit(ANY_OFFICE))))
-    wanted = F.when(F.size("offices") > 0, F.col("offices")).otherwise(F.array(F.lit(ANY_OFFICE)))
+    wanted = F.when(F.size("offices") > 0, F.array_distinct("offices")).otherwise(F.array(F.lit(ANY_OFFICE)))
     asked = routed.select("request_id", F.explode(wanted).alias("office"), *_date_range())
     kept = lookup(asked, rows.withColumn("office", F.explode(offers)), ["office"], "inner")
     if "metric_month" in rows.columns:

@@ -73,8 +73,8 @@ class BurstTable:
         last = self._last_sealing()
         unsealed = self._unsealed(last)
         parts = {state: unsealed.where(F.col("state") == state) for state in (FINAL, OPEN, LATE)}
-        if last.number >= 0:
-            parts |= {state: parts[state].unionByName(self.sealed.read([state], last.number)) for state in (FINAL, LATE)}
+        for state in (FINAL, LATE) if last.number >= 0 else ():
+            parts[state] = parts[state].unionByName(self.sealed.read([state], through=last.number))
         touched, untouched = bloom_split(parts[FINAL], parts[LATE], LEAD_KEY)
         return untouched.drop("state").unionByName(join_bursts(stack([touched, parts[OPEN], parts[LATE]]), self.gap))
 

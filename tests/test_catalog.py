@@ -100,7 +100,9 @@ def test_a_published_history_follows_reruns_of_a_day_and_an_empty_snapshot(spark
         history.publish(name)
         assert_same_rows(spark.table(name).select(*history.read().columns), history.read())
     versions = spark.sql(f"select id, value, day(valid_from), day(valid_to) from {name}")
-    assert tuples(versions) == [(1, 1, first, second), (1, 3, second, third), (2, 1, first, second), (2, 2, second, third)]
+    assert tuples(versions) == [
+        (1, 1, first, second), (1, 3, second, third), (2, 1, first, second), (2, 2, second, third),
+    ]
     assert "PartitionFilters: [isnull(valid_to" in plan_of(spark.table(name).where("valid_to is null"))
 
 

@@ -29,15 +29,18 @@ def models(spark, odd_folder):
 
 def plain_facts(leads, deals, day):
     """Per lead: its office and month, whether it is won and whether it leaks."""
-    leads, deals = ([row for row in rows if row.valid_from <= day < (row.valid_to or date.max)] for rows in (leads, deals))
+    leads, deals = (
+        [row for row in rows if row.valid_from <= day < (row.valid_to or date.max)] for rows in (leads, deals)
+    )
     for lead in leads:
         created = lead.created_at.date()
         own = (deal for deal in deals if lead.account and deal.account == lead.account and deal.engage_date)
         candidates = [deal for deal in own if 0 <= (deal.engage_date - created).days <= 120]
         if deal := min(candidates, key=lambda deal: (deal.engage_date, deal.opportunity_id), default=None):
             stalled = deal.is_open and (day - deal.engage_date).days > 10
-            group = ("Unknown" if deal.regional_office is None else deal.regional_office, deal.engage_date.replace(day=1))
-            yield lead.lead_id, group, deal.deal_stage == "Won", stalled or deal.deal_stage == "Lost" and not deal.close_value
+            leaks = stalled or (deal.deal_stage == "Lost" and not deal.close_value)
+            office = "Unknown" if deal.regional_office is None else deal.regional_office
+            yield lead.lead_id, (office, deal.engage_date.replace(day=1)), deal.deal_stage == "Won", leaks
         else:
             yield lead.lead_id, ("Unknown", created.replace(day=1)), False, False
 
@@ -78,7 +81,8 @@ def test_any_dates_will_do_and_leads_may_vanish_and_return(histories):
 
 
 def test_the_facts_of_a_first_snapshot_are_the_fact_table(models):
-    histories = (open_versions(rows, models.today) for rows in (models.resolved_lead_accounts, models.enriched_opportunities))
+    snapshots = (models.resolved_lead_accounts, models.enriched_opportunities)
+    histories = (open_versions(rows, models.today) for rows in snapshots)
     assert_same_rows(facts_on(*histories, [models.today]).drop("snapshot_date"), models.funnel_fact)
 
 
@@ -86,5 +90,5 @@ def test_the_tie_out_adds_up_to_the_crm_and_to_the_funnel(models):
     enriched, fact = models.enriched_opportunities, models.funnel_fact
     tied = tie_out(link_won_deals(enriched, fact, models.staged_accounts))
     totals = tied.agg(*map(F.sum, ("deals", "crm_value", "linked_leads", "funnel_value"))).first()
-    won = (rows.where("deal_stage = 'Won'").agg(F.count("*"), F.sum("close_value")).first() for rows in (enriched, fact))
-    assert list(totals) == pytest.approx([total for side in won for total in side])
+    won = (rows.where("deal_stage = 'Won'").agg(F.count("*"), F.sum("close_value")) for rows in (enriched, fact))
+    assert list(totals) == pytest.approx([total for side in won for total in side.first()])

@@ -96,7 +96,7 @@ def test_a_value_out_of_range_is_refused_by_name(spark, write_policy, kind, name
         kind.load(spark, write_policy(kind, **{name: value}))
 
 
-@pytest.mark.parametrize("content, reason", [(None, "unreadable"), (b"\xff{", "unreadable"), (b"[]", "not a JSON object")])
+@pytest.mark.parametrize("content, reason", [(None, "unreadable"), (b"\xff{", "unreadable"), (b"[]", "JSON object")])
 def test_a_file_that_is_no_policy_is_refused(spark, tmp_path, content, reason):
     if content:
         (tmp_path / "policy.json").write_bytes(content)

@@ -16,7 +16,8 @@ from tests.test_warehouse_jobs import NOW, lead
 
 @pytest.mark.parametrize("words, most_suspects", [(1 << 20, 1010), (256, 3000), (1, 50_000)])
 def test_the_bloom_filter_loses_no_key_and_the_result_is_exact_at_any_size(spark, words, most_suspects):
-    stored, batch = (spark.range(*ids).selectExpr("id", "string(id % 7) as tag") for ids in [(50_000,), (49_000, 51_000)])
+    sides = (spark.range(50_000), spark.range(49_000, 51_000))
+    stored, batch = (ids.selectExpr("id", "string(id % 7) as tag") for ids in sides)
     suspects, others = (rows.count() for rows in bloom_split(stored, batch, ["id", "tag"], words))
     assert 1000 <= suspects <= most_suspects and suspects + others == 50_000
     assert tuples(unseen(batch, stored, ["id", "tag"], words), "id") == [(number,) for number in range(50_000, 51_000)]
