@@ -1,10 +1,9 @@
-"""Cutting a web page into a flat list of text blocks, and measuring each block for the classifier."""
+"""Cutting a web page into a flat list of text blocks, in one forgiving pass over its markup."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
 from typing import NamedTuple
 
 # Elements by how they take part in the layout of text, after the HTML standard.
@@ -12,12 +11,11 @@ RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".s
 UNREAD_TAGS = set("audio button canvas datalist object select svg template video".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
-BLOCK_TAGS = HEADING_TAGS | set(
-    """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
-    tr ul""".split()
+DIVIDING_TAGS = set("article aside body center dialog div footer form header hr html main menu nav section td".split())
+BLOCK_TAGS = HEADING_TAGS | DIVIDING_TAGS | set(
+    """address blockquote br caption dd details dl dt fieldset figcaption figure hgroup legend li ol p pre summary table
+    tbody tfoot th thead tr ul""".split()
 )
-PROSE_TAGS = set("blockquote dl figure ol p pre section ul".split())
 # The open elements whose end tag is implied by the start of another.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -26,17 +24,25 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in class, id and role attributes, by which authors mark the parts of a page.
-FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = set(
-    """ad ads adsense advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+# The standard tags and roles that tell which part of a page an element is.
+PERIPHERY, HEADER, UNMARKED, MAIN, ARTICLE = range(5)
+LANDMARKS = {
+    **dict.fromkeys("aside complementary contentinfo dialog footer menu nav navigation search".split(), PERIPHERY),
+    **dict.fromkeys(("banner", "header"), HEADER),
+    "main": MAIN,
+    "article": ARTICLE,
+}
+# Words in the class or id of a container that name boilerplate, and words that say nothing either way.
+NAMED_TAGS = set("article div ins ol p section ul".split())
+BOILERPLATE_WORDS = set(
+    """ad ads adsbygoogle adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies share sharing sidebar signup sponsor sponsored subscribe widget""".split()
+)
+NEUTRAL_WORDS = set(
+    """area bar block bottom box buttons container inline inner item left links list main page posts reader right
+    section site slot top unit user wrap wrapper""".split()
 )
-ARTICLE_WORDS = {"article", "articlebody"}
-STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
@@ -47,85 +53,51 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
+NAME_WORD = re.compile("[A-Z]?[a-z]++|[A-Z]++")
 OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{8,})?")
-SENTENCE_ENDS = tuple(".!?…。\"”")
-PROSE_WORDS = 12
-WRAPPER_SHARE = 0.8
 
-OUTSIDE, UNDIVIDED, INFERRED, DECLARED = range(4)
 
+class Hint(NamedTuple):
+    """How far a container calls itself boilerplate, from 0 to 1, and the number of its first block."""
 
-class Features(NamedTuple):
-    """`placement` tells where the block lies relative to the page's main container, and how that was found."""
+    strength: float = 0.0
+    start: int = 0
 
-    words: int
-    link_density: float
-    previous_words: int
-    previous_link_density: float
-    next_words: int
-    next_link_density: float
-    heading_level: int
-    ends_sentence: bool
-    furniture: bool
-    placement: int
 
+class Block(NamedTuple):
+    """Blocks that follow each other without one of the `DIVIDING_TAGS` between them have the same `run`."""
 
-@dataclass(slots=True)
-class Block:
     text: str
     words: int
     link_density: float
-    tag: str
-    furniture: bool = False
-
-    def mass(self) -> float:
-        """The number of words that may belong to an article."""
-        return 0 if self.furniture else self.words * (1 - self.link_density)
+    tag: str = ""
+    run: int = 0
+    landmark: int = UNMARKED
+    hint: Hint = Hint()
 
 
 @dataclass(slots=True)
 class Element:
-    """An element holds the blocks from `start` up to `stop`. `block_tag` is its own or its nearest block ancestor's."""
+    """What an open element passes on to the text within it. `block_tag` is its own or its nearest block ancestor's."""
 
     tag: str
     block_tag: str
-    mark: str = ""
     linked: bool = False
     unread: bool = False
-    start: int = 0
-    stop: int = 0
-
-
-def measured_blocks(html: str) -> list[tuple[str, Features]]:
-    """The text and the features of every block, in page order."""
-    page = Page(html)
-    blocks, (main, placement) = page.blocks, page.main_container()
-    edge = [Block("", 0, 0.0, "")]
-    return [
-        (
-            block.text,
-            Features(
-                *(block.words, block.link_density, before.words, before.link_density, after.words, after.link_density),
-                heading_level=int(block.tag[1]) if block.tag in HEADING_TAGS else 0,
-                ends_sentence=block.text.endswith(SENTENCE_ENDS),
-                furniture=block.furniture,
-                placement=placement if number in main else OUTSIDE,
-            ),
-        )
-        for number, (before, block, after) in enumerate(zip(edge + blocks, blocks, blocks[1:] + edge))
-    ]
+    landmark: int = UNMARKED
+    hint: Hint = Hint()
 
 
 class Page:
-    """One forgiving pass over the markup. `containers` are the block elements with text, inner ones first."""
+    """The `title` and the `blocks` of a page. Only text that a browser does not show is left out."""
 
     def __init__(self, html: str):
         self.title = ""
         self.blocks: list[Block] = []
-        self.containers: list[Element] = []
         self._open, self._open_tags = [Element("", "")], Counter()
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._run = 0
+        self._least_hint: Hint | None = None
         position = 0
         for markup in MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
@@ -137,152 +109,59 @@ class Page:
             elif markup["raw"] and markup["raw"].lower() == "title" and not self.title:
                 self.title = " ".join(_decoded(markup["content"]).split())
         self._add_text(html[position:])
-        self._end_block()
-        while len(self._open) > 1:
-            self._close()
-        self._mark_furniture()
-        self._masses = [0, *accumulate(block.mass() for block in self.blocks)]
+        self._end_block("html")
 
     def _add_text(self, text: str) -> None:
-        if text and not self._open[-1].unread:
+        if text and not (element := self._open[-1]).unread:
             self._pieces.append(_decoded(text))
-            self._linked += len("".join(self._pieces[-1].split())) if self._open[-1].linked else 0
+            self._linked += len("".join(self._pieces[-1].split())) if element.linked else 0
+            if not text.isspace():
+                self._least_hint = min(self._least_hint or element.hint, element.hint)
 
-    def _end_block(self) -> None:
+    def _end_block(self, tag: str) -> None:
         if words := "".join(self._pieces).split():
-            text = " ".join(words)
-            density = self._linked / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, len(words), density, self._open[-1].block_tag))
-        self._pieces, self._linked = [], 0
+            text, element = " ".join(words), self._open[-1]
+            density, hint = self._linked / (len(text) - len(words) + 1), self._least_hint
+            self.blocks.append(Block(text, len(words), density, element.block_tag, self._run, element.landmark, hint))
+        self._pieces, self._linked, self._least_hint = [], 0, None
+        self._run += tag in DIVIDING_TAGS
 
     def _start_tag(self, tag: str, attribute_text: str) -> None:
         if tag in BLOCK_TAGS:
-            self._end_block()
+            self._end_block(tag)
         if tag in VOID_TAGS or (tag not in BLOCK_TAGS and tag != "a" and attribute_text.endswith("/")):
             return
         while tag in BLOCK_TAGS and self._open[-1].block_tag in {"p", *IMPLIED_ENDS.get(tag, ())}:
             self._close()
-        attributes = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text.lower())}
-        parent, mark = self._open[-1], _mark_of(tag, attributes)
-        linked = parent.linked or (tag == "a" and "href" in attributes)
-        unread = parent.unread or _is_unread(tag, attributes) or (mark == "furniture" and tag == "span")
-        block_tag = tag if tag in BLOCK_TAGS else parent.block_tag
-        self._open.append(Element(tag, block_tag, mark, linked, unread, start=len(self.blocks)))
+        attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
+        parent = self._open[-1]
+        landmark = LANDMARKS.get(attributes.get("role"), LANDMARKS.get(tag, parent.landmark))
+        own_hint = Hint(_hint_strength(tag, attributes), len(self.blocks))
+        begins_main = landmark == MAIN != parent.landmark
+        element = Element(
+            tag,
+            block_tag=tag if tag in BLOCK_TAGS else parent.block_tag,
+            linked=parent.linked or (tag == "a" and "href" in attributes),
+            unread=parent.unread or _is_unread(tag, attributes),
+            landmark=landmark if begins_main or parent.landmark != PERIPHERY else PERIPHERY,
+            hint=own_hint if begins_main else max(own_hint, parent.hint),
+        )
+        self._open.append(element)
         self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self._end_block()
+            self._end_block(tag)
         if self._open_tags[tag]:
             while self._close().tag != tag:
                 pass
 
     def _close(self) -> Element:
-        element = self._open[-1]
-        if element.tag in BLOCK_TAGS:
-            self._end_block()
-            element.stop = len(self.blocks)
-        if element.stop > element.start:
-            self.containers.append(element)
-        self._open_tags[element.tag] -= 1
+        if (tag := self._open[-1].tag) in BLOCK_TAGS:
+            self._end_block(tag)
+        self._open_tags[tag] -= 1
         return self._open.pop()
 
-    def _covered(self, elements: list[Element]) -> list[bool]:
-        """For each block, whether it lies in any of the elements."""
-        steps = [0] * (len(self.blocks) + 1)
-        for element in elements:
-            steps[element.start] += 1
-            steps[element.stop] -= 1
-        return [depth > 0 for depth in accumulate(steps)]
-
-    def _marked(self, *marks: str) -> list[Element]:
-        return [element for element in self.containers if element.mark in marks]
-
-    def _mark_furniture(self) -> None:
-        """A wrapper around nearly the whole page is no furniture. Nor is an article's heading, even as a link."""
-        headings = [0, *accumulate(block.tag == "h1" for block in self.blocks)]
-        parts = [
-            part
-            for part in self._marked("furniture")
-            if part.stop - part.start < WRAPPER_SHARE * len(self.blocks) or headings[part.stop] == headings[part.start]
-        ]
-        covers = map(self._covered, (parts, self._marked("header"), self._marked("article", "main")))
-        for block, in_part, in_header, in_article in zip(self.blocks, *covers):
-            own_heading = block.tag in HEADING_TAGS and (in_article or block.text == self.title)
-            block.furniture = in_part or (in_header and not own_heading)
-            if own_heading and (block.tag == "h1" or block.text == self.title):
-                block.link_density = 0.0
-
-    def main_container(self) -> tuple[range, int]:
-        """The blocks of the page's heaviest declared article, or else of the part that reads most like one."""
-        headline, page = self._headline(), range(len(self.blocks))
-        if article := self._declared_article(headline):
-            return article, DECLARED
-        body = container = self._densest(self._heaviest(self._marked("main")) or page)
-        if headline is not None and (lead := self._lead(headline)):
-            container = body if self._goes_on(headline, lead, body) else lead
-            body = range(headline, container.stop)
-        return body, UNDIVIDED if container == page else INFERRED
-
-    def _declared_article(self, headline: int | None) -> range:
-        """The article with or right after the headline, or else one that holds a fair share of the page's text."""
-        articles = self._marked("article")
-        if headline is None:
-            return self._heaviest(articles)
-        if headed := self._heaviest([part for part in articles if part.start <= headline + 1 <= part.stop]):
-            return range(min(headed.start, headline), headed.stop)
-        return self._heaviest([part for part in articles if 3 * self._mass(part) >= self._masses[-1]])
-
-    def _mass(self, part: Element | range) -> float:
-        return self._masses[part.stop] - self._masses[part.start]
-
-    def _heaviest(self, parts: list[Element]) -> range:
-        return max([range(0), *(range(part.start, part.stop) for part in parts)], key=self._mass)
-
-    def _goes_on(self, headline: int, lead: range, densest: range) -> bool:
-        """Whether the article ends with the densest container, because its lead is the whole page or a standfirst."""
-        if len(lead) == len(self.blocks):
-            return densest.stop > headline + 1
-        follows = densest.start >= lead.stop and not self._mass(range(lead.stop, densest.start))
-        outweighs = self._mass(densest) > 2 * self._mass(lead)
-        return follows and outweighs and self.blocks[densest.start].words >= PROSE_WORDS
-
-    def _headline(self) -> int | None:
-        """The number of the heading that names the page: the longest one in its title, or else the longest `h1`."""
-        ranked = [
-            (block.words * (block.text in self.title), block.tag == "h1", block.words, -number)
-            for number, block in enumerate(self.blocks)
-            if block.tag in HEADING_TAGS and block.mass()
-        ]
-        in_title, top_level, _, number = max(ranked, default=(0, False, 0, 0))
-        return -number if in_title or top_level else None
-
-    def _lead(self, headline: int) -> range:
-        """The smallest container of both the headline and the first running text after it."""
-        for number, block in enumerate(self.blocks[headline + 1 :], headline + 1):
-            reads_as_prose = block.words >= PROSE_WORDS or block.text.endswith(SENTENCE_ENDS) or block.tag == "p"
-            if reads_as_prose and block.mass() > block.words / 2:
-                around = (range(part.start, part.stop) for part in self.containers)
-                return next((part for part in around if headline in part and number in part), range(len(self.blocks)))
-        return range(0)
-
-    def _densest(self, scope: range) -> range:
-        """The container with the most words in blocks of its own, as against those of containers within it."""
-        groups = [
-            part
-            for part in self.containers
-            if part.tag not in PROSE_TAGS and scope.start <= part.start < part.stop - 1 < scope.stop
-        ]
-        best, best_mass, closed = scope, 0.0, []
-        for group in [*groups, scope]:
-            own = self._mass(group)
-            while closed and closed[-1].start >= group.start:
-                own -= self._mass(closed.pop())
-            closed.append(group)
-            if own > best_mass:
-                best, best_mass = range(group.start, group.stop), own
-        return best
-
 
 def _decoded(text: str) -> str:
     if "&#" in text:
@@ -291,20 +170,14 @@ def _decoded(text: str) -> str:
 
 
 def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
-    style = attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "").lower()
     return tag in UNREAD_TAGS or "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
-def _mark_of(tag: str, attributes: dict[str, str]) -> str:
-    """What an element says it is: furniture, a header, an article, the main part, or nothing."""
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    words = {word for name in names if not name.startswith(STATE_PREFIXES) for word in re.findall("[a-z]+", name)}
-    if tag in ("html", "body"):
-        return ""
-    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
-        return "furniture"
-    if tag == "header" or "header" in words:
-        return "header"
-    if tag == "article" or ARTICLE_WORDS.intersection(names):
-        return "article"
-    return "main" if tag == "main" or attributes.get("role") == "main" else ""
+def _hint_strength(tag: str, attributes: dict[str, str]) -> float:
+    """The largest share of boilerplate words in any one name: 1 for `commentList`, a half for `related-work`."""
+    if tag not in NAMED_TAGS or not attributes:
+        return float(tag == "form")
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    telling = ({word.lower() for word in NAME_WORD.findall(name)} - NEUTRAL_WORDS for name in names)
+    return max((len(words & BOILERPLATE_WORDS) / len(words) for words in telling if words), default=0.0)

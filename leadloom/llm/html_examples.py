@@ -1,17 +1,28 @@
 """The small labelled table that the block classifier learns from unless it is given another.
 
 Each layout is written by hand and filled several times with placeholder prose of varying length, and with some of
-its boilerplate left out. The word `story` occurs only in the main text, which is what labels the blocks.
+its boilerplate left out and some added. The word `story` occurs only in the main text, which is what labels the blocks.
 """
 
 import random
 import re
 from collections.abc import Iterator
 
-from leadloom.llm.html_blocks import Features, measured_blocks
+from leadloom.llm.html_features import Features, measured_blocks
 
-FILLINGS_PER_LAYOUT = 60
+FILLINGS_PER_LAYOUT = 40
 OMITTED_SHARE = 0.15
+BOXES = (
+    "<div class=ad>{text}</div>",
+    "<div class=notice><p>{text}</p></div>",
+    "<div class=comment>{author}<p>{text}</p></div>",
+    "<p class=promo>{text}</p>",
+    "<ul class=replies><li>{text}</ul>",
+    "<br><ins class=ad>{text}</ins><br>",
+)
+BOXED_SHARE = 0.3
+BRANDS = ("<div>{}</div>", "<h1>{}</h1>")
+HEADLINES = ("<h1>{}</h1>", "<h2>{}</h2>", "<h1><a href=/>{}</a></h1>")
 LAYOUTS = (
     "<header>{brand}<nav>{menu}</nav></header><main><article>{headline}{body}</article></main><footer>{legal}</footer>",
     "<article>{headline}<div>{bar}</div>{body}<div class=related>{label}{teasers}</div>{body}</article>{teasers}",
@@ -39,21 +50,37 @@ LAYOUTS = (
     "<nav>{menu}</nav>{headline}{body}{form}<footer>{legal}</footer>",
     "{menu}{headline}{body}{menu}<p>{legal}</p>",
     "{menu}{passage}{body}{teasers}{passage}{menu}",
+    "<div class=content-sidebar>{menu}<main>{headline}{body}{rich}{boxed}</main><div>{label}{blurb}</div></div>",
+    "<header>{brand}{blurb}</header><article>{headline}{boxed}{body}{rich}{rich}{boxed}</article><p>{blurb}</p>",
+    "<article>{body}{rich}{boxed}{rich}<div class=comments><p>{blurb}</p>{comments}</div></article>",
+    "<article>{headline}{snippet}{rich}{form}{rich}{rich}<nav>{label}{teasers}</nav>{rich}</article>",
+    "<main>{headline}{rich}{rich}{rich}</main><div>{blurb}</div><aside>{label}<p>{blurb}</p></aside>",
+    "<div>{menu}</div>{headline}<article>{body}{rich}</article><div>{label}{comments}</div>",
+    "<div>{menu}</div>{headline}<div>{body}{boxed}</div><div>{blurb}</div><div>{legal}</div>",
+    "<div>{bar}</div><div>{blurb}</div><div>{headline}{snippet}{snippet}</div><div>{blurb}</div>",
+    "<div class=menu>{menu}</div><div>{headline}<div>{body}</div>{boxed}<div>{passage}{body}</div></div>{boxed}",
+    "<table><tr><td>{menu}<td>{headline}{body}<td>{blurb}<tr><td>{legal}</table>",
+    "<div>{brand}{menu}</div><div>{headline}{body}</div><div>{label}{comments}</div><div>{blurb}</div>",
     "{headline}{body}",
+    "{bare}",
+    "<div>{menu}</div><div class=sidebar-wrap>{passage}{body}{passage}</div><div>{bar}</div>",
+    "<div>{menu}</div><div>{blurb}</div><div>{headline}{snippet}</div><div>{comments}</div><div>{blurb}</div>",
+    "<div>{menu}</div><div>{blurb}</div><div>{headline}{snippet}</div><div>{blurb}</div>",
     "{body}",
 )
 
 
-def example_blocks() -> Iterator[tuple[Features, bool]]:
+def example_blocks(seed: int = 0) -> Iterator[tuple[Features, bool]]:
     """The features of every block of every example page, and whether the block is main text."""
-    draw = random.Random(0)
+    draw = random.Random(seed)
     for layout in LAYOUTS * FILLINGS_PER_LAYOUT:
         page = re.sub(r"\{(\w+)\}", lambda slot: _optional(_part(slot[1], draw), draw), layout)
         yield from ((features, "story" in text) for text, features in measured_blocks(page))
 
 
 def _optional(part: str, draw: random.Random) -> str:
-    return part if "story" in part or draw.random() >= OMITTED_SHARE else ""
+    box = _part("boxed", draw) if draw.random() < BOXED_SHARE else ""
+    return (part if "story" in part or draw.random() >= OMITTED_SHARE else "") + box
 
 
 def _part(name: str, draw: random.Random) -> str:
@@ -73,19 +100,43 @@ def _part(name: str, draw: random.Random) -> str:
         return words("story", 1, 120) + draw.choice(["", ".", ".", "."])
 
     def paragraph() -> str:
-        cited = f"<p>{words('story', 1, 12)} <a href=/source>{words('story', 1, 8)}</a> {words('story', 1, 12)}</p>"
+        cited = f"<p>{words('story', 2, 12)} <a href=/source>{words('story', 1, 6)}</a> {words('story', 1, 12)}</p>"
         listed = f"<ul>{several(lambda: '<li>' + words('story', 1, 12), 2, 4)}</ul>"
         headed = f"{subheading('story')}<p>{words('story', 10, 90)}.</p>"
-        return draw.choice([cited, cited.replace("</p>", ".</p>"), listed, headed, *[f"<p>{sentence()}</p>"] * 6])
+        kinds = [cited, cited.replace("</p>", ".</p>"), listed, headed, *[f"<p>{sentence()}</p>"] * 3]
+        return draw.choice(kinds) + draw.choice(["", "", f"<p>{words('story', 1, 3)}</p>"])
+
+    def rich() -> str:
+        cells = several(lambda: f"<tr><td>{words('story', 1, 3)}<td>{words('story', 1, 12)}", 1, 3)
+        named = draw.choice(["", "id=related-work", "class=menu-of-the-day", "id=ad-hoc-networks"])
+        kinds = [f"<table><tr><th>story<th>story{cells}</table>", f"<div>{sentence()}</div>"]
+        kinds += [f"<div><{tag}>{sentence()}</{tag}></div>" for tag in ("pre", "blockquote")]
+        kinds += [f"<section {named}>{subheading('story')}{several(paragraph, 1, 3)}</section>"] * 3
+        return draw.choice(kinds)
+
+    def headline() -> str:
+        title = words("Top-story", 1, 12)
+        return f"<title>{title}</title>{draw.choice(HEADLINES).format(title)}"
+
+    def comment() -> str:
+        author = draw.choice(["{}", "<div>{}</div>", "<p>{} other:</p>"]).format(link(2))
+        return f"<div>{author}<p>{words('other', 3, 200)}.</p></div>"
+
+    def boxed() -> str:
+        text = words("other", 1, 200) + draw.choice(["", ".", ".", f". {link(3)}"])
+        return draw.choice(BOXES).format(text=text, author=link(2))
 
     parts = {
-        "headline": lambda: f"<h1>{words('story', 1, 12)}</h1>",
-        "body": lambda: f"<p>{words('story', 8, 120)}.</p>{several(paragraph, 0, 7)}",
+        "rich": rich,
+        "boxed": boxed,
+        "bare": sentence,
+        "headline": headline,
+        "body": lambda: f"<p>{words('story', 8, 120)}.</p>{several(paragraph, 0, 4)}",
         "passage": lambda: several(lambda: f"<p>{words('story', 14, 120)}.</p>", 1, 3),
         "snippet": lambda: f"<p>{sentence()}</p>",
         "note": lambda: words("other", 1, 7) + draw.choice(["", ":", "."]),
         "lines": lambda: f"{words('story', 15, 120)}.<br><br>{several(sentence, 1, 6, '<br>')}",
-        "brand": lambda: f"<div>{draw.choice([link(3), words('other', 1, 3)])}</div>",
+        "brand": lambda: draw.choice(BRANDS).format(draw.choice([link(3), words("other", 1, 3)])),
         "menu": lambda: f"<ul>{several(lambda: '<li>' + link(3), 3, 7)}</ul>",
         "bar": lambda: several(lambda: link(2), 2, 6, " | "),
         "teasers": lambda: f"<ul>{several(lambda: '<li>' + link(12), 2, 5)}</ul>",
@@ -93,7 +144,7 @@ def _part(name: str, draw: random.Random) -> str:
         "blurb": lambda: f"{words('other', 3, 50)}.",
         "byline": lambda: f"other {link(2)} other",
         "legal": lambda: f"{words('other', 3, 10)} {draw.choice(['', link(2)])}",
-        "comments": lambda: several(lambda: f"<div><div>{link(2)}</div><p>{words('other', 3, 60)}.</p></div>", 1, 4),
+        "comments": lambda: several(comment, 1, 4),
         "form": lambda: f"<form><p>{words('other', 3, 20)}.</p><label>other</label><input name=address></form>",
     }
     return parts[name]()

@@ -1,7 +1,8 @@
 """Main-text extraction: a decision tree sorts the flat text blocks of a page into article and boilerplate.
 
-The tree sees the word count and link density of a block and of its two neighbours (Kohlschütter et al.,
-"Boilerplate Detection using Shallow Text Features", 2010), and a few facts about where the block stands.
+The tree sees the word count and link density of a block and of its neighbours (Kohlschütter et al., "Boilerplate
+Detection using Shallow Text Features", 2010), and a few facts about its markup. It alone decides on every block, and
+a block is kept or dropped whole.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,10 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.html_blocks import Features, measured_blocks
 from leadloom.llm.html_examples import example_blocks
+from leadloom.llm.html_features import Features, measured_blocks
 from leadloom.llm.learning import DecisionTree, fit_tree
 
+# A fine-grained measure can separate a few examples by chance, so it must gain more than these to be asked first.
+TRUST = {"link_density": 30, "name_hint": 30, "landmark": 30, "after_headline": 10, "previous_link_density": 3}
+
 
 def label_blocks(html: str, main_text: str) -> Iterator[tuple[Features, bool]]:
     """Training rows from a page whose main text is known, with one block to the line."""
@@ -23,10 +27,11 @@ def label_blocks(html: str, main_text: str) -> Iterator[tuple[Features, bool]]:
 
 
 def fit_block_classifier(
-    rows: Iterable[tuple[Features, bool]], max_depth: int = 10, min_leaf: int = 10
+    rows: Iterable[tuple[Features, bool]], max_depth: int = 20, min_leaf: int = 4
 ) -> DecisionTree:
     table = np.array([(*features, label) for features, label in rows], float).reshape(-1, len(Features._fields) + 1)
-    return fit_tree(table[:, :-1], table[:, -1], max_depth, min_leaf)
+    trust = np.array([TRUST.get(name, 1) for name in Features._fields])
+    return fit_tree(table[:, :-1], table[:, -1], max_depth, min_leaf, trust)
 
 
 def main_text(html: str | None, classifier: DecisionTree) -> str:

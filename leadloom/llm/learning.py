@@ -100,8 +100,13 @@ class DecisionTree(NamedTuple):
         return node.verdict
 
 
-def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> DecisionTree:
-    """Grow a tree by the splits that lower Gini impurity most. Without examples it always says no."""
+def fit_tree(
+    features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, trust: np.ndarray | None = None
+) -> DecisionTree:
+    """Grow a tree by the splits that lower Gini impurity most. Without examples it always says no.
+
+    `trust` multiplies the gain of each feature, so that those which generalise well are asked first.
+    """
     total, positives = len(labels), int(labels.sum())
     leaf = DecisionTree(2 * positives > total)
     if max_depth == 0 or positives in (0, total):
@@ -114,10 +119,11 @@ def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf:
         allowed = np.flatnonzero(np.minimum(count, total - count) >= min_leaf)
         if len(allowed):
             cut = allowed[purity[allowed].argmax()]
-            splits.append((-purity[cut], feature, float(levels[cut : cut + 2].mean())))
+            gain = (purity[cut] - positives**2 / total) * (1 if trust is None else trust[feature])
+            splits.append((-gain, feature, float(levels[cut : cut + 2].mean())))
     if not splits:
         return leaf
     _, feature, threshold = min(splits)
     low = features[:, feature] <= threshold
-    below, above = (fit_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (low, ~low))
+    below, above = (fit_tree(features[side], labels[side], max_depth - 1, min_leaf, trust) for side in (low, ~low))
     return below if below == above else DecisionTree(leaf.verdict, feature, threshold, below, above)

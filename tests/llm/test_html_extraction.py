@@ -1,4 +1,5 @@
 import html
+import random
 import re
 import time
 
@@ -8,9 +9,9 @@ from hypothesis import strategies as st
 
 from leadloom.llm import queries
 from leadloom.llm.__main__ import main
-from leadloom.llm.html_blocks import measured_blocks
 from leadloom.llm.html_examples import example_blocks
 from leadloom.llm.html_extraction import extract_main_text, fit_block_classifier, label_blocks, main_text
+from leadloom.llm.html_features import Features, measured_blocks
 from tests.support import table, tuples
 
 TREE = fit_block_classifier(example_blocks())
@@ -50,6 +51,64 @@ def test_unseen_layouts_give_the_article(layout):
     assert main_text(f"<title>{TITLE} | Bay Post</title>{LAYOUTS[layout]}", TREE).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><main><article>{}</article></main></div>',
+        '<article class="post comments-open">{}</article>',
+        "<div class=sidebar-wrapper><article>{}</article></div>",
+        "<div id=comments>{}</div>",
+    ],
+)
+@pytest.mark.parametrize("menus", [0, 1, 20])
+def test_no_name_on_a_wrapper_costs_the_article(wrapper, menus):
+    page = MENU * menus + wrapper.format(f"<h1>{TITLE}</h1>{BODY}") + MENU * menus
+    assert main_text(page, TREE).split("\n") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "markup, kept",
+    [
+        ('<p>Do <span class="search-highlight">not</span> mix <ins class=ad>them</ins>.</p>', ["Do not mix them."]),
+        (f'<section id="related-work"><h2>Related work</h2><p>{LONG}</p></section>', ["Related work", LONG]),
+        ('<section id="social-history"><p>Lives alone.</p></section>', ["Lives alone."]),
+        ('<h2 id="binary-search">Binary search</h2><h2 id=cookies>Cookies</h2>', ["Binary search", "Cookies"]),
+        ('<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>', ["x = 1 # one"]),
+        ('<table><tr class="header"><th>Day<th>Tide<tr><td>Monday<td>4 m</table>', ["Day", "Tide", "Monday", "4 m"]),
+        (f"<div class=commentList>{COMMENT}</div>", []),
+        (f"<ol class=commentList><li>{NOTICE}</ol>", []),
+        ('<ins class="adsbygoogle">Buy boats now, the best in the bay.</ins>', []),
+        (f"<div class=adsbygoogle>{NOTICE}</div><div id=cookieNotice><p>{NOTICE}</p></div>", []),
+    ],
+)
+@pytest.mark.parametrize("opening", [[TITLE], []])
+def test_parts_within_an_article(markup, kept, opening):
+    page = f"{MENU}<article>{f'<h1>{TITLE}</h1>' * len(opening)}<p>{LONG}</p>{markup}<p>{LONG}</p></article>"
+    assert main_text(page, TREE).split("\n") == [*opening, LONG, *kept, LONG]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_tree_from_any_draw_of_the_examples_keeps_all_prose_of_an_article(seed):
+    draw, tree = random.Random(seed), fit_block_classifier(example_blocks(seed))
+    tags = ["p", "p", "div", "h2", "h3", "li", "pre", "blockquote", "td", "section", "figcaption"]
+    for _ in range(300):
+        lengths = [int(3 ** draw.uniform(-1, 6)) for _ in range(draw.randint(1, 9))]
+        texts = ["word " * length + draw.choice(["end", "end."]) for length in lengths]
+        marked = zip([draw.choice(["h1", "p"]), *draw.choices(tags, k=9)], texts)
+        article = "".join(f"<{tag}>{text}</{tag}>" for tag, text in marked)
+        page = f"<nav>{MENU}</nav><article>{article}</article><footer>{NOTICE}</footer>"
+        assert main_text(page, tree).split("\n") == texts
+
+
+def test_the_tree_cannot_do_without_word_counts_and_link_densities():
+    blanks = {name: 0 for name in Features._fields if "words" in name or "link_density" in name}
+    examples = list(example_blocks())
+    blind = fit_block_classifier((features._replace(**blanks), label) for features, label in examples)
+    seeing, unseeing = (sum(tree(features) != label for features, label in examples) for tree in (TREE, blind))
+    assert unseeing > 5 * seeing
+    assert main_text(LAYOUTS["flat"], blind).split("\n") != ARTICLE
+
+
 def test_without_containers_length_and_linked_neighbours_decide():
     page = f"{MENU}<p>Most read today</p>{MENU}<p>{LONG}</p>{MENU}<p>More from us.</p>{MENU}"
     assert main_text(page, TREE) == LONG
