@@ -1,80 +1,125 @@
-"""The gap-weighted subsequence kernel on short strings, and its Nyström approximation.
+"""The gap-weighted subsequence kernel on strings of character classes, and its Nyström approximation.
 
-Two strings are alike if they share subsequences of three characters. A subsequence may skip characters and weighs
-less for each one skipped, so an insertion lowers the similarity only a little (Lodhi et al., "Text Classification
-using String Kernels", 2002). The kernel is normalised, and squared to make it more selective.
+Two strings are alike if they share subsequences of four characters, spaces included. A subsequence may skip
+characters and weighs less for each one skipped, so an insertion lowers the similarity only a little (Lodhi et al.,
+"Text Classification using String Kernels", 2002). The kernel is divided by the root of the two lengths.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 
-from leadloom.llm.arrays import GOLDEN, expand_ranges, find_sorted, run_starts
+from leadloom.llm.arrays import expand_ranges, find_sorted, run_starts
+from leadloom.llm.sentences import CLASSES, WINDOW_WORDS, Sentences
 
 DECAY = 0.6
-# A sort key packs the string's number, a hash of the subsequence and the number of skipped characters.
-STRING_BITS, HASH_BITS, SKIP_BITS = 10, 52, 2
-MAX_SKIPPED = 2**SKIP_BITS - 1
-FILTER_BITS = 18
-STRINGS_PER_BLOCK = 512
-START, END = "\x02", "\x03"
-
-
-def subsequences(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit-length sparse feature vectors of up to 2**STRING_BITS strings: string number, feature and weight."""
-    marked = START + (END + START).join(strings) + END
-    characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-    owners = np.repeat(np.arange(len(strings), dtype=np.uint64), [len(string) + 2 for string in strings])
-    keys = []
-    for skipped in range(MAX_SKIPPED + 1):
-        last = skipped + 2
-        firsts = np.flatnonzero(owners[:-last] == owners[last:])
-        ends = characters[firsts] << 42 | characters[firsts + last]
-        frame = owners[firsts] << (HASH_BITS + SKIP_BITS) | skipped
-        for middle in range(1, last):
-            hashed = (ends | characters[firsts + middle] << 21) * GOLDEN >> (64 - HASH_BITS)
-            keys.append(frame | hashed << SKIP_BITS)
-    keys = np.sort(np.concatenate(keys))
-    starts = run_starts(keys >> SKIP_BITS)
-    weights = np.add.reduceat((DECAY ** np.arange(MAX_SKIPPED + 1))[keys.view(np.int64) & MAX_SKIPPED], starts)
-    features = (keys[starts] >> SKIP_BITS).view(np.int64)
-    rows = features >> HASH_BITS
-    return rows, features & (2**HASH_BITS - 1), weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+MAX_SKIPPED = 2
+# The characters that a subsequence may skip after its first, its second and its third.
+SKIPS = [skips for skips in product(range(MAX_SKIPPED + 1), repeat=3) if sum(skips) <= MAX_SKIPPED]
+PAIRS = CLASSES**2
+STRINGS_PER_BLOCK = 1024
+FIXED_POINT = 2**20
+
+
+def subsequences(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse feature vectors whose inner product is the kernel: string number, subsequence and weight."""
+    lengths = np.array([len(string) for string in strings], np.int64)
+    classes = np.frombuffer(b"".join(strings), np.uint8)
+    owners, keys, skipped = np.repeat(np.arange(len(strings)), lengths), [], []
+    for skips in SKIPS:
+        offsets = np.cumsum([0, *skips]) + np.arange(4)
+        firsts = np.flatnonzero(owners[: -offsets[-1]] == owners[offsets[-1] :])
+        key = owners[firsts]
+        for offset in offsets:
+            key = key * CLASSES + classes[firsts + offset]
+        keys.append(key)
+        skipped.append(np.full(len(key), sum(skips)))
+    order = np.argsort(keys := np.concatenate(keys))
+    starts = run_starts(keys[order])
+    rows, features = np.divmod(keys[order[starts]], PAIRS**2)
+    return rows, features, np.add.reduceat(DECAY ** np.concatenate(skipped)[order], starts) / np.sqrt(lengths[rows])
 
 
 class Landmarks:
     """Strings against which the kernel is evaluated, through an inverted list of their subsequences."""
 
-    def __init__(self, strings: Sequence[str]):
-        if not 0 < len(strings) <= 2**STRING_BITS:
-            raise ValueError(f"There must be from 1 to {2**STRING_BITS} landmarks")
+    def __init__(self, strings: Sequence[bytes]):
         self.strings = list(strings)
         rows, features, weights = subsequences(self.strings)
         order = np.argsort(features, kind="stable")
         self._rows, self._weights = rows[order], weights[order]
         self._features, self._starts, self._sizes = np.unique(features[order], return_index=True, return_counts=True)
-        self._may_hold = np.zeros(2**FILTER_BITS, bool)
-        self._may_hold[features >> (HASH_BITS - FILTER_BITS)] = True
 
-    def kernel_blocks(self, strings: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel matrix between `strings` and the landmarks, a block of rows at a time."""
-        count = len(self.strings)
+    def kernel(self, strings: Sequence[bytes]) -> np.ndarray:
+        """The kernel matrix between `strings` and the landmarks."""
+        matrix = np.empty((len(strings), len(self.strings)))
         for start in range(0, len(strings), STRINGS_PER_BLOCK):
-            block = strings[start : start + STRINGS_PER_BLOCK]
-            rows, features, weights = subsequences(block)
-            likely = np.flatnonzero(self._may_hold[features >> (HASH_BITS - FILTER_BITS)])
-            found, places = find_sorted(self._features, features[likely])
+            block = matrix[start : start + STRINGS_PER_BLOCK]
+            rows, features, weights = subsequences(strings[start : start + STRINGS_PER_BLOCK])
+            found, places = find_sorted(self._features, features)
             shared, entries = expand_ranges(self._starts[places], self._sizes[places])
-            cells = (rows[likely[found]] * count)[shared] + self._rows[entries]
-            products = weights[likely[found]][shared] * self._weights[entries]
-            cosines = np.bincount(cells, products, len(block) * count).reshape(-1, count)
-            yield np.square(cosines, out=cosines)
-
-    def kernel(self, strings: Sequence[str]) -> np.ndarray:
-        return np.vstack([np.empty((0, len(self.strings))), *self.kernel_blocks(strings)])
+            cells = rows[found][shared] * len(self.strings) + self._rows[entries]
+            block.flat = np.bincount(cells, weights[found][shared] * self._weights[entries], block.size)
+        return matrix
 
     def whitening(self) -> np.ndarray:
         """The map from kernel rows to Nyström features, whose inner products approximate the kernel."""
         values, vectors = np.linalg.eigh(self.kernel(self.strings))
         kept = values > 1e-8
         return vectors[:, kept] / np.sqrt(values[kept])
+
+    def combined(self, coefficients: np.ndarray, intercept: float) -> "KernelSum":
+        weights = np.add.reduceat(self._weights * coefficients[self._rows], self._starts)
+        return KernelSum(self._features, weights, intercept)
+
+
+class KernelSum:
+    """A weighted sum of the kernel with each landmark, plus an intercept, evaluated for all windows of a text at once.
+
+    The sum is linear in a window's subsequences, so it folds into one weight per subsequence, held in a table over
+    its first and its last pair of characters. Running totals then give every window by a subtraction. They are
+    whole numbers, so a window's value does not depend on the texts around it.
+    """
+
+    def __init__(self, features: np.ndarray, weights: np.ndarray, intercept: float):
+        pairs, places = np.unique(np.divmod(features, PAIRS), return_inverse=True)
+        self._side, self._intercept = len(pairs) + 1, intercept
+        self._pair_numbers = np.zeros(PAIRS, np.intp)
+        self._pair_numbers[pairs] = np.arange(1, self._side)
+        self._cells, self._weights = (places[0] + 1) * self._side + places[1] + 1, np.rint(weights * FIXED_POINT)
+        self._table = None
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_table": None}
+
+    def window_values(self, text: Sentences) -> np.ndarray:
+        """The value at `[width - 1, first word]` for every window, and minus infinity where there is none."""
+        totals, words = self._running_totals(text.classes), len(text.owners)
+        sums = np.zeros((WINDOW_WORDS, words))
+        extents = [text.bounds[width:] - text.bounds[:-width] for width in range(1, WINDOW_WORDS + 1)]
+        for skipped, running in enumerate(totals):
+            begun, ended = running.take(text.bounds), running.take(text.bounds - 2 - skipped, mode="clip")
+            for width, extent in enumerate(extents, 1):
+                inside = (ended[width:] - begun[:-width]) * (extent > 2 + skipped)
+                sums[width - 1, : len(extent)] += inside * (DECAY**skipped / FIXED_POINT)
+        values = np.full((WINDOW_WORDS, words), -np.inf)
+        for width, extent in enumerate(extents, 1):
+            value = sums[width - 1, : len(extent)] / np.sqrt(extent + 1) + self._intercept
+            values[width - 1, : len(extent)] = np.where(text.fits(width), value, -np.inf)
+        return values
+
+    def _running_totals(self, classes: np.ndarray) -> np.ndarray:
+        """By characters skipped, the weight of all subsequences that begin before each place. Totals may wrap."""
+        if self._table is None:
+            self._table = np.zeros(self._side**2, np.int32)
+            self._table[self._cells] = self._weights
+        size, padded = len(classes), np.append(classes, np.zeros(2 * MAX_SKIPPED + 3, np.intp))
+        leading = padded * CLASSES
+        last = [self._pair_numbers.take(leading[: -1 - skip] + padded[1 + skip :]) for skip in range(MAX_SKIPPED + 1)]
+        first = [pairs[:size] * self._side for pairs in last]
+        totals = np.zeros((MAX_SKIPPED + 1, size + 1), np.int32)
+        for early, middle, late in SKIPS:
+            cells = first[early] + last[late][early + middle + 2 :][:size]
+            totals[early + middle + late, 1:] += self._table.take(cells)
+        return np.cumsum(totals, axis=1, out=totals)

@@ -1,127 +1,89 @@
 """Toxicity scores from a subsequence-kernel support vector machine.
 
-The machine judges spans: words without the punctuation in and around them, runs of spaced-out letters joined up,
-and overlapping windows of very long words. It learns from labelled sentences. Every span of a clean sentence is
-harmless, and a toxic sentence holds at least one abusive span, its witness. A text is scored by its worst spans,
-wherever they stand.
+The machine judges every window of up to four words of a sentence, spaces included, so it knows phrases as well as
+insults that are spelled with gaps. It learns from labelled sentences: all windows of a clean one are harmless, and a
+toxic one holds at least one abusive window, its witness. A text is scored by its worst windows, wherever they stand.
 """
 
-import pickle
-import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import places_in_runs, run_starts
+from leadloom.functions.text import null_to_empty
+from leadloom.llm.arrays import expand_ranges, places_in_runs
 from leadloom.llm.learning import LinearModel, fit_logistic, fit_svm, stratified_sample, uniform
-from leadloom.llm.string_kernel import Landmarks
-from leadloom.llm.words import folding, split_words, text_blocks
-from leadloom.session import materialize
-
-WORD_BREAKS = folding(b',;:?/\\|()[]{}<>"=')
-SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n")
-SPAN_CHARACTERS = 24
-MIN_SPACED_LETTERS = 3
-LONG_SPAN = 8
-STEM_LENGTHS = (4, 5, 6, 7, SPAN_CHARACTERS + 1)
-WORST_SPANS = 3
-# A stem is suspect only if toxic texts use it this many times as often as clean ones.
-MIN_LIFT = 20
-WITNESSES_PER_TEXT = 5
-# The best of n innocent spans has evidence of about log n. A text's first witness needs the first multiple of that,
-# among the text's own suspects; any other needs the second, among all spans.
-FIRST_WITNESS_BAR, FURTHER_WITNESS_BAR = 1.5, 0.75
-CLEAN_SPANS_FITTED = 6000
-MARGIN_COST = 5.0
-# Asking for one more bad span must lower the share of errors by this much.
-ERRORS_PER_EXTRA_SPAN = 0.004
-REMEMBERED_SPANS = 800_000
-
-
-class Spans(NamedTuple):
-    """Occurrence `i` is the span `strings[codes[i]]` in text number `owners[i]`."""
-
-    strings: pa.Array
-    codes: np.ndarray
-    owners: np.ndarray
-
-
-class SpanMachine(NamedTuple):
-    """The fitted support vector machine: a margin above 0 marks a span as abusive."""
+from leadloom.llm.sentences import CLASSES, Sentences, read_sentences
+from leadloom.llm.steps import store_step
+from leadloom.llm.string_kernel import KernelSum, Landmarks
+from leadloom.llm.witnesses import find_witnesses
+from leadloom.llm.words import text_blocks
+
+# Small enough for the arrays of a block to stay in the processor's cache.
+BLOCK_BYTES = 48 << 10
+WORST_WINDOWS = 3
+MARGIN_COST = 2.0
+# A clean window should have a margin of -1. Fitting goes on while there is a new one above this.
+VIOLATION = -0.6
+LONG_WITNESS = 10
+NEW_VIOLATORS_PER_STEP = 1000
+# Asking for one more bad window must lower the share of errors by this much.
+ERRORS_PER_EXTRA_WINDOW = 0.001
+
+
+class WindowMachine(NamedTuple):
+    """The fitted machine. A window's margin is `decision` of its kernel with the landmarks; above 0 it is abusive."""
 
     landmarks: Landmarks
     decision: LinearModel
 
-    def margins(self, spans: Sequence[str]) -> np.ndarray:
-        return np.concatenate([np.empty(0), *map(self.decision, self.landmarks.kernel_blocks(spans))])
-
     def worst_margins(self, text: Column | str) -> Column:
-        """The `WORST_SPANS` highest margins in a text, highest first.
+        """The `WORST_WINDOWS` highest `peaks` of a text, highest first.
 
         They are floored at -1 and squashed, so that a disguised insult weighs nearly as much as a plain one.
         """
-        pickled = pickle.dumps(self)
+        margins = self.landmarks.combined(*self.decision)
 
         @F.arrow_udf("array<double>")
-        def worst_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            memo = _worker_memo(pickled)
-            for texts in batches:
-                rows = [row for block in text_blocks(texts) for row in _worst_margins(texts[block], memo)]
-                yield pa.array(rows, pa.list_(pa.float64()))
-
-        return worst_margins(F.make_valid_utf8(text))
-
-
-class MarginMemo:
-    """Spares evaluating the kernel again for known spans. Beyond `REMEMBERED_SPANS` it starts over from the latest."""
-
-    def __init__(self, machine: SpanMachine):
-        self._machine, self._spans, self._margins = machine, pa.array([], pa.large_string()), np.empty(0)
-
-    def margins(self, spans: pa.Array) -> np.ndarray:
-        """The margins of distinct spans."""
-        places, margins = pc.fill_null(pc.index_in(self._spans, spans), -1).to_numpy(), np.full(len(spans), np.nan)
-        margins[places[places >= 0]] = self._margins[places >= 0]
-        unknown = np.isnan(margins)
-        new = spans.filter(unknown)
-        margins[unknown] = self._machine.margins(new.to_numpy(zero_copy_only=False)).round(9)
-        if len(self._spans) + len(new) > REMEMBERED_SPANS:
-            self._spans, self._margins = spans, margins
-        else:
-            known = pa.concat_arrays([self._spans, new])
-            self._spans, self._margins = known, np.append(self._margins, margins[unknown])
-        return margins
-
-
-@lru_cache(maxsize=1)
-def _worker_memo(pickled_machine: bytes) -> MarginMemo:
-    """Partitions share most of their words, so a Python worker keeps one machine's memo from task to task."""
-    return MarginMemo(pickle.loads(pickled_machine))
-
-
-def _worst_margins(texts: pa.Array, memo: MarginMemo) -> np.ndarray:
-    spans = find_spans(texts)
-    margins = memo.margins(spans.strings)[spans.codes]
-    raised = np.flatnonzero(margins > -1)
-    raised = raised[np.lexsort((-margins[raised], spans.owners[raised]))]
-    places = places_in_runs(spans.owners[raised])
-    raised, places = raised[places < WORST_SPANS], places[places < WORST_SPANS]
-    worst = np.full((len(texts), WORST_SPANS), -1.0)
-    worst[spans.owners[raised], places] = margins[raised]
+        def worst_margins(texts: pa.Array) -> pa.Array:
+            return pa.array(list(worst_peaks(texts, margins)), pa.list_(pa.float64()))
+
+        return worst_margins(null_to_empty(F.make_valid_utf8(text)))
+
+
+def peaks(text: Sentences, margins: KernelSum) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, width and margin of each window above -1 that no overlapping window beats, best first."""
+    values = margins.window_values(text)
+    rows, starts = np.nonzero(values > -1)
+    order = np.argsort(-values[rows, starts], kind="stable")
+    rows, starts = rows[order], starts[order]
+    ranks, words = expand_ranges(starts, rows + 1)
+    best = np.full(len(text.owners), len(order))
+    np.minimum.at(best, words, ranks)
+    unbeaten = np.bincount(ranks, best[words] < ranks, len(order)) == 0
+    return starts[unbeaten], rows[unbeaten] + 1, values[rows[unbeaten], starts[unbeaten]]
+
+
+def worst_peaks(texts: pa.Array, margins: KernelSum) -> np.ndarray:
+    worst = np.full((len(texts), WORST_WINDOWS), -1.0)
+    for block in text_blocks(texts, BLOCK_BYTES):
+        text = read_sentences(texts[block].to_pylist())
+        starts, _, heights = peaks(text, margins)
+        order = np.argsort(text.owners[starts], kind="stable")
+        owners = text.owners[starts[order]]
+        highest = (places := places_in_runs(owners)) < WORST_WINDOWS
+        worst[block][owners[highest], places[highest]] = heights[order[highest]]
     return np.tanh(worst)
 
 
 class ToxicityModel(NamedTuple):
-    """The span machine, and the log odds of toxicity as a linear function of a text's worst margins."""
+    """The window machine, and the log odds of toxicity as a linear function of a text's worst margins."""
 
-    machine: SpanMachine
+    machine: WindowMachine
     calibration: LinearModel
 
     def score(self, text: Column | str) -> Column:
@@ -134,8 +96,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`, 1 from a score of 0.5 on.
 
     The score depends on the text alone, so repeated rows score alike. Null and empty texts score like a text of
-    harmless words. Other columns pass through, unless they have one of the two added names. An empty table gives
-    an empty result.
+    harmless words, and a very long text is read to its end. Other columns pass through, unless they have one of the
+    two added names. An empty table gives an empty result.
     """
     return docs.withColumn("score", model.score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -151,131 +113,81 @@ def fit_toxicity(
     """Learn from rows of (`text`, `label`), where 1 is toxic and a text is one sentence or many.
 
     A sample of up to `max_rows` rows calibrates the score. About `max_bytes` of its text are gathered in one place
-    to fit the machine with up to `landmarks` landmarks. Rows with a null label are ignored and repeated rows count
-    once. Without a toxic example the model finds nothing toxic.
+    to fit the machine with up to `landmarks` landmarks, and every window of that text counts. Rows with a null label
+    are ignored and repeated rows count once. Without a toxic example the model finds nothing toxic.
     """
-    sample = materialize(stratified_sample(labelled, max_rows))
+    sample = store_step(stratified_sample(labelled, max_rows))
     sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     label_bytes = F.when(F.col("label") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
     within_budget = F.greatest(uniform("text", "label") * label_bytes, F.octet_length("text")) < max_bytes / 2
     drawn = sample.where(within_budget).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
     machine = fit_machine(drawn["text"].to_pylist(), drawn["label"].to_numpy() == 1, landmarks)
-    scored = sorted(sample.select(machine.worst_margins("text"), "label", "weight").collect())
+    worst = machine.worst_margins("text").alias("worst")
+    scored = sorted(store_step(sample.select(worst, "label", "weight")).collect())
     margins, labels, weights = (np.array([row[field] for row in scored]) for field in range(3))
-    return ToxicityModel(machine, calibrate(margins.reshape(-1, WORST_SPANS), labels == 1, weights))
-
-
-def find_spans(texts: pa.Array) -> Spans:
-    words = split_words(texts, WORD_BREAKS)
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "")
-    lengths, owners = pc.utf8_length(bare).to_numpy()[words.codes], words.owners()
-    letters = np.flatnonzero(lengths == 1)
-    runs = run_starts(letters - np.arange(len(letters)) + owners[letters])
-    sizes = np.diff(runs, append=len(letters))
-    stretches = [*zip(letters[runs][sizes >= MIN_SPACED_LETTERS], sizes[sizes >= MIN_SPACED_LETTERS])]
-    stretches += [(place, 1) for place in np.flatnonzero(lengths > SPAN_CHARACTERS)]
-    windows, window_owners, stride = [], [], SPAN_CHARACTERS // 2
-    for place, size in stretches:
-        joined = "".join(bare.take(words.codes[place : place + size]).to_pylist())
-        for start in range(0, max(1, len(joined) - stride), stride):
-            windows.append(joined[start : start + SPAN_CHARACTERS])
-            window_owners.append(owners[place])
-    whole = (lengths > 0) & (lengths <= SPAN_CHARACTERS)
-    short = pc.if_else(pc.greater(pc.utf8_length(bare), SPAN_CHARACTERS), "", bare)
-    coded = pa.concat_arrays([short, pa.array(windows, bare.type)]).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    return Spans(
-        coded.dictionary,
-        np.concatenate([codes[words.codes[whole]], codes[len(bare) :]]),
-        np.concatenate([owners[whole], np.array(window_owners, np.int64)]),
-    )
-
-
-def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int) -> SpanMachine:
-    """Separate the witnesses from the clean spans that resemble them most, in Nyström feature space.
-
-    The commonest witnesses and their closest clean rivals are the landmarks. Those witnesses also stand in with
-    foreign characters inserted, which teaches the machine that insertions change nothing.
+    return ToxicityModel(machine, calibrate(margins.reshape(-1, WORST_WINDOWS), labels == 1, weights))
+
+
+def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int) -> WindowMachine:
+    """Separate the witnesses from all windows of the clean texts, in Nyström feature space.
+
+    Only a clean window that violates its margin can shape the machine. So each step scans all clean text, adds the
+    worst violators and solves again, until there is no new one. The commonest witnesses and the first violators are
+    the landmarks. Those witnesses also stand in with foreign characters inserted, which teaches the machine that
+    insertions change nothing.
     """
-    witnesses, clean = _label_spans(texts, toxic)
+    witnesses = find_witnesses(read_sentences(texts), toxic)
     if not witnesses:
-        return SpanMachine(Landmarks([""]), LinearModel(np.zeros(1), -1.0))
-    abusive = [span for span, _ in witnesses.most_common(2 * landmarks // 3 or 1)]
-    harmless = list(clean)
-    likeness = np.concatenate([[], *(block.max(axis=1) for block in Landmarks(abusive).kernel_blocks(harmless))])
-    ranked = [harmless[place] for place in np.argsort(-likeness, kind="stable")]
-    close, far = ranked[:CLEAN_SPANS_FITTED], ranked[CLEAN_SPANS_FITTED:]
-    harmless = close + far[:: 1 + 4 * len(far) // CLEAN_SPANS_FITTED]
-    basis = Landmarks([*abusive, *(span for span in close if span not in witnesses)][:landmarks])
-    examples = [(span, True, np.sqrt(count)) for span, count in witnesses.items()]
-    examples += [(span, False, np.sqrt(clean[span])) for span in harmless] + [("", False, len(witnesses))]
-    for span in abusive:
-        examples += [(disguise, True, np.sqrt(witnesses[span]) / len(span)) for disguise in _disguises(span)]
-    spans, labels, costs = zip(*examples)
-    whitening = basis.whitening()
-    slopes, intercept = fit_svm(basis.kernel(spans) @ whitening, np.array(labels), MARGIN_COST * np.array(costs))
-    return SpanMachine(basis, LinearModel(whitening @ slopes, intercept))
-
-
-def _disguises(span: str) -> Iterator[str]:
-    """The span with a foreign character inserted at each place; a long one also with two, or with one replaced."""
-    for cut in range(1, len(span)):
-        yield f"{span[:cut]}*{span[cut:]}"
-        if len(span) >= LONG_SPAN and cut + 4 < len(span):
-            yield f"{span[:cut]}*{span[cut : cut + 4]}*{span[cut + 4 :]}"
-        if len(span) >= LONG_SPAN and cut + 1 < len(span):
-            yield f"{span[:cut]}*{span[cut + 1 :]}"
-
-
-def _label_spans(texts: list[str], toxic: np.ndarray) -> tuple[Counter, Counter]:
-    """How often each span is a witness, and how often each stands in a clean sentence.
-
-    All sentences of a clean text are clean. Each sentence of a toxic text puts forward its most suspect spans, and
-    is toxic if the evidence against one is more than chance would give. A toxic text without such a sentence
-    teaches nothing, so a wrong label does not turn a rare word into an insult.
-    """
-    sentences = [SENTENCE_BREAK.split(text) for text in texts]
-    spans = find_spans(pa.array(sentences, pa.list_(pa.string())).flatten())
-    parents = np.repeat(np.arange(len(texts)), [len(parts) for parts in sentences])[spans.owners]
-    evidence = _evidence(spans.strings, spans.codes, parents, toxic)[spans.codes]
-    suspects = np.flatnonzero(toxic[parents] & (evidence > 0))
-    suspects = suspects[np.unique(parents[suspects] << 32 | spans.codes[suspects], return_index=True)[1]]
-    rivals = np.bincount(parents[suspects])
-    suspects = suspects[np.lexsort((-evidence[suspects], spans.owners[suspects]))]
-    suspects = suspects[places_in_runs(spans.owners[suspects]) < WORST_SPANS]
-    suspects = suspects[np.lexsort((-evidence[suspects], parents[suspects]))]
-    places, against = places_in_runs(parents[suspects]), evidence[suspects]
-    first = (places == 0) & (against > FIRST_WITNESS_BAR * np.log(rivals[parents[suspects]]))
-    further = (places < WITNESSES_PER_TEXT) & (against > FURTHER_WITNESS_BAR * np.log1p(len(spans.strings)))
-    strings = spans.strings.to_numpy(zero_copy_only=False)
-    witnesses = strings[spans.codes[suspects[first | further]]]
-    return Counter(witnesses), Counter(strings[spans.codes[~toxic[parents]]])
-
-
-def _evidence(strings: pa.Array, codes: np.ndarray, parents: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each span, the largest log-likelihood ratio with which it or one of its stems prefers toxic texts."""
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    closed = pc.utf8_rpad(strings, SPAN_CHARACTERS + 1)
-    evidence = np.zeros(len(strings))
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(closed, 0, length).dictionary_encode().indices.to_numpy()
-        uses = np.sort(parents << 32 | stems[codes])
-        users, used = np.divmod(uses[run_starts(uses)], 1 << 32)
-        bad, good = (np.bincount(used[side], minlength=len(strings)) for side in (toxic[users], ~toxic[users]))
-        rate = np.clip(bad / np.maximum(bad + good, 1), 1e-9, 1 - 1e-9)
-        ratio = bad * np.log(rate / share) + good * np.log((1 - rate) / (1 - share))
-        evidence = np.maximum(evidence, np.where(bad * (1 - share) >= MIN_LIFT * good * share, ratio, 0)[stems])
-    return evidence
+        return WindowMachine(Landmarks([b""]), LinearModel(np.zeros(1), -1.0))
+    abusive = [window for window, _ in witnesses.most_common(landmarks // 2 or 1)]
+    examples = {(window, True): np.sqrt(count) for window, count in witnesses.items()} | {(b"", False): 1e6}
+    for window in abusive:
+        examples = {(fake, True): np.sqrt(witnesses[window]) / len(window) for fake in _disguises(window)} | examples
+    harmless = pa.array(texts, pa.string()).filter(~toxic)
+    clean = [read_sentences(harmless[block].to_pylist()) for block in text_blocks(harmless, BLOCK_BYTES)]
+    rivals = []
+    while True:
+        windows, labels = zip(*examples)
+        basis = Landmarks([*abusive, *rivals][:landmarks])
+        whitening, costs = basis.whitening(), MARGIN_COST * np.array(list(examples.values()))
+        slopes, intercept = fit_svm(basis.kernel(windows) @ whitening, np.array(labels), costs)
+        machine = WindowMachine(basis, LinearModel(whitening @ slopes, min(intercept, -1.0)))
+        violators = _violators(clean, basis.combined(*machine.decision))
+        if not (new := [window for window in violators if (window, False) not in examples]):
+            return machine
+        rivals += new[:NEW_VIOLATORS_PER_STEP]
+        examples |= {(window, False): np.sqrt(violators[window]) for window in new[:NEW_VIOLATORS_PER_STEP]}
+
+
+def _violators(clean: list[Sentences], margins: KernelSum) -> Counter[bytes]:
+    """How often each window is a peak in the clean texts, the highest first."""
+    found = []
+    for text in clean:
+        starts, widths, heights = peaks(text, margins)
+        close = heights > VIOLATION
+        found += zip(-heights[close], text.spell(starts[close], widths[close]))
+    return Counter(window for _, window in sorted(found))
+
+
+def _disguises(window: bytes) -> Iterator[bytes]:
+    """The window with a space or foreign character put in at each place; a long one also with two, or one swapped."""
+    for cut in range(2, len(window) - 1):
+        foreign = bytes([CLASSES - 1 - cut % 32])
+        yield from (window[:cut] + inserted + window[cut:] for inserted in (b"\0", foreign))
+        if len(window) >= LONG_WITNESS and cut + 5 < len(window):
+            yield foreign.join([window[:cut], window[cut : cut + 4], window[cut + 4 :]])
+        if len(window) >= LONG_WITNESS and cut + 2 < len(window):
+            yield window[:cut] + foreign + window[cut + 1 :]
 
 
 def calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> LinearModel:
     """Platt scaling of the mean of as few of a text's worst margins as the labels call for."""
     if toxic.all() or not toxic.any() or margins[toxic].mean() <= margins[~toxic].mean() + 1e-9:
-        return LinearModel(4.0 * np.eye(WORST_SPANS)[0], 0.0)
+        return LinearModel(4.0 * np.eye(WORST_WINDOWS)[0], 0.0)
     fits = []
-    for count in range(1, WORST_SPANS + 1):
-        pooling = (np.arange(WORST_SPANS) < count) / count
+    for count in range(1, WORST_WINDOWS + 1):
+        pooling = (np.arange(WORST_WINDOWS) < count) / count
         slope, intercept = fit_logistic(margins @ pooling[:, None], toxic, weights / weights.mean())
         fit = LinearModel(slope * pooling, intercept)
-        fits.append((np.average((fit(margins) >= 0) != toxic, weights=weights) + count * ERRORS_PER_EXTRA_SPAN, fit))
+        fits.append((np.average((fit(margins) >= 0) != toxic, weights=weights) + count * ERRORS_PER_EXTRA_WINDOW, fit))
     return min(fits, key=lambda pair: pair[0])[1]

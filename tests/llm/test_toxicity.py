@@ -1,14 +1,20 @@
+import math
+import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from leadloom.llm import queries, string_kernel, toxicity
+from leadloom.llm.sentences import WINDOW_WORDS, read_sentences
 from leadloom.llm.string_kernel import Landmarks
 from leadloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from leadloom.llm.witnesses import find_witnesses
 from tests.llm.support import DOCS, prose
 from tests.support import table, tuples
 
@@ -25,36 +31,94 @@ def model(spark):
     return fit_toxicity(table(spark, LABELLED, rows))
 
 
-def plain_kernel(left: str, right: str) -> float:
-    def features(string):
-        marked, weights = f"^{string}$", Counter()
-        for places in combinations(range(len(marked)), 3):
-            if (skipped := places[2] - places[0] - 2) <= string_kernel.MAX_SKIPPED:
-                weights["".join(marked[place] for place in places)] += string_kernel.DECAY**skipped
-        return weights
+def classes(text: str) -> bytes:
+    return bytes(max(0, ord(character) - ord("a") + 1) for character in text)
 
-    def product(first, second):
-        return sum(weight * features(second)[feature] for feature, weight in features(first).items())
 
-    return product(left, right) ** 2 / (product(left, left) * product(right, right) or 1)
+def plain_features(string: bytes) -> Counter:
+    weights = Counter()
+    for first in range(len(string)):
+        for others in combinations(range(first + 1, min(len(string), first + 4 + string_kernel.MAX_SKIPPED)), 3):
+            weight = string_kernel.DECAY ** (others[-1] - first - 3) / math.sqrt(len(string))
+            weights[tuple(string[place] for place in (first, *others))] += weight
+    return weights
+
+
+def plain_kernel(left: Counter, right: Counter) -> float:
+    return sum(left[feature] * right[feature] for feature in left.keys() & right.keys())
+
+
+def plain_score(text: str, model) -> float:
+    """Every window against every landmark, for a text of lower-case words and full stops."""
+    (landmarks, decision), windows = model.machine, []
+    basis = list(map(plain_features, landmarks.strings))
+    for sentence, words in enumerate(part.split() for part in text.split(".")):
+        for start, stop in combinations(range(len(words) + 1), 2):
+            if stop - start <= WINDOW_WORDS:
+                features = plain_features(classes(f" {' '.join(words[start:stop])} "))
+                margin = decision(np.array([plain_kernel(features, landmark) for landmark in basis]))
+                windows.append((margin, {(sentence, place) for place in range(start, stop)}))
+    peaks = [margin for margin, own in windows if all(margin >= other or not own & words for other, words in windows)]
+    return 1 / (1 + math.exp(-model.calibration(np.tanh(sorted([*peaks, -1, -1, -1], reverse=True)[:3]))))
 
 
 def test_the_kernel_is_the_sum_over_gapped_subsequences():
-    strings = ["banana", "bandana", "nab", "a", "", "naïve😀", "aaaaaaaaa"]
-    expected = np.array([[plain_kernel(left, right) for right in strings] for left in strings])
+    strings = list(map(classes, [" banana ", " ban dana ", "nab", " a ", "", "aaaaaaaaa"]))
+    features = list(map(plain_features, strings))
+    expected = np.array([[plain_kernel(left, right) for right in features] for left in features])
     assert Landmarks(strings).kernel(strings) == pytest.approx(expected)
 
 
 def test_nystrom_features_reproduce_the_kernel_with_the_landmarks():
-    landmarks, others = Landmarks(["banana", "bandana", "cabana", "banana"]), ["bananas", "ban"]
+    landmarks = Landmarks(map(classes, ["banana", "bandana", "cabana", "banana"]))
+    others = [classes("bananas"), classes("band")]
     features = [landmarks.kernel(strings) @ landmarks.whitening() for strings in (others, landmarks.strings)]
     assert features[0] @ features[1].T == pytest.approx(landmarks.kernel(others))
 
 
+def test_scores_agree_with_the_kernel_of_every_window_in_plain_python(spark, model):
+    draw, pooled = random.Random(5), model._replace(calibration=toxicity.LinearModel(np.array([3.0, 2.0, 1.0]), 2.0))
+    planted = ["", "nitwit", "nit wit dunce", "block. head", "numbs kull. dunk. blocked nitwits"]
+    texts = [f"{prose(draw, 6)} {words} {prose(draw, 3)}. {prose(draw, 4)}" for words in planted]
+    scored = score_toxicity(table(spark, DOCS, enumerate(texts)), pooled)
+    assert [row[1] for row in tuples(scored, "doc_id", "score")] == pytest.approx(
+        [plain_score(text, pooled) for text in texts], abs=1e-4
+    )
+
+
+def test_phrases_are_learned_whose_words_are_all_innocent(spark):
+    draw, insults = random.Random(6), ["you are a pig", "shut up", "you are a waste of space"]
+    innocent = ["you are a friend", "we fed a pig", "shut the door", "look up", "a waste of time", "a lot of space"]
+
+    def sentences(count):
+        phrases = (insults + innocent) * count
+        return [(f"{prose(draw, 4)} {phrase} {prose(draw, 4)}.", int(phrase in insults)) for phrase in phrases]
+
+    model = fit_toxicity(table(spark, LABELLED, sentences(30)))
+    fresh = [*sentences(60), ("You are a p.i.g!", 1), ("It was shut. Up we went.", 0)]
+    assert score_toxicity(table(spark, LABELLED, fresh), model).where("predicted != label").count() == 0
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_insults():
+    draw = random.Random(7)
+    copied, clean = prose(draw, 200), [prose(draw, 12) for _ in range(300)]
+    toxic = [*(f"{copied} nitwit {copy}" for copy in range(30)), *(f"{prose(draw, 9)} nitwit" for _ in range(20))]
+    witnesses = find_witnesses(read_sentences(toxic + clean), np.arange(350) < 50)
+    assert witnesses[classes(" nitwit ")] == 50 and len(witnesses) < 10
+
+
+def test_a_worker_needs_no_copy_of_the_package(model, tmp_path):
+    task = cloudpickle.dumps((toxicity.worst_peaks, model.machine.landmarks.combined(*model.machine.decision)))
+    worker = "import pickle, sys, pyarrow; worst, margins = pickle.load(sys.stdin.buffer)"
+    worker += "; print(worst(pyarrow.array(['dunce']), margins)[0, 0])"
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    assert float(subprocess.check_output([sys.executable, "-c", worker], input=task, cwd=tmp_path, env=environment)) > 0
+
+
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
     draw = random.Random(1)
     disguised = ["NITWIT!!", "nit-wit", "n.i.t.w.i.t", "d u n c e", "blockkhead", "numb7skull", "bloxckhexad"]
-    disguised.append("so,dunce")
+    disguised += ["so,dunce", "nit wit", "du nce", "block head", "nit/wit", "ni(t)wit"]
     texts = [f"{prose(draw, 20)} {word} {prose(draw, 3)}" for word in [*disguised, *["block", "number", "a b c"] * 5]]
     scored = score_toxicity(table(spark, DOCS, enumerate(texts)), model)
     assert [row[1] for row in tuples(scored, "doc_id", "predicted")] == [1] * len(disguised) + [0] * 15
@@ -70,14 +134,6 @@ def test_two_insults_of_one_sentence_are_both_learned_and_a_wrong_label_teaches_
     assert tuples(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
 
 
-def test_remembered_margins_equal_fresh_ones_also_after_the_memo_overflows(model, monkeypatch):
-    monkeypatch.setattr(toxicity, "REMEMBERED_SPANS", 300)
-    draw, memo = random.Random(4), toxicity.MarginMemo(model.machine)
-    for words in (100, 100, 0, 1000, 100, 100):
-        spans = toxicity.find_spans(pa.array([prose(draw, words), "nitwit" * bool(words)])).strings
-        assert memo.margins(spans) == pytest.approx(model.machine.margins(spans.to_pylist()), abs=1e-8)
-
-
 def test_odd_rows_have_their_stated_results(spark, model):
     long_text = prose(random.Random(2), 300_000)
     rows = [(1, None), (2, ""), (3, long_text), (4, f"{long_text} nitwit"), *[(5, "dunce")] * 2, (6, "xy" * 50_000)]
