@@ -1,33 +1,27 @@
 """Mixing a corpus to target shares of sources, languages and topics by iterative proportional fitting."""
 
-from collections.abc import Callable, Mapping, Sequence
+import warnings
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.text import contains_any, null_to_empty
+from leadloom.functions.text import null_to_empty
 from leadloom.llm.joins import attach
 from leadloom.llm.learning import uniform
+from leadloom.operators.combine import stack
 from leadloom.session import materialize
 
 Target = Mapping[str | None, float] | float
-Totals = Callable[[DataFrame, str, Column], DataFrame]
+Totals = Callable[[DataFrame, str, dict[str, Column]], DataFrame]
 
-SWEEPS_PER_JOB = 8
+SWEEPS_PER_TEST = 4
 FEW_CELLS = 200_000
 
-# Cues for a coarse topic in corpora that carry none. The first topic with a cue in the text applies.
-TOPIC_CUES = {
-    "legal": ("License", "license", "Copyright"),
-    "technical": (" = ", "();", "</"),
-    "contact": ("@", "Phone", "Tel."),
-    "tabular": (" | ", "\t"),
-}
 
-
-def cued_topic(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
-    """The first topic with a cue anywhere in the text, else `general`, also for null."""
-    return F.coalesce(*(F.when(contains_any(text, words), topic) for topic, words in cues.items()), F.lit("general"))
+class MixtureWarning(UserWarning):
+    """The mixture misses a target. The message gives the remaining error of each column."""
 
 
 def mix_to_targets(docs: DataFrame, targets: Mapping[str, Target], token_share: float, seed: int = 0) -> DataFrame:
@@ -35,17 +29,17 @@ def mix_to_targets(docs: DataFrame, targets: Mapping[str, Target], token_share:
 
     The sampled documents are expected to hold `token_share` of all tokens, divided over each column as its
     target says; see `rake`. Tokens are the runs of text between white space. Null is a category like any other.
-    Null and empty texts have no tokens and probability 0. The draw depends on `doc_id` and `seed` alone, so
-    repeated rows each count and are sampled together. Other columns pass through, unless they have one of the
-    three added names. An empty table gives an empty result.
+    Null and empty texts have no tokens and probability 0, and a very long text counts and is drawn whole. The draw
+    depends on `doc_id` and `seed` alone, so repeated rows each count and are sampled together. Other columns pass
+    through, unless they have one of the three added names. An empty table gives an empty result.
     """
-    cell = F.struct(*(F.col(name).alias(f"axis{axis}") for axis, name in enumerate(targets)))
+    cell = F.struct(*(F.col(name).alias(f"by {name}") for name in targets))
     tokens = F.regexp_count(null_to_empty("text"), F.lit(r"\S+")).cast("long")
     rows = docs.drop("n_tokens", "probability", "sampled").select(
         F.struct("*").alias("doc"), "doc_id", cell.alias("cell"), tokens.alias("n_tokens")
     )
     cells = rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).select("cell", "cell.*", "tokens")
-    rates = rake(cells, {f"axis{axis}": target for axis, target in enumerate(targets.values())}, token_share)
+    rates = rake(cells, {f"by {name}": target for name, target in targets.items()}, token_share)
     probability = F.when(F.col("doc.text").rlike(r"\S"), F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     return attach(rows, rates.select("cell", "probability"), "cell", spread="doc_id").select(
         "doc.*",
@@ -61,51 +55,71 @@ def rake(
     """Add the sampling `probability` to a table of `tokens` per combination of categories.
 
     A target is either a mapping from category to relative weight, in which absent categories weigh nothing, or
-    an exponent for the categories' own token counts: 1 keeps their shares and 0 makes them equal.
-
-    A sweep scales the probabilities to each column's targets in turn and holds them at 1. Sweeps end when one
-    moves no probability by `tolerance`. A category with too few tokens for its target is taken whole, and where
-    targets contradict each other the last column's prevail. Cells without tokens are left out. Up to
-    `FEW_CELLS` cells are raked in one task, and more by grouped sums and joins, with the same result.
+    an exponent for the categories' own token counts: 1 keeps their shares and 0 makes them equal. A category with
+    too few tokens for its target is taken whole, and the others make up the rest in proportion to their weights.
+
+    A sweep scales the probabilities to each column's goals in turn and holds them at 1. Fitting ends when
+    `SWEEPS_PER_TEST` sweeps together move no probability by `tolerance`. If the goals contradict each other or
+    `max_sweeps` do not suffice, the last column and the token budget prevail, and a `MixtureWarning` tells by what
+    share of the budget each column is off. Cells without tokens are left out. Up to `FEW_CELLS` cells are summed in
+    one task and more by joins; the sweeps and the result are the same.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs at least one target and a token share above 0 and at most 1")
     cells = materialize(cells.where("tokens > 0"))
-    few = cells.count() <= FEW_CELLS
-    with_total = _total_in_one_task if few else _total_by_join
-    fitted = _with_goals(cells, targets, token_share, with_total).withColumn("probability", F.lit(token_share))
-    for sweep in range(1, max_sweeps + 1):
-        fitted = _sweep(fitted, list(targets), with_total)
-        if not few or sweep % SWEEPS_PER_JOB == 0:
-            fitted = materialize(fitted)
-            if fitted.where(F.abs(F.col("probability") - F.col("_before")) >= tolerance).isEmpty():
-                break
+    count, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    if not count:
+        return cells.withColumn("probability", F.lit(0.0))
+    budget, with_totals = token_share * tokens, _totals_in_one_task if count <= FEW_CELLS else _totals_by_join
+    fitted = _with_goals(cells, targets, budget, with_totals)
+    fitted = fitted.withColumn("probability", F.when(F.col("_usable") > 0, token_share).otherwise(0.0))
+    fitted = _fit(fitted, list(targets), with_totals, tolerance, max_sweeps)
+    if max(_errors(fitted, list(targets), budget).values()) > 10 * tolerance:
+        fitted = _fit(fitted, list(targets)[-1:], with_totals, tolerance, max_sweeps)
+        errors = (f"{name}: {error:.2%}" for name, error in _errors(fitted, list(targets), budget).items())
+        warnings.warn(f"Share of the token budget that is misplaced, {', '.join(errors)}", MixtureWarning, stacklevel=2)
     return fitted.select(*cells.columns, "probability")
 
 
-def _total_in_one_task(cells: DataFrame, category: str, value: Column) -> DataFrame:
-    """Add `_total`, the sum of `value` over each cell's category. Without a shuffle, many sweeps fit in one job."""
-    return cells.coalesce(1).withColumn("_total", F.sum(value).over(Window.partitionBy(category)))
+def _totals_in_one_task(cells: DataFrame, category: str, values: dict[str, Column]) -> DataFrame:
+    """Add the sum of each value over each cell's category. Without a shuffle, many sweeps fit in one job."""
+    alike = Window.partitionBy(category)
+    return cells.coalesce(1).withColumns({name: F.sum(value).over(alike) for name, value in values.items()})
 
 
-def _total_by_join(cells: DataFrame, category: str, value: Column) -> DataFrame:
+def _totals_by_join(cells: DataFrame, category: str, values: dict[str, Column]) -> DataFrame:
     """The same for any number of cells, of which one language or topic may hold most."""
     identity = [name for name, kind in cells.dtypes if kind != "double"]
-    keyed = cells.withColumns({"_category": F.struct(category), "_cell": F.xxhash64(*identity)})
-    totals = keyed.groupBy("_category").agg(F.sum(value).alias("_total"))
+    keyed = materialize(cells.withColumns({"_category": F.struct(category), "_cell": F.xxhash64(*identity)}))
+    totals = keyed.groupBy("_category").agg(*(F.sum(value).alias(name) for name, value in values.items()))
     return attach(keyed, totals, "_category", spread="_cell").drop("_category", "_cell")
 
 
-def _with_goals(cells: DataFrame, targets: Mapping[str, Target], token_share: float, with_total: Totals) -> DataFrame:
-    """Give each cell, for every column, the number of tokens wanted from its category."""
-    tokens, goals = F.col("tokens"), [f"_goal_{name}" for name in targets]
-    for goal, (name, target) in zip(goals, targets.items()):
+def _with_goals(cells: DataFrame, targets: Mapping[str, Target], budget: float, with_totals: Totals) -> DataFrame:
+    """Give each cell, for every column, the tokens wanted from its category, and its own `_usable` tokens.
+
+    A cell is usable unless one of its categories weighs nothing. A goal is a weight times a level, or all that the
+    category can supply. The level rises until the goals add up to the budget.
+    """
+    for name, target in targets.items():
         weight = _weight(F.col(name), F.col("_total"), target)
-        share_of_weight = weight * tokens / F.col("_total")
-        cells = with_total(cells, name, tokens).withColumns({goal: weight, f"{goal}_share": share_of_weight})
-    total, *weights = cells.agg(F.sum(tokens), *(F.sum(f"{goal}_share") for goal in goals)).first()
-    scales = (token_share * total / weight if weight else 0.0 for weight in weights)
-    return cells.withColumns({goal: F.col(goal) * scale for goal, scale in zip(goals, scales)})
+        cells = with_totals(cells, name, {"_total": F.col("tokens")}).withColumn(f"_weight {name}", weight)
+    wanted = reduce(Column.__and__, (F.col(f"_weight {name}") > 0 for name in targets))
+    cells = cells.withColumn("_usable", F.when(wanted, F.col("tokens")).otherwise(0))
+    for name in targets:
+        cells = with_totals(cells, name, {f"_supply {name}": F.col("_usable")})
+    cells, goals = materialize(cells), {}
+    for name in targets:
+        weight, supply, level = F.col(f"_weight {name}"), F.col(f"_supply {name}"), 0.0
+        while True:
+            whole = weight * level >= supply
+            rest = F.sum(F.when(~whole, weight * F.col("_usable") / supply))
+            taken, weights = cells.agg(F.sum(F.when(whole, F.col("_usable")).otherwise(0)), rest).first()
+            if not weights or (budget - taken) / weights <= level * (1 + 1e-12):
+                break
+            level = (budget - taken) / weights
+        goals[f"_goal {name}"] = F.least(weight * level, supply)
+    return cells.withColumns(goals)
 
 
 def _weight(category: Column, tokens: Column, target: Target) -> Column:
@@ -115,11 +129,28 @@ def _weight(category: Column, tokens: Column, target: Target) -> Column:
     return F.coalesce(*named, F.lit(0.0))
 
 
-def _sweep(cells: DataFrame, columns: list[str], with_total: Totals) -> DataFrame:
-    probability = F.col("probability")
-    cells = cells.withColumn("_before", probability)
-    for name in columns:
-        scale = F.coalesce(F.try_divide(f"_goal_{name}", "_total"), F.lit(0.0))
-        drawn = with_total(cells, name, F.col("tokens") * probability)
-        cells = drawn.withColumn("probability", F.least(probability * scale, F.lit(1.0)))
+def _fit(cells: DataFrame, columns: list[str], with_totals: Totals, tolerance: float, max_sweeps: int) -> DataFrame:
+    """A category that has too little scales only the cells that can still grow, by what the full ones leave."""
+    probability, drawn, full = F.col("probability"), F.col("_drawn"), F.col("_full")
+    totals = {"_drawn": F.expr("tokens * probability"), "_full": F.expr("if(probability = 1, tokens, 0D)")}
+    for done in range(0, max_sweeps, SWEEPS_PER_TEST):
+        cells = cells.withColumn("_before", probability)
+        for name in columns * min(SWEEPS_PER_TEST, max_sweeps - done):
+            goal = F.col(f"_goal {name}")
+            scale = F.when(goal < drawn, goal / drawn).when(drawn > full, (goal - full) / (drawn - full)).otherwise(1.0)
+            cells = with_totals(cells, name, totals).withColumn("probability", F.least(probability * scale, F.lit(1.0)))
+        cells = materialize(cells)
+        if cells.where(F.abs(probability - F.col("_before")) >= tolerance).isEmpty():
+            break
     return cells
+
+
+def _errors(cells: DataFrame, columns: list[str], budget: float) -> dict[str, float]:
+    """Per column, the share of the budget that its categories do not deliver as their goals ask."""
+    delivered = stack(
+        cells.groupBy(name)
+        .agg(F.least(F.expr("sum(tokens * probability)"), F.max(f"_goal {name}")).alias("tokens"))
+        .select(F.lit(name).alias("column"), F.sum("tokens").alias("tokens"))
+        for name in columns
+    )
+    return {name: max(0.0, 1 - tokens / budget) for name, tokens in delivered.collect()}

@@ -12,12 +12,13 @@ from leadloom.llm.html_extraction import extract_main_text
 from leadloom.llm.joins import attach
 from leadloom.llm.language_model import score_texts, train_language_model
 from leadloom.llm.line_dedup import remove_boilerplate_lines
-from leadloom.llm.mixing import cued_topic, mix_to_targets
+from leadloom.llm.mixing import mix_to_targets
 from leadloom.llm.postings import PositionalIndex
 from leadloom.llm.quality import fit_quality_classifier, score_quality
 from leadloom.llm.simhash import near_duplicate_groups
 from leadloom.llm.spelling import count_words, group_variants, word_occurrences
 from leadloom.llm.substring_dedup import remove_repeated_passages
+from leadloom.llm.topics import with_topics
 from leadloom.llm.topk import top_k_inner_products
 from leadloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from leadloom.llm.warc import payload_digest, read_records, target_uri, write_archives
@@ -26,16 +27,9 @@ from leadloom.session import scratch_folder
 # Exponents that flatten the natural token shares, most of all those of the sources, and the share of tokens kept.
 MIXTURE_TARGETS = {"topic": 0.9, "lang": 0.7, "source": 0.5}
 MIXTURE_TOKEN_SHARE = 0.5
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table. Unless the session has its own limit, text will go to Python in batches of `BATCH_BYTES`.
-
-    Both sides hold several copies of a batch, which at Spark's default takes hundreds of megabytes per executor.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -55,8 +49,9 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """The production mixture of documents that have a source and a language. Topics come from cues in the text."""
-    return mix_to_targets(docs.withColumn("topic", cued_topic(F.col("text"))), MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE)
+    """The production mixture of documents with a source and a language. Without a `topic`, they are clustered."""
+    labelled = docs if "topic" in docs.columns else with_topics(docs, within="lang")
+    return mix_to_targets(labelled, MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
-from collections import Counter
+import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from leadloom.llm import mixing, queries
+from leadloom.llm.topics import with_topics
 from tests.support import assert_same_rows, plan_of, table, tuples
 
 CELLS = "source string, lang string, tokens long"
@@ -27,14 +27,27 @@ def test_raking_agrees_with_proportional_fitting_of_a_dense_table(spark):
 def test_a_scarce_category_is_taken_whole_and_an_unnamed_one_not_at_all(spark):
     cells = table(spark, CELLS, [("big", "en", 900), (None, "en", 50), ("other", "en", 50), ("empty", "en", 0)])
     raked = mixing.rake(cells, {"source": {"big": 1, None: 1}}, 0.9)
-    assert tuples(raked, "source", "probability") == [("big", pytest.approx(0.5)), ("other", 0.0), (None, 1.0)]
+    assert tuples(raked, "source", "probability") == [("big", pytest.approx(850 / 900)), ("other", 0.0), (None, 1.0)]
+
+
+def test_what_scarce_sources_cannot_supply_comes_from_the_others(spark):
+    cells = table(spark, CELLS, [("a", "en", 9000), ("b", "en", 400), ("c", "en", 300), ("d", "en", 300)])
+    raked = mixing.rake(cells, {"lang": 0.7, "source": 0.5}, 0.5)
+    assert [row[-1] for row in tuples(raked)] == pytest.approx([4000 / 9000, 1, 1, 1])
+
+
+def test_contradictory_targets_are_reported_and_the_budget_still_met(spark):
+    cells = table(spark, CELLS, [("a", "en", 1000), ("b", "fr", 1000)])
+    with pytest.warns(mixing.MixtureWarning, match="lang: 30.00%, source: 0.00%"):
+        raked = mixing.rake(cells, {"lang": {"en": 1, "fr": 1}, "source": {"a": 4, "b": 1}}, 0.5)
+    assert [row[-1] for row in tuples(raked)] == pytest.approx([0.8, 0.2])
 
 
 def test_many_cells_are_raked_like_few(spark, monkeypatch):
-    cells = table(spark, CELLS, [("a", "en", 900), ("a", None, 50), (None, "en", 250), (None, None, 300)])
-    few = mixing.rake(cells, {"source": 0.0, "lang": 0.5}, 0.3, max_sweeps=2).toArrow()
+    cells = table(spark, CELLS, [("a", "en", 900), ("a", None, 500), (None, "en", 250), (None, None, 300)])
+    few = mixing.rake(cells, {"source": 0.0, "lang": 0.5}, 0.3).toArrow()
     monkeypatch.setattr(mixing, "FEW_CELLS", 3)
-    assert_same_rows(mixing.rake(cells, {"source": 0.0, "lang": 0.5}, 0.3, max_sweeps=2), few)
+    assert_same_rows(mixing.rake(cells, {"source": 0.0, "lang": 0.5}, 0.3), few)
 
 
 def test_the_sample_meets_the_targets_when_one_source_dominates(spark):
@@ -64,10 +77,16 @@ def test_odd_rows_have_their_stated_results(spark):
     assert mixing.mix_to_targets(table(spark, DOCS, []), {"source": 0.5}, 0.5).count() == 0
 
 
-def test_topics_follow_the_first_cue(spark):
-    texts = table(spark, "text string", [("x = 1 License",), ("x = 1",), ("plain",), (None,)])
-    topics = Counter(row[0] for row in texts.select(mixing.cued_topic(F.col("text"))).collect())
-    assert topics == {"legal": 1, "technical": 1, "general": 2}
+def test_topics_recover_planted_subjects_without_python_workers(spark):
+    draw = random.Random(0)
+    common, *subjects = (["".join(draw.choices("abcdéü", k=7)) for _ in range(60)] for _ in range(5))
+    rows = [(n, " ".join(draw.choices(common, k=150) + draw.choices(subjects[n % 4], k=50))) for n in range(200)]
+    rows += [rows[0], (200, None), (201, ""), (202, "a to 42"), (203, " ".join(subjects[3] * 5000))]
+    clustered = with_topics(table(spark, "doc_id long, text string, topic string, key string", rows), topics=4)
+    topics = dict(tuples(clustered, "doc_id", "topic"))
+    assert "Python" not in plan_of(clustered) and clustered.count() == len(rows)
+    assert [topics.pop(number) for number in (200, 201, 202)] == [None] * 3
+    assert len(set(topics.values())) == len({(number % 4, topic) for number, topic in topics.items()}) == 4
 
 
 def test_the_production_mixture_is_calibrated_on_every_column(spark, data_dir):
