@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from leadloom.llm.arrays import (
-    GOLDEN, decode_varints, encode_varints, find_sorted, join_bytes, offsets_of, run_starts, scramble, split_bytes,
+    GOLDEN, decode_varints, encode_varints, find_sorted, join_bytes, offsets_of, run_starts, scramble, slices_within,
+    split_bytes,
 )
 from leadloom.llm.bloom import LogFrequencyCode
-from leadloom.llm.words import BLOCK_BYTES, split_words, text_blocks
+from leadloom.llm.steps import store_step
+from leadloom.llm.words import BLOCK_BYTES, split_words, text_blocks, text_bytes
+from leadloom.operators.combine import stack
 from leadloom.session import materialize
 
 # The token after the last word of a text, which is also the context of the first. No word is empty.
@@ -30,8 +33,11 @@ MIN_SHARDS = 64
 TEXT_BYTES_PER_SHARD = 24 << 20
 MERGE_BYTES = 32 << 20
 BROADCAST_PIECE_BYTES = 8 << 20
+TOKENS_PER_STEP = 1 << 16
 PIECE_SCHEMA = "shard long, order long, keys binary, counts binary"
 SHARD_SCHEMA = "shard long, words binary, word_counts binary, ngrams binary, tokens long"
+NOTE_FIELDS = ["tokens", "gaps", "halves"]
+NOTE_SCHEMA = "doc_id long, content long, note struct<tokens long, gaps binary, halves binary>"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -50,7 +56,7 @@ class BloomLanguageModel(NamedTuple):
 
     shards: DataFrame | None
     shard_count: int
-    size_bytes: int
+    largest_shard_bytes: int
     tokens: int
     distinct: int
     order: int
@@ -68,15 +74,15 @@ def train_language_model(
     """
     if order < 1 or code.base <= 1:
         raise ValueError("The order must be at least 1, and the base above 1")
-    shard_count = max(MIN_SHARDS, math.ceil(order * _text_bytes(docs) / TEXT_BYTES_PER_SHARD))
+    shard_count = max(MIN_SHARDS, math.ceil(order * text_bytes(docs) / TEXT_BYTES_PER_SHARD))
 
     def build_shard(key: tuple[pa.Scalar, ...], pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _build_shard(key[0].as_py(), pieces, code)
 
     pieces = docs.select("text").mapInArrow(partial(_count_blocks, order=order, shards=shard_count), PIECE_SCHEMA)
-    shards = materialize(pieces.groupBy("shard").applyInArrow(build_shard, SHARD_SCHEMA))
+    shards = store_step(pieces.groupBy("shard").applyInArrow(build_shard, SHARD_SCHEMA))
     totals = shards.selectExpr(
-        "sum(length(words) + length(word_counts) + length(ngrams))", "sum(tokens)", "sum(length(words)) div 8"
+        "max(length(words) + length(word_counts) + length(ngrams))", "sum(tokens)", "sum(length(words)) div 8"
     ).first()
     return BloomLanguageModel(shards, shard_count, *(total or 0 for total in totals), order, code)
 
@@ -88,15 +94,26 @@ def score_texts(
 
     `score` is the text's log10 probability under the model, and `base_score` that under its exact word counts
     alone, each raised by one half, with one share for all unknown words. Null and empty texts are scored as one
-    end token. Repeated rows each get a result and other columns are ignored. A model that saw no text gives
-    every score 0, and an empty table gives an empty result.
+    end token, and a very long text is scored to its end. Repeated rows each get a result and other columns are
+    ignored. A model that saw no text gives every score 0, and an empty table gives an empty result.
 
-    A model of up to `broadcast_bytes` is broadcast and the texts stay where they are. A larger one stays
-    distributed, and each block's distinct n-grams travel to their shards. The scores are the same either way.
+    The model is broadcast in groups of shards of up to `broadcast_bytes`, and the texts stay where they are. Each
+    group takes one pass over them and notes the counts that it holds for each document; those notes are then put
+    together. For a model of more than some ten groups, `score_texts_by_shuffle` is cheaper.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    score = _score_by_broadcast if model.size_bytes <= broadcast_bytes else _score_by_shuffle
-    return score(texts, model.shards, model._replace(shards=None), smoothing)
+    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+    shards, model = model.shards, model._replace(shards=None)
+    per_group, notes = max(1, broadcast_bytes // max(1, model.largest_shard_bytes)), []
+    for first in range(0, model.shard_count if model.tokens else 1, per_group):
+        pieces = list(_broadcast_in_pieces(shards.where(F.col("shard").between(first, first + per_group - 1))))
+        noted = keyed.mapInArrow(partial(_note_counts, pieces=pieces, model=model), NOTE_SCHEMA)
+        notes.append(store_step(noted))
+        for piece in pieces:
+            piece.destroy()
+    copies = (F.count("*") / len(notes)).cast("int").alias("copies")
+    gathered = stack(notes).groupBy("doc_id", "content").agg(F.collect_set("note").alias("notes"), copies)
+    scores = gathered.mapInArrow(partial(_score_notes, model=model, smoothing=smoothing), f"{SCORE_SCHEMA}, copies int")
+    return store_step(scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
 
 
 def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -114,10 +131,6 @@ def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray
     return np.arange(len(keys[0])) - np.repeat(firsts, words.sizes() + 1), keys
 
 
-def _text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-
-
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards to which some sorted keys belong, and the bounds between their stretches."""
     numbers = ((keys >> 32) * shards >> 32).view(np.int64)
@@ -194,32 +207,33 @@ def _shard_counts(shard: dict | None, order: int, keys: np.ndarray, code: LogFre
     return counts
 
 
-def _score_block(
-    docs: pa.RecordBatch,
-    model: BloomLanguageModel,
-    smoothing: Smoothing,
-    counts_of: Callable[[int, np.ndarray], np.ndarray],
-) -> pa.RecordBatch:
-    """`counts_of` takes an order and sorted keys. No n-gram outnumbers its parts, which undoes many false positives."""
-    places, keys = ngram_keys(docs["text"], model.order)
+def _token_counts(
+    texts: pa.Array, order: int, counts_of: Callable[[int, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's place in its text and the counts of the n-grams that end at it. `counts_of` takes sorted keys."""
+    places, keys = ngram_keys(texts, order)
+    counts = np.zeros((len(places), order))
+    for n, ending_here in enumerate(keys, 1):
+        distinct, inverse = np.unique(ending_here[places >= n - 2], return_inverse=True)
+        counts[places >= n - 2, n - 1] = counts_of(n, distinct)[inverse]
+    return places, counts
 
-    def look_up(n: int) -> np.ndarray:
-        distinct, inverse = np.unique(keys[n - 1][places >= n - 2], return_inverse=True)
-        counts = np.zeros(len(places))
-        counts[places >= n - 2] = counts_of(n, distinct)[inverse]
-        return counts
 
-    word_counts = counts = look_up(1)
+def _scores(
+    doc_ids: pa.Array, places: np.ndarray, found: np.ndarray, model: BloomLanguageModel, smoothing: Smoothing
+) -> pa.RecordBatch:
+    """The scores for some `_token_counts`. No n-gram outnumbers its parts, which undoes many false positives."""
+    word_counts = counts = found[:, 0]
     base = probabilities = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
     for n in range(2, model.order + 1):
         contexts = np.where(places >= n - 2, np.roll(counts, 1), 0)
-        counts = np.minimum(look_up(n), np.minimum(counts, contexts))
+        counts = np.minimum(found[:, n - 1], np.minimum(counts, contexts))
         weight_per_count = smoothing.max_weight / (contexts + smoothing.half_count)
         probabilities = weight_per_count * counts + (1 - weight_per_count * contexts) * probabilities
     starts = np.flatnonzero(places == 0)
     return pa.record_batch(
         {
-            "doc_id": docs["doc_id"],
+            "doc_id": doc_ids,
             "n_tokens": np.diff(starts, append=len(places)),
             "n_known": np.add.reduceat(word_counts > 0, starts),
             "base_score": np.add.reduceat(np.log10(base), starts),
@@ -240,36 +254,54 @@ def _broadcast_in_pieces(shards: DataFrame) -> Iterator[Broadcast]:
     yield context.broadcast(piece)
 
 
-def _score_by_broadcast(
-    texts: DataFrame, shards: DataFrame, model: BloomLanguageModel, smoothing: Smoothing
-) -> DataFrame:
-    pieces = list(_broadcast_in_pieces(shards))
+def _note_counts(
+    batches: Iterator[pa.RecordBatch], pieces: list[Broadcast], model: BloomLanguageModel
+) -> Iterator[pa.RecordBatch]:
+    """Per document, its nonzero counts from the broadcast shards, in halves, and the gaps between their places."""
+    held = {number: shard for piece in pieces for number, shard in piece.value.items()}
 
-    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {number: shard for piece in pieces for number, shard in piece.value.items()}
-
-        def counts_of(order: int, keys: np.ndarray) -> np.ndarray:
-            (numbers, bounds), counts = _by_shard(keys, model.shard_count), np.empty(len(keys))
-            for number, start, stop in zip(numbers, bounds, bounds[1:]):
-                counts[start:stop] = _shard_counts(held.get(number), order, keys[start:stop], model.code)
-            return counts
-
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                yield _score_block(batch[block], model, smoothing, counts_of)
+    def counts_of(order: int, keys: np.ndarray) -> np.ndarray:
+        (numbers, bounds), counts = _by_shard(keys, model.shard_count), np.zeros(len(keys))
+        for place in np.flatnonzero(np.isin(numbers, list(held))):
+            own = slice(*bounds[place : place + 2])
+            counts[own] = _shard_counts(held[numbers[place]], order, keys[own], model.code)
+        return counts
 
-    scores = materialize(texts.mapInArrow(score_partition, SCORE_SCHEMA))
-    for piece in pieces:
-        piece.destroy()
-    return scores
+    for docs in (batch[block] for batch in batches for block in text_blocks(batch["text"])):
+        places, counts = _token_counts(docs["text"], model.order, counts_of)
+        cells, starts = np.flatnonzero(counts), np.append(np.flatnonzero(places == 0), len(places))
+        bounds = np.searchsorted(cells, starts * model.order)
+        gaps = np.minimum(np.diff(cells, prepend=0), cells - np.repeat(starts[:-1] * model.order, np.diff(bounds)))
+        encoded = map(encode_varints, (gaps, (2 * counts.ravel()[cells]).astype(np.int64)))
+        fields = [np.diff(starts), *(split_bytes(data, offsets[bounds]) for data, offsets in encoded)]
+        yield docs.drop_columns("text").append_column("note", pa.StructArray.from_arrays(fields, NOTE_FIELDS))
 
 
-def _score_by_shuffle(
-    texts: DataFrame, shards: DataFrame, model: BloomLanguageModel, smoothing: Smoothing
-) -> DataFrame:
-    """Shards are copied into as many lanes as it takes to bound the questions that one task answers."""
-    text_bytes = max(1, _text_bytes(texts))
-    lanes = math.ceil(model.order * text_bytes / TEXT_BYTES_PER_SHARD / model.shard_count)
+def _score_notes(
+    batches: Iterator[pa.RecordBatch], model: BloomLanguageModel, smoothing: Smoothing
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pc.list_element(batch["notes"], 0).field("tokens").to_numpy()
+        for block in slices_within(sizes, TOKENS_PER_STEP):
+            docs, starts = batch[block], offsets_of(sizes[block])
+            _, gaps, halves = docs["notes"].flatten().flatten()
+            steps, note_starts = join_bytes(gaps), np.repeat(starts[:-1], docs["notes"].value_lengths().to_numpy())
+            bounds = offsets_of(np.frombuffer(steps, np.uint8) < 128)[offsets_of(pc.binary_length(gaps).to_numpy())]
+            sums, counts = offsets_of(decode_varints(steps)), np.zeros((starts[-1], model.order))
+            cells = sums[1:] + np.repeat(note_starts * model.order - sums[bounds[:-1]], np.diff(bounds))
+            counts.ravel()[cells] = decode_varints(join_bytes(halves)) / 2
+            places = np.arange(starts[-1]) - np.repeat(starts[:-1], sizes[block])
+            yield _scores(docs["doc_id"], places, counts, model, smoothing).append_column("copies", docs["copies"])
+
+
+def score_texts_by_shuffle(docs: DataFrame, model: BloomLanguageModel, smoothing: Smoothing = Smoothing()) -> DataFrame:
+    """The result of `score_texts` in one pass, for which each block's distinct n-grams travel to their shards.
+
+    Shards are copied into as many lanes as it takes to bound the questions that one task answers.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    shards, model, size = model.shards, model._replace(shards=None), max(1, text_bytes(texts))
+    lanes = math.ceil(model.order * size / TEXT_BYTES_PER_SHARD / model.shard_count)
 
     def ask(docs: pa.Table) -> pa.Table:
         pieces = pa.Table.from_batches(_count_block(docs["text"].combine_chunks(), model.order, model.shard_count))
@@ -287,10 +319,11 @@ def _score_by_shuffle(
         def counts_of(order: int, keys: np.ndarray) -> np.ndarray:
             return np.frombuffer(join_bytes(answers.filter(pc.field("order") == order).sort_by("shard")["counts"]))
 
-        scores = _score_block(docs.combine_chunks().to_batches()[0], model, smoothing, counts_of)
+        found = _token_counts(docs["text"].combine_chunks(), model.order, counts_of)
+        scores = _scores(docs["doc_id"].combine_chunks(), *found, model, smoothing)
         return pa.table(scores).append_column("count", docs["count"])
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(text_bytes / BLOCK_BYTES)))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / BLOCK_BYTES)))
     blocks = materialize(texts.groupBy("doc_id", "text").count().withColumn("block", block))
     questions = blocks.groupBy("block").applyInArrow(ask, f"{PIECE_SCHEMA}, block long").drop("counts")
     copies = shards.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))))

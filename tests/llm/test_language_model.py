@@ -2,13 +2,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from leadloom.llm import queries
+from leadloom.llm import language_model, queries
 from leadloom.llm.bloom import LogFrequencyCode
-from leadloom.llm.language_model import Smoothing, score_texts, train_language_model
+from leadloom.llm.language_model import Smoothing, score_texts, score_texts_by_shuffle, train_language_model
 from tests.llm.support import DOCS, prose
 from tests.support import table, tuples
 
@@ -56,21 +57,30 @@ def test_the_filter_never_underestimates_a_level_and_rarely_invents_one():
     assert (code.estimate(encoded, keys[20_000:]) > 0).mean() < 0.012
 
 
-@pytest.mark.parametrize("order, broadcast_bytes", [(2, 1 << 30), (3, 1 << 30), (3, 0)])
-def test_scores_agree_with_a_dictionary_of_counts(spark, order, broadcast_bytes):
+def score_in_three_broadcasts(docs, model):
+    with patch.object(language_model, "_broadcast_in_pieces", wraps=language_model._broadcast_in_pieces) as broadcast:
+        scores = score_texts(docs, model, broadcast_bytes=22 * model.largest_shard_bytes)
+    assert [call.args[0].count() for call in broadcast.call_args_list] == [22, 22, 20]
+    return scores
+
+
+@pytest.mark.parametrize(
+    "order, score", [(2, score_texts), (3, score_texts), (3, score_in_three_broadcasts), (3, score_texts_by_shuffle)]
+)
+def test_scores_agree_with_a_dictionary_of_counts(spark, order, score):
     draw = random.Random(order)
     training = [None, "", "Ka\tLO\x0bmi", "Ka\tLO\x0bmi", "É é\xa0x", *(prose(draw, 80) for _ in range(40))]
     docs = [*enumerate([*training[:8], "never seen", prose(draw, 30_000)]), *[(10, "ka lo")] * 2]
     model = train_language_model(table(spark, DOCS, enumerate(training)), order, LogFrequencyCode(probes=30))
-    scored = score_texts(table(spark, f"{DOCS}, score string", docs), model, broadcast_bytes=broadcast_bytes)
+    scored = score(table(spark, f"{DOCS}, score string", docs), model)
     assert tuples(scored) == list(plain_scores(training, docs, order))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 30, -1])
-def test_empty_tables(spark, broadcast_bytes):
+@pytest.mark.parametrize("score", [score_texts, score_texts_by_shuffle])
+def test_empty_tables(spark, score):
     model, docs = train_language_model(table(spark, DOCS, [])), table(spark, DOCS, [(1, "a b")])
-    assert tuples(score_texts(docs, model, broadcast_bytes=broadcast_bytes)) == [(1, 3, 0, 0.0, 0.0)]
-    assert score_texts(docs.limit(0), model, broadcast_bytes=broadcast_bytes).count() == 0
+    assert tuples(score(docs, model)) == [(1, 3, 0, 0.0, 0.0)]
+    assert score(docs.limit(0), model).count() == 0
 
 
 def test_the_query_has_exact_counts_and_beats_them_on_held_out_texts(spark, sample_folder):
