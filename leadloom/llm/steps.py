@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from leadloom.session import SMALL_ARROW_BATCHES, materialize, temporary_defaults
 
 STEP_SETTINGS = {**SMALL_ARROW_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For tables whose rows take megabytes each, of which Spark would otherwise read 4,096 at once.
+ONE_ROW_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
 
 
 def store_step(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ remaining dimensions can still add is at most the product of the two vectors' re
 reach their query's k-th best score any more are dropped, and the survivors are compacted.
 """
 
+import io
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import expand_ranges, places_in_runs
 from leadloom.llm.joins import bounded_blocks
+from leadloom.llm.steps import ONE_ROW_AT_A_TIME, store_step
 from leadloom.operators.combine import stack
-from leadloom.session import materialize
+from leadloom.session import temporary_defaults
 
 DIMENSIONS_PER_BLOCK = 8
 CANDIDATES_PER_TILE = 2048
 QUERIES_PER_STEP = 128
+COMPONENTS_PER_TILE = 1 << 20
 # Below this share of survivors, a list of pairs is cheaper than a matrix product over all of them.
 COMPACT_BELOW = 0.1
 LONG = np.iinfo(np.int64)
@@ -48,20 +51,22 @@ def top_k_inner_products(
     vector is null, or that hold a null or non-finite component, take no part. Repeated rows count once, and of
     different vectors under one id the best score counts. If either table is empty, so is the result.
 
-    Candidates are never shuffled. Queries are broadcast in measured blocks of `block_components` numbers, and
-    each task returns only its own best `k` per query.
+    Candidates are laid out and stored once, and never shuffled. Queries are broadcast in measured blocks of
+    `block_components` numbers, and each task returns only its own best `k` per query. Vectors may be of any length.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark, candidates, found = candidates.sparkSession, _usable(candidates), []
+    spark, found = candidates.sparkSession, []
+    tiles = store_step(_usable(candidates).mapInArrow(partial(_store_tiles, scale=scale), "tile binary"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     for block in bounded_blocks(_usable(queries), F.size("embedding") + 1, block_components):
         shared = spark.sparkContext.broadcast(block)
         search = partial(_search_partition, queries=shared, k=k, scale=scale)
-        local = candidates.mapInArrow(search, "query_id long, vec_id long, score long")
+        local = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
         scores = local.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         ranked = scores.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-        found.append(materialize(ranked.where(F.col("rank") <= k)))
+        with temporary_defaults(spark, ONE_ROW_AT_A_TIME):
+            found.append(store_step(ranked.where(F.col("rank") <= k)))
         shared.destroy()
     return stack(found)
 
@@ -76,23 +81,45 @@ def _search_partition(
 ) -> Iterator[pa.RecordBatch]:
     steps = list(to_columns(queries.value.combine_chunks().to_batches(), QUERIES_PER_STEP, scale))
     leaders = [np.empty((3, 0), np.int64) for _ in steps]
-    for tile in to_columns(batches, CANDIDATES_PER_TILE, scale):
+    for tile in (_load_tile(stored.as_py()) for batch in batches for stored in batch["tile"]):
         leaders = [search_tile(step, tile, best, k) for step, best in zip(steps, leaders)]
     for step, (rows, ids, scores) in zip(steps, leaders):
         yield pa.record_batch({"query_id": step.ids[rows], "vec_id": ids, "score": scores})
 
 
 def to_columns(batches: Iterator[pa.RecordBatch], size: int, scale: float) -> Iterator[Columns]:
+    """Tiles of up to `size` vectors of similar length. Padded, a tile has `COMPONENTS_PER_TILE` or just one vector."""
     for batch in batches:
-        for start in range(0, len(batch), size):
-            ids, vectors = batch.slice(start, size).columns
-            lengths = vectors.value_lengths().to_numpy()
-            owners, dimensions = expand_ranges(np.zeros_like(lengths), lengths)
-            values = np.zeros((max(1, -(-lengths.max() // DIMENSIONS_PER_BLOCK)), DIMENSIONS_PER_BLOCK, len(ids)))
+        lengths = batch.column(1).value_lengths().to_numpy()
+        waiting = np.argsort(lengths, kind="stable")
+        while len(waiting):
+            padded = lengths[waiting[:size]] * np.arange(1, len(waiting[:size]) + 1)
+            chosen, waiting = np.split(waiting, [max(1, np.count_nonzero(padded <= COMPONENTS_PER_TILE))])
+            ids, vectors = batch.take(chosen).columns
+            owners, dimensions = expand_ranges(np.zeros(len(ids), np.int64), lengths[chosen])
+            blocks = max(1, -(-lengths[chosen[-1]] // DIMENSIONS_PER_BLOCK))
+            values = np.zeros((blocks, DIMENSIONS_PER_BLOCK, len(ids)))
             components = np.clip(vectors.flatten().to_numpy().astype(float), -1e100, 1e100)
             values.reshape(-1, len(ids))[dimensions, owners] = np.floor(scale * components)
-            norms = np.sqrt(np.cumsum((values**2).sum(axis=1)[::-1], axis=0)[::-1])
-            yield Columns(ids.to_numpy(), values, np.vstack([norms[1:], np.zeros(len(ids))]), norms[0].max())
+            yield _with_norms(ids.to_numpy(), values)
+
+
+def _with_norms(ids: np.ndarray, values: np.ndarray) -> Columns:
+    norms = np.sqrt(np.cumsum((values**2).sum(axis=1)[::-1], axis=0)[::-1])
+    return Columns(ids, values, np.vstack([norms[1:], np.zeros(len(ids))]), norms[0].max())
+
+
+def _store_tiles(batches: Iterator[pa.RecordBatch], scale: float) -> Iterator[pa.RecordBatch]:
+    """Components take two bytes each where they all fit."""
+    for tile in to_columns(batches, CANDIDATES_PER_TILE, scale):
+        content, fits = io.BytesIO(), np.abs(tile.values).max() < 2**15
+        np.savez(content, ids=tile.ids, values=tile.values.astype(np.int16 if fits else float))
+        yield pa.record_batch({"tile": [content.getvalue()]})
+
+
+def _load_tile(content: bytes) -> Columns:
+    stored = np.load(io.BytesIO(content))
+    return _with_norms(stored["ids"], stored["values"].astype(float))
 
 
 def search_tile(queries: Columns, tile: Columns, leaders: np.ndarray, k: int) -> np.ndarray:

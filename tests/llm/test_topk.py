@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -66,3 +67,14 @@ def test_the_bounds_prune_all_but_the_pairs_that_reach_the_floor():
     floors = np.sort(flat.T @ flat, axis=1)[:, -5]
     rows, columns = topk.surviving_pairs(tile, tile, tile.values[0].T @ tile.values[0], floors)
     assert sorted(zip(rows, columns)) == sorted(zip(*np.nonzero(flat.T @ flat >= floors[:, None])))
+
+
+def test_one_very_long_vector_does_not_pad_a_full_tile():
+    vectors = [[0.5] * 64] * topk.CANDIDATES_PER_TILE
+    vectors[1000] = [0.5] * 200_000
+    batch = pa.record_batch({"id": range(len(vectors)), "vector": vectors})
+    tracemalloc.start()
+    sizes = [len(tile.ids) for tile in topk.to_columns([batch], topk.CANDIDATES_PER_TILE, 256)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [len(vectors) - 1, 1] and peak < 30 << 20
