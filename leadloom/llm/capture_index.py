@@ -95,7 +95,7 @@ class CaptureIndex:
         """Requests are sorted so that a task needs few directories, then regrouped so that it reads a block once."""
         requests = stretches.distinct().repartitionByRange("low").sortWithinPartitions("low")
         blocks = requests.mapInArrow(partial(_locate_blocks, folder=self.folder, shards=self.shards), EXTENT_SCHEMA)
-        grouped = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
+        grouped = blocks.repartition(len(self.shards) or 1, "file", "offset").sortWithinPartitions("file", "offset")
         found = grouped.mapInArrow(partial(_search_blocks, folder=self.folder), "capture string")
         return found.select(F.inline(F.array(F.from_json("capture", from_arrow_schema(CAPTURE)))))
 

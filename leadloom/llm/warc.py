@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import string
 import uuid
 from collections.abc import Iterator
@@ -57,9 +58,9 @@ def write_archives(
     payload (`payload_at`). A file takes about `file_bytes` of payloads. `captured_at` is in UTC.
 
     Null html is an empty payload, and a null or blank URL is replaced as in `target_uri`. Repeated rows each get
-    a record, of the same type; a row without an id is a response. Other columns are ignored. An empty table
-    writes no file. The captures are the list of what the archive holds: a task that was lost may leave a file
-    that none of them names.
+    a record, of the same type; a row without an id is a response. A very long page is one record. Other columns are
+    ignored. An empty table writes no file. The captures are the list of what the archive holds: a task that was lost
+    may leave a file that none of them names.
     """
     payload = null_to_empty("html").cast("binary")
     records = pages.select(
@@ -81,14 +82,17 @@ def write_archives(
     return _with_payload_locations(materialize(marked.mapInArrow(write, from_arrow_schema(WRITTEN))))
 
 
-def read_records(captures: DataFrame, folder: str) -> DataFrame:
+def read_records(captures: DataFrame, folder: str, task_bytes: int = 32 << 20) -> DataFrame:
     """Fetch each capture by range reads, as `page_id`, `url`, `record_type`, `refers_to` and the whole `payload`.
 
     All values come from the records. A revisit gets the payload of its response, and a payload that does not have
-    the digest in its record's header raises an error.
+    the digest in its record's header raises an error. A task reads about `task_bytes` of payloads; left to itself,
+    Spark would size the tasks by the captures, which are only pointers.
     """
-    wanted = captures.select("record_at", "payload_at", "payload_bytes")
-    stretches = wanted.repartition("record_at.file", F.expr(f"record_at.offset div {STRETCH_BYTES}"))
+    wanted = materialize(captures.select("record_at", "payload_at", "payload_bytes"))
+    size = wanted.selectExpr("sum(payload_bytes + record_at.length)").first()[0] or 1
+    stretch = F.expr(f"record_at.offset div {STRETCH_BYTES}")
+    stretches = wanted.repartition(math.ceil(size / task_bytes), "record_at.file", stretch)
     read = partial(_read_ranges, folder=files.qualified(captures.sparkSession, folder))
     return stretches.sortWithinPartitions("record_at").mapInArrow(read, from_arrow_schema(RECORD))
 

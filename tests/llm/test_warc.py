@@ -117,3 +117,11 @@ def test_a_failed_write_leaves_no_file_and_a_repeated_one_no_second(tmp_path):
     first, again = (write_members(tmp_path.as_uri(), ".gz", [b"a", b"b"]) for _ in range(2))
     assert first == again
     assert [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.gz")] == [b"ab"]
+
+
+def test_records_are_read_back_in_tasks_sized_by_their_payloads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "STRETCH_BYTES", 2000)
+    pages = spark.range(200).selectExpr("id as page_id", "string(null) as url", "repeat(id || ' ', 3000) as html")
+    captures = warc.write_archives(pages, str(tmp_path), datetime(2026, 1, 1))
+    tasks = warc.read_records(captures, str(tmp_path), task_bytes=200_000).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 200 and len(set(tasks)) >= 8
