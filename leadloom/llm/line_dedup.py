@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.logic import comparable
 from leadloom.functions.text import null_to_empty, strip
 from leadloom.llm.joins import attach
 from leadloom.session import materialize
 
 
 def remove_boilerplate_lines(
-    docs: DataFrame, host: Column | str, max_ratio: float = 0.05, min_pages: int = 4
+    docs: DataFrame, host: Column | str, max_ratio: float = 0.05, min_pages: int = 4, max_loss: float = 1.0
 ) -> DataFrame:
     """Rewrite `text` without its host's boilerplate, and add `n_lines` (as found) and `n_removed`.
 
@@ -18,35 +19,48 @@ def remove_boilerplate_lines(
     hash without their outer white space. A line counts once per page and is removed wherever it stands. Blank
     lines stay, and so do the order and spelling of all that remains.
 
+    With a `max_loss` below 1, the pages that would lose more than that share of their characters do not count
+    against their lines. Near copies of an article then stay whole, unless other pages repeat the lines too.
+
     A page is a distinct text of a host. Copies and repeated rows count once and are each rewritten, so an article
     served under many addresses neither becomes boilerplate nor hides that of the other pages. Null hosts form one
     host. Null text stays null and empty text empty; both are pages of no lines. A page of nothing but boilerplate
-    becomes empty. Other columns pass through, unless they have one of the two added names. An empty table gives
-    an empty result.
+    becomes empty, and a very long one is judged to its last line. Other columns pass through, unless they have one of
+    the two added names. An empty table gives an empty result.
     """
     site = F.xxhash64(host)
     page = F.struct("doc_id", F.xxhash64(site, "text").alias("content"))
     pages = docs.drop("n_lines", "n_removed").select(F.struct("*").alias("doc"), page.alias("page"), site.alias("site"))
     lines = materialize(_hashed_lines(pages))
-    boilerplate = _boilerplate(lines, max_ratio, min_pages)
-    found = attach(lines.where("line is not null"), boilerplate, "line", "semi", spread="page")
+    found = _boilerplate(lines, lines, max_ratio, min_pages)
+    if max_loss < 1:
+        shared = found.select("page", "position", "share").distinct().groupBy("page").agg(F.sum("share").alias("loss"))
+        voters = attach(lines, shared.where(comparable("loss") > max_loss).select("page"), "page", "anti")
+        found = _boilerplate(lines, voters, max_ratio, min_pages)
     removals = found.groupBy("page").agg(F.collect_set("position").alias("removed"))
     return _without_lines(attach(pages, removals, "page"))
 
 
 def _hashed_lines(pages: DataFrame) -> DataFrame:
-    """Every line's place and its hash within the host, null if it is blank. Each page has a position 0."""
+    """Every line's place, its share of its page and its hash within the host, null if it is blank.
+
+    Each page has a position 0.
+    """
     split = F.posexplode(F.split(null_to_empty("doc.text"), "\n")).alias("position", "line")
-    stripped = pages.select("page", "site", split).withColumn("line", strip("line"))
-    return stripped.withColumn("line", F.when(F.col("line") != "", F.xxhash64("site", "line")))
+    lines = pages.withColumn("size", F.length("doc.text") + 1).select("page", "site", "size", split)
+    share, stripped = (F.length("line") + 1) / F.col("size"), strip("line")
+    hashed = F.when(stripped != "", F.xxhash64("site", stripped))
+    return lines.select("page", "site", "position", share.alias("share"), hashed.alias("line"))
 
 
-def _boilerplate(lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(lines: DataFrame, voters: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """The `lines` that the pages of `voters` repeat too often."""
     pages = F.count_distinct("page.content")
     totals = lines.where("position = 0").groupBy("site").agg(pages.alias("site_pages"))
-    counts = lines.where("line is not null").groupBy("site", "line").agg(pages.alias("pages"))
+    counts = voters.where("line is not null").groupBy("site", "line").agg(pages.alias("pages"))
     repeated = attach(counts.where(F.col("pages") >= min_pages), totals, "site", spread="line")
-    return repeated.where(F.col("pages") / F.col("site_pages") > max_ratio).select("line")
+    boilerplate = repeated.where(F.col("pages") / F.col("site_pages") > max_ratio).select("line")
+    return attach(lines.where("line is not null"), boilerplate, "line", "semi", spread="page")
 
 
 def _without_lines(pages: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from contextlib import nullcontext
 
 import pytest
@@ -10,6 +12,34 @@ from tests.support import assert_same_rows, plan_of, table, tuples
 DOCS = "doc_id long, host string, text string, line string, n_removed string"
 
 
+def brute_force(pages, max_ratio, min_pages, max_loss):
+    def repeated(voters, total):
+        counts = Counter(line for text in voters for line in {line.strip() for line in text.split("\n")} - {""})
+        return {line for line, count in counts.items() if count >= min_pages and count / total > max_ratio}
+
+    def loss(text, lines):
+        return sum(len(line) + 1 for line in text.split("\n") if line.strip() in lines) / (len(text) + 1)
+
+    for doc_id, host, text in pages:
+        texts = {other for _, site, other in pages if site == host}
+        suspects = repeated(texts, len(texts))
+        boilerplate = repeated([other for other in texts if loss(other, suspects) <= max_loss], len(texts))
+        yield doc_id, "\n".join(line for line in text.split("\n") if line.strip() not in boilerplate)
+
+
+@pytest.mark.parametrize("max_loss", [1.0, 0.6])
+def test_random_sites_agree_with_counting_in_plain_python(spark, max_loss):
+    draw = random.Random(0)
+
+    def line():
+        return draw.choice(["", " "]) + "x" * int(draw.expovariate(0.12))
+
+    texts = ["\n".join(line() for _ in range(draw.randint(1, 6))) for _ in range(120)]
+    pages = [(number, draw.choice(["hot", "hot", "hot", "small", None]), draw.choice(texts)) for number in range(200)]
+    cleaned = remove_boilerplate_lines(table(spark, DOCS, pages + pages[:9]), "host", 0.15, 3, max_loss)
+    assert tuples(cleaned, "doc_id", "text") == sorted(brute_force(pages + pages[:9], 0.15, 3, max_loss))
+
+
 def test_the_query_agrees_with_its_definition(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     cleaned = queries.texts_without_boilerplate(spark, folder)
