@@ -1,6 +1,8 @@
 """From raw documents to a training mixture: detoxify, strip boilerplate, deduplicate, decontaminate and mix.
 
-Every stage takes the session, the documents that the stage before kept, and the folder of the input tables.
+Every stage takes the session, the documents that the stage before kept, and the folder of the input tables. Every
+stage reads each text to its end however long it is, passes all further columns through whatever their names, and
+turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,38 +10,56 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.decontamination import drop_contaminated
 from leadloom.llm.line_dedup import remove_boilerplate_lines
-from leadloom.llm.queries import mixture, read, toxicity_model
+from leadloom.llm.queries import MIXTURE_TARGETS, mixture, read, toxicity_model
 from leadloom.llm.simhash import drop_near_duplicates
+from leadloom.llm.steps import store_step
 from leadloom.llm.toxicity import drop_toxic
-from leadloom.session import materialize
+
+NEAR_COPY_SHARE = 0.8
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones rejects. Null and empty texts stay."""
+    """Drop the documents that a model of the labelled ones rejects.
+
+    Null and empty texts stay, a score of exactly one half goes, and repeated rows share their fate.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip the lines that a source repeats and bring `n_chars` up to date. Every document stays, even if emptied."""
+    """Strip the lines that a source repeats and bring `n_chars` up to date.
+
+    Every row stays, repeated ones too. Null text stays null, and null sources form one source. A page that consists
+    almost wholly of repeated lines is a near copy and does not count against them, so the next stage finds it whole.
+    """
     packed = docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
     updated = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return remove_boilerplate_lines(packed, host="source").select(updated.alias("doc")).select("doc.*")
+    cleaned = remove_boilerplate_lines(packed, host="source", max_loss=NEAR_COPY_SHARE)
+    return cleaned.select(updated.alias("doc")).select("doc.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group. Null and empty texts form one group."""
+    """Keep one row of each SimHash group, that with the smallest id. Null and empty texts form one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are benchmark text to a twentieth or more. Null and empty texts stay."""
+    """Drop the documents that are benchmark text to a twentieth or more.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture, with each document's `topic`, `n_tokens` and `probability`. Null and empty texts go."""
-    return mixture(docs).where("sampled").drop("sampled")
+    """Draw the mixture, adding each document's `topic`, `n_tokens` and `probability` unless it has such a column.
+
+    A `topic` of its own is the one that counts. Null and empty texts go, and repeated rows are drawn together.
+    """
+    given = [name for name in ("doc_id", "text", *MIXTURE_TARGETS) if name in docs.columns]
+    added = [name for name in ("topic", "n_tokens", "probability") if name not in docs.columns]
+    return mixture(docs.select(F.struct("*").alias("whole"), *given)).where("sampled").select("whole.*", *added)
 
 
 STAGES = [
@@ -55,5 +75,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = store_step(stage(spark, docs, sf_dir))
     return docs

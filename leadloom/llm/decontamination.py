@@ -18,8 +18,9 @@ def measure_contamination(
     up at least `min_percent` of its words.
 
     Null and empty texts have no words, as documents and as items. Repeated documents are each measured by their
-    own text, and repeated items count once. An item without an id hits words but is not listed. Other columns are
-    ignored. An empty benchmark contaminates nothing, and an empty corpus gives an empty result.
+    own text, and repeated items count once. An item without an id hits words but is not listed. A very long text is
+    indexed and searched to its end. Other columns are ignored. An empty benchmark contaminates nothing, and an empty
+    corpus gives an empty result.
     """
     earlier = Window.partitionBy("segment", "slot").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("stop") - F.greatest("start", F.max("stop").over(earlier)), F.lit(0))

@@ -61,8 +61,8 @@ def near_duplicate_groups(
 
     Documents link if their fingerprints differ in at most `max_distance` bits, and `component_id` is the smallest
     `doc_id` reached by any chain of links. Null and empty texts have fingerprint 0 and link like any other. An id
-    names one text: repeated rows each get a result, and rows without an id get none. Other columns are ignored.
-    An empty table gives an empty result.
+    names one text: repeated rows each get a result, and rows without an id get none. Every shingle of a very long
+    text votes. Other columns are ignored. An empty table gives an empty result.
     """
     prints = docs.where("doc_id is not null").select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return fingerprint_groups(materialize(prints), max_distance, divided_groups)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.llm import arrays
 from leadloom.llm.joins import attach, bounded_blocks
 from leadloom.llm.learning import fit_logistic, fit_svm, fit_tree, sigmoid, stratified_sample
+from leadloom.llm.steps import store_step
 from leadloom.llm.words import ALPHANUMERIC, LOWER_CASE, split_words
 from tests.llm.support import without_broadcasts
 from tests.support import settings as spark_settings
@@ -84,3 +85,9 @@ def test_the_tree_learns_an_exclusive_or():
     corners = np.array([[0, 0], [0, 1], [1, 0], [1, 1]] * 3, float)
     tree = fit_tree(corners, corners.sum(axis=1) == 1, max_depth=2, min_leaf=1)
     assert [tree(corner) for corner in corners[:4]] == [False, True, True, False]
+
+
+def test_a_stored_step_leaves_the_settings_of_the_session_as_they_were(spark):
+    before = dict(spark.conf.getAll)
+    assert store_step(spark.range(5).distinct()).count() == 5
+    assert dict(spark.conf.getAll) == before

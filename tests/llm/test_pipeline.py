@@ -25,7 +25,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     texts |= {number: f"{texts[number]} blockhead" for number in range(30)}
     texts |= {number: f"Follow us\n{texts[number]}" for number in range(60, 100)}
     texts |= {120: original, 121: original, 122: f"{original} indeed", 123: f"{prose(draw, 90)} {question}"}
-    texts |= {124: None, 125: ""}
+    long_text = prose(draw, 150_000)
+    texts |= {124: None, 125: "", 126: f"{long_text} blockhead", 127: f"{long_text}\nFollow us", 128: long_text}
     documents = [
         (number, text, "en" if number % 3 else None, f"site{number % 2}", len(text or ""), "mine", "too")
         for number, text in [*texts.items(), (40, texts[40])]
@@ -33,14 +34,14 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     labels = [(number, int(number < 30)) for number in range(5, 100)]
     folder = write_tables(spark, tmp_path, documents, labels, [(1, question)])
     docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), sorted(row[0] for row in documents)
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [range(30), [], [40, 121, 122, 125], [123]]):
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, [[*range(30), 126], [], [40, 121, 122, 125, 128], [123]]):
         result = materialize(stage(spark, docs, folder))
         for number in removed:
             kept.remove(number)
         assert result.dtypes == docs.dtypes
         assert tuples(docs := result, "doc_id", "score", "n_lines") == [(number, "mine", "too") for number in kept]
     assert docs.where("contains(text, 'Follow us') or n_chars != length(text)").count() == 0
-    mixed = {row.doc_id for row in corpus_pipeline.mix_sources(spark, docs, folder).collect()}
+    mixed = {row.doc_id for row in corpus_pipeline.mix_sources(spark, docs.where("doc_id != 127"), folder).collect()}
     assert mixed < set(kept) and len(mixed) == pytest.approx(len(kept) / 2, rel=0.3)
 
 
@@ -53,5 +54,25 @@ def test_one_whole_copy_survives_of_a_group_that_fills_a_third_of_its_source(spa
     assert tuples(kept, "doc_id", "text") == list(enumerate(texts))
 
 
+def test_near_copies_leave_one_whole_article_and_no_stub(spark):
+    draw = random.Random(2)
+    texts, article = [prose(draw, 60) for _ in range(40)], "\n".join(prose(draw, 300) for _ in range(8))
+    texts += [f"{article}\nviewed {count} times" for count in range(4)]
+    rows = [(number, f"Menu\n{text}", "en", "site", 0, None, None) for number, text in enumerate(texts)]
+    docs = corpus_pipeline.remove_boilerplate(spark, table(spark, DOCUMENTS, rows), "")
+    kept = corpus_pipeline.remove_near_duplicates(spark, materialize(docs), "")
+    assert tuples(kept, "doc_id", "text") == list(enumerate(texts[:41]))
+
+
+def test_mixing_follows_a_given_topic_and_keeps_clashing_columns_and_long_texts(spark):
+    docs = spark.range(20).selectExpr(
+        "id as doc_id", "repeat('word ', if(id < 19, 100000, 10)) as text", "'en' as lang", "'site' as source",
+        "if(id < 19, 'common', 'rare') as topic", "'mine' as sampled", "'too' as whole",
+    )
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    kinds = mixed.selectExpr("topic", "round(probability, 3)", "sampled", "whole").distinct()
+    assert tuples(kinds) == [("common", 0.5, "mine", "too"), ("rare", 1.0, "mine", "too")]
+
+
 def test_empty_tables_give_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).count() == 0

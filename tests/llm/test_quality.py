@@ -46,6 +46,26 @@ def test_prior_strengths_are_recovered_from_a_known_hierarchy(spark, monkeypatch
     assert priors[0] == pytest.approx((0.7, 10, 33), rel=0.25)
 
 
+def test_scores_agree_with_leaving_each_document_out_in_plain_python(spark, monkeypatch):
+    draw, prior = random.Random(2), quality.Prior(mean=0.6, host_strength=7.0, path_strength=3.0)
+    hosts = [draw.choice(["a", "a", "b", None, str(number)]) for number in range(90)]
+    rows = [(number, host, draw.choice(["x", None]), draw.gauss(0, 3)) for number, host in enumerate(hosts)]
+    monkeypatch.setattr(quality, "estimate_prior", lambda sites: prior)
+
+    def posterior(others, parent, strength):
+        return (sum(1 / (1 + np.exp(-row[3])) for row in others) + strength * parent) / (len(others) + strength)
+
+    expected = []
+    for number, host, path, log_odds in rows:
+        neighbours = [row for row in rows if row[0] != number and row[1] == host]
+        on_host = posterior(neighbours, prior.mean, prior.host_strength)
+        on_path = posterior([row for row in neighbours if row[2] == path], on_host, prior.path_strength)
+        odds = np.exp(log_odds) * on_path / (1 - on_path) / (prior.mean / (1 - prior.mean))
+        expected.append(pytest.approx((number, on_host, on_path, odds / (1 + odds))))
+    pooled = quality.pool_evidence(table(spark, JUDGED, rows))
+    assert tuples(pooled, "doc_id", "host_prior", "path_prior", "score") == expected
+
+
 @pytest.mark.parametrize("examples", [0, 60])
 def test_odd_rows_have_their_stated_results(spark, examples):
     draw = random.Random(1)
