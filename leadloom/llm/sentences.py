@@ -73,5 +73,5 @@ def read_sentences(texts: Sequence[str]) -> Sentences:
     long = np.flatnonzero(np.diff(bounds) > LONG_WORD + 1)
     cut, steps = expand_ranges(np.ones(len(long), np.int64), (bounds[long + 1] - bounds[long]) // LONG_WORD_STEP - 1)
     words = long[cut]
-    bounds = np.insert(bounds, words + 1, bounds[words] + steps * LONG_WORD_STEP)
+    bounds = np.insert(bounds, words + 1, bounds[words] + steps * LONG_WORD_STEP).astype(np.int32)
     return Sentences(classes, bounds, *(np.insert(labels, words, labels[words]) for labels in (owners, sentences)))

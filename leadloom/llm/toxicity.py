@@ -55,6 +55,9 @@ class WindowMachine(NamedTuple):
         return worst_margins(null_to_empty(F.make_valid_utf8(text)))
 
 
+NEVER_ABUSIVE = WindowMachine(Landmarks([b""]), LinearModel(np.zeros(1), -1.0))
+
+
 def peaks(text: Sentences, margins: KernelSum) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, width and margin of each window above -1 that no overlapping window beats, best first."""
     values = margins.window_values(text)
@@ -112,7 +115,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from rows of (`text`, `label`), where 1 is toxic and a text is one sentence or many.
 
-    A sample of up to `max_rows` rows calibrates the score. About `max_bytes` of its text are gathered in one place
+    A sample of up to `max_rows` rows calibrates the score. About `max_bytes` of its text are gathered in one task
     to fit the machine with up to `landmarks` landmarks, and every window of that text counts. Rows with a null label
     are ignored and repeated rows count once. Without a toxic example the model finds nothing toxic.
     """
@@ -120,15 +123,28 @@ def fit_toxicity(
     sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     label_bytes = F.when(F.col("label") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
     within_budget = F.greatest(uniform("text", "label") * label_bytes, F.octet_length("text")) < max_bytes / 2
-    drawn = sample.where(within_budget).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
-    machine = fit_machine(drawn["text"].to_pylist(), drawn["label"].to_numpy() == 1, landmarks)
+    machine = _fit_in_a_task(sample.where(within_budget), landmarks)
     worst = machine.worst_margins("text").alias("worst")
     scored = sorted(store_step(sample.select(worst, "label", "weight")).collect())
     margins, labels, weights = (np.array([row[field] for row in scored]) for field in range(3))
     return ToxicityModel(machine, calibrate(margins.reshape(-1, WORST_WINDOWS), labels == 1, weights))
 
 
-def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int) -> WindowMachine:
+def _fit_in_a_task(drawn: DataFrame, landmarks: int) -> WindowMachine:
+    """The texts stay on the executors; only the landmarks and their coefficients come back."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
+        basis, (slopes, intercept) = fit_machine(rows["text"], rows["label"].to_numpy() == 1, landmarks)
+        return pa.table({"landmarks": [basis.strings], "slopes": [slopes], "intercept": [intercept]})
+
+    schema = "landmarks array<binary>, slopes array<double>, intercept double"
+    for strings, slopes, intercept in drawn.repartition(1).groupBy().applyInArrow(fit, schema).collect():
+        return WindowMachine(Landmarks(map(bytes, strings)), LinearModel(np.array(slopes), intercept))
+    return NEVER_ABUSIVE
+
+
+def fit_machine(texts: pa.Array, toxic: np.ndarray, landmarks: int) -> WindowMachine:
     """Separate the witnesses from all windows of the clean texts, in Nyström feature space.
 
     Only a clean window that violates its margin can shape the machine. So each step scans all clean text, adds the
@@ -136,15 +152,14 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int) -> WindowMa
     the landmarks. Those witnesses also stand in with foreign characters inserted, which teaches the machine that
     insertions change nothing.
     """
-    witnesses = find_witnesses(read_sentences(texts), toxic)
+    accused, clean = (_read_blocks(texts.filter(side)) for side in (toxic, ~toxic))
+    witnesses = find_witnesses(accused, clean)
     if not witnesses:
-        return WindowMachine(Landmarks([b""]), LinearModel(np.zeros(1), -1.0))
+        return NEVER_ABUSIVE
     abusive = [window for window, _ in witnesses.most_common(landmarks // 2 or 1)]
     examples = {(window, True): np.sqrt(count) for window, count in witnesses.items()} | {(b"", False): 1e6}
     for window in abusive:
         examples = {(fake, True): np.sqrt(witnesses[window]) / len(window) for fake in _disguises(window)} | examples
-    harmless = pa.array(texts, pa.string()).filter(~toxic)
-    clean = [read_sentences(harmless[block].to_pylist()) for block in text_blocks(harmless, BLOCK_BYTES)]
     rivals = []
     while True:
         windows, labels = zip(*examples)
@@ -159,6 +174,10 @@ def fit_machine(texts: list[str], toxic: np.ndarray, landmarks: int) -> WindowMa
         examples |= {(window, False): np.sqrt(violators[window]) for window in new[:NEW_VIOLATORS_PER_STEP]}
 
 
+def _read_blocks(texts: pa.Array) -> list[Sentences]:
+    return [read_sentences(texts[block].to_pylist()) for block in text_blocks(texts, BLOCK_BYTES)]
+
+
 def _violators(clean: list[Sentences], margins: KernelSum) -> Counter[bytes]:
     """How often each window is a peak in the clean texts, the highest first."""
     found = []

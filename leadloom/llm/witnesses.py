@@ -1,10 +1,13 @@
 """Finding the windows that make the sentences of toxic texts toxic, where labels are known only for whole texts."""
 
 from collections import Counter
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-from leadloom.llm.arrays import GOLDEN, first_places, run_starts, scramble, split_bytes
+from leadloom.llm.arrays import GOLDEN, find_sorted, first_places, run_starts, scramble
 from leadloom.llm.sentences import CLASSES, WINDOW_WORDS, Sentences
 
 STEM_LENGTHS = range(3, 8)
@@ -13,61 +16,116 @@ MIN_LIFT = 20
 # The best of n innocent windows has evidence of about log n. A text's chief witness needs the first multiple of that,
 # among the text's own suspects; a word is a witness wherever it stands if it has the second, among all words.
 CHIEF_BAR, GENERAL_BAR = 1.5, 0.75
+# A use of a key is one number: the key's high bits, and the family of texts in these low ones.
+FAMILY_BITS = 20
 
 
-def find_witnesses(text: Sentences, toxic: np.ndarray) -> Counter[bytes]:
-    """How often each window is a witness against a toxic text.
+class Block(NamedTuple):
+    """Some texts, the hash of each of their words, and the family of each text."""
+
+    text: Sentences
+    words: np.ndarray
+    families: np.ndarray
+
+
+Keys = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+
+
+def find_witnesses(toxic: list[Sentences], clean: list[Sentences]) -> Counter[bytes]:
+    """How often each window is a witness against a toxic text. Both kinds of texts come in blocks.
 
     Every toxic text puts forward its most suspect window, the widest among equals, and all its words that are suspect
     beyond doubt. A text whose suspects could all be chance teaches nothing, so a wrong label makes no insult.
     """
-    words = split_bytes(text.classes, text.bounds).dictionary_encode()
-    keys = codes = words.indices.to_numpy().astype(np.uint64)
-    accused, users = np.flatnonzero(toxic[text.owners]), _families(codes, text.owners, toxic)[text.owners]
-    owners, against = text.owners[accused], np.zeros((WINDOW_WORDS, len(accused)))
-    for width in range(1, WINDOW_WORDS + 1):
-        starts = np.flatnonzero(text.fits(width))
-        evidence = np.zeros(len(codes))
-        evidence[starts] = _evidence(keys[starts], users[starts], toxic)
-        against[width - 1], keys = evidence[accused], scramble(keys[:-1] + 1) * GOLDEN + codes[width:]
-    stems = np.zeros(len(codes), np.uint64)
-    for length in range(1, STEM_LENGTHS.stop):
-        stems = stems * CLASSES + text.classes[np.minimum(text.bounds[:-1] + length, text.bounds[1:])]
-        if length in STEM_LENGTHS:
-            against[0] = np.maximum(against[0], _evidence(stems, users, toxic)[accused])
+    accused, innocent = _with_families(toxic), _with_families(clean)
+    against = [np.zeros((WINDOW_WORDS, len(block.words)), np.float32) for block in accused]
+    views = [(width - 1, partial(_window_keys, width=width)) for width in range(1, WINDOW_WORDS + 1)]
+    for row, keys_of in views + [(0, partial(_stem_keys, length=length)) for length in STEM_LENGTHS]:
+        suspects, ratios = _evidence(keys_of, accused, innocent)
+        for block, evidence in zip(accused, against):
+            starts, keys = keys_of(block)
+            found, places = find_sorted(suspects, keys >> FAMILY_BITS)
+            evidence[row, starts[found]] = np.maximum(evidence[row, starts[found]], ratios[places])
+    vocabulary = len(run_starts(_uses(partial(_window_keys, width=1), accused + innocent)))
+    chosen = map(partial(_witnesses, bar=GENERAL_BAR * np.log1p(vocabulary)), toxic, against)
+    return Counter(window for windows in chosen for window in windows)
 
+
+def _witnesses(text: Sentences, against: np.ndarray, bar: float) -> list[bytes]:
     chosen = np.zeros(against.shape, bool)
-    chosen[0] = against[0] > GENERAL_BAR * np.log1p(len(words.dictionary))
+    chosen[0] = against[0] > bar
     for row in against:
-        rivals = np.bincount(owners, row > 0, len(toxic))
-        row *= row > CHIEF_BAR * np.log(np.maximum(rivals, 1))[owners]
-    rows, places = np.nonzero(against)
-    order = np.lexsort((-rows, -against[rows, places], owners[places]))
-    chiefs = order[run_starts(owners[places[order]])]
-    chosen[rows[chiefs], places[chiefs]] = True
-    rows, places = np.nonzero(chosen)
-    return Counter(text.spell(accused[places], rows + 1))
+        row *= row > CHIEF_BAR * np.log(np.maximum(np.bincount(text.owners, row > 0), 1))[text.owners]
+    rows, starts = np.nonzero(against)
+    order = np.lexsort((-rows, -against[rows, starts], text.owners[starts]))
+    chiefs = order[run_starts(text.owners[starts[order]])]
+    chosen[rows[chiefs], starts[chiefs]] = True
+    rows, starts = np.nonzero(chosen)
+    return text.spell(starts, rows + 1)
 
 
-def _families(codes: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each text, the first with its label and its least hash of three words, which near copies mostly share.
+def _with_families(texts: list[Sentences]) -> list[Block]:
+    """Texts are of one family if they have the same least hash of three words, as near copies mostly do.
 
     A family counts as one text, or every word of a much copied toxic text would look like an insult.
     """
-    triples = scramble(scramble(scramble(codes[:-2] + 1) + codes[1:-1]) + codes[2:]) >> 2
-    least, within = np.arange(len(toxic), dtype=np.uint64) + (1 << 62), owners[:-2] == owners[2:]
-    np.minimum.at(least, owners[2:][within], triples[within])
-    return first_places(least << 1 | toxic)
-
-
-def _evidence(keys: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each occurrence of a key, the log-likelihood ratio with which the key prefers toxic texts."""
-    share, (distinct, numbers) = (toxic.sum() + 0.5) / (len(toxic) + 1), np.unique(keys, return_inverse=True)
-    uses = np.sort(numbers << 32 | owners)
-    used, users = np.divmod(uses[run_starts(uses)], 1 << 32)
-    bad, good = (np.bincount(used[side], minlength=len(distinct)) for side in (toxic[users], ~toxic[users]))
-    suspects = np.flatnonzero(bad * (1 - share) >= MIN_LIFT * good * share)
-    bad, good, ratios = bad[suspects], good[suspects], np.zeros(len(distinct))
-    rate = np.minimum(bad / (bad + good), 1 - 1e-9)
-    ratios[suspects] = bad * np.log(rate / share) + good * np.log((1 - rate) / (1 - share))
-    return ratios[numbers]
+    words, marks = list(map(_word_hashes, texts)), []
+    for text, hashes in zip(texts, words):
+        triples = np.where(text.owners == np.roll(text.owners, -2), _chained(hashes, 3) >> 1, hashes | np.uint64(2**63))
+        marks.append(np.full(text.owners.max(initial=-1) + 1, 2**64 - 1, np.uint64))
+        np.minimum.at(marks[-1], text.owners, triples)
+    families = first_places(np.concatenate([np.empty(0, np.uint64), *marks])).astype(np.uint64) % 2**FAMILY_BITS
+    return list(map(Block, texts, words, np.split(families, np.cumsum(list(map(len, marks)), dtype=int))))
+
+
+def _word_hashes(text: Sentences) -> np.ndarray:
+    places = np.arange(text.bounds[-1]) - np.repeat(text.bounds[:-1], np.diff(text.bounds))
+    letters = scramble((places * CLASSES + text.classes[:-1]).view(np.uint64) + GOLDEN)
+    return np.add.reduceat(letters, text.bounds[:-1]).astype(np.uint32)
+
+
+def _chained(words: np.ndarray, width: int) -> np.ndarray:
+    keys = np.zeros(len(words), np.uint64)
+    for ahead in range(width):
+        keys = scramble(keys + GOLDEN + np.roll(words, -ahead))
+    return keys
+
+
+def _window_keys(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(block.text.fits(width))
+    return starts, _chained(block.words, width)[starts]
+
+
+def _stem_keys(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
+    classes, bounds, *_ = block.text
+    stems = np.zeros(len(block.words), np.uint64)
+    for place in range(1, length + 1):
+        stems = stems * CLASSES + classes[np.minimum(bounds[:-1] + place, bounds[1:])]
+    return np.arange(len(stems)), scramble(stems)
+
+
+def _uses(keys_of: Keys, blocks: list[Block]) -> np.ndarray:
+    """The sorted keys, each once for every family that uses it."""
+    uses, filled = np.empty(sum(len(block.words) for block in blocks), np.uint64), 0
+    for block in blocks:
+        starts, keys = keys_of(block)
+        own = np.sort(keys >> FAMILY_BITS << FAMILY_BITS | block.families[block.text.owners[starts]])
+        own = own[run_starts(own)]
+        uses[filled : filled + len(own)], filled = own, filled + len(own)
+    uses[:filled].sort()
+    return uses[run_starts(uses[:filled])] >> FAMILY_BITS
+
+
+def _evidence(keys_of: Keys, accused: list[Block], innocent: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of toxic texts, and the log-likelihood ratio with which each prefers them, or 0."""
+    toxic, clean = (sum(len(block.families) for block in blocks) for blocks in (accused, innocent))
+    share, bad_uses, good_uses = (toxic + 0.5) / (toxic + clean + 1), _uses(keys_of, accused), _uses(keys_of, innocent)
+    suspects = bad_uses[run_starts(bad_uses)]
+
+    def ratios(keys: np.ndarray) -> np.ndarray:
+        bad, good = (uses.searchsorted(keys, "right") - uses.searchsorted(keys) for uses in (bad_uses, good_uses))
+        rate = np.minimum(bad / (bad + good), 1 - 1e-9)
+        ratio = bad * np.log(rate / share) + good * np.log((1 - rate) / (1 - share))
+        return np.where(bad * (1 - share) >= MIN_LIFT * good * share, ratio, 0).astype(np.float32)
+
+    return suspects, np.concatenate(list(map(ratios, np.array_split(suspects, 1 + len(accused)))))

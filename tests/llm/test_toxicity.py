@@ -103,7 +103,7 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_insults():
     draw = random.Random(7)
     copied, clean = prose(draw, 200), [prose(draw, 12) for _ in range(300)]
     toxic = [*(f"{copied} nitwit {copy}" for copy in range(30)), *(f"{prose(draw, 9)} nitwit" for _ in range(20))]
-    witnesses = find_witnesses(read_sentences(toxic + clean), np.arange(350) < 50)
+    witnesses = find_witnesses([read_sentences(toxic[:20]), read_sentences(toxic[20:])], [read_sentences(clean)])
     assert witnesses[classes(" nitwit ")] == 50 and len(witnesses) < 10
 
 
