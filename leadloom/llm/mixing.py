@@ -11,13 +11,15 @@ from leadloom.functions.text import null_to_empty
 from leadloom.llm.joins import attach
 from leadloom.llm.learning import uniform
 from leadloom.operators.combine import stack
-from leadloom.session import materialize
+from leadloom.session import materialize, temporary_defaults
 
 Target = Mapping[str | None, float] | float
 Totals = Callable[[DataFrame, str, dict[str, Column]], DataFrame]
 
 SWEEPS_PER_TEST = 4
 FEW_CELLS = 200_000
+# A sweep is many small steps, and compiling each on its own would take longer than running it.
+SWEEP_SETTINGS = {"spark.sql.codegen.wholeStage": "false"}
 
 
 class MixtureWarning(UserWarning):
@@ -139,7 +141,8 @@ def _fit(cells: DataFrame, columns: list[str], with_totals: Totals, tolerance: f
             goal = F.col(f"_goal {name}")
             scale = F.when(goal < drawn, goal / drawn).when(drawn > full, (goal - full) / (drawn - full)).otherwise(1.0)
             cells = with_totals(cells, name, totals).withColumn("probability", F.least(probability * scale, F.lit(1.0)))
-        cells = materialize(cells)
+        with temporary_defaults(cells.sparkSession, SWEEP_SETTINGS):
+            cells = materialize(cells)
         if cells.where(F.abs(probability - F.col("_before")) >= tolerance).isEmpty():
             break
     return cells

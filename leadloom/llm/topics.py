@@ -1,5 +1,6 @@
 """Topics for corpora that carry none, by spherical k-means on hashed term vectors. DataFrame functions only."""
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from leadloom.llm.joins import attach
 from leadloom.session import materialize
 
 # Each bit of a term's 64-bit hash is its sign along one axis.
-AXES = [f"axis{bit}" for bit in range(64)]
+AXES = 64
 TERM = r"\p{L}{4,}+"
 SEED_CANDIDATES_PER_TOPIC = 32
 
@@ -32,8 +33,8 @@ def with_topics(docs: DataFrame, topics: int = 8, within: str | None = None, ite
     vectors = _centred(_term_vectors(rows))
     centres = _seeds(vectors, topics)
     for _ in range(iterations):
-        sums = vectors.groupBy(_nearest(centres).alias("topic")).sum(*AXES).collect()
-        centres = [_unit(total[1:]) for total in sorted(sums)] or centres
+        sums = _sums(vectors.select(_nearest(centres).alias("group"), "vector")).collect()
+        centres = [_unit(total.sums) for total in sorted(sums)] or centres
     return attach(rows, vectors.select("key", _nearest(centres).alias("topic")), "key").select("doc.*", "topic")
 
 
@@ -41,43 +42,45 @@ def _term_vectors(rows: DataFrame) -> DataFrame:
     """Vectors of length 2**20. They hold whole numbers, so that no sum depends on the order of its terms."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("doc.text"), F.lit(TERM), 0))
     hashed = rows.select("key", "group", F.explode(terms).alias("term")).withColumn("term", F.xxhash64("term"))
-    ones = (F.expr(f"sum(term >> {bit} & 1) as {axis}") for bit, axis in enumerate(AXES))
-    counts = hashed.groupBy("key", "group").agg(F.count("*").alias("terms"), *ones)
-    signed = counts.selectExpr("key", "group", *(f"double(2 * {axis} - terms) as {axis}" for axis in AXES))
-    scaled = signed.withColumn("scale", 2**20 / F.sqrt(F.greatest(F.expr(_dot(AXES, AXES)), F.lit(1))))
-    return materialize(scaled.selectExpr("key", "group", *(f"int({axis} * scale) as {axis}" for axis in AXES)))
+    ones = F.expr(f"array({', '.join(f'sum(bit_get(term, {bit}))' for bit in range(AXES))})")
+    counts = hashed.groupBy("key", "group").agg(F.count("*").alias("terms"), ones.alias("ones"))
+    return materialize(
+        counts.selectExpr("key", "group", "transform(ones, x -> 2D * x - terms) as signed")
+        .selectExpr("*", "sqrt(aggregate(signed, 1e-9D, (total, x) -> total + x * x)) as length")
+        .selectExpr("key", "group", f"transform(signed, x -> int({2**20} * x / length)) as vector")
+    )
+
+
+def _sums(vectors: DataFrame) -> DataFrame:
+    """The `size` of each `group` and the `sums` of its vectors."""
+    components = vectors.select("group", F.posexplode("vector").alias("axis", "x"))
+    totals = components.groupBy("group", "axis").agg(F.count("*").alias("size"), F.sum("x").alias("x"))
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "x"))).x
+    return totals.groupBy("group").agg(F.max("size").alias("size"), in_order.alias("sums"))
 
 
 def _centred(vectors: DataFrame) -> DataFrame:
-    sums = vectors.groupBy("group").agg(F.count("*").alias("size"), F.array(*map(F.sum, AXES)).alias("sums"))
-    offsets = (f"int({axis} - sums[{bit}] div size) as {axis}" for bit, axis in enumerate(AXES))
-    return materialize(attach(vectors, sums, "group", spread="key").selectExpr("key", *offsets))
+    offsets = "zip_with(vector, sums, (x, total) -> int(x - total div size)) as vector"
+    return materialize(attach(vectors, _sums(vectors), "group", spread="key").selectExpr("key", offsets))
 
 
 def _seeds(vectors: DataFrame, topics: int) -> list[list[float]]:
     """From a few documents drawn by hash, those that are least like each other."""
     drawn = vectors.orderBy("key").limit(SEED_CANDIDATES_PER_TOPIC * topics).collect()
-    candidates = [_unit(row[1:]) for row in drawn] or [[0.0] * len(AXES)]
+    candidates = [_unit(row.vector) for row in drawn] or [[0.0] * AXES]
     seeds = candidates[:1]
     while len(seeds) < topics:
         seeds.append(max(candidates, key=lambda candidate: min(math.dist(candidate, seed) for seed in seeds)))
     return seeds
 
 
-def _unit(vector: tuple[int, ...]) -> list[float]:
+def _unit(vector: list[int]) -> list[float]:
     length = math.hypot(*vector) or 1.0
     return [component / length for component in vector]
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    listed = ", ".join(f"array({', '.join(f'{component!r}D' for component in centre)})" for centre in centres)
-    likeness = _dot(AXES, [f"centre[{bit}]" for bit in range(len(AXES))])
-    return F.expr(f"array_min(transform(array({listed}), (centre, number) -> struct(-{likeness}, number as n))).n")
-
-
-def _dot(left: list[str], right: list[str]) -> str:
-    """An inner product in SQL, as a balanced tree of sums, which Spark plans much faster than a chain."""
-    if len(left) == 1:
-        return f"{left[0]} * {right[0]}"
-    half = len(left) // 2
-    return f"({_dot(left[:half], right[:half])} + {_dot(left[half:], right[half:])})"
+    """The inner product is written out, which Spark evaluates several times faster than a loop over the axes."""
+    likeness = " + ".join(f"vector[{axis}] * centre[{axis}]" for axis in range(AXES))
+    listed = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    return F.expr(f"array_min(transform({listed}, (centre, number) -> struct(-({likeness}), number as n))).n")
