@@ -21,7 +21,7 @@ from leadloom.llm.arrays import (
 from leadloom.llm.joins import bounded_blocks
 from leadloom.llm.words import ALPHANUMERIC, Words, split_words, text_blocks
 from leadloom.operators.combine import stack
-from leadloom.session import materialize
+from leadloom.session import SMALL_ARROW_BATCHES, materialize, temporary_defaults
 
 INDEX_SCHEMA = "segment long, term string, occurrences long, positions binary, doc_ids array<long>, sizes array<long>"
 MATCH_SCHEMA = "segment long, slot long, doc_id long, item_id string, start long, stop long, exact boolean"
@@ -42,7 +42,8 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = 8 << 20) -> "PositionalIndex":
         """Index every word of every row of (`doc_id`, `text`) into the new folder `path`, without a shuffle."""
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        texts.mapInArrow(partial(_invert, segment_bytes=segment_bytes), INDEX_SCHEMA).write.parquet(path)
+        with temporary_defaults(docs.sparkSession, SMALL_ARROW_BATCHES):
+            texts.mapInArrow(partial(_invert, segment_bytes=segment_bytes), INDEX_SCHEMA).write.parquet(path)
         return cls(docs.sparkSession, path)
 
     def documents(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadloom.llm.arrays import GOLDEN, run_starts, scramble
 from leadloom.llm.joins import attach
 from leadloom.llm.learning import LinearModel, fit_logistic, stratified_sample
+from leadloom.llm.steps import store_step
 from leadloom.llm.words import AS_WRITTEN, split_words, text_blocks
 from leadloom.session import materialize
 
@@ -112,7 +113,7 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier, host: Column,
     rows each count and each get a result. Other columns are ignored. An empty table gives an empty result.
     """
     log_odds = classifier.log_odds("text").alias("log_odds")
-    return pool_evidence(materialize(docs.select("doc_id", host.alias("host"), path.alias("path"), log_odds)))
+    return pool_evidence(store_step(docs.select("doc_id", host.alias("host"), path.alias("path"), log_odds)))
 
 
 def pool_evidence(judged: DataFrame) -> DataFrame:

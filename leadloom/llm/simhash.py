@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from leadloom.llm.arrays import run_starts, scramble
 from leadloom.llm.components import connected_components, merge_roots
 from leadloom.llm.joins import attach
+from leadloom.llm.steps import store_step
 from leadloom.session import materialize
 
 HASH_SEED = 42
@@ -65,7 +66,7 @@ def near_duplicate_groups(
     text votes. Other columns are ignored. An empty table gives an empty result.
     """
     prints = docs.where("doc_id is not null").select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    return fingerprint_groups(materialize(prints), max_distance, divided_groups)
+    return fingerprint_groups(store_step(prints), max_distance, divided_groups)
 
 
 def drop_near_duplicates(
