@@ -60,8 +60,10 @@ def _sums(vectors: DataFrame) -> DataFrame:
 
 
 def _centred(vectors: DataFrame) -> DataFrame:
-    offsets = "zip_with(vector, sums, (x, total) -> int(x - total div size)) as vector"
-    return materialize(attach(vectors, _sums(vectors), "group", spread="key").selectExpr("key", offsets))
+    """Each `vector` less the mean of its group, stored as one column per axis, which is the fastest to compare."""
+    offsets = (f"double(vector[{axis}] - sums[{axis}] div size) as x{axis}" for axis in range(AXES))
+    stored = materialize(attach(vectors, _sums(vectors), "group", spread="key").selectExpr("key", *offsets))
+    return stored.withColumn("vector", F.expr(f"array({', '.join(stored.columns[1:])})").cast("array<long>"))
 
 
 def _seeds(vectors: DataFrame, topics: int) -> list[list[float]]:
@@ -81,6 +83,6 @@ def _unit(vector: list[int]) -> list[float]:
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The inner product is written out, which Spark evaluates several times faster than a loop over the axes."""
-    likeness = " + ".join(f"vector[{axis}] * centre[{axis}]" for axis in range(AXES))
+    likeness = " + ".join(f"x{axis} * centre[{axis}]" for axis in range(AXES))
     listed = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
     return F.expr(f"array_min(transform({listed}, (centre, number) -> struct(-({likeness}), number as n))).n")
