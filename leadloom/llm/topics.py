@@ -44,11 +44,11 @@ def _term_vectors(rows: DataFrame) -> DataFrame:
     hashed = rows.select("key", "group", F.explode(terms).alias("term")).withColumn("term", F.xxhash64("term"))
     ones = F.expr(f"array({', '.join(f'sum(bit_get(term, {bit}))' for bit in range(AXES))})")
     counts = hashed.groupBy("key", "group").agg(F.count("*").alias("terms"), ones.alias("ones"))
-    return materialize(
-        counts.selectExpr("key", "group", "transform(ones, x -> 2D * x - terms) as signed")
-        .selectExpr("*", "sqrt(aggregate(signed, 1e-9D, (total, x) -> total + x * x)) as length")
-        .selectExpr("key", "group", f"transform(signed, x -> int({2**20} * x / length)) as vector")
-    )
+    # As a column of its own, the sum of squares would be inlined and computed again for every component.
+    scaled = f"""aggregate(signed, 1e-9D, (squares, x) -> squares + x * x,
+                           squares -> transform(signed, x -> int({2**20} * x / sqrt(squares)))) as vector"""
+    signed = counts.selectExpr("key", "group", "transform(ones, x -> 2D * x - terms) as signed")
+    return materialize(signed.selectExpr("key", "group", scaled))
 
 
 def _sums(vectors: DataFrame) -> DataFrame:
