@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from leadloom.llm.arrays import (
-    GOLDEN, decode_varints, encode_varints, find_sorted, join_bytes, offsets_of, run_starts, scramble, slices_within,
-    split_bytes,
+    GOLDEN, decode_varints, encode_varints, find_sorted, join_bytes, offsets_of, run_starts, scramble, split_bytes,
 )
 from leadloom.llm.bloom import LogFrequencyCode
-from leadloom.llm.steps import store_step
+from leadloom.llm.steps import ONE_ROW_AT_A_TIME, store_partitioned_step, store_step
 from leadloom.llm.words import BLOCK_BYTES, split_words, text_blocks, text_bytes
 from leadloom.operators.combine import stack
-from leadloom.session import materialize
+from leadloom.session import materialize, temporary_defaults
 
 # The token after the last word of a text, which is also the context of the first. No word is empty.
 BOUNDARY = np.uint64(xxh64_intdigest(b""))
@@ -33,11 +32,11 @@ MIN_SHARDS = 64
 TEXT_BYTES_PER_SHARD = 24 << 20
 MERGE_BYTES = 32 << 20
 BROADCAST_PIECE_BYTES = 8 << 20
-TOKENS_PER_STEP = 1 << 16
+TOKENS_PER_STEP = 1 << 14
 PIECE_SCHEMA = "shard long, order long, keys binary, counts binary"
 SHARD_SCHEMA = "shard long, words binary, word_counts binary, ngrams binary, tokens long"
-NOTE_FIELDS = ["tokens", "gaps", "halves"]
-NOTE_SCHEMA = "doc_id long, content long, note struct<tokens long, gaps binary, halves binary>"
+BLOCK_SCHEMA = "doc_ids array<long>, sizes binary, hashes binary, codes binary"
+NOTE_SCHEMA = "block long, order long, gaps binary, halves binary"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -80,7 +79,7 @@ def train_language_model(
         yield _build_shard(key[0].as_py(), pieces, code)
 
     pieces = docs.select("text").mapInArrow(partial(_count_blocks, order=order, shards=shard_count), PIECE_SCHEMA)
-    shards = store_step(pieces.groupBy("shard").applyInArrow(build_shard, SHARD_SCHEMA))
+    shards = store_partitioned_step(pieces.groupBy("shard").applyInArrow(build_shard, SHARD_SCHEMA), "shard")
     totals = shards.selectExpr(
         "max(length(words) + length(word_counts) + length(ngrams))", "sum(tokens)", "sum(length(words)) div 8"
     ).first()
@@ -97,23 +96,48 @@ def score_texts(
     end token, and a very long text is scored to its end. Repeated rows each get a result and other columns are
     ignored. A model that saw no text gives every score 0, and an empty table gives an empty result.
 
-    The model is broadcast in groups of shards of up to `broadcast_bytes`, and the texts stay where they are. Each
-    group takes one pass over them and notes the counts that it holds for each document; those notes are then put
-    together. For a model of more than some ten groups, `score_texts_by_shuffle` is cheaper.
+    The texts are split and hashed once, into stored blocks of token codes that are never shuffled. The model is
+    broadcast in groups of shards of up to `broadcast_bytes`. Each group takes one pass over the codes, probes only the
+    n-grams in its own range of hashes and notes their counts; a block's notes are then put together. The passes add
+    up, so for a model of more than some thirty groups `score_texts_by_shuffle` is cheaper.
     """
-    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+    coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_code_blocks, BLOCK_SCHEMA)
+    blocks = store_step(coded.withColumn("block", F.monotonically_increasing_id()))
     shards, model = model.shards, model._replace(shards=None)
     per_group, notes = max(1, broadcast_bytes // max(1, model.largest_shard_bytes)), []
-    for first in range(0, model.shard_count if model.tokens else 1, per_group):
-        pieces = list(_broadcast_in_pieces(shards.where(F.col("shard").between(first, first + per_group - 1))))
-        noted = keyed.mapInArrow(partial(_note_counts, pieces=pieces, model=model), NOTE_SCHEMA)
-        notes.append(store_step(noted))
-        for piece in pieces:
-            piece.destroy()
-    copies = (F.count("*") / len(notes)).cast("int").alias("copies")
-    gathered = stack(notes).groupBy("doc_id", "content").agg(F.collect_set("note").alias("notes"), copies)
-    scores = gathered.mapInArrow(partial(_score_notes, model=model, smoothing=smoothing), f"{SCORE_SCHEMA}, copies int")
-    return store_step(scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
+
+    def score(block: pa.Table, noted: pa.Table) -> pa.Table:
+        return pa.table(_score_notes(block, noted, model, smoothing))
+
+    with temporary_defaults(docs.sparkSession, ONE_ROW_AT_A_TIME):
+        for first in range(0, model.shard_count if model.tokens else 1, per_group):
+            pieces = list(_broadcast_in_pieces(shards.where(F.col("shard").between(first, first + per_group - 1))))
+            note = partial(_note_counts, pieces=pieces, model=model)
+            notes.append(store_step(blocks.select("block", "hashes", "codes").mapInArrow(note, NOTE_SCHEMA)))
+            for piece in pieces:
+                piece.destroy()
+        gathered = blocks.select("block", "doc_ids", "sizes").groupBy("block").cogroup(stack(notes).groupBy("block"))
+        return store_step(gathered.applyInArrow(score, SCORE_SCHEMA))
+
+
+def _coded_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of tokens in each text, the hashes of the distinct tokens, and for each token which of them it is."""
+    words = split_words(texts)
+    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.append(np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings)), BOUNDARY)
+    return words.sizes() + 1, hashes, np.insert(words.codes, words.offsets[1:], len(spellings))
+
+
+def _places(sizes: np.ndarray) -> np.ndarray:
+    return np.arange(sizes.sum()) - np.repeat(offsets_of(sizes)[:-1], sizes)
+
+
+def _chained(tokens: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each n, the hash of the n tokens that end at each token. The first tokens take the last as their context."""
+    keys = [tokens]
+    for _ in range(1, order):
+        keys.append(scramble(np.roll(keys[-1], 1) * GOLDEN + tokens))
+    return keys
 
 
 def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -121,14 +145,8 @@ def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray
 
     An n-gram exists from place n - 2 on, since the boundary stands before the first word.
     """
-    words = split_words(texts)
-    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))
-    keys = [np.insert(hashes[words.codes], words.offsets[1:], BOUNDARY)]
-    for _ in range(1, order):
-        keys.append(scramble(np.roll(keys[-1], 1) * GOLDEN + keys[0]))
-    firsts = words.offsets[:-1] + np.arange(len(texts))
-    return np.arange(len(keys[0])) - np.repeat(firsts, words.sizes() + 1), keys
+    sizes, hashes, codes = _coded_tokens(texts)
+    return _places(sizes), _chained(hashes[codes], order)
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -254,44 +272,83 @@ def _broadcast_in_pieces(shards: DataFrame) -> Iterator[Broadcast]:
     yield context.broadcast(piece)
 
 
-def _note_counts(
-    batches: Iterator[pa.RecordBatch], pieces: list[Broadcast], model: BloomLanguageModel
-) -> Iterator[pa.RecordBatch]:
-    """Per document, its nonzero counts from the broadcast shards, in halves, and the gaps between their places."""
-    held = {number: shard for piece in pieces for number, shard in piece.value.items()}
-
-    def counts_of(order: int, keys: np.ndarray) -> np.ndarray:
-        (numbers, bounds), counts = _by_shard(keys, model.shard_count), np.zeros(len(keys))
-        for place in np.flatnonzero(np.isin(numbers, list(held))):
-            own = slice(*bounds[place : place + 2])
-            counts[own] = _shard_counts(held[numbers[place]], order, keys[own], model.code)
-        return counts
-
+def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of texts, with its `_coded_tokens`."""
     for docs in (batch[block] for batch in batches for block in text_blocks(batch["text"])):
-        places, counts = _token_counts(docs["text"], model.order, counts_of)
-        cells, starts = np.flatnonzero(counts), np.append(np.flatnonzero(places == 0), len(places))
-        bounds = np.searchsorted(cells, starts * model.order)
-        gaps = np.minimum(np.diff(cells, prepend=0), cells - np.repeat(starts[:-1] * model.order, np.diff(bounds)))
-        encoded = map(encode_varints, (gaps, (2 * counts.ravel()[cells]).astype(np.int64)))
-        fields = [np.diff(starts), *(split_bytes(data, offsets[bounds]) for data, offsets in encoded)]
-        yield docs.drop_columns("text").append_column("note", pa.StructArray.from_arrays(fields, NOTE_FIELDS))
+        sizes, hashes, codes = _coded_tokens(docs["text"])
+        yield pa.record_batch(
+            {
+                "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+                "sizes": [sizes.tobytes()],
+                "hashes": [hashes.tobytes()],
+                "codes": [codes.astype(np.min_scalar_type(len(hashes))).tobytes()],
+            }
+        )
+
+
+class ShardGroup:
+    """Neighbouring shards of a model by their numbers. Between them they answer for one range of hashes."""
+
+    def __init__(self, shards: dict[int, dict], model: BloomLanguageModel):
+        self._shards, self._model = shards, model
+        self._lowest, self._highest = self._first_key(min(shards)), self._first_key(max(shards) + 1) - 1
+
+    def token_counts(self, hashes: np.ndarray, codes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of a block at which an n-gram of this order and range ends, and the counts of those n-grams."""
+        if order == 1:
+            own, counts = self._covers(hashes), np.zeros(len(hashes))
+            counts[own] = self._counts(1, hashes[own])
+            tokens = np.flatnonzero(own.take(codes))
+            return tokens, counts[codes[tokens]]
+        tokens, keys = map(np.concatenate, zip(*self._own_ngrams(hashes, codes, order)))
+        return tokens, self._counts(order, keys)
+
+    def _own_ngrams(self, hashes: np.ndarray, codes: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every group hashes every n-gram, so this goes in steps that fit the processor's cache."""
+        padded = np.pad(codes, (order - 1, 0), "wrap")
+        for start in range(0, len(codes), TOKENS_PER_STEP):
+            keys = _chained(hashes.take(padded[start : start + TOKENS_PER_STEP + order - 1]), order)[-1][order - 1 :]
+            own = np.flatnonzero(self._covers(keys))
+            yield start + own, keys[own]
+
+    def _counts(self, order: int, keys: np.ndarray) -> np.ndarray:
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        (numbers, bounds), counts = _by_shard(distinct, self._model.shard_count), np.zeros(len(distinct))
+        for number, own in zip(numbers, map(slice, bounds[:-1], bounds[1:])):
+            counts[own] = _shard_counts(self._shards.get(number), order, distinct[own], self._model.code)
+        return counts[inverse]
+
+    def _covers(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >= self._lowest) & (keys <= self._highest)
+
+    def _first_key(self, shard: int) -> int:
+        return ((shard << 32) + self._model.shard_count - 1) // self._model.shard_count << 32
 
 
-def _score_notes(
-    batches: Iterator[pa.RecordBatch], model: BloomLanguageModel, smoothing: Smoothing
+def _note_counts(
+    batches: Iterator[pa.RecordBatch], pieces: list[Broadcast], model: BloomLanguageModel
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pc.list_element(batch["notes"], 0).field("tokens").to_numpy()
-        for block in slices_within(sizes, TOKENS_PER_STEP):
-            docs, starts = batch[block], offsets_of(sizes[block])
-            _, gaps, halves = docs["notes"].flatten().flatten()
-            steps, note_starts = join_bytes(gaps), np.repeat(starts[:-1], docs["notes"].value_lengths().to_numpy())
-            bounds = offsets_of(np.frombuffer(steps, np.uint8) < 128)[offsets_of(pc.binary_length(gaps).to_numpy())]
-            sums, counts = offsets_of(decode_varints(steps)), np.zeros((starts[-1], model.order))
-            cells = sums[1:] + np.repeat(note_starts * model.order - sums[bounds[:-1]], np.diff(bounds))
-            counts.ravel()[cells] = decode_varints(join_bytes(halves)) / 2
-            places = np.arange(starts[-1]) - np.repeat(starts[:-1], sizes[block])
-            yield _scores(docs["doc_id"], places, counts, model, smoothing).append_column("copies", docs["copies"])
+    """Per block and order, the nonzero counts in the broadcast shards, in halves, and the gaps between their tokens."""
+    if not (held := {number: shard for piece in pieces for number, shard in piece.value.items()}):
+        return
+    group = ShardGroup(held, model)
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        hashes = np.frombuffer(block["hashes"], np.uint64)
+        codes = np.frombuffer(block["codes"], np.min_scalar_type(len(hashes)))
+        for order in range(1, model.order + 1):
+            tokens, counts = group.token_counts(hashes, codes, order)
+            seen = counts > 0
+            noted = {"gaps": np.diff(tokens[seen], prepend=0), "halves": (2 * counts[seen]).astype(np.int64)}
+            packed = {name: [encode_varints(values)[0].tobytes()] for name, values in noted.items()}
+            yield pa.record_batch({"block": [block["block"]], "order": [order], **packed})
+
+
+def _score_notes(block: pa.Table, notes: pa.Table, model: BloomLanguageModel, smoothing: Smoothing) -> pa.RecordBatch:
+    places = _places(np.frombuffer(block["sizes"][0].as_py(), np.int64))
+    counts = np.zeros((model.order, len(places)))
+    for note in notes.to_pylist():
+        counts[note["order"] - 1][np.cumsum(decode_varints(note["gaps"]))] = decode_varints(note["halves"]) / 2
+    return _scores(block["doc_ids"][0].values, places, counts.T, model, smoothing)
 
 
 def score_texts_by_shuffle(docs: DataFrame, model: BloomLanguageModel, smoothing: Smoothing = Smoothing()) -> DataFrame:

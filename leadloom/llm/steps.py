@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from leadloom.session import SMALL_ARROW_BATCHES, materialize, temporary_defaults
+from leadloom.session import SMALL_ARROW_BATCHES, materialize, scratch_folder, temporary_defaults
 
 STEP_SETTINGS = {**SMALL_ARROW_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # For tables whose rows take megabytes each, of which Spark would otherwise read 4,096 at once.
@@ -13,3 +13,12 @@ def store_step(frame: DataFrame) -> DataFrame:
     """`materialize` a step over whole texts. Spark frees its shuffle files at once, to make room for the next step."""
     with temporary_defaults(frame.sparkSession, STEP_SETTINGS):
         return materialize(frame)
+
+
+def store_partitioned_step(frame: DataFrame, column: str) -> DataFrame:
+    """`store_step` with a folder for each value of `column`, so that a reader of some values opens no others."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "table")
+    with temporary_defaults(spark, STEP_SETTINGS):
+        frame.write.partitionBy(column).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)

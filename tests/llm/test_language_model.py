@@ -83,6 +83,36 @@ def test_empty_tables(spark, score):
     assert score(docs.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("shard_count", [1, 7, 67])
+def test_every_ngram_is_probed_by_exactly_one_group(shard_count):
+    draw = np.random.default_rng(shard_count)
+    edges = [-(-(shard << 32) // shard_count) << 32 for shard in range(shard_count)]
+    hashes = np.array([*edges, *((edge - 1) % 2**64 for edge in edges)], np.uint64)
+    codes = draw.integers(0, len(hashes), 2 * language_model.TOKENS_PER_STEP + 1)
+    model = language_model.BloomLanguageModel(None, shard_count, 0, 0, 0, 3, LogFrequencyCode())
+    for order, keys in enumerate(language_model._chained(hashes[codes], 3), 1):
+        homes = np.array([(int(key) >> 32) * shard_count >> 32 for key in keys])
+        for shard in range(shard_count):
+            tokens, _ = language_model.ShardGroup({shard: None}, model).token_counts(hashes, codes, order)
+            assert np.array_equal(tokens, np.flatnonzero(homes == shard))
+
+
+def test_texts_are_read_once_however_many_groups_are_broadcast(spark):
+    draw, reads = random.Random(5), spark.sparkContext.accumulator(0)
+    rows = [(None, "ka lo"), (None, None), *((doc_id, prose(draw, 80)) for doc_id in range(40))]
+    docs = table(spark, DOCS, rows)
+    model = train_language_model(docs)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    scored = score_in_three_broadcasts(docs.mapInArrow(counted, DOCS), model)
+    assert Counter(scored.collect()) == Counter(score_texts(docs, model).collect())
+    assert reads.value == scored.count() == len(rows)
+
+
 def test_the_query_has_exact_counts_and_beats_them_on_held_out_texts(spark, sample_folder):
     docs = tuples(queries.read(spark, sample_folder, "documents"), "doc_id", "text")
     training = [text for doc_id, text in docs if zlib.crc32(str(doc_id).encode()) % 5 != 1]
