@@ -21,7 +21,7 @@ from leadloom.llm.arrays import (
     GOLDEN, decode_varints, encode_varints, find_sorted, join_bytes, offsets_of, run_starts, scramble, split_bytes,
 )
 from leadloom.llm.bloom import LogFrequencyCode
-from leadloom.llm.steps import ONE_ROW_AT_A_TIME, store_partitioned_step, store_step
+from leadloom.llm.steps import LARGE_ROWS, store_partitioned_step, store_step
 from leadloom.llm.words import BLOCK_BYTES, split_words, text_blocks, text_bytes
 from leadloom.operators.combine import stack
 from leadloom.session import materialize, temporary_defaults
@@ -87,7 +87,7 @@ def train_language_model(
 
 
 def score_texts(
-    docs: DataFrame, model: BloomLanguageModel, smoothing: Smoothing = Smoothing(), broadcast_bytes: int = 256 << 20
+    docs: DataFrame, model: BloomLanguageModel, smoothing: Smoothing = Smoothing(), broadcast_bytes: int = 128 << 20
 ) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_known`, `base_score` and `score` for each row of (`doc_id`, `text`).
 
@@ -102,14 +102,14 @@ def score_texts(
     up, so for a model of more than some thirty groups `score_texts_by_shuffle` is cheaper.
     """
     coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_code_blocks, BLOCK_SCHEMA)
-    blocks = store_step(coded.withColumn("block", F.monotonically_increasing_id()))
     shards, model = model.shards, model._replace(shards=None)
     per_group, notes = max(1, broadcast_bytes // max(1, model.largest_shard_bytes)), []
 
     def score(block: pa.Table, noted: pa.Table) -> pa.Table:
         return pa.table(_score_notes(block, noted, model, smoothing))
 
-    with temporary_defaults(docs.sparkSession, ONE_ROW_AT_A_TIME):
+    with temporary_defaults(docs.sparkSession, LARGE_ROWS):
+        blocks = store_step(coded.withColumn("block", F.monotonically_increasing_id()))
         for first in range(0, model.shard_count if model.tokens else 1, per_group):
             pieces = list(_broadcast_in_pieces(shards.where(F.col("shard").between(first, first + per_group - 1))))
             note = partial(_note_counts, pieces=pieces, model=model)
@@ -329,6 +329,8 @@ def _note_counts(
     batches: Iterator[pa.RecordBatch], pieces: list[Broadcast], model: BloomLanguageModel
 ) -> Iterator[pa.RecordBatch]:
     """Per block and order, the nonzero counts in the broadcast shards, in halves, and the gaps between their tokens."""
+    # A reused worker still holds the buffers of its earlier tasks, and the shards would come on top of them.
+    pa.default_memory_pool().release_unused()
     if not (held := {number: shard for piece in pieces for number, shard in piece.value.items()}):
         return
     group = ShardGroup(held, model)

@@ -7,6 +7,8 @@ from leadloom.session import SMALL_ARROW_BATCHES, materialize, scratch_folder, t
 STEP_SETTINGS = {**SMALL_ARROW_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # For tables whose rows take megabytes each, of which Spark would otherwise read 4,096 at once.
 ONE_ROW_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
+# For writing them too: Parquet would put a hundred rows into a page, which is compressed outside the heap in one piece.
+LARGE_ROWS = {**ONE_ROW_AT_A_TIME, "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "100"}
 
 
 def store_step(frame: DataFrame) -> DataFrame:
