@@ -5,11 +5,13 @@ is missing gives back the quantised count. False positives can raise a level but
 """
 
 import math
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from leadloom.llm.arrays import GOLDEN, scramble
+from leadloom.llm.arrays import GOLDEN, run_starts, scramble
 
 KEYS_PER_STEP = 4096
 
@@ -32,20 +34,32 @@ class LogFrequencyCode(NamedTuple):
 
     def estimate(self, encoded: bytes, keys: np.ndarray) -> np.ndarray:
         """The middle of the range of counts at each key's level, or 0 for a key that is absent."""
-        bits, counts = np.frombuffer(encoded, np.uint8), np.zeros(len(keys))
+        return self.estimate_among([encoded], np.zeros(len(keys), np.int64), keys)
+
+    def estimate_among(self, encoded: Sequence[bytes], homes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """`estimate` each key in the filter that `homes` numbers for it. Keys of one filter should stand together.
+
+        All keys are hashed as one array, so many filters with a few keys each cost little more than one.
+        """
+        filters, counts = [np.frombuffer(bits, np.uint8) for bits in encoded], np.zeros(len(keys))
+        sizes = np.array([8 * len(bits) for bits in filters], np.uint64)
+
+        def held(step: np.ndarray, level: int) -> np.ndarray:
+            own = homes[step]
+            places = self._places(keys[step], level, sizes[own])
+            offsets, runs = places >> 3, pairwise([*run_starts(own).tolist(), len(own)])
+            found = np.hstack([filters[own[start]].take(offsets[:, start:stop]) for start, stop in runs])
+            return step[np.bitwise_and.reduce(found >> (places.astype(np.uint8) & 7)) & 1 == 1]
+
         present, level = np.arange(len(keys)), 1
         while len(present) and self.base ** (level - 1) < 2**63:
             steps = (present[start : start + KEYS_PER_STEP] for start in range(0, len(present), KEYS_PER_STEP))
-            present = np.concatenate([step[self._holds(bits, keys[step], level)] for step in steps])
+            present = np.concatenate([held(step, level) for step in steps])
             counts[present] = (math.ceil(self.base ** (level - 1)) + math.ceil(self.base**level) - 1) / 2
             level += 1
         return counts
 
-    def _holds(self, bits: np.ndarray, keys: np.ndarray, level: int) -> np.ndarray:
-        places = self._places(keys, level, 8 * len(bits))
-        return np.bitwise_and.reduce(bits.take(places >> 3) >> (places.astype(np.uint8) & 7)) & 1 == 1
-
-    def _places(self, keys: np.ndarray, level: int, size: int) -> np.ndarray:
+    def _places(self, keys: np.ndarray, level: int, size: int | np.ndarray) -> np.ndarray:
         """One row of bit positions per probe, by multiply-shift hashing of the key at this level."""
         multipliers = scramble(np.arange(1, self.probes + 1, dtype=np.uint64) * GOLDEN)[:, None] | 1
         places = multipliers * scramble(keys + level)

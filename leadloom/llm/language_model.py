@@ -99,7 +99,7 @@ def score_texts(
     The texts are split and hashed once, into stored blocks of token codes that are never shuffled. The model is
     broadcast in groups of shards of up to `broadcast_bytes`. Each group takes one pass over the codes, probes only the
     n-grams in its own range of hashes and notes their counts; a block's notes are then put together. The passes add
-    up, so for a model of more than some thirty groups `score_texts_by_shuffle` is cheaper.
+    up, so for a model of more than some fifty groups `score_texts_by_shuffle` is cheaper.
     """
     coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_code_blocks, BLOCK_SCHEMA)
     shards, model = model.shards, model._replace(shards=None)
@@ -314,8 +314,15 @@ class ShardGroup:
     def _counts(self, order: int, keys: np.ndarray) -> np.ndarray:
         distinct, inverse = np.unique(keys, return_inverse=True)
         (numbers, bounds), counts = _by_shard(distinct, self._model.shard_count), np.zeros(len(distinct))
-        for number, own in zip(numbers, map(slice, bounds[:-1], bounds[1:])):
-            counts[own] = _shard_counts(self._shards.get(number), order, distinct[own], self._model.code)
+        shards, sizes = [self._shards.get(number) for number in numbers], np.diff(bounds)
+        if order == 1:
+            for shard, own in zip(shards, map(slice, bounds[:-1], bounds[1:])):
+                counts[own] = _shard_counts(shard, order, distinct[own], self._model.code)
+        else:
+            stored = np.array([shard is not None for shard in shards], bool)
+            filters, asked = [shard["ngrams"] for shard in shards if shard], np.repeat(stored, sizes)
+            homes = np.repeat(np.arange(len(filters)), sizes[stored])
+            counts[asked] = self._model.code.estimate_among(filters, homes, distinct[asked])
         return counts[inverse]
 
     def _covers(self, keys: np.ndarray) -> np.ndarray:

@@ -57,6 +57,15 @@ def test_the_filter_never_underestimates_a_level_and_rarely_invents_one():
     assert (code.estimate(encoded, keys[20_000:]) > 0).mean() < 0.012
 
 
+def test_probing_many_filters_at_once_equals_probing_each():
+    draw, code = np.random.default_rng(1), LogFrequencyCode()
+    sizes = [3, 0, 9000, 1, 500]
+    asked = [draw.integers(0, 2**64, size, np.uint64) for size in sizes]
+    filters = [code.encode(keys[::2], draw.zipf(1.5, len(keys[::2]))) for keys in asked]
+    together = code.estimate_among(filters, np.repeat(np.arange(len(sizes)), sizes), np.concatenate(asked))
+    assert np.array_equal(together, np.concatenate(list(map(code.estimate, filters, asked))))
+
+
 def score_in_three_broadcasts(docs, model):
     with patch.object(language_model, "_broadcast_in_pieces", wraps=language_model._broadcast_in_pieces) as broadcast:
         scores = score_texts(docs, model, broadcast_bytes=22 * model.largest_shard_bytes)
