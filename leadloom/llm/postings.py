@@ -19,6 +19,7 @@ from leadloom.llm.arrays import (
     decode_varints, encode_varints, expand_ranges, join_bytes, offsets_of, slices_within, split_bytes,
 )
 from leadloom.llm.joins import bounded_blocks
+from leadloom.llm.steps import release_freed_memory
 from leadloom.llm.words import ALPHANUMERIC, Words, split_words, text_blocks
 from leadloom.operators.combine import stack
 from leadloom.session import SMALL_ARROW_BATCHES, materialize, temporary_defaults
@@ -74,7 +75,9 @@ class PositionalIndex:
 
         def search_segment(rows: pa.Table) -> pa.Table:
             item_ids, *item_words = shared.value
-            return _search_segment(rows, item_ids, Words(*item_words), window, slop)
+            found = _search_segment(rows, item_ids, Words(*item_words), window, slop)
+            release_freed_memory()
+            return found
 
         terms = pa.table({"term": pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([DOCUMENT_LIST])])})
         wanted = self.rows.join(F.broadcast(spark.createDataFrame(terms)), "term", "semi")
@@ -86,16 +89,21 @@ class PositionalIndex:
 def _invert(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     segments = (batch[block] for batch in batches for block in text_blocks(batch["text"], segment_bytes))
     for segment, docs in enumerate(segments, TaskContext.get().partitionId() << 32):
-        words = split_words(docs["text"], ALPHANUMERIC)
-        positions = np.sort(_posting_keys(words.codes, np.arange(len(words.codes)))) & (2**POSITION_BITS - 1)
-        occurrences = np.bincount(words.codes)
-        bounds = offsets_of(occurrences)
-        gaps = np.diff(positions, prepend=0)
-        gaps[bounds[:-1]] = positions[bounds[:-1]]
-        encoded, offsets = encode_varints(gaps)
-        lists, nothing = split_bytes(encoded, offsets[bounds]), pa.nulls(len(occurrences), pa.list_(pa.int64()))
-        yield _index_rows(segment, [DOCUMENT_LIST], [0], [b""], [docs["doc_id"].to_pylist()], [words.sizes()])
-        yield _index_rows(segment, words.vocabulary, occurrences, lists, nothing, nothing)
+        yield from _invert_segment(segment, docs)
+        release_freed_memory()
+
+
+def _invert_segment(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    words = split_words(docs["text"], ALPHANUMERIC)
+    positions = np.sort(_posting_keys(words.codes, np.arange(len(words.codes)))) & (2**POSITION_BITS - 1)
+    occurrences = np.bincount(words.codes)
+    bounds = offsets_of(occurrences)
+    gaps = np.diff(positions, prepend=0)
+    gaps[bounds[:-1]] = positions[bounds[:-1]]
+    encoded, offsets = encode_varints(gaps)
+    lists, nothing = split_bytes(encoded, offsets[bounds]), pa.nulls(len(occurrences), pa.list_(pa.int64()))
+    yield _index_rows(segment, [DOCUMENT_LIST], [0], [b""], [docs["doc_id"].to_pylist()], [words.sizes()])
+    yield _index_rows(segment, words.vocabulary, occurrences, lists, nothing, nothing)
 
 
 def _index_rows(segment: int, terms, occurrences, positions, doc_ids, sizes) -> pa.RecordBatch:

@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from leadloom.llm.arrays import run_starts, scramble
 from leadloom.llm.components import connected_components, merge_roots
 from leadloom.llm.joins import attach
-from leadloom.llm.steps import store_step
+from leadloom.llm.steps import release_freed_memory, store_step
 from leadloom.session import materialize
 
 HASH_SEED = 42
@@ -50,7 +50,9 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([of_text(content.as_py()) for content in texts.cast(pa.large_binary())], pa.int64())
+        prints = [of_text(content.as_py()) for content in texts.cast(pa.large_binary())]
+        release_freed_memory()
+        return pa.array(prints, pa.int64())
 
     return simhash(text)
 

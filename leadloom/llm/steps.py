@@ -1,5 +1,6 @@
 """Running one heavy step of an operator to its end."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leadloom.session import SMALL_ARROW_BATCHES, materialize, scratch_folder, temporary_defaults
@@ -24,3 +25,12 @@ def store_partitioned_step(frame: DataFrame, column: str) -> DataFrame:
     with temporary_defaults(spark, STEP_SETTINGS):
         frame.write.partitionBy(column).parquet(path)
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
+def release_freed_memory() -> None:
+    """In a task, return to the system what Arrow's allocator and C's have kept for reuse.
+
+    A Python worker outlives its task, and would otherwise hold its peak through all the executor's later steps.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
