@@ -42,12 +42,14 @@ def _term_vectors(rows: DataFrame) -> DataFrame:
     """Vectors of length 2**20. They hold whole numbers, so that no sum depends on the order of its terms."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("doc.text"), F.lit(TERM), 0))
     hashed = rows.select("key", "group", F.explode(terms).alias("term")).withColumn("term", F.xxhash64("term"))
-    ones = F.expr(f"array({', '.join(f'sum(bit_get(term, {bit}))' for bit in range(AXES))})")
-    counts = hashed.groupBy("key", "group").agg(F.count("*").alias("terms"), ones.alias("ones"))
+    # The two halves of one sum count two bits at once, which halves the additions per term.
+    pairs = (f"sum(shiftrightunsigned(term, {bit}) & {1 << 32 | 1})" for bit in range(AXES // 2))
+    counts = hashed.groupBy("key", "group").agg(F.expr("count(*) as terms"), F.expr(f"array({', '.join(pairs)}) pairs"))
+    ones = f"concat(transform(pairs, x -> x & {2**32 - 1}), transform(pairs, x -> shiftright(x, 32)))"
     # As a column of its own, the sum of squares would be inlined and computed again for every component.
     scaled = f"""aggregate(signed, 1e-9D, (squares, x) -> squares + x * x,
                            squares -> transform(signed, x -> int({2**20} * x / sqrt(squares)))) as vector"""
-    signed = counts.selectExpr("key", "group", "transform(ones, x -> 2D * x - terms) as signed")
+    signed = counts.selectExpr("key", "group", f"transform({ones}, x -> 2D * x - terms) as signed")
     return materialize(signed.selectExpr("key", "group", scaled))
 
 

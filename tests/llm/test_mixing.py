@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from leadloom.llm import mixing, queries
-from leadloom.llm.topics import with_topics
+from leadloom.llm.topics import _term_vectors, with_topics
 from tests.support import assert_same_rows, plan_of, table, tuples
 
 CELLS = "source string, lang string, tokens long"
@@ -77,6 +78,16 @@ def test_odd_rows_have_their_stated_results(spark):
     assert mixing.mix_to_targets(table(spark, DOCS, []), {"source": 0.5}, 0.5).count() == 0
 
 
+def test_term_vectors_count_every_bit_of_every_distinct_term(spark):
+    draw = random.Random(0)
+    terms = {"".join(draw.choices("abcdefghij", k=9)) for _ in range(140_000)}
+    docs = table(spark, "key long, text string", [(1, " ".join([*terms] * 2))])
+    hashes = np.array([xxh64_intdigest(term.encode(), seed=42) for term in terms], np.uint64)
+    signed = 2.0 * (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0) - len(terms)
+    vector = _term_vectors(docs.selectExpr("key", "0 as group", "struct(text) as doc")).first().vector
+    assert vector == pytest.approx(2**20 * signed / np.linalg.norm(signed), abs=1)
+
+
 def test_topics_recover_planted_subjects_without_python_workers(spark):
     draw = random.Random(0)
     common, *subjects = (["".join(draw.choices("abcdéü", k=7)) for _ in range(60)] for _ in range(5))
