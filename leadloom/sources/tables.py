@@ -7,7 +7,7 @@ ever deleted. One job writes to a table at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from leadloom.operators.combine import stack
 from leadloom.operators.history import merge_snapshot, open_versions
-from leadloom.sources import catalog, files
+from leadloom.sources import catalog, files, pooling
 
 WRITE_NUMBER = "write_number"
 ATTEMPT = "attempt"
@@ -127,6 +127,7 @@ class StreamTable:
     `FAN_IN` writes of a level are combined into one write of the next. So a reader opens fewer than `FAN_IN`
     folders per level, finds them without listing the others, and a row is rewritten once per level. With a
     `partition`, such as a day, each of its values gets a subfolder, and reading a few of them touches no others.
+    Only a write that is spread thinly over many values lets neighbours share a subfolder; see `pooling`.
     """
 
     FAN_IN = 8
@@ -150,9 +151,12 @@ class StreamTable:
     def exists(self) -> bool:
         return bool(self._levels[0].folder(0))
 
-    def add(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store batch `number` and return it as stored. Repeating a finished `number` changes nothing."""
-        rows = self._arranged(rows)
+    def add(self, rows: DataFrame, number: int, sizes: Mapping[str, int] | None = None) -> DataFrame:
+        """Store batch `number` and return it as stored. Repeating a finished `number` changes nothing.
+
+        With `sizes`, the `partitions_of` these rows or of more, its small partitions may be pooled.
+        """
+        rows = self._arranged(rows, sizes)
         if number == 0 and self._partition is not None:
             # An empty batch leaves no partition from which a reader could take the columns.
             files.write_text(self.spark, f"{self.path}/_schema.ddl", rows.schema.toDDL())
@@ -162,7 +166,8 @@ class StreamTable:
                 break
             place = number // self.FAN_IN**level
             parts = range(place * self.FAN_IN, (place + 1) * self.FAN_IN)
-            above.write(self._arranged(self._scan([below.folder(part) for part in parts])), place)
+            merged = self._scan([below.folder(part) for part in parts])
+            above.write(self._arranged(merged, None if self._partition is None else self.partitions_of(merged)), place)
         return stored.drop(self.PART)
 
     def batches(self) -> int:
@@ -173,9 +178,9 @@ class StreamTable:
         """The fewest folders that hold every finished batch, or those up to the number `through`."""
         return [folder for folder, _ in self._current(through)]
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that the rows belong in."""
-        return rows.agg(F.collect_set(self._partition)).first()[0]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that the rows belong in, each with its number of rows."""
+        return dict(rows.groupBy(self._partition.cast("string").alias(self.PART)).count().dropna().collect())
 
     def read(self, partitions: Collection | None = None, through: int | None = None) -> DataFrame:
         """The table, or just its rows in some `partitions`, or as it was after the batch `through`."""
@@ -200,18 +205,21 @@ class StreamTable:
             reader = self.spark.read.schema(schema)
             if partitions is None:
                 return reader.parquet(folder)
-            present = files.names_in(self.spark, folder) & {f"{self.PART}={value}" for value in partitions}
-            rows = reader.option("basePath", folder).parquet(*(f"{folder}/{name}" for name in present))
-            return rows.where(F.col(self.PART).isin(*partitions))
+            wanted, prefix = sorted(map(str, partitions)), f"{self.PART}="
+            names = (name for name in files.names_in(self.spark, folder) if name.startswith(prefix))
+            opened = pooling.covering((name.removeprefix(prefix) for name in names), wanted)
+            rows = reader.option("basePath", folder).parquet(*(f"{folder}/{prefix}{label}" for label in opened))
+            return rows.where(F.col(self.PART).isin(opened) & self._partition.cast("string").isin(wanted))
 
         return stack(map(scan, folders)).drop(self.PART)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, sizes: Mapping[str, int] | None) -> DataFrame:
         """Rebalancing gives each partition few files, and splits one that holds most of the rows."""
         rows = self._combine(rows)
         if self._partition is None:
             return rows
-        return rows.withColumn(self.PART, self._partition).hint("rebalance", self.PART)
+        labelled = pooling.relabel(rows.withColumn(self.PART, self._partition.cast("string")), self.PART, sizes or {})
+        return labelled.hint("rebalance", self.PART)
 
 
 class HistoryTable(StoredTable):

@@ -37,9 +37,10 @@ def ingest_leads(
     def store(lines: DataFrame, number: int) -> None:
         staged, counted = stage_landed(lines)
         batch = with_campaign_key(staged)
+        days = bronze.partitions_of(batch)
         if bronze.exists():
-            batch = unseen(batch, bronze.read(bronze.partitions_of(batch)), LEAD_KEY)
-        stored = bronze.add(first_per_key(batch, LEAD_KEY, earliest), number)
+            batch = unseen(batch, bronze.read(days), LEAD_KEY)
+        stored = bronze.add(first_per_key(batch, LEAD_KEY, earliest), number, days)
         audit.write(audit_row(LEADS, stored, datetime.now(timezone.utc), f"Stream batch {number}: {counted}"), number)
 
     return sinks.start(events, bronze.path, store, every)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadloom.funnel.staging import stage_accounts
+from leadloom.sources import pooling
 from leadloom.sources.feeds import stream_feed
 from leadloom.sources.tables import AppendedTable, StreamTable
 from leadloom.streaming import counters, leads
@@ -39,8 +40,8 @@ def deliver(spark, tmp_path, monkeypatch):
         start(stream_feed(spark, land(tmp_path / "landing", "1", first), feed)).awaitTermination()
         stream, add = stream_feed(spark, land(tmp_path / "landing", "2", second), feed), target.add
 
-        def add_and_die(rows, number):
-            add(rows, number)
+        def add_and_die(*batch):
+            add(*batch)
             raise RuntimeError("lost before saving progress")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
@@ -84,6 +85,22 @@ def test_ingest_opens_no_file_of_an_unrelated_day(spark, tmp_path):
     assert (tuples(first_day, "lead_id"), len(first_day.inputFiles())) == ([("a",), ("b",)], 2)
 
 
+def test_ingest_pools_thin_days_and_still_drops_their_repeats(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(pooling, "POOL_ROWS", 100)
+    bronze, audit = leads.lead_table(spark, str(tmp_path / "bronze")), AppendedTable(spark, str(tmp_path / "audit"))
+    days = [date(2020, 1, 1) + timedelta(days=number) for number in range(300)]
+    thin = [lead("thin", 0, created_at=str(day)) for day in days]
+    busy = [lead(str(number), 0, created_at=str(days[150])) for number in range(200)]
+    second = [*thin[::5], lead("late", 1, created_at=str(days[120]))]
+    deliver("lead_events", bronze, lambda events: leads.ingest_leads(events, bronze, audit), thin + busy, second)
+    assert tuples(audit.read(), "row_count") == [(1,), (500,)]
+    assert (bronze.read().count(), len(bronze.read().inputFiles())) == (501, 5)
+    assert len(bronze.read(through=0).inputFiles()) == 5
+    pooled, alone, absent = (bronze.read([day]) for day in (days[120], days[150], date(2030, 1, 1)))
+    assert (tuples(pooled, "lead_id"), alone.count(), absent.count()) == ([("late",), ("thin",)], 201, 0)
+    assert [len(day.inputFiles()) for day in (pooled, alone, absent)] == [1, 1, 0]
+
+
 def test_bursts_end_after_a_gap_of_more_than_a_day(spark, tmp_path, deliver):
     bursts = BurstTable(spark, str(tmp_path / "bursts"))
     first = [lead("a", 0), lead("a", 0), lead("b", 0), lead("c", 24)]
