@@ -26,7 +26,14 @@ class MixtureWarning(UserWarning):
     """The mixture misses a target. The message gives the remaining error of each column."""
 
 
-def mix_to_targets(docs: DataFrame, targets: Mapping[str, Target], token_share: float, seed: int = 0) -> DataFrame:
+def token_count(text: Column | str) -> Column:
+    """The number of runs between white space; null has none."""
+    return F.regexp_count(null_to_empty(text), F.lit(r"\S+")).cast("long")
+
+
+def mix_to_targets(
+    docs: DataFrame, targets: Mapping[str, Target], token_share: float, seed: int = 0, counted: str | None = None
+) -> DataFrame:
     """Add `n_tokens`, `probability` and `sampled` to documents with `doc_id`, `text` and the targets' columns.
 
     The sampled documents are expected to hold `token_share` of all tokens, divided over each column as its
@@ -34,15 +41,18 @@ def mix_to_targets(docs: DataFrame, targets: Mapping[str, Target], token_share:
     Null and empty texts have no tokens and probability 0, and a very long text counts and is drawn whole. The draw
     depends on `doc_id` and `seed` alone, so repeated rows each count and are sampled together. Other columns pass
     through, unless they have one of the three added names. An empty table gives an empty result.
+
+    `counted` names a column that holds the documents' tokens already, such as a tokenizer's count. No text is
+    needed then, and null and negative counts are 0.
     """
     cell = F.struct(*(F.col(name).alias(f"by {name}") for name in targets))
-    tokens = F.regexp_count(null_to_empty("text"), F.lit(r"\S+")).cast("long")
-    rows = docs.drop("n_tokens", "probability", "sampled").select(
-        F.struct("*").alias("doc"), "doc_id", cell.alias("cell"), tokens.alias("n_tokens")
-    )
+    tokens = F.greatest(F.col(counted).cast("long"), F.lit(0)) if counted else token_count("text")
+    has_tokens = F.col("n_tokens") > 0 if counted else F.col("doc.text").rlike(r"\S")
+    doc = F.struct("*").dropFields("n_tokens", "probability", "sampled")
+    rows = docs.select(doc.alias("doc"), "doc_id", cell.alias("cell"), tokens.alias("n_tokens"))
     cells = rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).select("cell", "cell.*", "tokens")
     rates = rake(cells, {f"by {name}": target for name, target in targets.items()}, token_share)
-    probability = F.when(F.col("doc.text").rlike(r"\S"), F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
+    probability = F.when(has_tokens, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     return attach(rows, rates.select("cell", "probability"), "cell", spread="doc_id").select(
         "doc.*",
         "n_tokens",

@@ -12,7 +12,7 @@ from leadloom.llm.html_extraction import extract_main_text
 from leadloom.llm.joins import attach
 from leadloom.llm.language_model import score_texts, train_language_model
 from leadloom.llm.line_dedup import remove_boilerplate_lines
-from leadloom.llm.mixing import mix_to_targets
+from leadloom.llm.mixing import mix_to_targets, token_count
 from leadloom.llm.postings import PositionalIndex
 from leadloom.llm.quality import fit_quality_classifier, score_quality
 from leadloom.llm.simhash import near_duplicate_groups
@@ -22,7 +22,7 @@ from leadloom.llm.topics import with_topics
 from leadloom.llm.topk import top_k_inner_products
 from leadloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from leadloom.llm.warc import payload_digest, read_records, target_uri, write_archives
-from leadloom.session import scratch_folder
+from leadloom.session import materialize, scratch_folder
 
 # Exponents that flatten the natural token shares, most of all those of the sources, and the share of tokens kept.
 MIXTURE_TARGETS = {"topic": 0.9, "lang": 0.7, "source": 0.5}
@@ -48,15 +48,22 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return fit_toxicity(training_labels(spark, folder, "toxic"))
 
 
-def mixture(docs: DataFrame) -> DataFrame:
+def ensure_topics(docs: DataFrame) -> DataFrame:
+    return docs if "topic" in docs.columns else with_topics(docs, within="lang")
+
+
+def mixture(docs: DataFrame, counted: str | None = None) -> DataFrame:
     """The production mixture of documents with a source and a language. Without a `topic`, they are clustered."""
-    labelled = docs if "topic" in docs.columns else with_topics(docs, within="lang")
-    return mix_to_targets(labelled, MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE)
+    return mix_to_targets(ensure_topics(docs), MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE, counted=counted)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's calibrated probability, and whether it was drawn for the training mixture."""
-    mixed = mixture(read(spark, folder, "documents"))
+    """Every document's calibrated probability, and whether it was drawn for the training mixture.
+
+    Tokens are counted once and stored without the texts, which neither the raking nor the draw has to read again.
+    """
+    described = ensure_topics(read(spark, folder, "documents").withColumn("n_tokens", token_count("text")))
+    mixed = mixture(materialize(described.select("doc_id", *MIXTURE_TARGETS, "n_tokens")), counted="n_tokens")
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
 

@@ -78,6 +78,13 @@ def test_odd_rows_have_their_stated_results(spark):
     assert mixing.mix_to_targets(table(spark, DOCS, []), {"source": 0.5}, 0.5).count() == 0
 
 
+def test_given_token_counts_take_the_place_of_the_texts(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('word ', id % 7) as text", "id % 3 = 0 as source")
+    counts = docs.selectExpr("doc_id", "source", "if(doc_id % 7 > 0, doc_id % 7, if(doc_id > 0, -1, null)) as n_tokens")
+    from_texts = mixing.mix_to_targets(docs, {"source": 0.5}, 0.5).drop("text").toArrow()
+    assert_same_rows(mixing.mix_to_targets(counts, {"source": 0.5}, 0.5, counted="n_tokens"), from_texts)
+
+
 def test_term_vectors_count_every_bit_of_every_distinct_term(spark):
     draw = random.Random(0)
     terms = {"".join(draw.choices("abcdefghij", k=9)) for _ in range(140_000)}
