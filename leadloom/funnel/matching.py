@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.logic import first_fit
 from leadloom.functions.text import normalize_name, short_key
 from leadloom.operators.combine import lookup
+from leadloom.operators.key_filter import bloom_flag, sparse_lookup
 from leadloom.operators.ranking import ascending, first_per_key
 from leadloom.operators.substrings import name_like_parts
 
@@ -39,7 +40,7 @@ def confidence_band(confidence: Column) -> Column:
 
 def match_exactly(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per lead event and account of the same normalised name, or one unmatched row."""
-    matched = leads.withColumn("name", normalize_name("company_name")).join(_account_names(accounts), "name", "left")
+    matched = sparse_lookup(_named(leads), _account_names(accounts), ["name"])
     return _describe(matched.withColumn("match_confidence", F.when(F.col("account").isNotNull(), EXACT)))
 
 
@@ -68,15 +69,39 @@ def match_names(leads: DataFrame, index: DataFrame) -> DataFrame:
     return first_per_key(within_leads.union(within_accounts), ["name_key"], _account_order(F.col("account_length")))
 
 
-def match_fuzzily(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
-    """The best candidate of each lead that has one: by confidence, then the longest account name."""
-    order = _account_order(F.col("account_length")) + ascending(*EVENT_ORDER)
-    return _describe(first_per_key(_with_matches(leads, name_matches, "inner"), ["lead_id"], order))
+def match_fuzzily(
+    leads: DataFrame, name_matches: DataFrame, exact: DataFrame | None = None, resolved: DataFrame | None = None
+) -> DataFrame:
+    """The best candidate of each lead that has one: by confidence, then the longest account name.
 
+    That is the lead's resolved row, unless it matches names of different lengths exactly. So given the stored
+    `exact` and `resolved` matches of these leads, only such leads are ranked again.
+    """
+    length = F.col("account_length")
 
-def resolve_leads(leads: DataFrame, name_matches: DataFrame) -> DataFrame:
-    """One row per lead with its account: exact before fuzzy before none."""
-    best = _describe(settle(_with_matches(leads, name_matches, "left"), F.col("account_length")))
+    def best(candidates: DataFrame) -> DataFrame:
+        return _describe(first_per_key(candidates, ["lead_id"], _account_order(length) + ascending(*EVENT_ORDER)))
+
+    if exact is None or resolved is None:
+        return best(lookup(_keyed(leads), name_matches, ["name_key"], "inner"))
+    hits, confidence = _exact_candidates(exact), F.col("match_confidence")
+    contested = hits.groupBy("lead_id").agg((F.min(length) < F.max(length)).alias("differ")).where("differ")
+    hits, resolved = (bloom_flag(rows, contested, ["lead_id"], "again") for rows in (hits, resolved))
+    agreed = resolved.where((confidence > 0) & ~(F.col("again") & (confidence == EXACT)))
+    return _describe(agreed).unionByName(best(hits.where("again")))
+
+
+def resolve_leads(leads: DataFrame, name_matches: DataFrame, exact: DataFrame | None = None) -> DataFrame:
+    """One row per lead with its account: exact before fuzzy before none.
+
+    Given the stored `exact` matches of these leads, only the events that they leave unmatched are looked up.
+    """
+    if exact is None:
+        candidates = lookup(_keyed(leads), name_matches, ["name_key"])
+    else:
+        others = sparse_lookup(_keyed(exact.where("account is null").select(*LEAD_COLUMNS)), name_matches, ["name_key"])
+        candidates = _exact_candidates(exact).unionByName(others.drop("name", "name_key"))
+    best = _describe(settle(candidates, F.col("account_length")))
     confidence = F.col("match_confidence")
     strategy = first_fit([(confidence == EXACT, "deterministic"), (confidence > 0, "fuzzy")], "unmatched")
     return best.select(
@@ -95,9 +120,21 @@ def settle(candidates: DataFrame, account_length: Column, *tie_breaks: str) -> D
     return first_per_key(candidates, ["lead_id"], _account_order(fuzzy_length) + ascending(*EVENT_ORDER, *tie_breaks))
 
 
-def _with_matches(leads: DataFrame, name_matches: DataFrame, how: str) -> DataFrame:
-    named = leads.withColumn("name", normalize_name("company_name"))
-    return lookup(named.withColumn("name_key", short_key(F.col("name"))), name_matches, ["name_key"], how)
+def matched_length() -> Column:
+    """The `account_length` of a row that names its account."""
+    return F.length(normalize_name("account"))
+
+
+def _exact_candidates(exact: DataFrame) -> DataFrame:
+    return exact.where("account is not null").drop("match_type").withColumn("account_length", matched_length())
+
+
+def _named(leads: DataFrame) -> DataFrame:
+    return leads.withColumn("name", normalize_name("company_name"))
+
+
+def _keyed(leads: DataFrame) -> DataFrame:
+    return _named(leads).withColumn("name_key", short_key(F.col("name")))
 
 
 def _account_order(account_length: Column) -> list[Column]:

@@ -1,6 +1,6 @@
 """The warehouse models by name, wired from the Bronze tables upwards."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -56,6 +56,7 @@ class FunnelModels:
 
     bronze: dict[str, DataFrame]
     today: date
+    _stored: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, today: date = REPORTING_DATE) -> "FunnelModels":
@@ -70,9 +71,14 @@ class FunnelModels:
     def keep(self, *names: str) -> "FunnelModels":
         """Compute once the models that several others are about to read."""
         for name in names:
-            setattr(self, name, materialize(self.by_name(name)))
+            setattr(self, name, materialize(self.by_name(name), compact=True))
         return self
 
+    def use_stored(self, name: str, rows: DataFrame) -> None:
+        """Assign a copy that was just stored from these models. The match models then build on each other's copies."""
+        setattr(self, name, rows)
+        self._stored[name] = rows
+
     @cached_property
     def staged_accounts(self) -> DataFrame:
         return staging.stage_accounts(self.bronze["crm_accounts"])
@@ -107,11 +113,12 @@ class FunnelModels:
 
     @cached_property
     def resolved_lead_accounts(self) -> DataFrame:
-        return matching.resolve_leads(self.staged_leads, self.name_matches)
+        return matching.resolve_leads(self.staged_leads, self.name_matches, self._stored.get("exact_account_matches"))
 
     @cached_property
     def fuzzy_account_matches(self) -> DataFrame:
-        return matching.match_fuzzily(self.staged_leads, self.name_matches)
+        exact, resolved = map(self._stored.get, ("exact_account_matches", "resolved_lead_accounts"))
+        return matching.match_fuzzily(self.staged_leads, self.name_matches, exact, resolved)
 
     @cached_property
     def lead_opportunity_stitch(self) -> DataFrame:

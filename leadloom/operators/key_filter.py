@@ -21,15 +21,28 @@ def bloom_split(
     size follows the number of keys and never exceeds `words`. The default lets two in a hundred other keys through
     once it holds six million. The keys must have the same types on both sides.
     """
-    hashed = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % words
-    places = (F.shiftrightunsigned(hashed, 6 * bit).bitwiseAND(63).cast("int") for bit in range(BITS_PER_KEY))
-    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
-    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    held = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    bloom, held = _bloom(wanted, keys, words)
     return rows.join(bloom, held, "left_semi"), rows.join(bloom, held, "left_anti")
 
 
+def bloom_flag(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str, words: int = FILTER_WORDS
+) -> DataFrame:
+    """Add the column `flag`, true for the rows that `bloom_split` puts first. Equal keys get equal flags.
+
+    Prefer it for computed keys, whose expression Spark would repeat for every bit in the joins of `bloom_split`.
+    """
+    bloom, held = _bloom(wanted, keys, words)
+    return rows.join(bloom, held, "left").withColumn(flag, F.isnotnull("_word")).drop("_word", "_bits")
+
+
+def sparse_lookup(rows: DataFrame, details: DataFrame, keys: list[str]) -> DataFrame:
+    """A left `lookup` that shuffles only the rows that may have details. It reads both sides twice."""
+    flagged = bloom_flag(rows, details, keys, "_wanted")
+    found = lookup(flagged.where("_wanted").drop("_wanted"), details, keys)
+    return found.unionByName(flagged.where("not _wanted").drop("_wanted"), allowMissingColumns=True)
+
+
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
     """Exactly the rows of `batch` whose key is not in `stored`. `batch` is read twice, so it should be stored itself.
 
@@ -37,3 +50,14 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], words: int
     """
     suspects, _ = bloom_split(stored.select(*keys), batch, keys, words)
     return lookup(batch, suspects.distinct(), list(keys), "left_anti").select(*batch.columns)
+
+
+def _bloom(wanted: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, Column]:
+    """The filter's words, and the condition under which one of them holds a row's key."""
+    hashed = F.xxhash64(*keys)
+    # A word that cannot be null adds no filter to `wanted`, which would keep its shuffles from being reused.
+    word = F.coalesce(F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % words, F.lit(0))
+    places = (F.shiftrightunsigned(hashed, 6 * bit).bitwiseAND(63).cast("int") for bit in range(BITS_PER_KEY))
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return bloom, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)

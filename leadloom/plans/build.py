@@ -15,8 +15,9 @@ from leadloom.session import run_together
 
 # The stored models in build order. Those of one step read only earlier steps and are written side by side.
 BUILD_STEPS = (
-    ("enriched_opportunities", "exact_account_matches", "fuzzy_account_matches", "resolved_lead_accounts"),
-    ("lead_opportunity_stitch", "funnel_stage_events", "funnel_velocity"),
+    ("enriched_opportunities", "exact_account_matches"),
+    ("resolved_lead_accounts",),
+    ("fuzzy_account_matches", "lead_opportunity_stitch", "funnel_stage_events", "funnel_velocity"),
     ("funnel_fact", "sales_team_rollup"),
     ("metric_contract_report", "executive_overview", "public_sector_overview"),
 )
@@ -33,7 +34,7 @@ def build_models(warehouse: Warehouse, models: FunnelModels, layers: Collection[
     def build(name: str) -> None:
         table = warehouse.models[name]
         if name in chosen:
-            setattr(models, name, table.write(models.by_name(name)))
+            models.use_stored(name, table.write(models.by_name(name)))
         elif table.exists():
             setattr(models, name, table.read())
 

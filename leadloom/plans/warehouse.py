@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.funnel.models import LAYERS, LEADS, STAGING_VIEWS, FunnelModels
 from leadloom.sources import catalog, files
 from leadloom.sources.schemas import CRM_COLUMNS, SCHEMAS
-from leadloom.sources.tables import AppendedTable, HistoryTable, ReplacedTable
+from leadloom.sources.tables import AppendedTable, HistoryTable, ReplacedTable, SnapshotTable
 
 STORED_LAYERS = ("intermediate", "marts")
 # The columns whose change opens a new version in each history.
@@ -51,6 +51,8 @@ class Warehouse:
         self.resolution_history = HistoryTable(
             spark, f"{root}/history/lead_resolution", "lead_id", WATCHED_MATCH_COLUMNS, history_buckets
         )
+        resolved = self.models["resolved_lead_accounts"].path
+        self.models["resolved_lead_accounts"] = SnapshotTable(spark, resolved, self.resolution_history)
         self.ingestion_audit = AppendedTable(spark, f"{root}/observability/ingestion_audit", SCHEMAS["ingestion_audit"])
         self.quality_audit = AppendedTable(spark, f"{root}/observability/quality_audit")
         self._schema_names = f"{root}/catalog/schemas.json"

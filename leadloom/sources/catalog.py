@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadloom.session import COMPACT_PARQUET
+
 # Table properties: the definition that a name was made with, and the prefix of those with its partitions' folders.
 DEFINITION, PARTITION = "leadloom.definition", "leadloom.partition."
 
@@ -68,13 +70,13 @@ def write_buckets(rows: DataFrame, folder: str, key: str, buckets: int, partitio
     """Store rows in hash buckets of `key`. Rows that are partitioned that way already give one file per bucket."""
     with _passing_name(rows.sparkSession) as name:
         writer = rows.write.format("parquet").partitionBy(*partitions).bucketBy(buckets, key)
-        writer.option("path", folder).saveAsTable(name)
+        writer.options(path=folder, **COMPACT_PARQUET).saveAsTable(name)
 
 
 def read_buckets(spark: SparkSession, folder: str, columns: str, key: str, buckets: int) -> DataFrame:
-    """A folder from `write_buckets`, which joins on `key` read without a shuffle."""
+    """A folder from `write_buckets`, or a folder of such folders, which joins on `key` read without a shuffle."""
     with _passing_name(spark) as name:
-        layout = f"clustered by ({sql_name(key)}) into {buckets} buckets"
+        layout = f"options (recursiveFileLookup 'true') clustered by ({sql_name(key)}) into {buckets} buckets"
         spark.sql(f"create table {name} ({columns}) using parquet {layout} location {sql_text(folder)}")
         return spark.table(name)
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from leadloom.operators.combine import stack
 from leadloom.operators.history import merge_snapshot, open_versions
+from leadloom.session import COMPACT_PARQUET
 from leadloom.sources import catalog, files, pooling
 
 WRITE_NUMBER = "write_number"
@@ -65,7 +66,7 @@ class StoredTable:
         return self.read_folders([folder])
 
     def _store(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(*self._partitions).parquet(folder)
+        rows.write.options(**COMPACT_PARQUET).partitionBy(*self._partitions).parquet(folder)
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in the folders of some writes, without listing the others."""
@@ -260,7 +261,7 @@ class HistoryTable(StoredTable):
         """The versions that are open after the snapshot or closed on its date, and the buckets that they come in."""
         last = dict(sorted(self.folders().items())[-1:])
         layout, stored = self._layout(*last) if last else {}, self._by_valid_to(last)
-        buckets = self.buckets or layout.get("buckets") or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self._next_buckets()
         if None in stored:
             current = catalog.read_buckets(self.spark, stored[None], layout["columns"], self.key, layout["buckets"])
             versions = merge_snapshot(current, snapshot, self.key, self.watched, as_of)
@@ -272,6 +273,18 @@ class HistoryTable(StoredTable):
             versions = versions.unionByName(self.spark.read.schema(layout["columns"]).parquet(stored[as_of]))
         return versions, buckets
 
+    def write_aligned(self, rows: DataFrame, folder: str) -> None:
+        """Store rows that were last shuffled by the key in the buckets of the next merge."""
+        buckets = self._next_buckets()
+        if buckets != self._shuffle_partitions():
+            rows = rows.repartition(buckets, self.key)
+        catalog.write_buckets(rows, files.qualified(self.spark, folder), self.key, buckets)
+
+    def read_aligned(self, folder: str, columns: StructType) -> DataFrame:
+        """What `write_aligned` has just stored in or below `folder`. As a snapshot, it is merged without a shuffle."""
+        folder = files.qualified(self.spark, folder)
+        return catalog.read_buckets(self.spark, folder, columns.toNullable().toDDL(), self.key, self._next_buckets())
+
     def dates(self) -> list[date]:
         """The dates of all snapshots."""
         return sorted(set(map(self._date_of, self.writes())))
@@ -298,8 +311,33 @@ class HistoryTable(StoredTable):
         parts |= {None: f"{folder}/{self.STATE}=open" for folder in list(latest.values())[-1:]}
         return {day: part for day, part in parts.items() if files.exists(self.spark, part)}
 
+    def _next_buckets(self) -> int:
+        last = self.writes()[-1:]
+        return self.buckets or (self._layout(*last)["buckets"] if last else self._shuffle_partitions())
+
+    def _shuffle_partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _layout(self, number: int) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.path}/{WRITE_NUMBER}={number}/_layout.json"))
 
     def _date_of(self, number: int) -> date:
         return date.fromisoformat(f"{number // self.WRITES_PER_DAY:08}")
+
+
+class SnapshotTable(ReplacedTable):
+    """A replaced table that feeds a `history`: the rows that a write returns lie in that history's buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, history: HistoryTable):
+        super().__init__(spark, path)
+        self._history = history
+
+    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        number = self.next_number() if number is None else number
+        # A write that was finished earlier may have another number of buckets.
+        repeated = self.folder(number)
+        stored = super().write(rows, number)
+        return stored if repeated else self._history.read_aligned(self.folder(number), stored.schema)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        self._history.write_aligned(rows, folder)
