@@ -23,25 +23,36 @@ DIMENSIONS = ("lead_id", "opportunity_id", "account", *DEAL_CONTEXT, "utm_source
 
 
 def stitch_leads(
-    resolved: DataFrame, opportunities: DataFrame, days: int = ENGAGEMENT_WINDOW_DAYS, carry: tuple[str, ...] = ()
+    resolved: DataFrame,
+    opportunities: DataFrame,
+    days: int = ENGAGEMENT_WINDOW_DAYS,
+    carry: tuple[str, ...] = (),
+    stored: bool = False,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Link each lead to its account's first opportunity engaged within `days`, keeping leads without one.
 
-    `carry` names further opportunity columns to bring along.
+    `carry` names further opportunity columns to bring along. If `resolved` is `stored`, it is read twice, so that
+    leads without an account need no shuffle. For `scope`, see `join_next_within`.
     """
     leads = resolved.select(
         "lead_id", F.col("created_at").alias("lead_created_at"), "utm_source", "utm_campaign",
-        "account", "match_type", *MATCH_COLUMNS,
+        "account", "match_type", *MATCH_COLUMNS, *scope,
     )
-    deals = opportunities.select("account", *DEAL_COLUMNS, *carry)
+    deals = opportunities.select("account", *DEAL_COLUMNS, *carry, *scope)
     created = F.col("lead_created_at").cast("date")
-    stitched = join_next_within(leads, deals, "account", created, "engage_date", days, "opportunity_id")
+    linked = leads.where("account is not null") if stored else leads
+    stitched = join_next_within(linked, deals, "account", created, "engage_date", days, "opportunity_id", scope)
+    if stored:
+        stitched = stitched.unionByName(leads.where("account is null"), allowMissingColumns=True)
     return stitched.withColumn("days_to_engage", F.datediff("engage_date", created))
 
 
-def lead_journeys(resolved: DataFrame, enriched: DataFrame) -> DataFrame:
+def lead_journeys(
+    resolved: DataFrame, enriched: DataFrame, stored: bool = False, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Stitched leads with the context of their opportunity, fetched in the same join."""
-    return stitch_leads(resolved, enriched, carry=(*DEAL_CONTEXT, "is_open"))
+    return stitch_leads(resolved, enriched, carry=(*DEAL_CONTEXT, "is_open"), stored=stored, scope=scope)
 
 
 def without_context(journeys: DataFrame) -> DataFrame:

@@ -126,7 +126,8 @@ class FunnelModels:
 
     @cached_property
     def lead_journeys(self) -> DataFrame:
-        return journeys.lead_journeys(self.resolved_lead_accounts, self.enriched_opportunities)
+        stored = "resolved_lead_accounts" in self._stored
+        return journeys.lead_journeys(self.resolved_lead_accounts, self.enriched_opportunities, stored)
 
     @cached_property
     def funnel_stage_events(self) -> DataFrame:
@@ -156,6 +157,7 @@ class FunnelModels:
     def public_sector_overview(self) -> DataFrame:
         return marts.office_month_overview(self.funnel_fact.where(marts.is_public_sector()))
 
-    def enrich(self, opportunities: DataFrame) -> DataFrame:
-        """Enrich any staged export of the opportunities with these dimensions."""
-        return enrich_opportunities(opportunities, self.staged_accounts, self.staged_products, self.staged_sales_teams)
+    def enrich(self, opportunities: DataFrame, *carry: str) -> DataFrame:
+        """Enrich any staged export of the opportunities with these dimensions, keeping its `carry` columns."""
+        dimensions = (self.staged_accounts, self.staged_products, self.staged_sales_teams)
+        return enrich_opportunities(opportunities, *dimensions, *carry)

@@ -16,9 +16,9 @@ def deal_stage_rank(stage: Column) -> Column:
 
 
 def enrich_opportunities(
-    opportunities: DataFrame, accounts: DataFrame, products: DataFrame, sales_teams: DataFrame
+    opportunities: DataFrame, accounts: DataFrame, products: DataFrame, sales_teams: DataFrame, *carry: str
 ) -> DataFrame:
-    """One row per staged opportunity; an unknown key leaves its context null.
+    """One row per staged opportunity, with its `carry` columns; an unknown key leaves its context null.
 
     The joins carry no hints: Spark broadcasts a dimension only while it measures small, and otherwise
     splits the partitions of a hot account, product or agent.
@@ -36,5 +36,6 @@ def enrich_opportunities(
             "engage_date", "close_date", "close_value",
             (~is_true(stage.isin(*CLOSED_STAGES))).alias("is_open"),
             F.datediff("close_date", "engage_date").alias("cycle_days"),
+            *carry,
         )
     )

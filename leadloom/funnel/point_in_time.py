@@ -11,20 +11,23 @@ from leadloom.funnel.journeys import lead_journeys, velocity
 from leadloom.funnel.marts import classify_leakage, office_and_month
 from leadloom.operators.history import versions_on
 
+# Affects only speed: so many neighbouring dates share an account's key in the stitch.
+DATES_PER_KEY = 8
+
 
 def facts_on(resolutions: DataFrame, opportunities: DataFrame, dates: Iterable[date]) -> DataFrame:
     """The fact table of each `snapshot_date`, from the versions that held then and with that date as today.
 
-    The date becomes part of the lead's and the account's key, so one stitch serves all dates.
+    The date becomes part of the lead's key and the scope of its links, so one stitch serves all dates.
     """
-    dates = list(dates)
-
-    def dated(key: str) -> Column:
-        return F.when(F.isnotnull(key), F.struct("snapshot_date", key))
-
-    leads = versions_on(resolutions, dates).withColumns({key: dated(key) for key in ("lead_id", "account")})
-    deals = versions_on(opportunities, dates).withColumn("account", dated("account"))
-    facts = classify_leakage(velocity(lead_journeys(leads, deals), today=F.col("lead_id.snapshot_date")))
+    dates = sorted(set(dates))
+    place = F.array_position(F.lit(dates).cast("array<date>"), F.col("snapshot_date")) - 1
+    account = F.when(F.isnotnull("account"), F.struct(F.floor(place / DATES_PER_KEY).alias("period"), "account"))
+    lead_id = F.when(F.isnotnull("lead_id"), F.struct("snapshot_date", "lead_id"))
+    leads = versions_on(resolutions, dates).withColumns({"lead_id": lead_id, "account": account})
+    deals = versions_on(opportunities, dates).withColumn("account", account)
+    journeys = lead_journeys(leads, deals, stored=True, scope=("snapshot_date",))
+    facts = classify_leakage(velocity(journeys, today=F.col("lead_id.snapshot_date")))
     undated = {key: F.col(key)[key] for key in ("lead_id", "account")}
     return facts.select("lead_id.snapshot_date", "*").withColumns(undated)
 

@@ -42,9 +42,9 @@ def stage_sales_teams(sales_teams: DataFrame) -> DataFrame:
     return sales_teams.selectExpr(*SALES_TEAMS)
 
 
-def stage_opportunities(opportunities: DataFrame) -> DataFrame:
-    """Type the deals and repair the one product name that the CRM misspells."""
-    return opportunities.selectExpr(*OPPORTUNITIES)
+def stage_opportunities(opportunities: DataFrame, *carry: str) -> DataFrame:
+    """Type the deals and repair the one product name that the CRM misspells, keeping the `carry` columns."""
+    return opportunities.selectExpr(*OPPORTUNITIES, *carry)
 
 
 def stage_leads(events: DataFrame) -> DataFrame:

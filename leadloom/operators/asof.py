@@ -1,39 +1,69 @@
 """A forward as-of join on dates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.operators.key_filter import bloom_flag
 from leadloom.operators.ranking import ascending, first_per_key
 
+# These affect only speed. A key with more events than `CROWDED_ABOVE` is joined in calendar blocks.
 BLOCK_DAYS = 32
+CROWDED_ABOVE = 128
 
 
 def join_next_within(
-    rows: DataFrame, events: DataFrame, key: str, row_date: Column, event_date: str, days: int, tie_break: str
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    row_date: Column,
+    event_date: str,
+    days: int,
+    tie_break: str,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row its key's first event dated from `row_date` to `days` later, or nulls.
 
-    Events are first cut to one per key and date, so a key keeps no more of them than the calendar has days.
-    Each then owns the dates since the event before it. Those spans do not overlap, hence the join yields
-    one row per input row and never the candidate pairs. Spans are filed under calendar blocks, which
-    spreads a hot key over time and bounds the spans that one row is compared with. The key's hash lets Spark
-    split a block that is still hot, as in `combine.lookup`.
+    Each event owns the dates since the event before it. Those spans do not overlap, hence the join yields one row
+    per input row and never the candidate pairs. The events of a crowded key are first cut to one per date, so it
+    keeps no more of them than the calendar has days. Its spans are filed under calendar blocks, which spreads it
+    over time and bounds the spans that one row is compared with. Other keys need neither, so their events are not
+    copied. The key's hash lets Spark split a key or block that is still hot, as in `combine.lookup`.
+
+    A row sees only the events that equal it in the `scope` columns, which should take few values for one key.
+    Rows that differ only in these are shuffled side by side, where they compress to little more than one.
     """
-    dated = events.dropna(subset=[key, event_date])
-    day = F.unix_date(event_date)
-    previous = F.lag(day).over(Window.partitionBy(key).orderBy(event_date))
-    blocks = F.sequence(F.floor(F.col("_first") / BLOCK_DAYS), F.floor(F.col("_last") / BLOCK_DAYS))
+    dated = events.dropna(subset=[key, event_date, *scope])
+    crowded_keys = dated.groupBy(key).agg(F.count("*").alias("_events")).where(F.col("_events") > CROWDED_ABOVE)
+    rows, dated = (bloom_flag(side, crowded_keys, [key], "_crowded") for side in (rows, dated))
+    crowded, day, row_day = F.col("_crowded"), F.unix_date(event_date), F.unix_date(row_date)
+
+    def block(of_day: Column) -> Column:
+        return F.when(crowded, F.floor(of_day / BLOCK_DAYS)).otherwise(0)
+
+    in_order = Window.partitionBy(key).orderBy(*scope, event_date, *ascending(tie_break))
+    previous = F.lag(day).over(in_order)
+    for column in scope:
+        previous = F.when(F.lag(column).over(in_order) == F.col(column), previous)
+    theirs = {column: f"_event_{column}" for column in (key, *scope)}
     spans = (
-        first_per_key(dated, [key, event_date], ascending(tie_break))
+        first_per_key(dated.where(crowded), [key, event_date, *scope], ascending(tie_break))
+        .unionByName(dated.where(~crowded))
         .withColumns({"_first": F.greatest(previous + 1, day - days), "_last": day})
-        .withColumn("_block", F.explode(blocks))
-        .withColumnRenamed(key, "_key")
-    )
-    row_day = F.unix_date(row_date)
-    owned = (
-        (F.col(key) == F.col("_key"))
-        & (F.xxhash64(key) == F.xxhash64("_key"))
-        & (F.floor(row_day / BLOCK_DAYS) == F.col("_block"))
-        & row_day.between(F.col("_first"), F.col("_last"))
+        .where("_first <= _last")
+        .withColumn("_block", F.explode(F.sequence(block(F.col("_first")), block(F.col("_last")))))
+        .withColumnsRenamed(theirs)
+        .drop("_crowded")
     )
-    return rows.join(spans, owned, "left").drop("_key", "_block", "_first", "_last")
+    owned = [
+        F.col(key) == F.col(theirs[key]),
+        F.xxhash64(key) == F.xxhash64(theirs[key]),
+        F.col("_row_block") == F.col("_block"),
+        row_day.between(F.col("_first"), F.col("_last")),
+        # Spark would shuffle by the two sides of an equality.
+        *(F.col(column).between(F.col(theirs[column]), F.col(theirs[column])) for column in scope),
+    ]
+    # Rows without a key match nothing, so they may be spread by day.
+    filed = rows.withColumn("_row_block", F.when(F.isnull(key), row_day).otherwise(block(row_day))).drop("_crowded")
+    return filed.join(spans, owned, "left").drop(*theirs.values(), "_row_block", "_block", "_first", "_last")

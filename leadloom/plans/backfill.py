@@ -12,17 +12,29 @@ from leadloom.funnel.models import FunnelModels
 from leadloom.funnel.staging import stage_opportunities
 from leadloom.plans.build import snapshot_opportunities, snapshot_resolutions
 from leadloom.plans.warehouse import Warehouse
-from leadloom.session import materialize
+from leadloom.session import materialize, scratch_folder
 
 
 def replay_opportunities(warehouse: Warehouse, models: FunnelModels, extracts: DataFrame) -> DataFrame:
-    """Apply each earlier full export in date order, then today's opportunities; return the history."""
-    exported_on = F.col("extract_date")
-    dates = extracts.where(exported_on < F.lit(models.today)).agg(F.sort_array(F.collect_set(exported_on))).first()[0]
-    for day in dates:
-        staged = stage_opportunities(extracts.where(exported_on == F.lit(day)))
-        snapshot_opportunities(warehouse, models.enrich(staged), day)
-    snapshot_opportunities(warehouse, models.enriched_opportunities, models.today)
+    """Apply each earlier full export in date order, then today's staged opportunities; return the history.
+
+    Full exports repeat every deal that has not changed. So each distinct row is enriched once and stored in the
+    history's buckets with the dates that list it, from where every export is merged without another shuffle.
+    """
+    exported_on, history = F.col("extract_date"), warehouse.opportunity_history
+    earlier = stage_opportunities(extracts.where(exported_on < F.lit(models.today)), "extract_date")
+    dates = earlier.agg(F.sort_array(F.collect_set(exported_on))).first()[0]
+    exports = earlier.unionByName(models.staged_opportunities.withColumn("extract_date", F.lit(models.today)))
+    # Grouping by the number itself would turn -0.0 into 0.0.
+    columns = [*exports.drop("extract_date", "close_value").columns, F.col("close_value").cast("string").alias("value")]
+    distinct = exports.groupBy(*columns).agg(
+        F.first("close_value").alias("close_value"), F.collect_list(exported_on).alias("dates")
+    )
+    enriched, folder = models.enrich(distinct, "dates"), scratch_folder(warehouse.spark, "exports")
+    history.write_aligned(enriched.repartition(history.key), folder)
+    listed = history.read_aligned(folder, enriched.schema).withColumn("extract_date", F.explode("dates"))
+    for day in [*dates, models.today]:
+        snapshot_opportunities(warehouse, listed.where(exported_on == F.lit(day)).drop("dates", "extract_date"), day)
     warehouse.publish("history")
     return warehouse.opportunity_history.read()
 
