@@ -107,7 +107,7 @@ def export_bronze(bronze: dict[str, DataFrame], folder: str) -> dict[str, DataFr
     spark = tables[LEADS].sparkSession
     edition = f"{files.qualified(spark, folder)}/{new_edition()}"
     paths = {dataset: f"{edition}/{dataset}" for dataset in DATASETS.values()}
-    run_together(spark, lambda name: tables[name].write.parquet(paths[DATASETS[name]]), DATASETS)
+    run_together(spark, lambda name: tables[name].write.parquet(paths[DATASETS[name]], compression="zstd"), DATASETS)
     write_report(spark, folder, {"datasets": paths})
     return {
         dataset: spark.read.schema(tables[name].schema).parquet(paths[dataset]) for name, dataset in DATASETS.items()
