@@ -1,5 +1,7 @@
 """From typed questions to their answers in one job: admit, route, log, and run each request's template."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from leadloom.session import materialize, run_together
 DEFAULT_RANGE_DAYS = 90
 # No known office has an empty name, so this one can stand for all of them.
 ANY_OFFICE = ""
+ROUTE_COLUMNS = ("template_key", "routing_mode")
+FILTER_COLUMNS = ("offices", "requested_at", "date_start", "date_end")
 
 
 def answer_prompts(
@@ -38,31 +42,49 @@ def answer_prompts(
     routed = materialize(prompts.route(admitted, models.staged_sales_teams, model))
     audit_log.append(routed)
 
-    def answer(name: str) -> DataFrame:
-        return materialize(_answer(routed.where(F.col("template_key") == name), models, name, row_cap))
+    def for_each_template(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        stored = run_together(requests.sparkSession, lambda name: materialize(table(name), compact=True), TEMPLATES)
+        return dict(zip(TEMPLATES, stored))
 
-    answers = dict(zip(TEMPLATES, run_together(requests.sparkSession, answer, TEMPLATES)))
+    reports = for_each_template(lambda name: TEMPLATES[name].rows(models))
+    answers = for_each_template(lambda name: _answer(routed, reports[name], name, row_cap))
     write_csv_report(requests.sparkSession, folder, answers)
-    points = stack(TEMPLATES[name].chart_points(rows, "request_id") for name, rows in answers.items())
-    counted = points.withColumn("result_rows", F.count("*").over(Window.partitionBy("request_id")))
-    return routed.join(counted, "request_id", "left").fillna(0, ["result_rows"]).select(
-        "request_id", "template_key", "routing_mode", "result_rows", "regional_office", "chart_label", "chart_value"
-    )
+    return _chart_points(routed, reports, answers, row_cap)
+
+
+def _chart_points(
+    routed: DataFrame, reports: dict[str, DataFrame], answers: dict[str, DataFrame], row_cap: int | None
+) -> DataFrame:
+    """A request learns the size of its answer before it meets the template rows, so the points need no shuffle.
+
+    Requests that share an id share their points, which are listed under the route of each.
+    """
+    sizes = stack(rows.select("request_id") for rows in answers.values()).groupBy("request_id").count()
+    routes = F.collect_list(F.struct(*ROUTE_COLUMNS)).over(Window.partitionBy("request_id"))
+    asked = routed.select("request_id", *ROUTE_COLUMNS, *FILTER_COLUMNS, routes.alias("routes"))
+    sized = materialize(asked.join(sizes.withColumnRenamed("count", "result_rows"), "request_id", "left"))
+    answered, carry = sized.where("result_rows is not null"), ("routes", "result_rows")
+    points = stack(
+        TEMPLATES[name].chart_points(_answer(answered, rows, name, row_cap, *carry), "request_id", *carry)
+        for name, rows in reports.items()
+    ).select("request_id", F.inline("routes"), "result_rows", "regional_office", "chart_label", "chart_value")
+    empty = sized.where("result_rows is null").selectExpr("request_id", *ROUTE_COLUMNS, "0L as result_rows")
+    return points.unionByName(empty, allowMissingColumns=True)
 
 
-def _answer(routed: DataFrame, models: FunnelModels, name: str, row_cap: int | None) -> DataFrame:
+def _answer(routed: DataFrame, rows: DataFrame, name: str, row_cap: int | None, *carry: str) -> DataFrame:
     """Each template row is offered under its own office and under any, so one equi-join serves all requests."""
-    rows = TEMPLATES[name].rows(models)
     offers = F.array_compact(F.array(F.lit(ANY_OFFICE), F.nullif("regional_office", F.lit(ANY_OFFICE))))
     wanted = F.when(F.size("offices") > 0, F.array_distinct("offices")).otherwise(F.array(F.lit(ANY_OFFICE)))
-    asked = routed.select("request_id", F.explode(wanted).alias("office"), *_date_range())
+    own = routed.where(F.col("template_key") == name)
+    asked = own.select("request_id", *carry, F.explode(wanted).alias("office"), *_date_range())
     kept = lookup(asked, rows.withColumn("office", F.explode(offers)), ["office"], "inner")
     if "metric_month" in rows.columns:
         kept = kept.where("metric_month between first_day and last_day")
     if row_cap is not None:
         place = F.row_number().over(Window.partitionBy("request_id").orderBy(*ascending(*TEMPLATES[name].order)))
         kept = kept.withColumn("place", place).where(F.col("place") <= row_cap)
-    return kept.select("request_id", *rows.columns)
+    return kept.select("request_id", *carry, *rows.columns)
 
 
 def _date_range() -> tuple[Column, Column]:

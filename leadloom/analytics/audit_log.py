@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import strip
 from leadloom.operators.key_filter import unseen
 from leadloom.session import materialize
-from leadloom.sources.reports import append_json_lines
+from leadloom.sources.reports import append_json_lines, packing_for
 from leadloom.sources.tables import StoredTable, StreamTable
 
 ENTRY_SCHEMA = """
@@ -53,7 +53,7 @@ class AuditLog(StoredTable):
         self._index.add(fresh.select(*INDEXED), number)
 
     def _store(self, rows: DataFrame, folder: str) -> None:
-        append_json_lines(rows, folder)
+        append_json_lines(rows, folder, **packing_for(rows))
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.json(list(folders), ENTRY_SCHEMA)

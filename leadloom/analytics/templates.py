@@ -12,7 +12,7 @@ from leadloom.funnel.models import FunnelModels
 from leadloom.operators.ranking import ascending
 from leadloom.session import checkpoint, run_together
 from leadloom.sources.csv_files import CSV_DIALECT
-from leadloom.sources.reports import new_edition, write_report
+from leadloom.sources.reports import new_edition, packing_for, write_report
 
 DEFAULT_TEMPLATE = "Executive Monthly Overview"
 ROW_CAP = 5000
@@ -76,10 +76,17 @@ def run_template(
 
 
 def write_csv_report(spark: SparkSession, folder: str, results: Mapping[str, DataFrame]) -> None:
-    """Write each template's result as CSV to a new edition, then the summary that makes it the current one."""
+    """Write each template's result as CSV to a new edition, then the summary that makes it the current one.
+
+    A large result comes in gzip parts; see `packing_for`.
+    """
     edition = new_edition()
     paths = {name: f"{edition}/{name.lower().replace(' ', '_')}" for name in results}
-    run_together(spark, lambda name: results[name].write.options(**CSV_DIALECT).csv(f"{folder}/{paths[name]}"), results)
+
+    def write(name: str) -> None:
+        results[name].write.options(**CSV_DIALECT, **packing_for(results[name])).csv(f"{folder}/{paths[name]}")
+
+    run_together(spark, write, results)
     write_report(spark, folder, {"status": "ok", "tables": paths})
 
 
