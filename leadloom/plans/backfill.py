@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.logic import is_true
 from leadloom.functions.times import moment
-from leadloom.funnel.matching import resolve_leads
+from leadloom.funnel.matching import LEAD_COLUMNS, matched_length, resolve_leads, settle
 from leadloom.funnel.models import FunnelModels
 from leadloom.funnel.staging import stage_opportunities
 from leadloom.plans.build import snapshot_opportunities, snapshot_resolutions
@@ -42,11 +43,18 @@ def replay_opportunities(warehouse: Warehouse, models: FunnelModels, extracts: D
 def replay_resolutions(warehouse: Warehouse, models: FunnelModels, earlier_dates: Iterable[date]) -> DataFrame:
     """Resolve the leads known at the start of each date, then all of them today; return the history.
 
-    The accounts are the same throughout, so company names are matched only once.
+    The accounts are the same throughout, so company names are matched only once, and each event is resolved with
+    the first date that knows it. These results are kept in the history's buckets, where a date's full snapshot is
+    settled from them and merged without another shuffle.
     """
-    leads, matches = models.staged_leads, materialize(models.name_matches)
-    for day in sorted(earlier_dates):
-        snapshot_resolutions(warehouse, resolve_leads(leads.where(F.col("ingested_at") < moment(day)), matches), day)
-    snapshot_resolutions(warehouse, resolve_leads(leads, matches), models.today)
+    leads = materialize(models.staged_leads.select(*LEAD_COLUMNS, "ingested_at"), compact=True)
+    matches, history = materialize(models.name_matches, compact=True), warehouse.resolution_history
+    cuts = [(day, is_true(F.col("ingested_at") < moment(day))) for day in sorted(earlier_dates)]
+    folder, known_before = scratch_folder(warehouse.spark, "resolutions"), F.lit(False)
+    for number, (day, known) in enumerate([*cuts, (models.today, F.lit(True))]):
+        arrived = resolve_leads(leads.where(known & ~known_before), matches)
+        history.write_aligned(arrived, f"{folder}/{number}")
+        snapshot_resolutions(warehouse, settle(history.read_aligned(folder, arrived.schema), matched_length()), day)
+        known_before = known
     warehouse.publish("history")
     return warehouse.resolution_history.read()
