@@ -60,7 +60,9 @@ def match_names(leads: DataFrame, index: DataFrame) -> DataFrame:
         return first_fit(rules, CONFIDENCE[elsewhere]).alias("match_confidence")
 
     lead_parts = name_like_parts(names.withColumn("name_key", short_key(F.col("name"))), "name", index, True)
-    within_leads = lookup(lead_parts, index.withColumnRenamed("name", "part"), ["part"], "inner").select(
+    by_part = index.withColumnRenamed("name", "part")
+    likely = bloom_flag(lead_parts, by_part, ["part"], "likely").where("likely")
+    within_leads = lookup(likely, by_part, ["part"], "inner").select(
         "name_key", *account, confidence("lead_prefix_account_match", "lead_contains_account_match")
     )
     within_accounts = name_like_parts(index, "name", names, True).select(

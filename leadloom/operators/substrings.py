@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.combine import lookup
+from leadloom.operators.key_filter import bloom_flag
 
 # Affects only speed: any stem length finds the same names.
 STEM_BYTES = 8
@@ -16,13 +17,13 @@ def name_like_parts(texts: DataFrame, text: str, names: DataFrame, same_initial:
     Join `part` to the names to get the true occurrences.
 
     A candidate carries at most the longest name's worth of its text, so the cost is linear in a text's length.
-    The one broadcast has a row per first byte, so at most 256.
+    Only candidates that pass a Bloom filter of the names' stems are shuffled. Besides that filter, the one broadcast
+    has a row per first byte, so at most 256.
     """
     kept = texts.drop(text).columns
     spelled = names.select(F.col("name").cast("binary"))
-    stems = spelled.groupBy(F.substring("name", 1, STEM_BYTES).alias("stem")).agg(
-        F.collect_set(F.length("name")).alias("lengths")
-    )
+    stem = F.substring("name", 1, STEM_BYTES).alias("stem")
+    stems = spelled.groupBy(stem).agg(F.collect_set(F.length("name")).alias("lengths"))
     initials = spelled.groupBy(F.substring("name", 1, 1).alias("initial")).agg(
         F.collect_set(F.least(F.length("name"), F.lit(STEM_BYTES))).alias("stem_lengths"),
         F.max(F.length("name")).alias("longest"),
@@ -40,8 +41,9 @@ def name_like_parts(texts: DataFrame, text: str, names: DataFrame, same_initial:
         .where("length between 1 and length(tail)")
         .selectExpr(*kept, "start", "size", "tail", "substring(tail, 1, length) as stem")
     )
+    likely = bloom_flag(tails, spelled.select(stem), ["stem"], "_likely").where("_likely").drop("_likely")
     return (
-        lookup(tails, stems, ["stem"], "inner")
+        lookup(likely, stems, ["stem"], "inner")
         .selectExpr("*", "explode(lengths) as length")
         .where("length <= length(tail)")
         .selectExpr(*kept, "string(left(tail, length)) as part", "start = 1 as is_prefix", "length = size as is_whole")

@@ -84,6 +84,8 @@ class Work:
     """What some Spark jobs did."""
 
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    written_rows: int = 0
     plans: list[str] = field(default_factory=list)
 
     def scans(self, file_format: str) -> int:
@@ -103,7 +105,10 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
     ran = {stage for job in tracker.getJobIdsForGroup(label) for stage in tracker.getJobInfo(job).stageIds}
-    work.shuffled_rows = sum(stages.lastStageAttempt(n).shuffleWriteRecords() for n in ran if tracker.getStageInfo(n))
+    attempts = [stages.lastStageAttempt(stage) for stage in ran if tracker.getStageInfo(stage)]
+    work.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    work.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
+    work.written_rows = sum(attempt.outputRecords() for attempt in attempts)
     latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
     executions = map(latest.apply, range(latest.size()))
     work.plans = [execution.physicalPlanDescription() for execution in executions if execution.description() == label]
