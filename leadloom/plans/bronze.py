@@ -10,7 +10,7 @@ from leadloom.functions.times import moment
 from leadloom.funnel.models import LEADS
 from leadloom.funnel.staging import pseudonymize_sales_teams, stage_leads
 from leadloom.operators.combine import stack
-from leadloom.operators.key_filter import unseen
+from leadloom.operators.key_filter import bloom_split, unseen
 from leadloom.outcome import Outcome
 from leadloom.plans.warehouse import Warehouse
 from leadloom.quality.freshness import check_loads
@@ -76,6 +76,20 @@ def unseen_leads(leads: DataFrame, table: AppendedTable) -> DataFrame:
     return unseen(with_campaign_key(leads), with_campaign_key(table.read()), LEAD_KEY).select(*leads.columns)
 
 
+def without_most_repeats(leads: DataFrame, table: AppendedTable) -> DataFrame:
+    """All of `unseen_leads` and a few more events, found by shuffling keys alone. `leads` is computed once.
+
+    A landing that is read whole again holds mostly stored events, whose wide rows are thus never shuffled.
+    """
+    if not table.exists():
+        return leads
+    landed = with_campaign_key(materialize(leads, compact=True))
+    stored, _ = bloom_split(with_campaign_key(table.read()).select(*LEAD_KEY), landed, LEAD_KEY)
+    keys = landed.select(*LEAD_KEY, F.lit(True).alias("new")).union(stored.withColumn("new", F.lit(False)))
+    new_keys = keys.groupBy(*LEAD_KEY).agg(F.every("new").alias("new")).where("new")
+    return bloom_split(landed, new_keys, LEAD_KEY)[0].select(*leads.columns)
+
+
 def load_leads(warehouse: Warehouse, landing: str, now: datetime) -> DataFrame:
     """Append the landed lead events that Bronze lacks, cleaned and with hashed emails; return the audit row.
 
@@ -87,9 +101,10 @@ def load_leads(warehouse: Warehouse, landing: str, now: datetime) -> DataFrame:
     run = leads.next_number()
     if run > 1 and not audit.folders(2 * (run - 1)):
         audit.write(audit_row(LEADS, leads.read_writes([run - 1]), now, f"Stored by run {run - 1}"), 2 * (run - 1))
-    staged, counted = stage_landed(read_lead_lines(warehouse.spark, landing))
+    faults = FaultCount(read_lead_lines(warehouse.spark, landing))
+    staged = without_most_repeats(stage_leads(faults.lines), leads)
     stored = leads.write(unseen_leads(staged, leads).withColumn("load_run", F.lit(run)), run)
-    audited = audit.write(audit_row(LEADS, stored, now, f"Read {landing}: {counted}"), 2 * run)
+    audited = audit.write(audit_row(LEADS, stored, now, f"Read {landing}: {faults.describe()}"), 2 * run)
     warehouse.publish("bronze", "observability")
     return audited
 

@@ -36,6 +36,18 @@ def test_a_small_landing_is_parsed_once_and_shuffles_only_its_own_keys(spark, tm
     assert tuples(added, "lead_id") == [(str(number),) for number in range(200_000, 200_050)]
 
 
+def test_a_first_load_writes_once_and_a_repeated_landing_shuffles_no_email_hashes(spark, tmp_path):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "leads"
+    events = [lead(str(number), email=f"pat{number}@acme.example") for number in range(10_000)]
+    with measured(spark) as first:
+        bronze.load_leads(warehouse, land(landing, "1", events), NOW)
+    with settings(spark, WITHOUT_BROADCASTS), measured(spark) as second:
+        bronze.load_leads(warehouse, land(landing, "2", 2 * [lead("new")]), NOW)
+    assert first.written_rows == len(events) + 1
+    assert second.shuffled_bytes < 64 * len(events)
+    assert tuples(warehouse.leads.read().where("load_run = 2"), "lead_id") == 2 * [("new",)]
+
+
 def test_a_merge_shuffles_only_the_snapshot_and_writes_one_file_per_bucket(spark, tmp_path):
     def snapshot(day):
         return spark.range(day, 1000 + day, numPartitions=5).selectExpr("id", f"id < {100 * day} as watched")
